@@ -1,0 +1 @@
+SELECT * EXCLUDE (id) FROM observations
