@@ -24,6 +24,7 @@ PLAUSIBLE_PRESSURE = (850, 1100)
 
 _TRACK = ["storm_id", "storm_name", "country"]
 _HOURS_IN_A_FULL_DAY = 20
+_RANGE_OF_A_QUIET_DAY = 5
 _WIND_SHIFT_HOURS = 6
 _WIND_SHIFT_WEIGHT = 0.25
 _MIN_STATIONS_FOR_MOTION = 4
@@ -143,6 +144,7 @@ def _hours_without_tide(observations: DataFrame) -> DataFrame:
     """Hourly pressure and wind per station, less the network's usual daily swing of pressure.
 
     In the tropics that swing is as large as a weak storm, and would put every low in the afternoon.
+    It is measured on quiet days, so that the storms themselves don't leak into it.
     """
     rows = checked(observations, "obs_time_utc").where(
         F.col("pressure_min").between(*PLAUSIBLE_PRESSURE)
@@ -160,10 +162,14 @@ def _hours_without_tide(observations: DataFrame) -> DataFrame:
         )
     )
     day = Window.partitionBy("station_id", local_date("hour_start"))
-    swings = named(swing=F.col("pressure") - F.avg("pressure").over(day), hours=F.count("*").over(day))
+    swings = named(
+        swing=F.col("pressure") - F.avg("pressure").over(day),
+        hours=F.count("*").over(day),
+        range=F.max("pressure").over(day) - F.min("pressure").over(day),
+    )
     tide = (
         hours.select("hour_of_day", *swings)
-        .where(F.col("hours") >= _HOURS_IN_A_FULL_DAY)
+        .where(f"hours >= {_HOURS_IN_A_FULL_DAY} AND range <= {_RANGE_OF_A_QUIET_DAY}")
         .groupBy("hour_of_day")
         .agg(F.avg("swing").alias("tide"))
     )

@@ -1,6 +1,8 @@
--- All measurements, with NaN as null.
+-- All measurements, with NaN as null. Parquet statistics ignore NaN, so comparing with it can miss.
 SELECT id, station_id, make_timestamp(epoch_us(obs_time_utc)) AS obs_time_utc, obs_time_local,
-       nullif(COLUMNS('^(latitude|longitude|solar_.*|uv_.*|wind_direction_.*|humidity_.*)$'), 'NaN') AS '\1',
+       if(isnan(COLUMNS('^((lat|lon|solar|uv|wind_dir|humidity).*)')), NULL,
+                COLUMNS('^((lat|lon|solar|uv|wind_dir|humidity).*)')) AS '\1',
        qc_status,
-       nullif(COLUMNS('^((temperature|wind_speed|wind_gust|dew|wind_chill|heat|pressure|precipitation)_.*)$'), 'NaN') AS '\1'
+       if(isnan(COLUMNS('^((temperature|wind_speed|wind_gust|dew|wind_chill|heat|pre).*)')), NULL,
+                COLUMNS('^((temperature|wind_speed|wind_gust|dew|wind_chill|heat|pre).*)')) AS '\1'
 FROM measurements

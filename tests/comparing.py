@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from pathlib import Path
 
 import duckdb
@@ -65,6 +66,16 @@ def assert_same_rows(
         )
 
 
+def csv_lines(folder: Path) -> tuple[list[str], list[list[str]]]:
+    """The header of an export, and the lines of all its files in name order."""
+    header, lines = None, []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            header, *rest = csv.reader(file)
+        lines += rest
+    return header, lines
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
