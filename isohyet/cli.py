@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
@@ -84,6 +85,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("isohyet").setLevel(logging.INFO)
     name, source, save = (options.pop(key) for key in ("job", "source", "save"))
     result = jobs()[name](build_session(f"isohyet {name}"), source, **options)
     if save:

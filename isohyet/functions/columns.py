@@ -33,6 +33,11 @@ def once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
+def rounded(value: ColumnOrName, digits: int) -> Column:
+    """Round half up by arithmetic. On every row, ``round`` would build a decimal from text."""
+    return F.floor(as_column(value) * 10**digits + 0.5) / 10**digits
+
+
 def highest(value: str, at: str = "obs_time_local") -> Column:
     """Aggregate to a struct of the greatest ``value`` and the earliest ``at`` that shows it.
 

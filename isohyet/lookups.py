@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isohyet import settings
 from isohyet.schema import TABLE_SCHEMAS
 
-# With this session setting true, jobs use the tables below in place of the source's.
-SETTING = "spark.isohyet.manilaLookups"
-
 MANILA = {
     # Station ids and the neighborhoods that they stand in.
     "neighborhood_names": [
@@ -40,6 +38,6 @@ MANILA = {
 
 def built_in(spark: SparkSession, table: str) -> DataFrame | None:
     """The ready-made version of ``table``, if there is one and the session asks for it."""
-    if table in MANILA and spark.conf.get(SETTING, "false").lower() == "true":
+    if table in MANILA and settings.MANILA_LOOKUPS.of(spark):
         return spark.createDataFrame(MANILA[table], TABLE_SCHEMAS[table])
     return None

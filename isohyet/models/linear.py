@@ -1,6 +1,8 @@
 """Linear and logistic models that MLlib fits and a plain column expression applies.
 
-So scoring needs no vectors, runs in generated code, and works on a stream as it does on a table.
+Inputs are rounded to coarse steps, so that any number of examples reduces to a bounded table of
+distinct ones with weights: the measurements are read once, and the solver iterates over that table.
+Scoring needs no vectors, runs in generated code, and works on a stream as it does on a table.
 """
 
 from __future__ import annotations
@@ -22,16 +24,24 @@ from isohyet.workspace import cut_lineage
 
 # Just enough to keep the weights finite when terms repeat each other or separate the classes.
 _RIDGE = 1e-4
+_MAX_ITERATIONS = 25
 
 
-def clamped(value: str, low: float, high: float) -> str:
-    """SQL for a value held within limits, so that a faulty reading can't run away with a model."""
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+def stepped(value: str, low: float, high: float, step: float) -> str:
+    """SQL for a value in whole steps, within limits that keep a faulty reading from running away."""
+    held = f"least(greatest({value}, {low}), {high})"
+    return f"if(({value}) IS NULL, NULL, rint({held} / {step}D) * {step}D)"
 
 
-def time_of_day(time: str = "obs_time_local") -> dict[str, str]:
+def rain_strength(rate: str) -> str:
+    """SQL for a rain rate on a logarithmic scale from 0 to 5."""
+    return stepped(f"log1p({rate})", 0, 5, 1)
+
+
+def time_of_day(time: str = "obs_time_local", step_minutes: int = 60) -> dict[str, str]:
     """Inputs that trace the daily and the half-daily cycle."""
-    angle = f"(hour({time}) + minute({time}) / 60) * pi() / 12"
+    step = f"(hour({time}) * 60 + minute({time})) DIV {step_minutes}"
+    angle = f"({step} + 0.5D) * {step_minutes} * pi() / 720"
     return {f"{wave}{n}": f"{wave}({n} * {angle})" for n in (1, 2) for wave in ("sin", "cos")}
 
 
@@ -75,28 +85,38 @@ class LinearModel:
 def fit(examples: DataFrame, formula: Formula, label: str, *, logistic: bool) -> LinearModel:
     """Fit ``label``, a SQL expression, on all examples. If it never varies, the model is constant."""
     inputs = {name: f"double({sql})" for name, sql in {**formula.inputs, "label": label}.items()}
-    table = cut_lineage(examples.select(*named(**inputs)))
-    summary = table.agg(
-        *named(_examples="count(*)", _varies="min(label) < max(label)"),
-        *named(**{name: f"coalesce(avg({name}), 0)" for name in inputs}),
+    rows = examples.select(*named(**inputs))
+    if logistic:
+        tally = rows.groupBy(*inputs).count()
+    else:
+        # Least squares sees the examples with equal inputs only through their mean label.
+        tally = rows.groupBy(*formula.inputs).agg(*named(label="avg(label)", count="count(*)"))
+    tally = cut_lineage(tally)
+    summary = tally.agg(
+        *named(_examples="coalesce(sum(count), 0)", _varies="min(label) < max(label)"),
+        *named(**{name: f"coalesce({_weighted_mean(name)}, 0)" for name in inputs}),
     ).first()
     count, mean = summary["_examples"], summary["label"]
     if not summary["_varies"]:
-        odds = (count * mean + 1) / (count * (1 - mean) + 1) if logistic else None
-        return LinearModel(logistic, math.log(odds) if logistic else mean, {}, count, mean)
+        constant = math.log((count * mean + 1) / (count * (1 - mean) + 1)) if logistic else mean
+        return LinearModel(logistic, constant, {}, count, mean)
 
     means = summary.asDict()
-    features = F.expr(f"array({', '.join(formula.terms({n: n for n in formula.inputs}, means))})")
+    terms = ", ".join(formula.terms({name: name for name in formula.inputs}, means))
     estimator = (
-        LogisticRegression(regParam=_RIDGE, maxIter=50, tol=1e-4)
+        LogisticRegression(regParam=_RIDGE, weightCol="count", maxIter=_MAX_ITERATIONS)
         if logistic
-        else LinearRegression(regParam=_RIDGE, solver="normal")
+        else LinearRegression(regParam=_RIDGE, weightCol="count", solver="normal")
     )
-    fitted = estimator.fit(table.select(array_to_vector(features).alias("features"), "label"))
+    fitted = estimator.fit(tally.withColumn("features", array_to_vector(F.expr(f"array({terms})"))))
     weights = dict(zip(formula.terms(formula.inputs, means), map(float, fitted.coefficients)))
     return LinearModel(logistic, float(fitted.intercept), weights, count, mean)
 
 
+def _weighted_mean(column: str) -> str:
+    return f"sum(count * {column}) / sum(count) FILTER (WHERE {column} IS NOT NULL)"
+
+
 def saved_or_trained(spark: SparkSession, path: str, train: Callable[[], LinearModel]) -> LinearModel:
     """Load the model at ``path``, training and saving it first if it isn't there."""
     if not exists(spark, path):

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.clock import HOUR, local_date, seconds_between
 from isohyet.functions.weather import RAIN_RATE
-from isohyet.models.linear import Formula, LinearModel, clamped, fit, time_of_day
+from isohyet.models.linear import Formula, LinearModel, fit, stepped, time_of_day
 from isohyet.operators.grouping import STATION_HOUR
 from isohyet.operators.temperature import hourly_means
 
 FORMULA = Formula(
     {
-        "last_change": clamped("avg_temp - previous_temp", -5, 5),
-        "closing": clamped("closing_temp - avg_temp", -3, 3),
-        "wet_share": "wet_share",
-        "humidity": clamped("humidity", 0, 100),
+        "last_change": stepped("avg_temp - previous_temp", -5, 5, 0.5),
+        "closing": stepped("closing_temp - avg_temp", -3, 3, 0.25),
+        "wet_share": stepped("wet_share", 0, 1, 0.25),
+        "humidity": stepped("humidity", 0, 100, 10),
         **time_of_day("hour_start"),
     },
     # Dry air warms and cools faster.

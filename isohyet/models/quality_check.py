@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from isohyet.functions.clock import local_date
 from isohyet.functions.columns import named
-from isohyet.models.linear import Formula, LinearModel, clamped, fit
+from isohyet.models.linear import Formula, LinearModel, fit, stepped
 from isohyet.operators.timeline import with_neighbors
 from isohyet.operators.validation import PHYSICAL_RULES, broken
 from isohyet.operators.versions import INSTANT
@@ -21,19 +21,19 @@ def _unchanged(*neighbors: str) -> str:
     return " AND ".join(f"{name} = {name}_{neighbor}" for name in _SENSED for neighbor in neighbors)
 
 
-_JUMP = "least(abs(temperature_avg - temperature_avg_before), abs(temperature_avg - temperature_avg_after))"
+_JUMPS = ", ".join(f"abs(temperature_avg - temperature_avg_{side})" for side in ("before", "after"))
 
 FORMULA = Formula(
     {
         "impossible": "impossible",
-        "spike": clamped(_JUMP, 2, 6),
+        "spike": stepped(f"least({_JUMPS})", 2, 6, 1),
         "steady": _unchanged("before", "after"),
         "stuck": _unchanged("well_before", "before", "after", "well_after"),
         "long_stuck": _unchanged("long_before", "well_before", "before"),
-        "humidity": clamped("humidity_avg", 0, 100),
+        "humidity": stepped("humidity_avg", 0, 100, 5),
         # One slope per band lets both ends of the scale be suspect.
         **{
-            f"temperature_from_{low}": clamped("temperature_avg", low, low + 5)
+            f"temperature_from_{low}": stepped("temperature_avg", low, low + 5, 1)
             for low in range(10, 45, 5)
         },
     }

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from isohyet.functions.clock import local_date
 from isohyet.functions.columns import named
 from isohyet.functions.weather import RAIN_RATE, is_wet
-from isohyet.models.linear import Formula, LinearModel, clamped, fit, time_of_day
+from isohyet.models.linear import Formula, LinearModel, fit, rain_strength, stepped, time_of_day
 from isohyet.operators.labels import HORIZONS, with_targets
 from isohyet.operators.payloads import current_observations
 from isohyet.operators.versions import INSTANT
@@ -20,7 +20,6 @@ from isohyet.operators.versions import INSTANT
 POLL_READINGS = {
     "precipitation_rate": "precipitation_rate",
     "humidity": "humidity_avg",
-    "temperature": "temperature_avg",
     "wind_gust": "wind_gust_avg",
     "solar_radiation": "solar_radiation_high",
 }
@@ -29,10 +28,10 @@ POLL_READINGS = {
 PRESENT = Formula(
     {
         "wet": f"precipitation_rate >= {RAIN_RATE}",
-        "rain": f"log1p({clamped('precipitation_rate', 0, 200)})",
-        "humidity": clamped("humidity", 0, 100),
-        "gust": clamped("wind_gust", 0, 120),
-        "sunshine": clamped("solar_radiation", 0, 1400),
+        "rain": rain_strength("precipitation_rate"),
+        "humidity": stepped("humidity", 0, 100, 10),
+        "gust": stepped("wind_gust", 0, 60, 10),
+        "sunshine": stepped("solar_radiation", 0, 1200, 200),
         **time_of_day(),
     }
 )
@@ -41,18 +40,15 @@ PRESENT = Formula(
 RECENT = Formula(
     {
         **PRESENT.inputs,
-        "rain_before": f"log1p({clamped('earlier_precipitation_rate', 0, 200)})",
-        "humidity_rise": clamped("humidity - earlier_humidity", -20, 20),
-        "warming": clamped("temperature - earlier_temperature", -4, 4),
-        "gust_rise": clamped("wind_gust - earlier_wind_gust", -30, 30),
-        "brightening": clamped("solar_radiation - earlier_solar_radiation", -500, 500),
+        "wet_before": f"earlier_rate >= {RAIN_RATE}",
+        "humidity_rise": stepped("humidity - earlier_humidity", -9, 9, 3),
     }
 )
 
 
 def nowcast_examples(observations: DataFrame) -> DataFrame:
     """The rows on the five-minute cadence, with their targets and the inputs of ``RECENT``."""
-    earlier = {f"earlier_{name}": (name, -3) for name in POLL_READINGS}
+    earlier = {"earlier_rate": ("precipitation_rate", -3), "earlier_humidity": ("humidity", -3)}
     return with_targets(_as_polls(observations), **earlier).where("is_5_minutes_interval")
 
 

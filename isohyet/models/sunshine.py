@@ -8,20 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.clock import local_date
-from isohyet.models.linear import Formula, LinearModel, clamped, fit, time_of_day
+from isohyet.models.linear import Formula, LinearModel, fit, stepped, time_of_day
 from isohyet.operators.filters import checked
 from isohyet.operators.versions import INSTANT
 
-_CLOCK = time_of_day()
+_CLOCK = time_of_day(step_minutes=20)
 
 # Signs of cloud. Each dims the sun in proportion to how high it stands.
 _SKY = {
     "raining": "precipitation_rate > 0",
-    "rained_today": "precipitation_total > 0",
-    "humidity": clamped("humidity_avg", 0, 100),
-    "temperature": clamped("temperature_avg", -30, 45),
-    "pressure": clamped("pressure_max", 950, 1050),
-    "gust": clamped("wind_gust_avg", 0, 120),
+    "humidity": stepped("humidity_avg", 0, 100, 5),
+    "pressure": stepped("pressure_max", 952, 1048, 4),
+    "gust": stepped("wind_gust_avg", 0, 60, 10),
 }
 
 FORMULA = Formula(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from isohyet.functions.clock import local_date
 from isohyet.functions.columns import named
 from isohyet.functions.weather import RAIN_RATE
-from isohyet.models.linear import Formula, LinearModel, clamped, fit, time_of_day
+from isohyet.models.linear import Formula, LinearModel, fit, rain_strength, stepped, time_of_day
 from isohyet.operators.filters import checked
 from isohyet.operators.grouping import by_station_hour
 from isohyet.operators.maps import grid_cell, with_surrounding_cells
@@ -31,16 +31,23 @@ _LATE = "FILTER (WHERE minute(obs_time_local) >= 40)"
 _SIGNS = {
     "struck": f"max(int({_STRUCK}))",
     "wet": f"avg(int(precipitation_rate >= {RAIN_RATE}))",
-    "late_rain": f"log1p(max({clamped('precipitation_rate', 0, 200)}) {_LATE})",
-    "humidity": f"avg({clamped('humidity_avg', 0, 100)})",
-    "moistening": clamped(f"avg(humidity_avg) {_LATE} - avg(humidity_avg)", -15, 15),
-    "warming": clamped(f"avg(temperature_avg) {_LATE} - avg(temperature_avg)", -3, 3),
-    "gust": f"avg({clamped('wind_gust_high', 0, 150)})",
-    "pressure_trend": f"avg({clamped('pressure_trend', -5, 5)})",
+    "late_rain": f"max(precipitation_rate) {_LATE}",
+    "humidity": "avg(humidity_avg) FILTER (WHERE humidity_avg BETWEEN 0 AND 100)",
+    "moistening": f"avg(humidity_avg) {_LATE} - avg(humidity_avg)",
+    "gust": "avg(wind_gust_high)",
 }
 
 FORMULA = Formula(
-    {"struck_here": "struck_here", **{sign: sign for sign in _SIGNS}, **time_of_day("forecast_hour")}
+    {
+        "struck_here": "struck_here",
+        "struck_around": stepped("struck", 0, 1, 0.25),
+        "wet": stepped("wet", 0, 1, 0.25),
+        "late_rain": rain_strength("late_rain"),
+        "humidity": stepped("humidity", 0, 100, 10),
+        "moistening": stepped("moistening", -9, 9, 3),
+        "gust": stepped("gust", 0, 60, 10),
+        **time_of_day("forecast_hour"),
+    }
 )
 
 

@@ -27,7 +27,10 @@ from isohyet.workspace import cut_lineage
 MAX_SAMPLES_IN_A_TASK = 1_000_000
 
 _LEVEL = ["grid_y", "grid_x", "hour"]
-_TOLERANCE = 0.005
+
+# The largest residual at which each solver stops. A step is far cheaper in a task than as joins.
+_TOLERANCE_IN_TASKS = 1e-7
+_TOLERANCE_BY_JOINS = 0.005
 
 
 def station_bias(
@@ -61,7 +64,7 @@ def station_bias(
 
 
 def _solve_in_tasks(samples: DataFrame) -> DataFrame:
-    level_columns, tolerance = _LEVEL, _TOLERANCE**3
+    level_columns, tolerance = _LEVEL, _TOLERANCE_IN_TASKS
 
     def solve(area: pd.DataFrame) -> pd.DataFrame:
         station, names = pd.factorize(area["station_id"])
@@ -103,7 +106,7 @@ def _solve_by_joins(samples: DataFrame) -> DataFrame:
         worst, energy = state.selectExpr(
             "max(abs(residual))", "sum(residual * residual / diagonal)"
         ).first()
-        if not worst > _TOLERANCE:
+        if not worst > _TOLERANCE_BY_JOINS:
             return state.select("station_id", "samples", "bias")
         direction = F.expr("residual / diagonal") + F.col("direction") * (energy / before)
         state, before = state.withColumn("direction", direction), energy

@@ -1,7 +1,7 @@
 """Lookups that add names, places and normals. A row without a match keeps nulls.
 
-No join is hinted. The station tables grow with the network, so Spark broadcasts them only while
-they are under its size threshold and shuffles them beyond it.
+They are applied to summaries, in which no station is large. The station tables grow with the
+network, so they carry no hint: Spark broadcasts them only while they are under its size threshold.
 """
 
 from __future__ import annotations
@@ -26,4 +26,6 @@ def with_country(rows: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def with_normals(rows: DataFrame, monthly_normals: DataFrame, date: str = "obs_date") -> DataFrame:
-    return rows.join(monthly_normals, F.month(date) == F.col("month_no"), "left").drop("month_no")
+    """Add the normals of the date's month. With one row per month, twelve at most are broadcast."""
+    months = F.broadcast(monthly_normals.where("month_no BETWEEN 1 AND 12"))
+    return rows.join(months, F.month(date) == F.col("month_no"), "left").drop("month_no")

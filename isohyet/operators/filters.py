@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.clock import LocalTime, local_date, local_literal
 from isohyet.functions.columns import quoted
+from isohyet.operators.joins import join_summary
 
 
 def nan_as_null(rows: DataFrame) -> DataFrame:
@@ -33,8 +34,10 @@ def for_stations(rows: DataFrame, stations: Sequence[str] | DataFrame | None) ->
     if stations is None:
         return rows
     if isinstance(stations, DataFrame):
-        return rows.join(stations, "station_id", "semi").select(*rows.columns)
-    return rows.where(F.col("station_id").isin(stations if isinstance(stations, str) else [*stations]))
+        wanted = stations.select("station_id").distinct()
+        return join_summary(rows, wanted, ["station_id"], "semi").select(*rows.columns)
+    ids = [stations] if isinstance(stations, str) else list(stations)
+    return rows.where(F.col("station_id").isin(ids))
 
 
 def in_time_range(start: LocalTime, end: LocalTime) -> Column:
@@ -53,7 +56,7 @@ def with_latest_date(observations: DataFrame) -> DataFrame:
     latest = observations.groupBy("station_id").agg(
         local_date(F.max("obs_time_local")).alias("latest_date")
     )
-    return observations.join(latest, "station_id", "left")
+    return join_summary(observations, latest, ["station_id"], "left")
 
 
 def trailing_rows(observations: DataFrame, days: int) -> DataFrame:
@@ -71,18 +74,3 @@ def trailing_days(daily: DataFrame, days: int, date: str = "obs_date") -> DataFr
     """Like :func:`trailing_rows` for daily summaries, which spares a second scan and a join."""
     aged = daily.withColumn("_age", days_before_latest(date))
     return aged.where(F.col("_age") <= days).drop("_age")
-
-
-def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose ``keys`` occur in ``others``. Null keys equal each other."""
-    return _by_keys(rows, others, keys, "semi")
-
-
-def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose ``keys`` don't occur in ``others``. Null keys equal each other."""
-    return _by_keys(rows, others, keys, "anti")
-
-
-def _by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    theirs = others.selectExpr(*(f"{key} AS _other_{key}" for key in keys))
-    return rows.join(theirs, F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in keys)), how)

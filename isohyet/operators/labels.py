@@ -16,7 +16,8 @@ from isohyet.functions.clock import MINUTE, calendar_parts, local_date, seconds_
 from isohyet.functions.columns import named
 from isohyet.functions.weather import RAIN_RATE, is_wet
 from isohyet.operators.timeline import as_of_join, with_earlier_max, with_neighbors
-from isohyet.operators.versions import INSTANT
+from isohyet.operators.versions import INSTANT, top_rows
+from isohyet.workspace import cut_lineage
 
 # Minutes ahead, and the number of rows ahead that stands for them.
 HORIZONS = {10: 2, 20: 4, 30: 6}
@@ -102,8 +103,15 @@ def training_set(
 
 
 def day_audit(observations: DataFrame, day: date, minutes: int = 10) -> DataFrame:
-    """One date's rows that are labelled 1, each beside the later reading that made it so."""
-    rows = with_targets(_rates(observations), {minutes: HORIZONS[minutes]}).withColumnsRenamed(
+    """One date's rows that are labelled 1, each beside the later reading that made it so.
+
+    Of all other dates, only each station's few rows next to that date are shuffled.
+    """
+    rates, order, ahead = _rates(observations), ("obs_time_local", "id"), HORIZONS[minutes]
+    before = top_rows(rates.where(local_date() < day), ["station_id"], 1, *map(F.desc, order))
+    after = top_rows(rates.where(local_date() > day), ["station_id"], ahead, *order)
+    needed = cut_lineage(rates.where(local_date() == day).union(before.union(after).drop("place")))
+    rows = with_targets(needed, {minutes: ahead}).withColumnsRenamed(
         {f"target_time_{minutes}": "target_time", f"target_rate_{minutes}": "target_rate"}
     )
     labelled = rows.where(F.col("is_5_minutes_interval") & is_wet("target_rate"))

@@ -38,6 +38,6 @@ def station_updates(current_payloads: DataFrame) -> DataFrame:
 
 
 def with_action(incoming: DataFrame, original: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Mark incoming rows as 'replaced' if the original table has their key, else 'inserted'."""
-    known = original.select(*keys).distinct().withColumn("action", F.lit("replaced"))
+    """Mark incoming rows as 'replaced' if their key is among the original's, else 'inserted'."""
+    known = original.select(*keys).withColumn("action", F.lit("replaced"))
     return incoming.join(known, list(keys), "left").fillna({"action": "inserted"})

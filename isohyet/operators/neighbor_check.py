@@ -14,10 +14,11 @@ from isohyet.functions.columns import named
 from isohyet.operators.grouping import STATION_HOUR
 from isohyet.operators.proximity import with_cubes_in_reach
 from isohyet.operators.temperature import hourly_means
-from isohyet.workspace import cut_lineage
+from isohyet.workspace import cut_lineage, shuffle_partitions
 
 _BANDS_PER_DEGREE = 4
-_SITE_HOUR = ("point", "hour_start")
+_PLACE = ["hour_start", "cube"]
+_SITE_HOUR = [*_PLACE, *geo.AXES]
 
 
 def compare_with_neighbors(
@@ -29,27 +30,32 @@ def compare_with_neighbors(
 ) -> DataFrame:
     """Per station and hour: the neighbors' median, and whether it is more than ``tolerance`` off."""
     reach = geo.chord_for(max_km)
+    side = 2 * reach
     hours = cut_lineage(
-        hourly_means(observations).join(positions.select("station_id", "point"), "station_id")
+        hourly_means(observations)
+        .join(positions.select("station_id", "point"), "station_id")
+        .select("*", "point.*", F.xxhash64(geo.cube("point", side)).alias("cube"))
     )
-    values = hours.select(
+    # Each value goes to every cube that it can reach, so a site finds all it needs in its own.
+    offers = with_cubes_in_reach(hours.select("hour_start", "point", "avg_temp"), reach, side)
+    values = offers.select(
         "hour_start",
-        *named(
-            cube=geo.cube("point", reach),
-            other="point",
-            band=f"floor(avg_temp * {_BANDS_PER_DEGREE})",
-            value="avg_temp",
-        ),
+        "point.*",
+        *named(cube="xxhash64(cube)", band=f"floor(avg_temp * {_BANDS_PER_DEGREE})", value="avg_temp"),
     )
 
+    def by_place(rows: DataFrame) -> DataFrame:
+        # The join's input is small but its work isn't, so Spark must not merge these partitions.
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *_PLACE)
+
     def tally(sites: DataFrame, matched_on: list[str], counted_by: str) -> DataFrame:
         """Per site-hour and ``counted_by``, the stations in reach and their running count."""
-        keys = ["hour_start", "cube", *matched_on]
-        others = values.groupBy(*keys, "other", counted_by).count()
+        keys = [*_PLACE, *matched_on]
+        others = by_place(values).groupBy(*keys, *geo.AXES, counted_by).count()
+        others = others.withColumnsRenamed({axis: f"other_{axis}" for axis in geo.AXES})
         counts = (
-            with_cubes_in_reach(sites, reach, reach)
-            .join(others, keys)
-            .where(geo.chord("point", "other") <= reach)
+            sites.join(others.hint("merge"), keys)
+            .where(geo.length("{axis} - other_{axis}") <= reach)
             .groupBy(*sites.columns, counted_by)
             .agg(F.sum("count").alias("count"))
         )
@@ -59,7 +65,7 @@ def compare_with_neighbors(
     # The station itself is among the values in reach. Whichever it is, the median of the rest is
     # made of three of them: those at the sorted positions middle, middle + 1 and middle + 2.
     bands = (
-        tally(hours.select(*_SITE_HOUR).distinct(), [], "band")
+        tally(by_place(hours.select(*_SITE_HOUR)).distinct(), [], "band")
         .withColumn("neighbor_count", F.sum("count").over(Window.partitionBy(*_SITE_HOUR)) - 1)
         .where(F.col("neighbor_count") >= max(min_neighbors, 1))
         .withColumn("middle", F.expr("(neighbor_count - 1) DIV 2 - (upto - count)"))
@@ -80,7 +86,7 @@ def compare_with_neighbors(
         (without_own(0) + without_own(1)) / 2
     )
     return (
-        hours.join(middles, list(_SITE_HOUR))
+        hours.join(middles, _SITE_HOUR)
         .select(*STATION_HOUR, "avg_temp", "neighbor_count", median.alias("neighbor_median"))
         .withColumn("suspect", F.expr("round(abs(avg_temp - neighbor_median), 6)") > tolerance)
     )

@@ -21,7 +21,10 @@ def accepted_lines(files: DataFrame) -> DataFrame:
     """The typed observations, with ``file_id`` and ``line_no``. A field that won't parse is null."""
     lines = _judged_lines(files, OBSERVATION_COLUMNS).where("problem IS NULL")
     values = (f"{_value(name)} AS {name}" for name in OBSERVATION_COLUMNS)
-    return lines.selectExpr("file_id", "line_no", *values)
+    # Built inside a generator, the row is converted by many small methods. In a plain projection
+    # Spark would generate a single one that is too long for the JVM to compile.
+    row = f"stack(1, struct({', '.join(values)})) AS observation"
+    return lines.selectExpr("file_id", "line_no", row).select("file_id", "line_no", "observation.*")
 
 
 def rejected_lines(files: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from isohyet.functions.columns import named, once, quoted
 from isohyet.functions.parsing import text_as, variant_text, whole_number
 from isohyet.operators.versions import greatest_row
 from isohyet.schema import CURRENT_FIELDS, HISTORY_FIELDS, column_type, fields_for
+from isohyet.workspace import cut_lineage
 
 # Payload field, with a dot between nested names, to the column that it fills.
 Fields = Mapping[str, str]
@@ -26,35 +27,59 @@ Fields = Mapping[str, str]
 NEWEST_PAYLOAD = ("fetched_at", "payload_id")
 NEWEST_ELEMENT = (*NEWEST_PAYLOAD, "obs_position")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flawed",
+}
 
 # Read as a string, a field would take any JSON value; a variant remembers which type it was.
 _PARSED_AS = {"string": "variant", "timestamp": "string", "timestamp_ntz": "string"}
 
 
-def with_reason(payloads: DataFrame) -> DataFrame:
-    """Add ``reason``: null for a good body, or else no_body, not_json or no_observations."""
-    # Spark's parser ignores what follows the first value, and reads on past a syntax error in a
-    # field that it converts. So a body is judged without converting any field, and by whether the
-    # parser reaches a marker placed behind it.
+def parse(payloads: DataFrame, fields: Fields) -> DataFrame:
+    """Add a good body's ``observations``, with only ``fields`` read, or a bad one's ``reason``.
+
+    The reasons are ``no_body``, ``not_json`` and ``no_observations``.
+    """
+    # Spark's parser ignores what follows the first value. It reaches a marker placed behind the
+    # body only if the body is exactly one value.
     wrapped = F.concat(F.lit('{"document":'), F.col("body"), F.lit(',"complete":true}'))
-    outline = "document struct<observations array<struct<>>>, complete boolean"
-    good = "_outline.complete AND forall(_outline.document.observations, o -> o IS NOT NULL)"
-    reason = (
-        F.when(F.expr(good), None)
-        .when(F.from_json(wrapped, "complete boolean", _STRICT_JSON)["complete"], "no_observations")
-        .when(F.col("body").rlike(r"[^ \t\r\n]"), "not_json")
-        .otherwise("no_body")
+    document = f"struct<observations array<{_struct_type(fields)}>>"
+    parsed = F.from_json(wrapped, f"document {document}, complete boolean, flawed string", _STRICT_JSON)
+    # It reads on past a mistyped value, which is wanted, but in the same way past a syntax error.
+    # So the few bodies with any flaw are read again without converting anything.
+    is_json = F.when(F.expr("_parsed.flawed IS NULL"), F.col("_parsed.complete")).otherwise(
+        F.from_json(wrapped, "complete boolean", _STRICT_JSON)["complete"]
+    )
+    reason = r"""CASE
+        WHEN _is_json AND forall(_parsed.document.observations, o -> o IS NOT NULL) THEN NULL
+        WHEN _is_json THEN 'no_observations'
+        WHEN body RLIKE r'[^ \t\r\n]' THEN 'not_json'
+        ELSE 'no_body' END"""
+    return (
+        payloads.withColumn("_parsed", once(parsed))
+        .withColumn("_is_json", once(is_json))
+        .withColumn("reason", F.expr(reason))
+        .withColumn("observations", F.expr("if(reason IS NULL, _parsed.document.observations, NULL)"))
+        .drop("_parsed", "_is_json")
     )
-    outlined = payloads.withColumn("_outline", once(F.from_json(wrapped, outline, _STRICT_JSON)))
-    return outlined.withColumn("reason", reason).drop("_outline")
 
 
-def parse(payloads: DataFrame, fields: Fields) -> DataFrame:
-    """Add a bad body's ``reason``, or a good one's ``observations`` with only ``fields`` read."""
-    document = F.from_json("body", f"observations array<{_struct_type(fields)}>", _STRICT_JSON)
-    observations = F.when(F.col("reason").isNull(), document["observations"])
-    return with_reason(payloads).withColumn("observations", once(observations))
+def parse_history(payloads: DataFrame) -> DataFrame:
+    """:func:`parse` history payloads now, once for all later uses. Only bad bodies are kept."""
+    parsed = parse(payloads, HISTORY_FIELDS)
+    return cut_lineage(parsed.withColumn("body", F.expr("if(reason IS NULL, NULL, body)")))
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The bad ones among parsed payloads, as they came and with their ``reason``."""
+    return parsed.where("reason IS NOT NULL").drop("observations")
+
+
+def with_reason(payloads: DataFrame) -> DataFrame:
+    """The payloads unchanged, with a ``reason`` that is null for the good ones."""
+    return parse(payloads, {}).drop("observations")
 
 
 def flatten(parsed: DataFrame, fields: Fields, *keep: str) -> DataFrame:
@@ -112,19 +137,23 @@ def _field_counts(body: str) -> Column:
         type(None): "null",
     }
 
-    def leaves(record: dict, prefix: str) -> set[tuple[str, str]]:
-        found = set()
-        for name, value in record.items():
-            if type(value) is dict:
-                found |= leaves(value, f"{prefix}{name}.")
-            else:
-                found.add((prefix + name, json_types[type(value)]))
-        return found
+    def tally_fields(records: list[dict], prefix: str, tally: Counter) -> Counter:
+        # A payload's records come in few shapes, so each shape is walked once.
+        shapes = Counter((tuple(r), tuple(map(type, r.values()))) for r in records)
+        nested = set()
+        for (names, kinds), count in shapes.items():
+            for name, kind in zip(names, kinds):
+                if kind is dict:
+                    nested.add(name)
+                else:
+                    tally[prefix + name, json_types[kind]] += count
+        for name in nested:
+            inner = [r[name] for r in records if type(r.get(name)) is dict]
+            tally_fields(inner, f"{prefix}{name}.", tally)
+        return tally
 
     def count(text: str) -> list[dict]:
-        tally = Counter()
-        for element in json.loads(text)["observations"]:
-            tally.update(leaves(element, ""))
+        tally = tally_fields(json.loads(text)["observations"], "", Counter())
         return [{"field": f, "json_type": t, "occurrences": n} for (f, t), n in tally.items()]
 
     @F.pandas_udf("array<struct<field: string, json_type: string, occurrences: bigint>>")

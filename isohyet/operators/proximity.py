@@ -9,12 +9,13 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions import geo
 from isohyet.functions.columns import named
 from isohyet.operators.components import with_component
+from isohyet.operators.versions import top_rows
 from isohyet.workspace import cut_lineage
 
 _DIAGONAL = math.sqrt(3)
@@ -72,8 +73,8 @@ def nearest_stations(positions: DataFrame, count: int = 3, max_km: float = 25) -
     )
 
     # Ties go to the smallest ids, so a site's other stations are nobody's nearest.
-    by_id = Window.partitionBy("point.x", "point.y", "point.z").orderBy("station_id")
-    offers = at_every_scale(_top(positions, by_id, wanted)).select(
+    first_ids = top_rows(positions.select("*", "point.*"), geo.AXES, wanted, "station_id")
+    offers = at_every_scale(first_ids).select(
         "side", *named(cube=geo.cube("point", reach), neighbor_id="station_id", other="point")
     )
     metres = F.floor(geo.great_circle_km("point", "other") * 1000 + 0.5)
@@ -85,21 +86,16 @@ def nearest_stations(positions: DataFrame, count: int = 3, max_km: float = 25) -
         .where(F.col("distance_m") <= max_km * 1000)
     )
     nearness = ("distance_m", "neighbor_id")
-    shortlists = _top(candidates, Window.partitionBy(*geo.AXES).orderBy(*nearness), wanted)
+    shortlists = top_rows(candidates, geo.AXES, wanted, *nearness)
     others = (
         positions.select("station_id", "point.*")
         .join(shortlists, list(geo.AXES))
         .where("station_id != neighbor_id")
     )
-    ranked = _top(others, Window.partitionBy("station_id").orderBy(*nearness), count)
+    ranked = top_rows(others, ["station_id"], count, *nearness)
     return ranked.selectExpr("station_id", "place AS neighbor_rank", "neighbor_id", "distance_m")
 
 
-def _top(rows: DataFrame, window: Window, count: int) -> DataFrame:
-    """A group's first rows; Spark trims each group in every task before it shuffles."""
-    return rows.withColumn("place", F.row_number().over(window)).where(F.col("place") <= count)
-
-
 def station_networks(positions: DataFrame, link_km: float = 5) -> DataFrame:
     """Group stations by chains of links no longer than ``link_km``, and count each one's links.
 

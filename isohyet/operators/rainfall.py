@@ -19,7 +19,7 @@ from isohyet.functions.clock import (
     seconds_between,
     wall_seconds,
 )
-from isohyet.functions.columns import highest, named
+from isohyet.functions.columns import highest, named, rounded
 from isohyet.functions.weather import is_wet
 from isohyet.operators.enrich import with_country, with_neighborhood
 from isohyet.operators.filters import checked
@@ -89,7 +89,7 @@ def peak_durations(observations: DataFrame, minutes: Sequence[int] = (60, 180, 1
     depths = (
         steps.withColumns({name: F.sum(name).over(so_far) for name in lengths})
         .where("obs_time_local IS NOT NULL")
-        .withColumns({name: F.round(name, 2) for name in lengths})
+        .withColumns({name: rounded(name, 2) for name in lengths})
     )
     peaks = depths.groupBy("station_id").agg(*named(**{name: highest(name) for name in lengths}))
     rows = ", ".join(f"{length}, {name}.value, {name}.at" for name, length in lengths.items())

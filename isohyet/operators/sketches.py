@@ -42,9 +42,10 @@ def monthly_percentiles(measurements: DataFrame) -> DataFrame:
 
 
 def daily_reporting_sketches(observations: DataFrame) -> DataFrame:
-    """Per date: the row count, and sketches of the distinct stations and distinct observations."""
+    """Per date: the last id, the row count, and sketches of distinct stations and observations."""
     return observations.groupBy(local_date().alias("obs_date")).agg(
         *named(
+            last_id="max(id)",
             row_count="count(*)",
             stations=F.hll_sketch_agg(F.xxhash64("station_id"), _HLL_LOG_REGISTERS),
             observations=F.hll_sketch_agg(

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isohyet.functions.clock import HOUR, local_date, wall_seconds
-from isohyet.functions.columns import highest, lowest, named
+from isohyet.functions.clock import HOUR, local_date, period_number, wall_seconds
+from isohyet.functions.columns import highest, lowest, named, rounded
 from isohyet.operators.filters import checked
 from isohyet.operators.grouping import by_station_day
 from isohyet.operators.ordering import with_rank
-from isohyet.operators.versions import INSTANT, greatest_row
+from isohyet.operators.versions import INSTANT, top_rows
 from isohyet.workspace import cut_lineage
 
 TOTAL_RAINFALL = "Total Rainfall"
@@ -79,7 +79,7 @@ def daily_min_pressure(observations: DataFrame) -> DataFrame:
 def row_at_maximum(observations: DataFrame, keys: Sequence[str], reading: str) -> DataFrame:
     """The whole row with each group's greatest ``reading``; then the earliest, then the least id."""
     candidates = observations.where(F.col(reading).isNotNull())
-    return greatest_row(candidates, keys, reading, "-unix_timestamp(obs_time_local)", "~id")
+    return top_rows(candidates, keys, 1, F.desc(reading), "obs_time_local", "id").drop("place")
 
 
 def during_storms(observations: DataFrame, storm_periods: DataFrame) -> DataFrame:
@@ -125,28 +125,41 @@ def pressure_falls(observations: DataFrame, hours: int = 3) -> DataFrame:
     """Each station-day's greatest fall below the highest pressure of the preceding ``hours``.
 
     Spark would rescan a sliding frame for every row. Instead time is cut into blocks as long as the
-    frame, so that a frame is the start of one block plus the end of the block before. Each reading
-    is echoed one block later, and two running maxima in opposite directions cover both parts.
+    frame, so that a frame is the start of one block plus the end of the block before. A running
+    maximum covers the first part. For the second, each block hands on the moments at which its
+    maximum drops, as its readings age out of the frame.
     """
     span = hours * HOUR
+    rows = checked(observations).where("pressure_min > 0").withColumn("block", period_number(span))
+    block = Window.partitionBy("station_id", "block")
+
+    # A pressure is the maximum of the rest of its block once no higher one is seen again.
+    higher = block.orderBy(F.desc("pressure_min")).rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = (
+        rows.groupBy("station_id", "block", "pressure_min")
+        .agg(F.max(wall_seconds()).alias("last_seen"))
+        .withColumn("since", F.coalesce(F.max("last_seen").over(higher) + 1, F.col("block") * span))
+        .where("since <= last_seen")
+        .selectExpr(
+            "station_id",
+            "block + 1 AS block",
+            f"since + {span} AS second",
+            f"last_seen + {span} AS expires",
+            "pressure_min AS handed_on",
+        )
+    )
     instants = (
-        checked(observations)
-        .where("pressure_min > 0")
-        .groupBy(*INSTANT)
+        rows.groupBy(*INSTANT, "block")
         .agg(*named(low="min(pressure_min)", high="max(pressure_min)"))
+        .withColumn("second", wall_seconds())
     )
-    marks = (
-        instants.withColumn("echo", F.expr("explode(array(false, true))"))
-        .withColumn("second", wall_seconds() + F.col("echo").cast("int") * span)
-        .withColumn("block", F.floor(F.col("second") / span))
+    so_far = block.orderBy("second")
+    unexpired = F.max("expires").over(so_far) >= F.col("second")
+    top = F.greatest(F.max("high").over(so_far), F.when(unexpired, F.min("handed_on").over(so_far)))
+    falls = (
+        instants.unionByName(handed_on, allowMissingColumns=True)
+        .withColumn("fall", rounded(top - F.col("low"), 2))
+        .where("low IS NOT NULL")
     )
-    block = Window.partitionBy("station_id", "block")
-    top = F.greatest(
-        F.expr("max(if(echo, NULL, high))").over(block.orderBy("second")),
-        F.expr("max(if(echo, high, NULL))").over(block.orderBy(F.desc("second"))),
-    )
-    falls = marks.withColumn("top", top).where("NOT echo")
     steepest = highest("fall")
-    return by_station_day(falls.withColumn("fall", F.expr("round(top - low, 2)"))).agg(
-        *named(max_fall=steepest["value"], fall_time=steepest["at"])
-    )
+    return by_station_day(falls).agg(*named(max_fall=steepest["value"], fall_time=steepest["at"]))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.clock import DAY, day_angle, local_date, month_start, wall_seconds
 from isohyet.functions.columns import highest, lowest, named
-from isohyet.functions.weather import qc_passed
 from isohyet.operators.enrich import with_neighborhood, with_normals, with_station_details
 from isohyet.operators.filters import checked, trailing_days
 from isohyet.operators.grouping import STATION_DAY, by_station_day, by_station_hour
+from isohyet.operators.joins import join_summary
 from isohyet.operators.versions import latest_readings
 
 LOOK_BACK_DAYS = 28
@@ -63,13 +63,13 @@ def daily_stats(observations: DataFrame, days: int | None = None) -> DataFrame:
     }
     # One scan serves everything. A day's checked rows become one row, and its other rows become
     # one per combination of values, since any of those may turn out to be a low.
-    unchecked_values = F.when(qc_passed(), None).otherwise(F.struct(*MEASURES.values()))
-    groups = by_station_day(observations, unchecked_values.alias("unchecked")).agg(
+    unchecked_values = (F.expr(f"if(qc_status = 1, NULL, {name})") for name in MEASURES.values())
+    groups = by_station_day(observations, *named(passed="qc_status <=> 1"), *unchecked_values).agg(
         *named(**plain, **{short: lowest(reading) for short, reading in MEASURES.items()})
     )
 
     def of_checked(column: str) -> Column:
-        return F.expr(f"max(if(unchecked IS NULL, {column}, NULL))")
+        return F.expr(f"max(if(passed, {column}, NULL))")
 
     day = Window.partitionBy(*STATION_DAY)
     groups = groups.withColumns({f"min_{m}": of_checked(f"{m}.value").over(day) for m in MEASURES})
@@ -79,7 +79,7 @@ def daily_stats(observations: DataFrame, days: int | None = None) -> DataFrame:
         lows[f"min_{short}_obs_time"] = f"min({short}.at) FILTER (WHERE {short}.value = min_{short})"
     daily = groups.groupBy(*STATION_DAY).agg(
         *named(**lows, **{name: of_checked(name) for name in plain}),
-        *named(any_checked="bool_or(unchecked IS NULL)"),
+        *named(any_checked="bool_or(passed)"),
     )
     recent = daily if days is None else trailing_days(daily, days)
     return recent.where("any_checked").drop("any_checked")
@@ -107,8 +107,7 @@ def rows_at_daily_minimum(observations: DataFrame) -> DataFrame:
     at_a_low = " OR ".join(f"{name} = low_{name}" for name in readings)
     measures = ", ".join(f"'{name}', {name}, low_{name}" for name in readings)
     return (
-        observations.withColumn("obs_date", local_date())
-        .join(lows, list(STATION_DAY))
+        join_summary(observations.withColumn("obs_date", local_date()), lows, STATION_DAY, "inner")
         .where(at_a_low)
         .selectExpr("*", f"stack({len(readings)}, {measures}) AS (measure, value, min_value)")
         .where("value = min_value")

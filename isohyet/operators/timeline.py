@@ -14,14 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isohyet import settings
 from isohyet.functions.clock import DAY, HOUR, MINUTE, wall_seconds
 from isohyet.functions.columns import named
+from isohyet.operators.versions import top_rows
 from isohyet.workspace import shuffle_partitions
 
-# The session setting for the size below which a group is never cut, and its default.
-SLICE_ROWS_SETTING = "spark.isohyet.minSliceRows"
-MIN_SLICE_ROWS = 50_000
-
 # A group is too large when it would fill more than this share of an average shuffle partition.
 _SLICES_PER_PARTITION = 4
 
@@ -45,7 +43,7 @@ def cut_into_slices(rows: DataFrame) -> Slices:
     """
     spark = rows.sparkSession
     shares = _SLICES_PER_PARTITION * shuffle_partitions(spark)
-    limit = int(spark.conf.get(SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    limit = settings.MIN_SLICE_ROWS.of(spark)
 
     def crowded(candidates: DataFrame, key: Column) -> list:
         sizes = candidates.groupBy(key.alias("key")).count().where(F.col("count") > limit)
@@ -100,8 +98,7 @@ def with_neighbors(observations: DataFrame, **neighbors: tuple[str, int]) -> Dat
 
 def _lend_edges(rows: DataFrame, count: int, order: list[Column]) -> DataFrame:
     """For every slice, copies of the ``count`` rows that follow it in ``order``."""
-    place = F.row_number().over(Window.partitionBy(*_SLICE).orderBy(*order))
-    edges = rows.withColumn("_place", place).where(F.col("_place") <= count)
+    edges = top_rows(rows, _SLICE, count, *order)
 
     # A slice shorter than ``count`` is all edge, so a row may serve several slices before its own.
     own = F.struct("_slice_start", "_slice_part")

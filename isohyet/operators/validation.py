@@ -34,8 +34,8 @@ def broken(rule: str) -> str:
 
 def with_broken_rules(measurements: DataFrame) -> DataFrame:
     """Add ``broken_rules``, the names of the rules that the row breaks; empty for a clean row."""
-    checks = ", ".join(f"if({broken(rule)}, '{rule}', NULL)" for rule in RULES)
-    return measurements.withColumn("broken_rules", F.expr(f"array_compact(array({checks}))"))
+    checks = ", ".join(f"if({broken(rule)}, '{rule}', '')" for rule in RULES)
+    return measurements.withColumn("broken_rules", F.expr(f"array_remove(array({checks}), '')"))
 
 
 def profile(rows: DataFrame) -> DataFrame:

@@ -1,56 +1,61 @@
-"""One row out of each group.
+"""The first rows of each group, and one version of each observation.
 
-These are aggregations, not ranking windows: every task reduces its own rows before the shuffle, so
-a group may be of any size.
+Every task reduces its own rows before they are shuffled, so a group may be of any size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from isohyet.functions.columns import named
+from isohyet.functions.columns import ColumnOrName, named
+from isohyet.operators.joins import join_summary
+from isohyet.workspace import cut_lineage
 
 INSTANT = ("station_id", "obs_time_local")
 
-_FIXED_WIDTH = {"double", "int", "bigint", "boolean", "date", "timestamp", "timestamp_ntz"}
 
+def top_rows(rows: DataFrame, keys: Sequence[str], count: int, *order: ColumnOrName) -> DataFrame:
+    """Each group's first ``count`` rows by ``order``, with their ``place`` from 1.
 
-def greatest_row(rows: DataFrame, keys: Sequence[str], *order: str, **totals: str) -> DataFrame:
-    """The whole row of each group that sorts last by ``order``, plus aggregates over the group.
-
-    ``order`` holds SQL expressions that tell a group's rows apart; nulls sort first.
+    Spark plans this as a ``WindowGroupLimit``, which trims every group on the map side too.
     """
-    types = dict(rows.dtypes)
-    others = [name for name in types if name not in keys]
-    groups = rows.groupBy(*keys)
-    if len(order) == 1 and all(types.get(name) in _FIXED_WIDTH for name in (*order, *others)):
-        # Fixed-width values let Spark aggregate by hashing; a struct makes it sort first.
-        picks = {name: f"max_by({name}, {order[0]})" for name in others}
-        return groups.agg(*named(**picks, **totals)).selectExpr(*types, *totals)
-    best = f"max_by(struct({', '.join(others)}), struct({', '.join(order)}))"
-    columns = (name if name in keys else f"_best.{name}" for name in types)
-    return groups.agg(*named(_best=best, **totals)).selectExpr(*columns, *totals)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(f"place <= {count:d}")
 
 
-def latest_readings(observations: DataFrame, *readings: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Per station and time, the last loaded row that has all of ``readings``.
+def greatest_row(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """The whole row of each group that is greatest in the ``order`` columns."""
+    return top_rows(rows, keys, 1, *map(F.desc, order)).drop("place")
+
+
+def last_loaded(observations: DataFrame, *columns: str, **totals: str) -> DataFrame:
+    """Per station and time: the greatest id, that row's ``columns``, and any ``totals``.
 
-    Only the id, the readings and the columns in ``keep`` remain. A station-day then has at most
-    one row per second, which makes it a safe window partition however fast the station reports.
+    For a few numeric columns this hash aggregation is faster than :func:`greatest_row`.
     """
-    complete = observations.where(" AND ".join(f"{name} IS NOT NULL" for name in readings))
-    return greatest_row(complete.select(*INSTANT, "id", *readings, *keep), INSTANT, "id")
+    picks = {name: f"max_by({name}, id)" for name in columns}
+    return observations.groupBy(*INSTANT).agg(*named(id="max(id)", **totals, **picks))
 
 
-def deduplicate(observations: DataFrame) -> DataFrame:
-    """The last loaded row per station and time, with its number of ``copies`` and ``versions``.
+def latest_readings(observations: DataFrame, *readings: str, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`last_loaded` among the rows that have all of ``readings``, with the ``keep`` columns.
 
-    Versions are the distinct contents among the copies, so more than one means a revised value.
+    A station-day then has at most one row per second, which makes it a safe window partition
+    however fast the station reports.
     """
-    contents = [name for name in observations.columns if name != "id"]
-    versions = observations.groupBy(*contents).agg(*named(id="max(id)", _copies="count(*)"))
-    kept = greatest_row(versions, INSTANT, "id", copies="sum(_copies)", versions="count(*)")
-    return kept.selectExpr(*observations.columns, "copies", "versions")
+    complete = observations.where(" AND ".join(f"{name} IS NOT NULL" for name in readings))
+    return last_loaded(complete, *readings, *keep)
+
+
+def count_copies(observations: DataFrame, *columns: str) -> DataFrame:
+    """:func:`last_loaded` with the number of ``copies``, and of distinct ``versions`` among them."""
+    kept = cut_lineage(last_loaded(observations, *columns, copies="count(*)"))
+    # Whole rows are compared only where there is more than one.
+    repeated = join_summary(observations, kept.where("copies > 1").select(*INSTANT), INSTANT, "semi")
+    versions = repeated.drop("id").distinct().groupBy(*INSTANT).count()
+    return kept.join(versions, list(INSTANT), "left").selectExpr(
+        *INSTANT, "id", "copies", "coalesce(count, 1) AS versions", *columns
+    )

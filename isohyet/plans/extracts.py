@@ -16,16 +16,19 @@ from isohyet.sources.tables import read_as_stored, read_table, run_query
 from isohyet.workspace import output_folder
 
 # The rows behind the wind rose: checked, not calm, and within :days of their station's newest row.
+# Joining on the date as well as the station spreads a busy station over many tasks.
 WIND_EXTRACT = """
-SELECT station_id, to_date(obs_time_local) AS obs_date_local, obs_time_local,
+WITH dated AS (
+    SELECT *, to_date(obs_time_local) AS obs_date_local FROM measurements
+), station_days AS (
+    SELECT station_id, obs_date_local, max(obs_date_local) OVER (PARTITION BY station_id) AS latest
+    FROM dated
+    GROUP BY station_id, obs_date_local
+)
+SELECT station_id, obs_date_local, obs_time_local,
        wind_direction_avg AS avg_wind_dir, wind_gust_avg AS avg_wind_gust
-FROM measurements
-JOIN (
-    SELECT station_id, date_sub(to_date(max(obs_time_local)), :days) AS first_date
-    FROM measurements
-    GROUP BY station_id
-) USING (station_id)
-WHERE qc_status = 1 AND wind_gust_avg > 0 AND to_date(obs_time_local) >= first_date
+FROM dated JOIN station_days USING (station_id, obs_date_local)
+WHERE qc_status = 1 AND wind_gust_avg > 0 AND datediff(latest, obs_date_local) <= :days
 """
 
 

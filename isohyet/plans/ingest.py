@@ -16,7 +16,7 @@ from isohyet.operators import backfill, maps, observation_files, payloads
 from isohyet.operators.filters import for_stations
 from isohyet.schema import HISTORY_FIELDS, OBSERVATION_SCHEMA, TABLE_SCHEMAS
 from isohyet.sources.batch_store import BatchStore, Table
-from isohyet.sources.csv_export import read_csv, write_csv
+from isohyet.sources.csv_export import write_csv
 from isohyet.sources.landing import read_observation_files, read_payloads
 from isohyet.sources.tables import read_table, write_table
 from isohyet.streaming.arrivals import OBSERVATIONS
@@ -61,10 +61,9 @@ def ingest_history(
     """
     requests = _requests(spark, source, stations, start, end)
     landed = read_payloads(spark, source, "history_payloads", landing)
-    parsed = _parse_history(for_stations(landed, stations))
+    parsed = payloads.parse_history(spread(for_stations(landed, stations)))
     outcomes = cut_lineage(backfill.with_outcome(backfill.manifest(requests), parsed))
     observations = backfill.requested_observations(outcomes, parsed)
-    bad_payloads = parsed.where("reason IS NOT NULL").drop("observations")
 
     folder = output_folder(spark, output, "ingest_history")
     export = f"{folder}/observations"
@@ -72,10 +71,10 @@ def ingest_history(
         spark,
         lambda: write_csv(observations, export, index="row_index", folder_per="request_id"),
         lambda: write_table(backfill.invalid_requests(requests), f"{folder}/invalid_requests"),
-        lambda: write_table(bad_payloads, f"{folder}/bad_payloads"),
+        lambda: write_table(payloads.rejected(parsed), f"{folder}/bad_payloads"),
         lambda: write_table(outcomes.where("payload_id IS NULL"), f"{folder}/unanswered_days"),
     )
-    return read_csv(spark, export, observations.schema).selectExpr(*observations.columns)
+    return observations
 
 
 def resume_backfill(
@@ -101,7 +100,8 @@ def resume_backfill(
     for date_keys in _steps(pending, days_per_step):
         in_step = F.col("date_key").between(date_keys[0], date_keys[-1])
         days = pending.where(in_step)
-        parsed = _parse_history(landed.where(in_step), days)
+        attempts = spread(landed.where(in_step)).join(days, ["station_id", "date_key"], "semi")
+        parsed = payloads.parse_history(attempts)
         ledger = cut_lineage(backfill.with_outcome(days, parsed).drop("date_key"))
         chosen = parsed.join(ledger, "payload_id", "semi")
         store.commit(
@@ -206,14 +206,6 @@ def _all_payloads(spark: SparkSession, source: str) -> DataFrame:
     return payloads.stack_kinds(history, read_table(spark, source, "current_payloads"))
 
 
-def _parse_history(landed: DataFrame, days: DataFrame | None = None) -> DataFrame:
-    """Parse the payloads, or only those of ``days``, once for all later uses."""
-    wanted = spread(landed)
-    if days is not None:
-        wanted = wanted.join(days, ["station_id", "date_key"], "semi")
-    return cut_lineage(payloads.parse(wanted, HISTORY_FIELDS).drop("body"))
-
-
 def _requests(
     spark: SparkSession,
     source: str,

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isohyet.operators import bias, coverage, neighbor_check, payloads, proximity, sensors, sketches
 from isohyet.operators.versions import INSTANT
-from isohyet.sources.tables import read_observations, read_table, write_table
+from isohyet.sources.batch_store import BatchStore, Table
+from isohyet.sources.tables import read_observations, read_table
 from isohyet.workspace import cut_lineage, output_folder
 
+REPORTING_SKETCHES = Table(
+    "sketches", "obs_date date, last_id bigint, row_count bigint, stations binary, observations binary"
+)
+
 
 def latest_date_per_station(spark: SparkSession, source: str) -> DataFrame:
     """Find each station's newest observation and its lag, including stations that never reported."""
@@ -36,11 +42,16 @@ def approx_reporting_counts(
 ) -> DataFrame:
     """Estimate distinct stations and observations per day, per month and overall.
 
-    Daily sketches are stored in ``output``, and every period is answered from those alone.
+    Every period is answered from daily sketches that are stored in ``output``. A later run reads
+    only the measurements loaded since, and adds their sketches.
     """
-    daily = sketches.daily_reporting_sketches(read_observations(spark, source))
-    stored = write_table(daily, output_folder(spark, output, "reporting_sketches"))
-    return sketches.reporting_counts(stored)
+    store = BatchStore(spark, output_folder(spark, output, "reporting"), REPORTING_SKETCHES)
+    new = read_observations(spark, source)
+    seen = None if store.is_empty() else store.read(REPORTING_SKETCHES).agg(F.max("last_id")).first()[0]
+    if seen is not None:
+        new = new.where(F.col("id") > seen)
+    store.commit({REPORTING_SKETCHES: sketches.daily_reporting_sketches(new)})
+    return sketches.reporting_counts(store.read(REPORTING_SKETCHES))
 
 
 def stuck_sensor_runs(spark: SparkSession, source: str) -> DataFrame:

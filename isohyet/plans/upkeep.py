@@ -18,7 +18,7 @@ from isohyet.sources.landing import read_payloads
 from isohyet.sources.tables import read_observations, read_table, write_table
 from isohyet.streaming.arrivals import BAD_PAYLOADS, OBSERVATIONS
 from isohyet.streaming.totals import DAILY_TEMPERATURES, daily_temperature_changes
-from isohyet.workspace import cut_lineage, output_folder, spread, together
+from isohyet.workspace import output_folder, spread, together
 
 MERGED = Table("measurements", f"{OBSERVATION_SCHEMA}, action string", key=INSTANT)
 KEYLESS_ELEMENTS = Table("keyless_elements", OBSERVATIONS.schema, key=("payload_id", "obs_position"))
@@ -43,16 +43,15 @@ def validate_measurements(spark: SparkSession, source: str, *, output: str | Non
 
 def dedupe_measurements(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Write the last loaded copy of each observation, and show where the copies disagreed."""
-    kept = versions.deduplicate(read_observations(spark, source))
-    return write_table(kept, output_folder(spark, output, "deduplicated")).selectExpr(
-        *INSTANT,
-        "id AS kept_id",
-        "copies",
-        "versions",
-        "qc_status",
-        "temperature_avg",
-        "precipitation_rate",
+    observations = read_observations(spark, source)
+    kept = versions.greatest_row(observations, INSTANT, "id")
+    shown = ("qc_status", "temperature_avg", "precipitation_rate")
+    _, counted = together(
+        spark,
+        lambda: write_table(kept, output_folder(spark, output, "deduplicated")),
+        lambda: versions.count_copies(observations, *shown),
     )
+    return counted.withColumnRenamed("id", "kept_id")
 
 
 def upsert_measurements(
@@ -61,33 +60,29 @@ def upsert_measurements(
     """Merge fetched history into a copy of the measurements, leaving one row per station and time.
 
     The copy is made on the first run; a merge then writes only the incoming rows, in one commit.
-    ``action`` compares a row with the source's table, so merging again changes nothing. Bad
+    ``action`` compares a row with that first copy, so merging again changes nothing. Bad
     payloads and rows without a key are quarantined.
     """
     folder = output_folder(spark, output, "merged_measurements")
     store = BatchStore(spark, folder, MERGED, BAD_PAYLOADS, KEYLESS_ELEMENTS, KEYLESS_MEASUREMENTS)
     measurements = read_table(spark, source, "measurements")
-    stored = usable(measurements)
 
     def make_copy() -> None:
-        kept = versions.greatest_row(stored, INSTANT, "id").drop("id")
+        kept = versions.greatest_row(usable(measurements), INSTANT, "id").drop("id")
         copy = {
             MERGED: kept.withColumn("action", F.lit("kept")),
             KEYLESS_MEASUREMENTS: measurements.where(~has_key()),
         }
         store.commit(copy, batch=0)
 
-    def parse_payloads() -> DataFrame:
-        landed = spread(read_payloads(spark, source, "history_payloads", landing))
-        bad_body = F.expr("if(reason IS NULL, NULL, body)")
-        return cut_lineage(payloads.parse(landed, HISTORY_FIELDS).withColumn("body", bad_body))
-
-    _, parsed = together(spark, make_copy, parse_payloads)
+    landed = spread(read_payloads(spark, source, "history_payloads", landing))
+    _, parsed = together(spark, make_copy, lambda: payloads.parse_history(landed))
     elements = payloads.flatten(parsed, HISTORY_FIELDS, *payloads.NEWEST_PAYLOAD)
+    incoming = merging.newest_observations(elements)
     store.commit(
         {
-            MERGED: merging.with_action(merging.newest_observations(elements), stored, INSTANT),
-            BAD_PAYLOADS: parsed.where("reason IS NOT NULL").drop("observations"),
+            MERGED: merging.with_action(incoming, store.read_batch(MERGED, 0), INSTANT),
+            BAD_PAYLOADS: payloads.rejected(parsed),
             KEYLESS_ELEMENTS: elements.where(~has_key()).drop("fetched_at"),
         }
     )
@@ -102,8 +97,9 @@ def upsert_stations(
     stations = read_table(spark, source, "stations")
     copy = merging.one_row_per_station(stations).withColumn("action", F.lit("kept"))
     store.commit({REGISTER: copy}, batch=0)
+    original = store.read_batch(REGISTER, 0)
     updates = merging.station_updates(read_payloads(spark, source, "current_payloads", landing))
-    store.commit({REGISTER: merging.with_action(updates, stations, REGISTER.key)})
+    store.commit({REGISTER: merging.with_action(updates, original, REGISTER.key)})
     return store.read(REGISTER)
 
 

@@ -15,7 +15,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isohyet.operators.filters import matching, not_matching
+from isohyet import settings
+from isohyet.operators.joins import not_matching
 from isohyet.operators.versions import greatest_row
 from isohyet.sources.folders import children, publishing
 from isohyet.workspace import together
@@ -36,6 +37,8 @@ class Table:
 
 
 class BatchStore:
+    """The ``tables`` kept under ``path``. A reader may leave them out; a writer names them all."""
+
     def __init__(self, spark: SparkSession, path: str, *tables: Table):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -61,18 +64,22 @@ class BatchStore:
             batch = 0 if last is None else last + 1
         if not self.has_applied(batch):
             self._publish("batch", batch, changes)
+        if len(self._live_folders()) > settings.MAX_STORE_BATCHES.of(self.spark):
+            self.compact()
 
     def read(self, table: Table) -> DataFrame:
         """The table as it stands after the last batch."""
         folders = [f"{folder}/{table.name}" for folder in self._live_folders()]
-        if table.key and len(folders) > 1:
-            # The oldest folder is the bulk of the table, so it is filtered and never aggregated.
-            bulk, changes = self._scan(table, folders[:1]), self._scan(table, folders[1:])
-            newest = greatest_row(changes, table.key, "_batch")
-            rows = not_matching(bulk, changes, table.key).unionByName(newest)
-        else:
-            rows = self._scan(table, folders)
-        return rows.where("_withdrawn IS NULL").drop("_batch", "_withdrawn")
+        if not table.key or len(folders) < 2:
+            return _standing(self._scan(table, folders))
+        # The oldest folder is the bulk of the table, so it is filtered and never ranked.
+        bulk, changes = self._scan(table, folders[:1]), self._scan(table, folders[1:])
+        newest = greatest_row(changes, table.key, "_batch") if len(folders) > 2 else changes
+        return _standing(not_matching(bulk, changes, table.key).unionByName(newest))
+
+    def read_batch(self, table: Table, batch: int) -> DataFrame:
+        """The rows that one batch added or changed."""
+        return _standing(self._scan(table, [f"{self.path}/batch={batch}/{table.name}"]))
 
     def compact(self) -> None:
         """Write all tables out as one snapshot, which reads then use in place of older batches."""
@@ -103,3 +110,7 @@ class BatchStore:
     def _numbers(self, kind: str) -> list[int]:
         parts = (name.partition("=") for name in children(self.spark, self.path))
         return sorted(int(number) for found, _, number in parts if found == kind)
+
+
+def _standing(rows: DataFrame) -> DataFrame:
+    return rows.where("_withdrawn IS NULL").drop("_batch", "_withdrawn")

@@ -6,10 +6,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isohyet.settings import JDBC_PREFIX
 from isohyet.workspace import shuffle_partitions
 
-# Session settings under this prefix become JDBC options: user, password, numPartitions and so on.
-OPTION_PREFIX = "spark.isohyet.jdbc."
 DEFAULT_CONNECTIONS = 16
 
 _TABLE_NAME = re.compile(r'(\w+|"[^"]+")(\.(\w+|"[^"]+"))*')
@@ -23,14 +22,14 @@ def read_database_table(spark: SparkSession, url: str, table: str) -> DataFrame:
     settings, where Spark masks them; a URL that holds a password is refused, as URLs get logged.
     """
     if _CREDENTIALS.search(url):
-        raise ValueError(f"take the password out of the URL and set {OPTION_PREFIX}password")
+        raise ValueError(f"take the password out of the URL and set {JDBC_PREFIX}password")
     if not _TABLE_NAME.fullmatch(table):
         raise ValueError(f"not a table name: {table!r}")
 
     options = {"url": url, "preferTimestampNTZ": "true", "fetchsize": "10000"}
     for key, value in spark.conf.getAll.items():
-        if key.startswith(OPTION_PREFIX):
-            options[key.removeprefix(OPTION_PREFIX)] = value
+        if key.startswith(JDBC_PREFIX):
+            options[key.removeprefix(JDBC_PREFIX)] = value
 
     def load(**more: object) -> DataFrame:
         return spark.read.format("jdbc").options(**{**more, **options}).load()

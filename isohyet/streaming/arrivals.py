@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from isohyet.operators import payloads
-from isohyet.operators.versions import INSTANT, greatest_row
-from isohyet.schema import OBSERVATION_SCHEMA, TABLE_SCHEMAS
+from isohyet.operators.versions import INSTANT, greatest_row, last_loaded
+from isohyet.schema import HISTORY_FIELDS, OBSERVATION_SCHEMA, TABLE_SCHEMAS
 from isohyet.sources.batch_store import BatchStore, Table
 from isohyet.streaming.runner import Changes, around
 from isohyet.workspace import spread
@@ -34,10 +34,10 @@ RAIN_SCORES = Table(
 
 
 def history_changes(history_payloads: DataFrame, _store: BatchStore) -> Changes:
-    arrived = spread(history_payloads)
+    parsed = payloads.parse_history(spread(history_payloads))
     return {
-        OBSERVATIONS: payloads.history_observations(arrived).drop("fetched_at"),
-        BAD_PAYLOADS: payloads.with_reason(arrived).where("reason IS NOT NULL"),
+        OBSERVATIONS: payloads.flatten(parsed, HISTORY_FIELDS, "payload_id"),
+        BAD_PAYLOADS: payloads.rejected(parsed),
     }
 
 
@@ -58,7 +58,7 @@ def snapshot_changes(current_payloads: DataFrame, store: BatchStore) -> Changes:
 
 def unique_reading_changes(observations: DataFrame, store: BatchStore) -> Changes:
     """One copy of each station and time that hasn't been passed on before."""
-    unseen = greatest_row(observations, INSTANT, "id")
+    unseen = last_loaded(observations, "qc_status", "temperature_avg", "precipitation_rate")
     if not store.is_empty():
         seen = around(store.read(UNIQUE_READINGS), observations)
         unseen = unseen.join(seen, list(INSTANT), "anti")

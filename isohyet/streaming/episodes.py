@@ -13,7 +13,7 @@ from isohyet.operators.filters import has_key
 from isohyet.operators.payloads import current_observations
 from isohyet.operators.versions import INSTANT
 from isohyet.sources.batch_store import BatchStore, Table
-from isohyet.streaming.runner import Changes, around
+from isohyet.streaming.runner import Changes, around, time_range
 from isohyet.workspace import cut_lineage
 
 SESSIONS = Table(
@@ -50,8 +50,10 @@ def session_changes(observations: DataFrame, store: BatchStore) -> Changes:
     if store.is_empty():
         return {SESSIONS: coverage.merge_sessions(pieces)}
     apart = F.greatest(seconds_between("end_time", "first"), seconds_between("last", "start_time"))
+    earliest, latest = time_range(observations, margin=coverage.SESSION_GAP)
     near = cut_lineage(
         store.read(SESSIONS)
+        .where((F.col("end_time") >= earliest) & (F.col("start_time") <= latest))
         .join(_arrival_ranges(observations), "station_id")
         .where(apart <= coverage.SESSION_GAP)
         .drop("first", "last")

@@ -4,21 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from isohyet import settings
 from isohyet.functions.clock import from_wall_seconds, wall_seconds
 from isohyet.operators.filters import usable
 from isohyet.schema import TABLE_SCHEMAS
 from isohyet.sources.batch_store import BatchStore, Table
 from isohyet.sources.tables import is_folder, table_path
 
-# Session settings. Without an interval, a stream takes the files that are there and then stops.
-INTERVAL_SETTING = "spark.isohyet.stream.interval"
-FILES_SETTING = "spark.isohyet.stream.filesPerBatch"
-FILES_PER_BATCH = 10_000
-
 Changes = Mapping[Table, DataFrame]
 
 
@@ -57,7 +53,7 @@ def run(
         else:
             store.commit(changes(batch, store), number)
 
-    interval = stream.sparkSession.conf.get(INTERVAL_SETTING, None)
+    interval = settings.STREAM_INTERVAL.of(stream.sparkSession)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
@@ -72,23 +68,27 @@ def run(
         query.stop()
 
 
-def around(
-    stored: DataFrame, arrived: DataFrame, time: str = "obs_time_local", margin: int = 0
-) -> DataFrame:
-    """The stored rows whose ``time`` is in the range of the arrived rows, widened by ``margin``.
+def time_range(rows: DataFrame, time: str = "obs_time_local", margin: int = 0) -> list[Column]:
+    """The first and last ``time`` of the rows, widened by ``margin`` seconds.
 
-    The range is made constant first, so that Parquet skips the stored history outside it.
+    They are returned as constants, so that a filter on them lets Parquet skip stored history.
     """
     limits = [F.min(time), F.max(time)]
     if margin:
         first, last = map(wall_seconds, limits)
         limits = [from_wall_seconds(first - margin), from_wall_seconds(last + margin)]
-    found = arrived.agg(*(limit.cast("string") for limit in limits)).first()
-    time_type = stored.schema[time].dataType
-    return stored.where(F.col(time).between(*(F.lit(limit).cast(time_type) for limit in found)))
+    found = rows.agg(*(limit.cast("string") for limit in limits)).first()
+    return [F.lit(limit).cast(rows.schema[time].dataType) for limit in found]
+
+
+def around(
+    stored: DataFrame, arrived: DataFrame, time: str = "obs_time_local", margin: int = 0
+) -> DataFrame:
+    """The stored rows within the :func:`time_range` of the arrived ones."""
+    return stored.where(F.col(time).between(*time_range(arrived, time, margin)))
 
 
 def _reader(spark: SparkSession) -> DataStreamReader:
-    files = spark.conf.get(FILES_SETTING, str(FILES_PER_BATCH))
+    files = settings.STREAM_FILES_PER_BATCH.of(spark)
     # A file that is moved in keeps its old modification time, and must not be skipped for that.
     return spark.readStream.options(maxFilesPerTrigger=files, maxFileAge="36500d")

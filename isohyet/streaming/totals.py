@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from isohyet.functions.columns import highest, named
 from isohyet.functions.weather import is_wet
 from isohyet.operators import wind
-from isohyet.operators.filters import checked, matching
+from isohyet.operators.filters import checked
 from isohyet.operators.grouping import STATION_DAY, by_station_day
+from isohyet.operators.joins import matching
 from isohyet.sources.batch_store import BatchStore, Table
 from isohyet.streaming.runner import Changes, around
 from isohyet.workspace import cut_lineage

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -34,7 +37,9 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """The caller's output folder, or else a new one for this run inside the shared folder."""
     if chosen:
         return chosen.rstrip("/")
-    return f"{shared_folder(spark)}/isohyet/{job}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/isohyet/{job}-{uuid.uuid4().hex}"
+    _log.info("writing to %s", folder)
+    return folder
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -50,7 +55,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Use every core for rows that are costly to parse but come from only a few file splits."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+    if 2 * rows.rdd.getNumPartitions() > cores:
         return rows
     return rows.repartition(cores)
 

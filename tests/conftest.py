@@ -8,8 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from isohyet.operators.timeline import SLICE_ROWS_SETTING
 from isohyet.session import build_session
+from isohyet.settings import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS
 from tests import awkward
 from tests.building import write_source
 
@@ -31,9 +31,10 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def slicing_spark(spark) -> SparkSession:
-    """A session that treats even a few dozen rows of one station as too many for one task."""
+    """A session in which even small tables take the paths that are meant for large ones."""
     session = spark.newSession()
-    session.conf.set(SLICE_ROWS_SETTING, "1")
+    session.conf.set(MIN_SLICE_ROWS.key, 1)
+    session.conf.set(MAX_BROADCAST_ROWS.key, 1)
     return session
 
 

@@ -13,7 +13,7 @@ from isohyet.operators.clipping import clipped_stats
 from isohyet.plans import climate, network, storms
 from isohyet.sources.tables import read_observations
 from tests import awkward
-from tests.building import at, observations, reading, values, write_source
+from tests.building import add_file, at, observations, reading, values, write_source
 from tests.comparing import as_table, assert_same_rows, expected, query
 
 
@@ -90,6 +90,14 @@ def test_reporting_counts_are_close(spark, varied_source):
         assert (abs(both[name] - true) <= np.maximum(0.03 * true, 1)).all()
 
 
+def test_reporting_counts_add_only_new_measurements_to_the_stored_sketches(spark, tmp_path):
+    source = write_source(tmp_path / "source", measurements=[reading("2023-07-01")])
+    network.approx_reporting_counts(spark, source, output=str(tmp_path / "sketches"))
+    add_file(source, "measurements", [reading("2023-07-01", id=2), reading("2023-07-02", id=3)])
+    counts = network.approx_reporting_counts(spark, source, output=str(tmp_path / "sketches"))
+    assert values(counts.where("level = 'all'")) == [("all", None, 3, 1, 2)]
+
+
 def test_rainfall_rarity_is_close_and_never_rises_with_rainfall(spark, varied_source):
     exact = """SELECT *, cume_dist() OVER (ORDER BY rainfall DESC) AS exceedance
         FROM daily_rain WHERE rainfall > 0"""

@@ -8,7 +8,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from isohyet import lookups
+from isohyet import settings
 from isohyet.operators import labels, storms, wind
 from isohyet.plans import reports
 from tests.building import arrow_table, at, frame, observations, reading, values, write_source
@@ -31,7 +31,7 @@ def test_daily_summary_worked_by_hand(spark, tmp_path):
     ]
     source = write_source(tmp_path, measurements=[*rows, reading("2023-09-01", "OTHER")])
     session = spark.newSession()
-    session.conf.set(lookups.SETTING, "true")
+    session.conf.set(settings.MANILA_LOOKUPS.key, "true")
 
     (day,) = reports.daily_temperature_summary(session, source, stations=["IMUNTI6"]).collect()
     # The unchecked last row starts the look-back, and a failed row is the first to show the low.

@@ -7,10 +7,12 @@ import sys
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from isohyet.operators.ordering import with_row_index
 from isohyet.plans import climate, extracts
-from isohyet.sources import database, folders
+from isohyet.settings import JDBC_PREFIX
+from isohyet.sources import folders
 from isohyet.sources.batch_store import BatchStore, Table
 from isohyet.sources.csv_export import read_csv, write_csv
 from isohyet.sources.tables import read_as_stored, read_table
@@ -38,9 +40,8 @@ def stored_rows(spark, tmp_path_factory):
     ]
     measurements = frame(spark, "measurements", rows)
     utc_clock = "timestampadd(SECOND, unix_seconds(obs_time_utc), TIMESTAMP_NTZ'1970-01-01')"
-    stored = measurements.selectExpr(
-        *(f"{utc_clock if name == 'obs_time_utc' else name} AS {name.upper()}" for name in measurements.columns)
-    )
+    stored = measurements.withColumn("obs_time_utc", F.expr(utc_clock))
+    stored = stored.toDF(*map(str.upper, stored.columns))
     options = {"createTableColumnTypes": "STATION_ID VARCHAR(20)"}
     stored.coalesce(1).write.options(**options).jdbc(f"{DATABASE};create=true", "measurements")
     return measurements
@@ -54,7 +55,7 @@ def test_a_database_table_is_read_whole_over_several_connections(spark, stored_r
 
 def test_database_options_come_from_the_session(spark, stored_rows):
     session = spark.newSession()
-    session.conf.set(f"{database.OPTION_PREFIX}numPartitions", "3")
+    session.conf.set(f"{JDBC_PREFIX}numPartitions", "3")
     assert read_as_stored(session, DATABASE, "measurements").rdd.getNumPartitions() == 3
 
 

@@ -7,13 +7,13 @@ from pathlib import Path
 
 import pytest
 
+from isohyet import settings
 from isohyet.cli import jobs
 from isohyet.plans import live
 from isohyet.plans.sql import specified_jobs
 from isohyet.sources.batch_store import BatchStore
 from isohyet.sources.tables import read_table
 from isohyet.streaming import arrivals
-from isohyet.streaming.runner import FILES_SETTING
 from tests import awkward
 from tests.building import add_file, at, body, reading, values
 from tests.comparing import as_table, assert_same_rows, expected, query
@@ -116,7 +116,8 @@ def test_a_crash_around_a_commit_neither_loses_nor_repeats_rows(
     spark, tmp_path, monkeypatch, job, committed
 ):
     session = spark.newSession()
-    session.conf.set(FILES_SETTING, "1")
+    session.conf.set(settings.STREAM_FILES_PER_BATCH.key, 1)
+    session.conf.set(settings.MAX_STORE_BATCHES.key, 1)
     source, output = tmp_path / "source", str(tmp_path / "output")
     add_file(source, "neighborhood_names", [])
     for n in (1, 2):
