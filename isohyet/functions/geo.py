@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371
 AXES = ("x", "y", "z")
 
+# A cube's number holds its three grid coordinates in this many bits each, which sets the least side.
+_BITS_PER_AXIS = 21
+SMALLEST_CUBE_KM = 0.01
+
 
 def point(latitude: str = "latitude", longitude: str = "longitude") -> Column:
     ring = f"{EARTH_RADIUS_KM} * cos(radians({latitude}))"
@@ -48,17 +52,26 @@ def great_circle_km(first: str, second: str) -> Column:
 
 
 def cube(place: str, side_km: float | str) -> Column:
-    """The grid cube that holds a point. The side is a number or SQL text."""
-    corner = (f"floor({place}.{axis} / {_double(side_km)}) AS {axis}" for axis in AXES)
-    return F.expr(f"struct({', '.join(corner)})")
+    """The number of the grid cube that holds a point. The side is a number or SQL text."""
+    return cube_number(*(f"floor({place}.{axis} / {_side(side_km)})" for axis in AXES))
+
+
+def cube_number(x: str, y: str, z: str) -> Column:
+    return F.expr(f"shiftleft(shiftleft({x}, {_BITS_PER_AXIS}) + {y}, {_BITS_PER_AXIS}) + {z}")
 
 
 def cube_range(place: str, axis: str, reach_km: float | str, side_km: float | str) -> Column:
     """Along one axis, the numbers of the cubes that lie within reach of a point."""
-    reach, side = _double(reach_km), _double(side_km)
+    reach, side = _double(reach_km), _side(side_km)
     at = f"{place}.{axis}"
     return F.expr(f"sequence(floor(({at} - {reach}) / {side}), floor(({at} + {reach}) / {side}))")
 
 
+def _side(side_km: float | str) -> str:
+    if not isinstance(side_km, str) and side_km < SMALLEST_CUBE_KM:
+        raise ValueError(f"the distance is too short for cubes of {SMALLEST_CUBE_KM} km")
+    return _double(side_km)
+
+
 def _double(value: float | str) -> str:
     return f"({value})" if isinstance(value, str) else f"{float(value)!r}D"

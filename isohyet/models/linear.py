@@ -25,6 +25,8 @@ from isohyet.workspace import cut_lineage
 # Just enough to keep the weights finite when terms repeat each other or separate the classes.
 _RIDGE = 1e-4
 _MAX_ITERATIONS = 25
+# The size of a tally is set by its formula, not by the data.
+_TALLY_PARTITIONS = 4
 
 
 def stepped(value: str, low: float, high: float, step: float) -> str:
@@ -91,7 +93,7 @@ def fit(examples: DataFrame, formula: Formula, label: str, *, logistic: bool) ->
     else:
         # Least squares sees the examples with equal inputs only through their mean label.
         tally = rows.groupBy(*formula.inputs).agg(*named(label="avg(label)", count="count(*)"))
-    tally = cut_lineage(tally)
+    tally = cut_lineage(tally).coalesce(_TALLY_PARTITIONS)
     summary = tally.agg(
         *named(_examples="coalesce(sum(count), 0)", _varies="min(label) < max(label)"),
         *named(**{name: f"coalesce({_weighted_mean(name)}, 0)" for name in inputs}),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet.functions.clock import (
@@ -18,8 +20,10 @@ from isohyet.functions.weather import is_wet
 from isohyet.operators.filters import checked
 from isohyet.operators.spans import short_spans, with_spell_number
 from isohyet.operators.versions import INSTANT
+from isohyet.workspace import cut_lineage
 
 QUIET_SECONDS = HOUR
+PERIODS_IN_A_ROW = 7 * 24
 CONFIRMATION_SECONDS = 5 * MINUTE
 
 
@@ -35,24 +39,15 @@ def wet_instants(observations: DataFrame) -> DataFrame:
     )
 
 
-def throttled_alerts(wet: DataFrame, quiet: int = QUIET_SECONDS) -> DataFrame:
+def throttled_alerts(
+    wet: DataFrame, quiet: int = QUIET_SECONDS, periods_in_a_row: int = PERIODS_IN_A_ROW
+) -> DataFrame:
     """The :func:`wet_instants` that raise an alert: those ``quiet`` seconds or more after the last.
 
-    Each alert depends on the one before, but only within an unbroken spell of rain, and only on its
-    distinct seconds. Those are all that is gathered; the rows find their alert through a join.
+    ``suppressed`` counts the wet rows that follow an alert before the next one.
     """
-    periods = short_spans(wet, quiet, seconds=F.collect_set(wall_seconds()))
-    spells = (
-        with_spell_number(periods, quiet)
-        .groupBy("station_id", "spell")
-        .agg(*named(periods="sort_array(collect_list(struct(start_time, seconds))).seconds"))
-    )
-    # A period is as long as the quiet time, so it holds at most one alert.
-    due = f"array_min(filter(seconds, s -> size(raised) = 0 OR s >= element_at(raised, -1) + {quiet}))"
-    chain = f"""aggregate(periods, cast(array() AS array<bigint>),
-        (raised, seconds) -> concat(raised, array_compact(array({due}))))"""
     alert = F.col("alert")
-    alerts = spells.selectExpr("station_id", f"explode({chain}) AS alert").withColumn(
+    alerts = _alert_seconds(wet, quiet, periods_in_a_row).withColumn(
         "period", F.explode(periods_touched(alert, alert + (quiet - 1), quiet))
     )
     first = F.min(F.struct("obs_time_local", "id", "precipitation_rate"))
@@ -73,6 +68,38 @@ def throttled_alerts(wet: DataFrame, quiet: int = QUIET_SECONDS) -> DataFrame:
     )
 
 
+def _alert_seconds(wet: DataFrame, quiet: int, periods_in_a_row: int) -> DataFrame:
+    """The second of every ``alert``.
+
+    Each alert depends on the one before, but only within an unbroken spell of rain. A spell's wet
+    seconds are gathered for a bounded number of periods at a time; the rare spell that is longer
+    hands its last alert on to a further pass.
+    """
+    spell = ["station_id", "spell"]
+    periods = short_spans(wet, quiet, seconds=F.collect_set(wall_seconds()))
+    place = F.row_number().over(Window.partitionBy(*spell).orderBy("start_time")) - 1
+    legs = with_spell_number(periods.drop("seconds"), quiet).withColumn(
+        "leg", F.floor(place / periods_in_a_row)
+    )
+    gathered = cut_lineage(
+        periods.join(legs, ["station_id", "start_time"])
+        .groupBy(*spell, "leg")
+        .agg(*named(periods="sort_array(collect_list(struct(start_time, seconds))).seconds"))
+    )
+    # A period is as long as the quiet time, so it holds at most one alert.
+    due = f"array_min(filter(seconds, s -> s >= element_at(raised, -1) + {quiet}))"
+    chain = named(
+        raised=f"aggregate(periods, array(last), (raised, seconds) -> raised || array_compact(array({due})))"
+    )
+    starts = gathered.where("leg = 0").withColumn("last", F.expr("array_min(periods[0])"))
+    passes = [starts.select(*spell, *chain)]
+    for leg in range(1, (gathered.agg(F.max("leg")).first()[0] or 0) + 1):
+        handed_on = passes[-1].select(*spell, *named(last="array_max(raised)", leg=F.lit(leg)))
+        passes.append(cut_lineage(gathered.join(handed_on, [*spell, "leg"]).select(*spell, *chain)))
+    raised = reduce(DataFrame.union, passes)
+    return raised.select("station_id", F.explode_outer("raised").alias("alert")).distinct()
+
+
 def rated_instants(observations: DataFrame) -> DataFrame:
     """Per station and time with checked rain rates: how many, and whether any is wet."""
     rated = checked(observations, "precipitation_rate").groupBy(*INSTANT)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.columns import named
 from isohyet.functions.parsing import text_as
+from isohyet.operators.coverage import SLOTS_PER_DAY
 from isohyet.operators.payloads import NEWEST_PAYLOAD, flatten
 from isohyet.schema import HISTORY_FIELDS, OBSERVATION_COLUMNS
 from isohyet.workspace import shuffle_partitions
@@ -38,13 +39,38 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
 
 def manifest(requests: DataFrame) -> DataFrame:
     """One row per valid request and day, both ends included, with the API path to call."""
-    days = with_problem(requests).where("problem IS NULL").selectExpr(
-        "request_id", "explode(sequence(unix_date(first_day), unix_date(last_day))) AS day", "station_id"
+    return (
+        with_problem(requests)
+        .where("problem IS NULL")
+        .selectExpr("request_id", "explode(sequence(first_day, last_day)) AS obs_date", "station_id")
+        .withColumn("date_key", F.date_format("obs_date", DATE_KEY_FORMAT))
+        .withColumn("request_path", F.format_string(HISTORY_PATH, "station_id", "date_key"))
     )
-    date_key = F.date_format("obs_date", DATE_KEY_FORMAT)
-    return days.selectExpr("request_id", "date_from_unix_date(day) AS obs_date", "station_id").select(
-        "*",
-        *named(date_key=date_key, request_path=F.format_string(HISTORY_PATH, "station_id", date_key)),
+
+
+def requests_for_gaps(
+    completeness: DataFrame, min_completeness: float = 0.9, max_days: int = 90
+) -> DataFrame:
+    """Requests that would fetch each station's incomplete days again, as few and long as allowed.
+
+    ``missing_slots`` is the number of five-minute readings that a request could recover.
+    """
+    # Within a run of consecutive dates, the date and the count of such dates advance together.
+    number = F.row_number().over(Window.partitionBy("station_id").orderBy("obs_date"))
+    run_start = F.min("obs_date").over(Window.partitionBy("station_id", "run"))
+    return (
+        completeness.where(F.col("completeness") < min_completeness)
+        .withColumn("run", F.date_sub("obs_date", number))
+        .withColumn("part", F.floor(F.datediff("obs_date", run_start) / max_days))
+        .groupBy("station_id", "run", "part")
+        .agg(
+            *named(
+                start_date="string(min(obs_date))",
+                end_date="string(max(obs_date))",
+                missing_slots=f"sum({SLOTS_PER_DAY} - slots_filled)",
+            )
+        )
+        .drop("run", "part")
     )
 
 

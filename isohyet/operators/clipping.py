@@ -7,6 +7,7 @@ one row and is clipped there. Any month with more distinct values is clipped by
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -43,24 +44,25 @@ def clipped_stats(
     )
 
 
-def _clip_in_rows(tally: DataFrame, deviations: float) -> DataFrame:
-    def total(entries: Column, term) -> Column:
-        return F.aggregate(entries, F.lit(0.0), lambda so_far, e: so_far + e.n * term(e.value))
+def _with_moments(entries: Column, use: Callable[[Column], Column] | None = None) -> Column:
+    """A tally's count ``n``, ``mean`` and summed squared deviations ``squares``, or ``use`` of them."""
 
-    def with_mean(entries: Column, term, use) -> Column:
-        """``use`` of the weighted mean of ``term``, which is computed once however often it's used."""
-        mean = total(entries, term) / total(entries, lambda _: 1)
-        return F.transform(F.array(mean), use)[0]
+    def add(so_far: Column, entry: Column) -> Column:
+        n, offset = so_far.n + entry.n, entry.value - so_far.mean
+        shift = offset * entry.n / n
+        squares = so_far.squares + offset * shift * so_far.n
+        return F.struct(*named(n=n, mean=so_far.mean + shift, squares=squares))
+
+    return F.aggregate(entries, F.struct(*named(n="0L", mean="0D", squares="0D")), add, use)
 
-    def clip(entries: Column) -> Column:
-        def around(mean: Column) -> Column:
-            def within(variance: Column) -> Column:
-                reach = F.sqrt(variance) * deviations + _SLACK
-                return F.filter(entries, lambda e: F.abs(e.value - mean) <= reach)
 
-            return with_mean(entries, lambda value: F.pow(value - mean, 2), within)
+def _clip_in_rows(tally: DataFrame, deviations: float) -> DataFrame:
+    def clip(entries: Column) -> Column:
+        def without_outliers(moments: Column) -> Column:
+            reach = F.sqrt(moments.squares / moments.n) * deviations + _SLACK
+            return F.filter(entries, lambda entry: F.abs(entry.value - moments.mean) <= reach)
 
-        return with_mean(entries, lambda value: value, around)
+        return _with_moments(entries, without_outliers)
 
     def advance(state: Column, _: Column) -> Column:
         size = F.size(state.entries)
@@ -69,19 +71,18 @@ def _clip_in_rows(tally: DataFrame, deviations: float) -> DataFrame:
 
     # Every pass but the last removes a value, so one step per value is enough.
     start = F.struct(*named(entries="entries", before="0", passes="0"))
-    kept = F.col("clipped.entries")
     return (
         tally.groupBy(*_MONTH)
         .agg(*named(readings="sum(n)", entries="sort_array(collect_list(struct(value, n)))"))
         .withColumn("clipped", F.aggregate("entries", start, advance))
-        .withColumn("kept", total(kept, lambda _: 1).cast("bigint"))
+        .withColumn("moments", _with_moments(F.col("clipped.entries")))
         .select(
             *_MONTH,
             "readings",
-            "kept",
             *named(
+                kept="moments.n",
                 rounds="clipped.passes - 1",
-                avg_temp=total(kept, lambda value: value) / F.col("kept"),
+                avg_temp="moments.mean",
                 min_temp="array_min(clipped.entries.value)",
                 max_temp="array_max(clipped.entries.value)",
             ),

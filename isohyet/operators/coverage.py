@@ -11,6 +11,7 @@ from isohyet.operators.filters import checked
 from isohyet.operators.grouping import by_station_day
 from isohyet.operators.spans import merge_spans, short_spans, with_day_margins
 from isohyet.operators.versions import latest_readings
+from isohyet.workspace import cut_lineage
 
 SLOT = 5 * MINUTE
 SLOTS_PER_DAY = DAY // SLOT
@@ -24,10 +25,12 @@ def latest_dates(observations: DataFrame, stations: DataFrame) -> DataFrame:
     sightings = observations.selectExpr("station_id", "obs_time_local", "false AS listed").union(
         stations.where("station_id IS NOT NULL").selectExpr("station_id", "NULL", "true")
     )
-    network_latest = observations.agg(F.to_date(F.max("obs_time_local"))).scalar()
-    latest = sightings.groupBy("station_id").agg(
-        *named(latest_time="max(obs_time_local)", registered="bool_or(listed)")
+    latest = cut_lineage(
+        sightings.groupBy("station_id").agg(
+            *named(latest_time="max(obs_time_local)", registered="bool_or(listed)")
+        )
     )
+    network_latest = latest.agg(F.to_date(F.max("latest_time"))).scalar()
     latest_date = F.to_date("latest_time")
     return latest.select(
         "station_id",

@@ -18,10 +18,14 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     are. A large one is joined by a shuffle, in which Spark splits the partition of a hot key; it
     can't do that while the summary's aggregation still sits between that shuffle and the join.
     """
-    limit = settings.MAX_BROADCAST_ROWS.of(rows.sparkSession)
     stored = cut_lineage(summary)
-    strategy = "broadcast" if stored.count() <= limit else "merge"
-    return rows.join(stored.hint(strategy), list(keys), how)
+    return rows.join(stored.hint(strategy_for(stored)), list(keys), how)
+
+
+def strategy_for(stored: DataFrame) -> str:
+    """The join hint for a narrow table, from a count of its rows."""
+    small = stored.count() <= settings.MAX_BROADCAST_ROWS.of(stored.sparkSession)
+    return "broadcast" if small else "merge"
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.operators.filters import has_key
+from isohyet.operators.ordering import with_row_index
 from isohyet.operators.payloads import NEWEST_ELEMENT, current_observations
 from isohyet.operators.versions import INSTANT, greatest_row
 from isohyet.schema import OBSERVATION_COLUMNS
+from isohyet.workspace import cut_lineage
 
 STATION_DETAILS = ("neighborhood", "country", "latitude", "longitude")
 
@@ -21,6 +23,14 @@ def newest_observations(elements: DataFrame) -> DataFrame:
     return newest.selectExpr(*OBSERVATION_COLUMNS)
 
 
+def as_new_measurements(observations: DataFrame, measurements: DataFrame) -> DataFrame:
+    """The observations at a station and time not stored yet, with ids after the greatest stored one."""
+    last_id = measurements.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    unseen = cut_lineage(observations.join(measurements.select(*INSTANT).distinct(), list(INSTANT), "anti"))
+    numbered = with_row_index(unseen, "obs_time_local", "station_id")
+    return numbered.selectExpr(f"row_index + {last_id + 1} AS id", *OBSERVATION_COLUMNS)
+
+
 def one_row_per_station(stations: DataFrame) -> DataFrame:
     """Settle conflicting register rows in favour of the smallest, with nulls sorting last."""
     order = ", ".join(f"{name} IS NULL, {name}" for name in STATION_DETAILS)

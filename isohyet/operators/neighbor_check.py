@@ -34,14 +34,14 @@ def compare_with_neighbors(
     hours = cut_lineage(
         hourly_means(observations)
         .join(positions.select("station_id", "point"), "station_id")
-        .select("*", "point.*", F.xxhash64(geo.cube("point", side)).alias("cube"))
+        .select("*", "point.*", geo.cube("point", side).alias("cube"))
     )
     # Each value goes to every cube that it can reach, so a site finds all it needs in its own.
     offers = with_cubes_in_reach(hours.select("hour_start", "point", "avg_temp"), reach, side)
     values = offers.select(
-        "hour_start",
+        *_PLACE,
         "point.*",
-        *named(cube="xxhash64(cube)", band=f"floor(avg_temp * {_BANDS_PER_DEGREE})", value="avg_temp"),
+        *named(band=f"floor(avg_temp * {_BANDS_PER_DEGREE})", value="avg_temp"),
     )
 
     def by_place(rows: DataFrame) -> DataFrame:

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from isohyet.functions import geo
 from isohyet.functions.columns import named
 from isohyet.operators.components import with_component
+from isohyet.operators.joins import join_summary, strategy_for
 from isohyet.operators.versions import top_rows
-from isohyet.workspace import cut_lineage
+from isohyet.workspace import cut_lineage, shuffle_partitions
 
 _DIAGONAL = math.sqrt(3)
 _METRE = 0.001
-_SMALLEST_CUBE_KM = 0.01
 _PARTS_PER_SIDE = 8
 
 
@@ -37,12 +37,16 @@ def station_positions(stations: DataFrame) -> DataFrame:
 
 
 def with_cubes_in_reach(rows: DataFrame, reach_km: float | str, side_km: float | str) -> DataFrame:
-    """Repeat each row for every ``cube`` that may hold places within reach of its ``point``."""
+    """Repeat each row for every ``cube`` that may hold places within reach of its ``point``.
+
+    Spark's size estimates ignore repeated rows, so a join on the result needs a hint that keeps it
+    from being broadcast.
+    """
     columns = rows.columns
     for axis in geo.AXES:
         numbers = geo.cube_range("point", axis, reach_km, side_km)
         rows = rows.withColumn(f"_{axis}", F.explode(numbers))
-    return rows.selectExpr(*columns, "struct(_x AS x, _y AS y, _z AS z) AS cube")
+    return rows.select(*columns, geo.cube_number("_x", "_y", "_z").alias("cube"))
 
 
 def nearest_stations(positions: DataFrame, count: int = 3, max_km: float = 25) -> DataFrame:
@@ -51,48 +55,42 @@ def nearest_stations(positions: DataFrame, count: int = 3, max_km: float = 25) -
     A site searches only as far as it must: across the smallest cube around it that already holds
     enough stations. So the candidates per site don't grow with the density of its town.
     """
-    positions = cut_lineage(positions.select("station_id", "point"))
+    stations, sites = _stations_and_sites(positions)
     wanted = count + 1
-    halvings = max(math.ceil(math.log2(max_km / _SMALLEST_CUBE_KM)), 0)
-    sides = [max_km / _DIAGONAL / 2**n for n in range(halvings + 1)]
+    sides = [max_km / _DIAGONAL]
+    while sides[-1] / 2 >= geo.SMALLEST_CUBE_KM:
+        sides.append(sides[-1] / 2)
 
     def at_every_scale(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("side", F.explode(F.lit(sides)))
+        return rows.select("*", F.posexplode(F.lit(sides)).alias("scale", "side"))
 
-    # The margin keeps the places that are further but round to the same number of metres.
-    reach = f"side * {_DIAGONAL!r}D + {2 * _METRE}D"
-    cubes = at_every_scale(positions.groupBy("point").count()).withColumn(
-        "cube", geo.cube("point", "side")
-    )
-    full = cubes.groupBy("side", "cube").agg((F.sum("count") >= wanted).alias("full"))
+    cubes = at_every_scale(sites).withColumn("cube", geo.cube("point", "side"))
+    enough = (F.col("stations") >= wanted) | (F.col("scale") == 0)
+    searchable = cubes.groupBy("cube", "scale").agg(*named(stations="sum(stations)")).where(enough)
     searches = (
-        cubes.join(full, ["side", "cube"])
-        .where(F.col("full") | (F.col("side") == sides[0]))
-        .groupBy("point")
-        .agg(F.min("side").alias("side"))
+        join_summary(cubes, searchable, ["cube", "scale"], "semi")
+        .groupBy("site")
+        .agg(*named(scale="max(scale)", side="min(side)", point=_per_axis("min")))
     )
 
+    # The margin keeps the places that are further but round to the same number of metres.
+    reach = f"side * {_DIAGONAL!r}D + {2 * _METRE}D"
+    grid = f"2 * ({reach})"
     # Ties go to the smallest ids, so a site's other stations are nobody's nearest.
-    first_ids = top_rows(positions.select("*", "point.*"), geo.AXES, wanted, "station_id")
-    offers = at_every_scale(first_ids).select(
-        "side", *named(cube=geo.cube("point", reach), neighbor_id="station_id", other="point")
+    offers = at_every_scale(top_rows(stations, ["site"], wanted, "station_id")).select(
+        "scale", *named(cube=geo.cube("point", grid), neighbor_id="station_id", other="point")
     )
     metres = F.floor(geo.great_circle_km("point", "other") * 1000 + 0.5)
     candidates = (
-        with_cubes_in_reach(searches, reach, reach)
-        .join(offers, ["side", "cube"])
+        with_cubes_in_reach(searches, reach, grid)
+        .join(offers.hint("merge"), ["cube", "scale"])
         .where(geo.chord("point", "other") <= F.expr(reach))
-        .select("point.*", "neighbor_id", metres.alias("distance_m"))
-        .where(F.col("distance_m") <= max_km * 1000)
+        .select("site", "neighbor_id", metres.alias("distance_m"))
     )
     nearness = ("distance_m", "neighbor_id")
-    shortlists = top_rows(candidates, geo.AXES, wanted, *nearness)
-    others = (
-        positions.select("station_id", "point.*")
-        .join(shortlists, list(geo.AXES))
-        .where("station_id != neighbor_id")
-    )
-    ranked = top_rows(others, ["station_id"], count, *nearness)
+    shortlists = top_rows(candidates, ["site"], wanted, *nearness)
+    others = stations.join(shortlists.where(F.col("distance_m") <= max_km * 1000), "site")
+    ranked = top_rows(others.where("station_id != neighbor_id"), ["station_id"], count, *nearness)
     return ranked.selectExpr("station_id", "place AS neighbor_rank", "neighbor_id", "distance_m")
 
 
@@ -104,58 +102,66 @@ def station_networks(positions: DataFrame, link_km: float = 5) -> DataFrame:
     """
     reach = geo.chord_for(link_km)
     side = 0.999 * reach / _DIAGONAL
-    positions = cut_lineage(positions.select("station_id", "point"))
-    sites = cut_lineage(
-        positions.groupBy("point")
-        .agg(*named(stations="count(*)", first_id="min(station_id)"))
-        .select("*", *named(site="monotonically_increasing_id()", cube=geo.cube("point", side)))
-    )
-    # A cube is numbered after its first site.
-    cubes = sites.groupBy("cube").agg(
-        *named(vertex="min(site)", stations="sum(stations)", first_id="min(first_id)")
-    )
+    stations, sites = _stations_and_sites(positions)
+    sites = sites.withColumn("cube", geo.cube("point", side))
     seen = cut_lineage(_stations_in_reach(sites, reach, side))
 
-    links = (
-        seen.select("home", "cube")
-        .distinct()
-        .join(cubes.selectExpr("cube AS home", "vertex AS a"), "home")
-        .join(cubes.selectExpr("cube", "vertex AS b"), "cube")
+    cubes = sites.groupBy(F.col("cube").alias("vertex")).agg(
+        *named(stations="sum(stations)", first_id="min(first_id)")
     )
-    members = with_component(cubes, links)
+    members = with_component(cubes, seen.selectExpr("home AS a", "cube AS b"))
     networks = members.groupBy("component").agg(
         *named(network_id="min(first_id)", network_size="sum(stations)")
     )
     per_site = (
-        seen.groupBy("point", "home")
+        seen.groupBy("site", F.col("home").alias("vertex"))
         .agg(*named(link_count="sum(stations) - 1"))
-        .join(members.selectExpr("cube AS home", "component").join(networks, "component"), "home")
+        .join(members.join(networks, "component"), "vertex")
     )
-    return positions.join(per_site, "point").select(
+    return stations.join(per_site, "site").select(
         "station_id", "network_id", "network_size", "link_count"
     )
 
 
+def _stations_and_sites(positions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stations with the number of their ``site``; the sites with their count and least id."""
+    flat = positions.select("station_id", "point.*")
+    sites = cut_lineage(
+        # Sites are few bytes but much work, so they are dealt out over a fixed number of tasks.
+        flat.groupBy(*geo.AXES)
+        .agg(*named(stations="count(*)", first_id="min(station_id)"))
+        .repartition(shuffle_partitions(positions.sparkSession), *geo.AXES)
+        .select("*", *named(point="struct(x, y, z)", site="monotonically_increasing_id()"))
+    )
+    stations = flat.join(sites, list(geo.AXES)).select("station_id", "site", "point")
+    return stations, sites.drop(*geo.AXES)
+
+
+def _per_axis(aggregate: str) -> str:
+    return f"struct({', '.join(f'{aggregate}(point.{axis}) AS {axis}' for axis in geo.AXES)})"
+
+
 def _stations_in_reach(sites: DataFrame, reach: float, side: float) -> DataFrame:
-    """For each site (``point``, in cube ``home``) and ``cube``: the ``stations`` within reach.
+    """For each ``site``, which lies in cube ``home``, and each ``cube``: the ``stations`` in reach.
 
     A group of sites whose bounding box is wholly in reach is counted at once. Only a group that the
     edge of the reach runs through is opened: a cube into its parts, and a part into its sites.
     """
-    sites = sites.withColumn("part", geo.cube("point", side / _PARTS_PER_SIDE))
-    box = named(
-        **{f"low_{axis}": f"min(point.{axis})" for axis in geo.AXES},
-        **{f"high_{axis}": f"max(point.{axis})" for axis in geo.AXES},
-    )
-    nearest = geo.length("greatest(low_{axis} - point.{axis}, point.{axis} - high_{axis}, 0)")
-    furthest = geo.length("greatest(point.{axis} - low_{axis}, high_{axis} - point.{axis})")
-
-    unresolved = with_cubes_in_reach(sites.selectExpr("point", "cube AS home"), reach, side)
+    part = geo.cube("point", max(side / _PARTS_PER_SIDE, geo.SMALLEST_CUBE_KM))
+    targets = sites.select("cube", part.alias("part"), *named(target="site"), "point", "stations")
+    box = named(stations="sum(stations)", low=_per_axis("min"), high=_per_axis("max"))
+    nearest = geo.length("greatest(low.{axis} - point.{axis}, point.{axis} - high.{axis}, 0)")
+    furthest = geo.length("greatest(point.{axis} - low.{axis}, high.{axis} - point.{axis})")
+
+    # There are never more boxes than sites.
+    strategy = strategy_for(sites)
+    unresolved = with_cubes_in_reach(sites.selectExpr("site", "point", "cube AS home"), reach, side)
     opened, counted = ["cube"], []
-    for group in (["cube"], ["cube", "part"], ["cube", "part", "site"]):
-        boxes = sites.groupBy(*group).agg(F.sum("stations").alias("stations"), *box)
+    for group in (["cube"], ["cube", "part"], ["cube", "part", "target"]):
+        boxes = targets.groupBy(*group).agg(*box).hint(strategy)
         near = unresolved.join(boxes, opened).where(nearest <= reach)
-        counted.append(near.where(furthest <= reach).select("point", "home", "cube", "stations"))
-        unresolved, opened = near.where(furthest > reach).select("point", "home", *group), group
-    found = reduce(DataFrame.union, counted).groupBy("point", "home", "cube")
-    return found.agg(F.sum("stations").alias("stations"))
+        whole = near.where(furthest <= reach).groupBy("site", "home", "cube")
+        counted.append(whole.agg(F.sum("stations").alias("stations")))
+        unresolved = near.where(furthest > reach).select("site", "point", "home", *group)
+        opened = group
+    return reduce(DataFrame.union, counted)

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet.functions import geo
 from isohyet.functions.clock import (
-    DAY,
     HOUR,
     MINUTE,
     local_date,
@@ -25,7 +24,8 @@ from isohyet.operators.enrich import with_country, with_neighborhood
 from isohyet.operators.filters import checked
 from isohyet.operators.grouping import STATION_DAY, by_station_day, by_station_hour
 from isohyet.operators.proximity import with_cubes_in_reach
-from isohyet.operators.spans import merge_spans, short_spans
+from isohyet.operators.spans import merge_spans, short_spans, with_day_margins
+from isohyet.operators.storms import during_storms
 from isohyet.operators.versions import latest_readings
 from isohyet.workspace import cut_lineage
 
@@ -62,34 +62,27 @@ def hourly(observations: DataFrame) -> DataFrame:
 def peak_durations(observations: DataFrame, minutes: Sequence[int] = (60, 180, 1440)) -> DataFrame:
     """The most rain that each station had in any period of each length, and when that one ended.
 
-    Spark would rescan a sliding frame for every row. Instead every increment is added to a running
-    sum when it falls and taken out when it is too old. That sum starts afresh each day, so an
-    increment is added again on each later day that it reaches.
+    Spark would rescan a sliding frame for every row, so a depth is taken as the difference of two
+    running sums. Those start afresh each day, from the increments that still reach into it.
     """
     lengths = {f"depth_{length}": length for length in minutes}
-    readings = increments(observations).withColumn("second", wall_seconds())
-
-    def step(day: str, second: str, time: str, changes: dict[str, str]) -> str:
-        depths = ", ".join(f"{changes.get(name, '0D')} AS {name}" for name in lengths)
-        return f"struct({day} AS day, {second} AS second, {time} AS obs_time_local, {depths})"
-
-    today, no_time = f"floor(second / {DAY})", "cast(NULL AS timestamp_ntz)"
-    own = step(today, "second", "obs_time_local", {})
-    entries, exits = [], []
-    for name, length in lengths.items():
-        expiry = f"(second + {length * MINUTE})"
-        last_day = f"floor({expiry} / {DAY})"
-        entry = step("d", "second", no_time, {name: "increment"})
-        entries.append(f"transform(sequence({today}, {last_day}), d -> {entry})")
-        exits.append(step(last_day, expiry, no_time, {name: "-increment"}))
-    all_steps = f"concat({', '.join(entries)}, array({own}, {', '.join(exits)}))"
-    steps = readings.selectExpr("station_id", f"inline(if(increment = 0, array({own}), {all_steps}))")
-
-    so_far = Window.partitionBy("station_id", "day").orderBy("second")
+    rows = with_day_margins(increments(observations), before=max(minutes) * MINUTE)
+    in_day = Window.partitionBy("station_id", "_day").orderBy("second")
+
+    def fallen_until(seconds_ago: int) -> Column:
+        so_far = in_day.rangeBetween(Window.unboundedPreceding, -seconds_ago)
+        return F.coalesce(F.sum("increment").over(so_far), F.lit(0))
+
     depths = (
-        steps.withColumns({name: F.sum(name).over(so_far) for name in lengths})
-        .where("obs_time_local IS NOT NULL")
-        .withColumns({name: rounded(name, 2) for name in lengths})
+        rows.where("_own OR increment != 0")
+        .withColumn("second", wall_seconds())
+        .withColumns(
+            {
+                name: rounded(fallen_until(0) - fallen_until(length * MINUTE), 2)
+                for name, length in lengths.items()
+            }
+        )
+        .where("_own")
     )
     peaks = depths.groupBy("station_id").agg(*named(**{name: highest(name) for name in lengths}))
     rows = ", ".join(f"{length}, {name}.value, {name}.at" for name, length in lengths.items())
@@ -98,6 +91,28 @@ def peak_durations(observations: DataFrame, minutes: Sequence[int] = (60, 180, 1
     )
 
 
+def storm_totals(observations: DataFrame, storm_periods: DataFrame) -> DataFrame:
+    """Each station's rain within each storm period, and its wettest date there.
+
+    Summing increments, not daily totals, leaves out what fell on the same dates before or after.
+    """
+    wettest = highest("rainfall", "obs_date")
+    return (
+        during_storms(increments(observations), storm_periods)
+        .groupBy("storm_id", "storm_name", *STATION_DAY)
+        .agg(rounded(F.sum("increment"), 2).alias("rainfall"))
+        .groupBy("storm_id", "storm_name", "station_id")
+        .agg(
+            *named(
+                total_rainfall=rounded(F.sum("rainfall"), 2),
+                days_with_data="count(*)",
+                wettest_date=wettest["at"],
+                wettest_rainfall=wettest["value"],
+            )
+        )
+    )
+
+
 def events(observations: DataFrame, max_gap: int = 30 * MINUTE) -> DataFrame:
     """Each station's rain events: wet readings at most ``max_gap`` seconds apart."""
     wet = observations.where(is_wet())
@@ -162,7 +177,7 @@ def lead_stations(
         .withColumn("onsets", F.count("*").over(Window.partitionBy("station_id")))
         .join(positions.select("station_id", "point"), "station_id")
     )
-    leaders = with_cubes_in_reach(started, reach, reach).withColumn(
+    leaders = with_cubes_in_reach(started, reach, 2 * reach).withColumn(
         "period", F.explode(periods_touched(onset + 1, onset + max_lead, max_lead))
     )
     followers = started.select(
@@ -170,12 +185,12 @@ def lead_stations(
             follower_id="station_id",
             later="onset",
             other="point",
-            cube=geo.cube("point", reach),
+            cube=geo.cube("point", 2 * reach),
             period=F.floor(onset / max_lead),
         )
     )
     return (
-        leaders.join(followers, ["cube", "period"])
+        leaders.join(followers.hint("merge"), ["cube", "period"])
         .where((F.col("later") - onset).between(1, max_lead))
         .where(geo.chord("point", "other") <= reach)
         .groupBy(*named(leader_id="station_id", follower_id="follower_id", leader_onsets="onsets"))

@@ -16,6 +16,7 @@ from isohyet.functions.weather import bearing
 from isohyet.operators.enrich import with_country
 from isohyet.operators.filters import checked
 from isohyet.operators.grouping import by_station_hour
+from isohyet.operators.joins import join_summary
 from isohyet.operators.proximity import station_positions
 from isohyet.operators.storms import during_storms
 from isohyet.workspace import cut_lineage
@@ -35,7 +36,8 @@ def passages(observations: DataFrame, storm_periods: DataFrame, min_depth: float
 
     That is the time of the lowest pressure, moved a little toward the sharpest change of wind in
     the hours around it. Pressure must be ``min_depth`` hPa higher both before and after, so that a
-    station that saw only the storm's approach doesn't date it by its own last reading.
+    station that saw only the storm's approach doesn't date it by its own last reading. The
+    ``weight`` says how far to trust the time: more for a deep low that was watched for long.
     """
     hours = during_storms(_hours_without_tide(observations), storm_periods)
     visit = Window.partitionBy("storm_id", "station_id")
@@ -59,9 +61,11 @@ def passages(observations: DataFrame, storm_periods: DataFrame, min_depth: float
                 arrival=f"low_at + {_WIND_SHIFT_WEIGHT}D * coalesce({shift_at} - low_at, 0)",
                 depth=f"least({', '.join(rims)}) - min(pressure)",
                 lowest_pressure="min(lowest_pressure)",
+                hours="count(*)",
             )
         )
         .where(F.col("depth") >= min_depth)
+        .withColumn("weight", F.expr("depth * depth * hours"))
         .drop("low_at")
     )
 
@@ -71,15 +75,14 @@ def tracks(
 ) -> DataFrame:
     """Each storm's path through each country, with its overall speed and heading there.
 
-    A point of the path is the centre of the stations reached within one step of time, weighted by
-    how deep their pressure fell.
+    A point of the path is the weighted centre of the stations reached within one step of time.
     """
     located = passages(observations, storm_periods).join(station_positions(stations), "station_id")
     reached = cut_lineage(with_country(located, stations).withColumn("track", F.struct(*_TRACK)))
-    x, y, z = (f"sum(depth * point.{axis})" for axis in geo.AXES)
+    x, y, z = (f"sum(weight * point.{axis})" for axis in geo.AXES)
     points = reached.groupBy("track", F.floor(F.col("arrival") / (step_hours * HOUR))).agg(
         *named(
-            passed_at="timestamp_seconds(bigint(round(sum(depth * arrival) / sum(depth))))",
+            passed_at="timestamp_seconds(bigint(round(sum(weight * arrival) / sum(weight))))",
             latitude=f"degrees(atan2({z}, hypot({x}, {y})))",
             longitude=f"degrees(atan2({y}, {x}))",
             station_count="count(*)",
@@ -106,19 +109,27 @@ def _motion(reached: DataFrame) -> DataFrame:
     The plane rises in the direction of travel, by the inverse of the speed. ``fit_r2`` is the share
     of the spread in arrival times that it explains. Stations along one line give no fit.
     """
-    x, y, z = (f"avg(point.{axis})" for axis in geo.AXES)
+
+    def mean(value: str) -> str:
+        return f"(sum(weight * {value}) / sum(weight))"
+
+    x, y, z = (mean(f"point.{axis}") for axis in geo.AXES)
     centres = reached.groupBy("track").agg(
-        *named(lat=f"atan2({z}, hypot({x}, {y}))", lon=f"atan2({y}, {x})")
+        *named(lat=f"atan2({z}, hypot({x}, {y}))", lon=f"atan2({y}, {x})", start="min(arrival)")
     )
-    flat = reached.join(centres, "track").select(
+    flat = join_summary(reached, centres, ["track"], "inner").select(
         "track",
+        "weight",
         *named(
             e="point.y * cos(lon) - point.x * sin(lon)",
             n="point.z * cos(lat) - (point.x * cos(lon) + point.y * sin(lon)) * sin(lat)",
-            t=f"arrival / {HOUR}",
+            t=f"(arrival - start) / {HOUR}",
         ),
     )
-    moments = {a + b: f"covar_pop({a}, {b})" for a, b in ("ee", "en", "nn", "et", "nt", "tt")}
+    moments = {
+        a + b: f"{mean(f'{a} * {b}')} - {mean(a)} * {mean(b)}"
+        for a, b in ("ee", "en", "nn", "et", "nt", "tt")
+    }
     slopes = named(
         east="(et * nn - nt * en) / (ee * nn - en * en)",
         north="(nt * ee - et * en) / (ee * nn - en * en)",
@@ -127,7 +138,7 @@ def _motion(reached: DataFrame) -> DataFrame:
         flat.groupBy("track")
         .agg(*named(stations="count(*)", **moments))
         .where(f"stations >= {_MIN_STATIONS_FOR_MOTION} AND tt > 0")
-        .where("ee * nn - en * en > 1e-9 * pow(ee + nn, 2)")
+        .where("ee * nn - en * en > 1e-9 * pow(ee + nn + 1, 2)")
         .select("*", *slopes)
         .select(
             "track",

@@ -85,21 +85,20 @@ def row_at_maximum(observations: DataFrame, keys: Sequence[str], reading: str) -
 def during_storms(observations: DataFrame, storm_periods: DataFrame) -> DataFrame:
     """Each row once for every storm period that holds it, with the storm's columns.
 
-    Periods are spread over their dates, which makes this range join an equi-join. An open period
-    runs to the last date with data.
+    A period is spread over the days of the year that it touches: at most 366, even if it is still
+    going on. That makes this range join an equi-join.
     """
-    last_date = observations.agg(F.max(local_date())).scalar()
-    storm_days = (
-        storm_periods.select(
-            "*",
-            *named(_first="date(start_local)", _last=F.least(F.to_date("end_local"), last_date)),
-        )
-        .withColumn("_date", F.expr("explode(if(_first <= _last, sequence(_first, _last), NULL))"))
-        .drop("_first", "_last")
+    first, last = "date(start_local)", "date(end_local)"
+    days = f"""CASE
+        WHEN end_local < start_local THEN NULL
+        WHEN datediff({last}, {first}) < 365 THEN transform(sequence({first}, {last}), d -> dayofyear(d))
+        ELSE sequence(1, 366) END"""
+    return (
+        observations.withColumn("_day", F.dayofyear(local_date()))
+        .join(storm_periods.withColumn("_day", F.explode(F.expr(days))), "_day")
+        .where("obs_time_local BETWEEN start_local AND coalesce(end_local, obs_time_local)")
+        .drop("_day")
     )
-    inside = "obs_time_local BETWEEN start_local AND coalesce(end_local, obs_time_local)"
-    dated = observations.withColumn("_date", local_date())
-    return dated.join(storm_days, "_date").where(inside).drop("_date")
 
 
 def station_ranking(observations: DataFrame, storm_periods: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ PHYSICAL_RULES = {
 RULES = {
     "missing_key": "station_id IS NULL OR obs_time_local IS NULL",
     "qc_not_passed": "qc_status IS DISTINCT FROM 1",
-    "not_a_number": " OR ".join(f"isnan({name})" for name in _READINGS),
+    "not_a_number": f"isnan(greatest({', '.join(_READINGS)}))",
     **PHYSICAL_RULES,
 }
 
@@ -34,8 +34,10 @@ def broken(rule: str) -> str:
 
 def with_broken_rules(measurements: DataFrame) -> DataFrame:
     """Add ``broken_rules``, the names of the rules that the row breaks; empty for a clean row."""
-    checks = ", ".join(f"if({broken(rule)}, '{rule}', '')" for rule in RULES)
-    return measurements.withColumn("broken_rules", F.expr(f"array_remove(array({checks}), '')"))
+    checks = ", ".join(f"if({broken(rule)}, '{rule}', NULL)" for rule in RULES)
+    names = "if(array_max(_checks) IS NULL, array(), array_compact(_checks))"
+    judged = measurements.withColumn("_checks", F.expr(f"array({checks})"))
+    return judged.withColumn("broken_rules", F.expr(names)).drop("_checks")
 
 
 def profile(rows: DataFrame) -> DataFrame:

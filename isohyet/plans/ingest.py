@@ -12,13 +12,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isohyet.operators import backfill, maps, observation_files, payloads
+from isohyet.operators import backfill, coverage, maps, observation_files, payloads
 from isohyet.operators.filters import for_stations
 from isohyet.schema import HISTORY_FIELDS, OBSERVATION_SCHEMA, TABLE_SCHEMAS
 from isohyet.sources.batch_store import BatchStore, Table
 from isohyet.sources.csv_export import write_csv
+from isohyet.sources.folders import publishing
 from isohyet.sources.landing import read_observation_files, read_payloads
-from isohyet.sources.tables import read_table, write_table
+from isohyet.sources.tables import read_observations, read_table, write_table
 from isohyet.streaming.arrivals import OBSERVATIONS
 from isohyet.workspace import cut_lineage, output_folder, shuffle_partitions, spread, together
 
@@ -43,6 +44,12 @@ def backfill_manifest(spark: SparkSession, source: str, *, output: str | None =
     return backfill.manifest(requests)
 
 
+def gap_backfill_requests(spark: SparkSession, source: str, *, min_completeness: float = 0.9) -> DataFrame:
+    """Propose the backfill requests that would fill each station's incomplete and silent days."""
+    completeness = coverage.daily_completeness(read_observations(spark, source))
+    return backfill.requests_for_gaps(completeness, min_completeness)
+
+
 def ingest_history(
     spark: SparkSession,
     source: str,
@@ -65,15 +72,15 @@ def ingest_history(
     outcomes = cut_lineage(backfill.with_outcome(backfill.manifest(requests), parsed))
     observations = backfill.requested_observations(outcomes, parsed)
 
-    folder = output_folder(spark, output, "ingest_history")
-    export = f"{folder}/observations"
-    together(
-        spark,
-        lambda: write_csv(observations, export, index="row_index", folder_per="request_id"),
-        lambda: write_table(backfill.invalid_requests(requests), f"{folder}/invalid_requests"),
-        lambda: write_table(payloads.rejected(parsed), f"{folder}/bad_payloads"),
-        lambda: write_table(outcomes.where("payload_id IS NULL"), f"{folder}/unanswered_days"),
-    )
+    with publishing(spark, output_folder(spark, output, "ingest_history")) as folder:
+        export = f"{folder}/observations"
+        together(
+            spark,
+            lambda: write_csv(observations, export, index="row_index", folder_per="request_id"),
+            lambda: backfill.invalid_requests(requests).write.parquet(f"{folder}/invalid_requests"),
+            lambda: payloads.rejected(parsed).write.parquet(f"{folder}/bad_payloads"),
+            lambda: outcomes.where("payload_id IS NULL").write.parquet(f"{folder}/unanswered_days"),
+        )
     return observations
 
 
@@ -162,12 +169,12 @@ def rainfall_snapshot(
     in_order = points.sortWithinPartitions("list_id", "list_position", "obs_position")
     skipped = entries.where("reason IS NOT NULL").drop("observations")
 
-    folder = output_folder(spark, output, "rainfall_snapshot")
-    together(
-        spark,
-        lambda: write_csv(in_order, f"{folder}/points", folder_per="list_id"),
-        lambda: write_table(skipped, f"{folder}/skipped_stations"),
-    )
+    with publishing(spark, output_folder(spark, output, "rainfall_snapshot")) as folder:
+        together(
+            spark,
+            lambda: write_csv(in_order, f"{folder}/points", folder_per="list_id"),
+            lambda: skipped.write.parquet(f"{folder}/skipped_stations"),
+        )
     return points
 
 

@@ -36,6 +36,12 @@ def storm_station_ranking(spark: SparkSession, source: str) -> DataFrame:
     return storms.station_ranking(read_observations(spark, source), periods)
 
 
+def storm_rainfall_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Total the rain that each station received during every named storm, with its wettest day."""
+    periods = read_table(spark, source, "storm_periods")
+    return rainfall.storm_totals(read_observations(spark, source), periods)
+
+
 def storm_track_estimate(spark: SparkSession, source: str, *, step_hours: int = 6) -> DataFrame:
     """Estimate each named storm's path, speed and heading from when it reached the stations."""
     stations, periods = (read_table(spark, source, name) for name in ("stations", "storm_periods"))

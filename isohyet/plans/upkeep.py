@@ -1,4 +1,4 @@
-"""Jobs that keep the stored tables sound. They write copies and leave their input untouched."""
+"""Jobs that keep the stored tables sound. Unless asked to append, they leave their input untouched."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from isohyet.schema import HISTORY_FIELDS, OBSERVATION_SCHEMA, TABLE_SCHEMAS
 from isohyet.sources.archive import read_archive, write_archive
 from isohyet.sources.batch_store import BatchStore, Table
 from isohyet.sources.landing import read_payloads
-from isohyet.sources.tables import read_observations, read_table, write_table
+from isohyet.sources.tables import append_to_table, read_observations, read_table, write_table
 from isohyet.streaming.arrivals import BAD_PAYLOADS, OBSERVATIONS
 from isohyet.streaming.totals import DAILY_TEMPERATURES, daily_temperature_changes
 from isohyet.workspace import output_folder, spread, together
@@ -89,6 +89,22 @@ def upsert_measurements(
     return store.read(MERGED)
 
 
+def new_measurements(
+    spark: SparkSession, source: str, *, landing: str | None = None, append: bool = False
+) -> DataFrame:
+    """Give the fetched observations that the measurements lack, with ids that continue the table's.
+
+    With ``append`` they are added to the source's table, where reports and streams then find them.
+    A run that was stopped halfway is completed by the next.
+    """
+    landed = spread(read_payloads(spark, source, "history_payloads", landing))
+    fetched = merging.newest_observations(payloads.history_observations(landed))
+    rows = merging.as_new_measurements(fetched, read_table(spark, source, "measurements"))
+    if append and not rows.isEmpty():
+        append_to_table(rows, source, "measurements")
+    return rows
+
+
 def upsert_stations(
     spark: SparkSession, source: str, *, landing: str | None = None, output: str | None = None
 ) -> DataFrame:

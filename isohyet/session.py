@@ -13,6 +13,8 @@ SETTINGS = {
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream that keeps running makes new checkpoints with every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state is kept on disk, not on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

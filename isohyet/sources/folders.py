@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, located = _locate(spark, path)
+    return file_system.isFile(located)
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is missing."""
     file_system, located = _locate(spark, path)
@@ -34,9 +39,8 @@ def move(spark: SparkSession, path: str, target: str) -> None:
 
 
 def draft_for(path: str) -> str:
-    """A new path beside ``path``, under a folder that Spark's readers skip."""
-    parent, name = posixpath.split(path.rstrip("/"))
-    return posixpath.join(parent, "_drafts", f"{name}-{uuid.uuid4().hex}")
+    """A new path beside ``path``, with a name that Spark's readers skip."""
+    return posixpath.join(posixpath.dirname(path.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
 
 
 @contextmanager

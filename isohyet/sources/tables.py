@@ -21,7 +21,7 @@ from isohyet.lookups import built_in
 from isohyet.operators.filters import for_stations, nan_as_null, usable
 from isohyet.schema import TABLE_SCHEMAS
 from isohyet.sources.database import read_database_table
-from isohyet.sources.folders import publishing
+from isohyet.sources.folders import children, draft_for, is_file, move, publishing
 
 _CATALOG = "catalog:"
 _DATABASE = "jdbc:"
@@ -107,6 +107,17 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def append_to_table(rows: DataFrame, source: str, table: str) -> None:
+    """Add rows to a table that is a folder of Parquet files. Each new file appears whole."""
+    spark, path = rows.sparkSession, table_path(source, table)
+    if not is_folder(source) or is_file(spark, path):
+        raise ValueError(f"rows can be appended to {table} only if it is a folder of Parquet files")
+    draft = draft_for(path)
+    rows.write.parquet(draft)
+    for name in children(spark, draft):
+        move(spark, f"{draft}/{name}", f"{path}/{name}")
+
+
 def _bound(value: object) -> object:
     if isinstance(value, datetime) and value.tzinfo is None:
         return F.expr(f"TIMESTAMP_NTZ'{value.isoformat()}'")

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from isohyet.functions.clock import wall_seconds
-from isohyet.operators import rainfall, sensors, storms, timeline
+from isohyet.operators import alerts, rainfall, sensors, storms, timeline
 from tests.building import at, observations, reading, values
 
 START = "2023-09-02 23:00"
@@ -84,6 +84,12 @@ def test_rain_leaves_a_duration_exactly_that_long_after_it_fell(spark):
     ]
 
 
+def test_alerts_carry_on_through_a_spell_that_is_too_long_for_one_row(spark):
+    rows = [reading(at(START, minute * 60), precipitation_rate=5) for minute in range(0, 500, 7)]
+    raised = alerts.throttled_alerts(alerts.wet_instants(observations(spark, rows)), periods_in_a_row=2)
+    assert values(raised, "alert_time", "suppressed") == [(at(START, m * 60), 8) for m in range(0, 500, 63)]
+
+
 def test_a_station_that_moves_back_starts_a_new_version(spark):
     places = [("07-01", 1), ("07-02", 1), ("07-02 10:00", 2), ("07-02 11:00", 1), ("07-09", 1)]
     rows = [reading(f"2023-{time}", latitude=place, longitude=0) for time, place in places]

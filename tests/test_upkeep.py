@@ -11,6 +11,7 @@ from isohyet.plans import upkeep
 from isohyet.sources import archive
 from isohyet.sources.batch_store import BatchStore
 from isohyet.sources.tables import read_table
+from tests import awkward
 from tests.building import add_file, reading, values, write_source
 from tests.comparing import assert_same_rows, expected, query
 
@@ -65,6 +66,15 @@ def test_a_stopped_merge_loses_nothing_and_a_repeated_one_changes_nothing(
         assert_same_rows(store.read(table).select(wanted.column_names), wanted)
 
 
+def test_appended_measurements_keep_ids_unique_and_are_appended_once(spark, tmp_path):
+    source = write_source(tmp_path, **awkward.tables())
+    before = read_table(spark, source, "measurements").count()
+    added = upkeep.new_measurements(spark, source, append=True).count()
+    assert added > 0 and upkeep.new_measurements(spark, source, append=True).count() == 0
+    ids = read_table(spark, source, "measurements").select("id")
+    assert ids.count() == ids.distinct().count() == before + added
+
+
 def test_merging_stations_again_leaves_the_register_unchanged(spark, awkward_source, tmp_path):
     upkeep.upsert_stations(spark, awkward_source, output=str(tmp_path))
     again = upkeep.upsert_stations(spark, awkward_source, output=str(tmp_path))
