@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import textwrap
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
@@ -76,9 +77,13 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("source", help="a folder of tables, catalog:<database> or a JDBC URL")
         command.add_argument("--save", help="write the result to this new Parquet folder")
         types = typing.get_type_hints(job)
-        for option in job.__kwdefaults__ or {}:
-            flag = "--" + option.replace("_", "-")
-            command.add_argument(flag, default=argparse.SUPPRESS, **_style(types[option]))
+        for option, default in (job.__kwdefaults__ or {}).items():
+            command.add_argument(
+                "--" + option.replace("_", "-"),
+                default=argparse.SUPPRESS,
+                help=None if default is None else f"default: {textwrap.shorten(str(default), 60)}",
+                **_style(types[option]),
+            )
     return parser
 
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isohyet import settings
 from isohyet.workspace import cut_lineage
 
+_BYTES_PER_FIELD = 8
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join many rows to a narrow summary of them that has one row per key.
@@ -23,9 +25,14 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
 
 def strategy_for(stored: DataFrame) -> str:
-    """The join hint for a narrow table, from a count of its rows."""
-    small = stored.count() <= settings.MAX_BROADCAST_ROWS.of(stored.sparkSession)
-    return "broadcast" if small else "merge"
+    """The join hint for a flat table: broadcast if its measured size is within Spark's threshold.
+
+    Spark itself would go by an estimate, which for an aggregate is about the size of its input.
+    """
+    texts = (f"coalesce(octet_length({name}), 0)" for name, kind in stored.dtypes if kind == "string")
+    row_size = " + ".join([str(_BYTES_PER_FIELD * len(stored.columns)), *texts])
+    size = stored.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
+    return "broadcast" if size <= _broadcast_threshold(stored.sparkSession) else "merge"
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,6 +45,12 @@ def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _by_keys(rows, others, keys, "anti")
 
 
+def _broadcast_threshold(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
+    number, unit = re.fullmatch(r"\s*(-?\d+)([kmgt]?)b?\s*", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
+
+
 def _by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     theirs = others.selectExpr(*(f"{key} AS _other_{key}" for key in keys))
     return rows.join(theirs, F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in keys)), how)

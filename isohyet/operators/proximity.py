@@ -154,7 +154,7 @@ def _stations_in_reach(sites: DataFrame, reach: float, side: float) -> DataFrame
     furthest = geo.length("greatest(point.{axis} - low.{axis}, high.{axis} - point.{axis})")
 
     # There are never more boxes than sites.
-    strategy = strategy_for(sites)
+    strategy = strategy_for(targets.select("*", "point.*"))
     unresolved = with_cubes_in_reach(sites.selectExpr("site", "point", "cube AS home"), reach, side)
     opened, counted = ["cube"], []
     for group in (["cube"], ["cube", "part"], ["cube", "part", "target"]):

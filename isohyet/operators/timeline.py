@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from isohyet import settings
@@ -44,29 +44,30 @@ def cut_into_slices(rows: DataFrame) -> Slices:
     spark = rows.sparkSession
     shares = _SLICES_PER_PARTITION * shuffle_partitions(spark)
     limit = settings.MIN_SLICE_ROWS.of(spark)
+    rows = rows.selectExpr("*", "0L AS _slice_start", "0L AS _slice_part")
 
-    def crowded(candidates: DataFrame, key: Column) -> list:
-        sizes = candidates.groupBy(key.alias("key")).count().where(F.col("count") > limit)
-        return sizes.orderBy(F.desc("count")).take(shares)
+    def largest(sizes: DataFrame) -> list[Row]:
+        return sizes.where(F.col("count") > limit).orderBy(F.desc("count")).take(shares + 1)
 
-    rows = rows.selectExpr("*", "0L AS _slice_start", "0L AS _slice_part")
-    largest = crowded(rows, F.col("station_id"))
-    if largest:
-        limit = max(limit, rows.count() // shares)
-    busy_stations = [station for station, size in largest if size > limit]
-    if not busy_stations:
+    # The rollup's row without a station is the total.
+    days = rows.groupBy("station_id", F.floor(F.col("_second") / DAY)).count()
+    stations = largest(days.rollup("station_id").agg(*named(count="sum(count)", peak="max(count)")))
+    limit = max([limit, *(station["count"] // shares for station in stations)])
+    busy = [s for s in stations if s.station_id is not None and s["count"] > limit]
+    if not busy:
         return Slices(rows, None)
 
-    is_busy = F.col("station_id").isin(busy_stations)
+    is_busy = F.col("station_id").isin([station.station_id for station in busy])
     slice_key = F.xxhash64("station_id", "_slice_start")
     too_large = is_busy
     for width in (DAY, HOUR, MINUTE, 1):
         start = F.when(too_large, F.expr(f"_second - pmod(_second, {width})"))
         rows = rows.withColumn("_slice_start", start.otherwise(F.col("_slice_start")))
-        keys = [key for key, _ in crowded(rows.where(is_busy), slice_key)]
-        if not keys:
+        days_fit = all(station.peak <= limit for station in busy)
+        crowded = [] if days_fit else largest(rows.where(is_busy).groupBy(slice_key).count())
+        if not crowded:
             break
-        too_large = is_busy & slice_key.isin(keys)
+        too_large = is_busy & slice_key.isin([key for key, _ in crowded])
     else:
         low, high = rows.where(too_large).agg(F.min("id"), F.max("id")).first()
         part = F.expr(f"id DIV {(high - low) // shares + 1}")

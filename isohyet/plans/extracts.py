@@ -12,6 +12,7 @@ from isohyet.operators import ordering, validation, wind
 from isohyet.operators.filters import in_time_range, nan_as_null
 from isohyet.plans.reports import STORM_END, STORM_START
 from isohyet.sources.csv_export import read_csv, write_csv
+from isohyet.sources.database import read_database_query
 from isohyet.sources.tables import read_as_stored, read_table, run_query
 from isohyet.workspace import output_folder
 
@@ -39,8 +40,17 @@ def read_sql_query(
     query: str = WIND_EXTRACT,
     parameters: Mapping[str, object] | None = None,
     tables: Sequence[str] = ("measurements",),
+    in_database: bool = False,
 ) -> DataFrame:
-    """Run a SQL query with named parameters over tables of a folder, a catalog or a database."""
+    """Run a SQL query with named parameters over tables of a folder, a catalog or a database.
+
+    Spark runs the query. With ``in_database`` the database does, which suits a query in its own
+    dialect that has a small result and no parameters.
+    """
+    if in_database:
+        if parameters:
+            raise ValueError("Spark can't bind parameters in a query that the database runs")
+        return read_database_query(spark, source, query)
     if parameters is None and query == WIND_EXTRACT:
         parameters = {"days": wind.LOOK_BACK_DAYS}
     return run_query(spark, source, query, parameters, tables)

@@ -68,7 +68,7 @@ def ingest_history(
     """
     requests = _requests(spark, source, stations, start, end)
     landed = read_payloads(spark, source, "history_payloads", landing)
-    parsed = payloads.parse_history(spread(for_stations(landed, stations)))
+    parsed = payloads.parse_history(for_stations(landed, stations))
     outcomes = cut_lineage(backfill.with_outcome(backfill.manifest(requests), parsed))
     observations = backfill.requested_observations(outcomes, parsed)
 
@@ -107,7 +107,7 @@ def resume_backfill(
     for date_keys in _steps(pending, days_per_step):
         in_step = F.col("date_key").between(date_keys[0], date_keys[-1])
         days = pending.where(in_step)
-        attempts = spread(landed.where(in_step)).join(days, ["station_id", "date_key"], "semi")
+        attempts = landed.where(in_step).join(days, ["station_id", "date_key"], "semi")
         parsed = payloads.parse_history(attempts)
         ledger = cut_lineage(backfill.with_outcome(days, parsed).drop("date_key"))
         chosen = parsed.join(ledger, "payload_id", "semi")
@@ -195,8 +195,8 @@ def rejected_payloads(spark: SparkSession, source: str, *, output: str | None =
 def union_history_and_current(spark: SparkSession, source: str) -> DataFrame:
     """Stack history and current observations by column name; what a kind lacks is null."""
     shared = ("station_id", "obs_time_local", "qc_status", "precipitation_rate", "precipitation_total")
-    history = spread(read_table(spark, source, "history_payloads"))
-    current = read_table(spark, source, "current_payloads")
+    history = read_payloads(spark, source, "history_payloads")
+    current = read_payloads(spark, source, "current_payloads")
     return payloads.stack_kinds(
         payloads.history_observations(history, *shared, "temperature_avg"),
         payloads.current_observations(current, *shared, "temperature", "neighborhood"),
@@ -209,8 +209,8 @@ def payload_field_census(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _all_payloads(spark: SparkSession, source: str) -> DataFrame:
-    history = spread(read_table(spark, source, "history_payloads"))
-    return payloads.stack_kinds(history, read_table(spark, source, "current_payloads"))
+    history = read_payloads(spark, source, "history_payloads")
+    return payloads.stack_kinds(history, read_payloads(spark, source, "current_payloads"))
 
 
 def _requests(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from isohyet.operators import bias, coverage, neighbor_check, payloads, proximity, sensors, sketches
 from isohyet.operators.versions import INSTANT
 from isohyet.sources.batch_store import BatchStore, Table
+from isohyet.sources.landing import read_payloads
 from isohyet.sources.tables import read_observations, read_table
 from isohyet.workspace import cut_lineage, output_folder
 
@@ -76,7 +77,7 @@ def station_location_history(spark: SparkSession, source: str) -> DataFrame:
 
 def snapshot_history_check(spark: SparkSession, source: str) -> DataFrame:
     """Check the rain total of every live poll against the stored measurement just before it."""
-    current = read_table(spark, source, "current_payloads")
+    current = read_payloads(spark, source, "current_payloads")
     polls = payloads.current_observations(current, *INSTANT, "precipitation_total")
     snapshots = cut_lineage(polls.dropna(subset=INSTANT))
     return sensors.check_snapshots(snapshots, read_observations(spark, source))

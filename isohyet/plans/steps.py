@@ -35,7 +35,7 @@ from isohyet.schema import HISTORY_FIELDS
 from isohyet.sources import csv_export
 from isohyet.sources.landing import read_payloads
 from isohyet.sources.tables import read_observations, read_table
-from isohyet.workspace import output_folder, spread
+from isohyet.workspace import output_folder
 
 # A payload's own field names as columns. An underscore joins nested names; a dot would need quoting.
 _FIELD_COLUMNS = {field.replace(".", "_"): column for field, column in HISTORY_FIELDS.items()}
@@ -47,7 +47,7 @@ _FIELD_COLUMNS = {field.replace(".", "_"): column for field, column in HISTORY_F
 def read_history(spark: SparkSession, source: str, *, landing: str | None = None) -> DataFrame:
     """Read the observations of every good history payload."""
     landed = read_payloads(spark, source, "history_payloads", landing)
-    return payloads.history_observations(spread(landed))
+    return payloads.history_observations(landed)
 
 
 def read_current(spark: SparkSession, source: str, *, landing: str | None = None) -> DataFrame:
@@ -63,13 +63,13 @@ def flatten_observations(spark: SparkSession, source: str) -> DataFrame:
     return read_history(spark, source).drop("fetched_at").withColumnsRenamed(own_names)
 
 
-def union_batches(spark: SparkSession, source: str) -> DataFrame:
+def fetched_and_uploaded(spark: SparkSession, source: str) -> DataFrame:
     """Append the fetched and the uploaded observations by column name, repeats and all."""
     uploaded = observation_files.accepted_lines(read_table(spark, source, "observation_files"))
     return read_history(spark, source).unionByName(uploaded, allowMissingColumns=True)
 
 
-def write_csv(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+def export_daily_rainfall(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Export daily rainfall with the stations' free-text details as CSV, and read it back."""
     rows = join_station_metadata(spark, source)
     folder = output_folder(spark, output, "daily_rainfall_csv")
@@ -77,7 +77,7 @@ def write_csv(spark: SparkSession, source: str, *, output: str | None = None) ->
     return csv_export.read_csv(spark, folder, rows.schema)
 
 
-def write_csv_indexed(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+def export_wind_counts(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Export the wind counts of all dates as CSV with a row index, and read them back."""
     rows = ordering.with_row_index(wind_bin_counts(spark, source), *wind.ROSE_KEY)
     folder = output_folder(spark, output, "wind_counts_csv")
@@ -88,23 +88,23 @@ def write_csv_indexed(spark: SparkSession, source: str, *, output: str | None =
 # Columns and filters
 
 
-def select_columns(spark: SparkSession, source: str) -> DataFrame:
+def training_readings(spark: SparkSession, source: str) -> DataFrame:
     """Show the readings that the rain training set is built from."""
     return read_observations(spark, source).select("id", *INSTANT, *labels.TRAINING_READINGS)
 
 
-def rename_columns(spark: SparkSession, source: str) -> DataFrame:
+def renamed_wind_readings(spark: SparkSession, source: str) -> DataFrame:
     """Show the wind readings under the names that the wind rose uses."""
     names = {"wind_direction_avg": "avg_wind_dir", "wind_gust_avg": "avg_wind_gust"}
     return read_observations(spark, source).select("id", *INSTANT, *names).withColumnsRenamed(names)
 
 
-def drop_columns(spark: SparkSession, source: str) -> DataFrame:
+def observations_without_id(spark: SparkSession, source: str) -> DataFrame:
     """Show the observations without the database's row id."""
     return read_observations(spark, source).drop("id")
 
 
-def add_constant(spark: SparkSession, source: str) -> DataFrame:
+def observation_points(spark: SparkSession, source: str) -> DataFrame:
     """Show each observation's rain total as a map point of the standard size."""
     point = ("latitude", "longitude", "precipitation_total")
     return _per_observation(spark, source, *point, point_size=F.lit(maps.POINT_SIZE))
@@ -165,7 +165,7 @@ def join_latest_date(spark: SparkSession, source: str) -> DataFrame:
     return filters.with_latest_date(_per_observation(spark, source))
 
 
-def join_rows_at_minimum(spark: SparkSession, source: str) -> DataFrame:
+def daily_low_ties(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows that tie for each daily low, with the first and the last time among them."""
     ties = temperature.rows_at_daily_minimum(read_observations(spark, source))
     return ties.groupBy(*STATION_DAY, "measure", "min_value").agg(
@@ -242,12 +242,12 @@ def daily_max_solar_radiation(spark: SparkSession, source: str) -> DataFrame:
     return _extremes(spark, source, "Maximum Solar Radiation")
 
 
-def stack_parameters(spark: SparkSession, source: str) -> DataFrame:
+def all_daily_extremes(spark: SparkSession, source: str) -> DataFrame:
     """Give all seven daily extremes of every station-day as one long table."""
     return _extremes(spark, source, *storms.DASHBOARD_PARAMETERS, storms.MINIMUM_PRESSURE)
 
 
-def row_at_group_maximum(
+def station_records(
     spark: SparkSession, source: str, *, reading: str = "temperature_avg"
 ) -> DataFrame:
     """Return the whole observation that holds each station's record for a reading."""
@@ -257,12 +257,12 @@ def row_at_group_maximum(
 # Windows
 
 
-def partition_total(spark: SparkSession, source: str) -> DataFrame:
+def wind_counts_with_total(spark: SparkSession, source: str) -> DataFrame:
     """Show the wind counts of all dates beside their neighborhood's daily total."""
     return wind.with_total(wind_bin_counts(spark, source), wind.ROSE_KEY[:2])
 
 
-def percent_of_total(spark: SparkSession, source: str) -> DataFrame:
+def station_wind_rose(spark: SparkSession, source: str) -> DataFrame:
     """Give the daily wind rose of every single station, for all dates."""
     counts = wind.station_bin_counts(read_observations(spark, source))
     return wind.with_frequency(counts, ["station_id", "obs_date_local"])
@@ -302,7 +302,7 @@ def sort_by_time(spark: SparkSession, source: str) -> DataFrame:
     return _per_observation(spark, source).orderBy("obs_time_local", "id")
 
 
-def sort_by_keys(spark: SparkSession, source: str) -> DataFrame:
+def sorted_wind_counts(spark: SparkSession, source: str) -> DataFrame:
     """List the wind counts by neighborhood, date and bin, with nulls first."""
     return wind_bin_counts(spark, source).orderBy(*wind.ROSE_KEY)
 
@@ -330,13 +330,13 @@ def calendar_parts(spark: SparkSession, source: str) -> DataFrame:
     return _per_observation(spark, source, **clock.calendar_parts())
 
 
-def build_datetime(spark: SparkSession, source: str) -> DataFrame:
+def observation_minute(spark: SparkSession, source: str) -> DataFrame:
     """Rebuild each observation's time from its calendar parts, which drops the seconds."""
     minute = F.expr("make_timestamp_ntz(year(date), month, day, hour, minute, 0)")
     return calendar_parts(spark, source).select("id", *INSTANT, minute.alias("obs_minute"))
 
 
-def shift_days(spark: SparkSession, source: str) -> DataFrame:
+def look_back_dates(spark: SparkSession, source: str) -> DataFrame:
     """Give the first dates of each station's temperature and wind look-backs."""
     latest = clock.local_date(F.max("obs_time_local"))
     dates = named(
@@ -359,27 +359,27 @@ def compass_label(spark: SparkSession, source: str) -> DataFrame:
     return _per_observation(spark, source, "wind_direction_avg", compass_point=point)
 
 
-def rounded_percent(spark: SparkSession, source: str) -> DataFrame:
+def daily_pass_rate(spark: SparkSession, source: str) -> DataFrame:
     """Give the percentage of each station-day's rows that passed the quality check."""
     share = weather.rounded_percent(F.count_if(weather.qc_passed()), F.count("*"))
     return by_station_day(read_observations(spark, source)).agg(share.alias("percent_passed"))
 
 
-def case_when(spark: SparkSession, source: str) -> DataFrame:
+def request_problems(spark: SparkSession, source: str) -> DataFrame:
     """Give each backfill request its first problem, or null if it has none."""
     requests = backfill.with_problem(read_table(spark, source, "backfill_requests"))
     return requests.select("request_id", "problem")
 
 
-def request_key(spark: SparkSession, source: str) -> DataFrame:
+def poll_paths(spark: SparkSession, source: str) -> DataFrame:
     """Give the API path that polls each entry of every station list."""
     entries = maps.list_entries(read_table(spark, source, "station_lists"))
     return entries.withColumn("request_path", F.format_string(backfill.CURRENT_PATH, "station_id"))
 
 
-def parse_payload(spark: SparkSession, source: str) -> DataFrame:
+def payload_sizes(spark: SparkSession, source: str) -> DataFrame:
     """Give each history payload's number of observations, or the reason why it has none."""
-    parsed = payloads.parse(spread(read_table(spark, source, "history_payloads")), HISTORY_FIELDS)
+    parsed = payloads.parse(read_payloads(spark, source, "history_payloads"), HISTORY_FIELDS)
     return parsed.select("payload_id", "reason", *named(observation_count="array_size(observations)"))
 
 

@@ -18,7 +18,7 @@ from isohyet.sources.landing import read_payloads
 from isohyet.sources.tables import append_to_table, read_observations, read_table, write_table
 from isohyet.streaming.arrivals import BAD_PAYLOADS, OBSERVATIONS
 from isohyet.streaming.totals import DAILY_TEMPERATURES, daily_temperature_changes
-from isohyet.workspace import output_folder, spread, together
+from isohyet.workspace import output_folder, together
 
 MERGED = Table("measurements", f"{OBSERVATION_SCHEMA}, action string", key=INSTANT)
 KEYLESS_ELEMENTS = Table("keyless_elements", OBSERVATIONS.schema, key=("payload_id", "obs_position"))
@@ -75,7 +75,7 @@ def upsert_measurements(
         }
         store.commit(copy, batch=0)
 
-    landed = spread(read_payloads(spark, source, "history_payloads", landing))
+    landed = read_payloads(spark, source, "history_payloads", landing)
     _, parsed = together(spark, make_copy, lambda: payloads.parse_history(landed))
     elements = payloads.flatten(parsed, HISTORY_FIELDS, *payloads.NEWEST_PAYLOAD)
     incoming = merging.newest_observations(elements)
@@ -97,7 +97,7 @@ def new_measurements(
     With ``append`` they are added to the source's table, where reports and streams then find them.
     A run that was stopped halfway is completed by the next.
     """
-    landed = spread(read_payloads(spark, source, "history_payloads", landing))
+    landed = read_payloads(spark, source, "history_payloads", landing)
     fetched = merging.newest_observations(payloads.history_observations(landed))
     rows = merging.as_new_measurements(fetched, read_table(spark, source, "measurements"))
     if append and not rows.isEmpty():

@@ -6,26 +6,38 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These take effect only when Spark starts.
+_AT_START = {
     "spark.ui.enabled": "false",
+    # A stream that keeps running makes new checkpoints with every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and iterations repeat their plans, whose code isn't compiled again while it's cached.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column takes longer than planning most jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to the cluster's configuration.
+_UNLESS_CONFIGURED = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Pack more of the small landed files into a task, and split small tables over more tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A stream that keeps running makes new checkpoints with every batch.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state is kept on disk, not on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every column takes longer than planning most jobs.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(name: str = "isohyet", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; ``settings`` add to the defaults or replace them."""
-    chosen = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    configured = spark.conf.getAll
+    for key, value in _UNLESS_CONFIGURED.items():
+        if key not in configured:
+            spark.conf.set(key, value)
+    return spark

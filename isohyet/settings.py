@@ -25,9 +25,6 @@ class Setting(Generic[T]):
 # A station, or a slice of its timeline, with no more rows than this is never cut.
 MIN_SLICE_ROWS = Setting("spark.isohyet.minSliceRows", 65_536)
 
-# A summary with more rows than this is joined by a shuffle instead of a broadcast.
-MAX_BROADCAST_ROWS = Setting("spark.isohyet.maxBroadcastRows", 500_000)
-
 # A store is compacted once a read would have to combine more batches than this.
 MAX_STORE_BATCHES = Setting("spark.isohyet.store.maxBatches", 500)
 

@@ -1,4 +1,8 @@
-"""Tables of a SQL database, read in parallel over JDBC."""
+"""Reading from a SQL database over JDBC.
+
+Credentials come from the session's settings, where Spark masks them. A URL that holds a password is
+refused, because URLs end up in logs.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,7 @@ from isohyet.workspace import shuffle_partitions
 
 DEFAULT_CONNECTIONS = 16
 
+_DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
 _TABLE_NAME = re.compile(r'(\w+|"[^"]+")(\.(\w+|"[^"]+"))*')
 _CREDENTIALS = re.compile(r"(?i)[?&;:](password|pwd)=|//[^/?;]*:[^/?;]*@")
 
@@ -18,33 +23,36 @@ _CREDENTIALS = re.compile(r"(?i)[?&;:](password|pwd)=|//[^/?;]*:[^/?;]*@")
 def read_database_table(spark: SparkSession, url: str, table: str) -> DataFrame:
     """Read a table over several connections, split on its first column if that is an integer.
 
-    Spark hands filters and the column list to the database. Credentials come from the session's
-    settings, where Spark masks them; a URL that holds a password is refused, as URLs get logged.
+    Spark hands filters and the column list to the database.
     """
-    if _CREDENTIALS.search(url):
-        raise ValueError(f"take the password out of the URL and set {JDBC_PREFIX}password")
     if not _TABLE_NAME.fullmatch(table):
         raise ValueError(f"not a table name: {table!r}")
+    rows = _load(spark, url, dbtable=table)
+    key, key_type = rows.dtypes[0]
+    if key_type not in ("bigint", "int") or not key.isidentifier():
+        return rows
+    bounds = f"SELECT MIN({key}) AS first_key, MAX({key}) AS last_key FROM {table}"
+    low, high = read_database_query(spark, url, bounds).first()
+    if low is None:
+        return rows
+    connections = min(DEFAULT_CONNECTIONS, shuffle_partitions(spark))
+    split = {"partitionColumn": key, "lowerBound": low, "upperBound": high, "numPartitions": connections}
+    return _load(spark, url, dbtable=table, **split)
 
-    options = {"url": url, "preferTimestampNTZ": "true", "fetchsize": "10000"}
-    for key, value in spark.conf.getAll.items():
-        if key.startswith(JDBC_PREFIX):
-            options[key.removeprefix(JDBC_PREFIX)] = value
 
-    def load(**more: object) -> DataFrame:
-        return spark.read.format("jdbc").options(**{**more, **options}).load()
+def read_database_query(spark: SparkSession, url: str, query: str) -> DataFrame:
+    """Have the database run a query in its own dialect. The result comes over one connection."""
+    return _load(spark, url, query=query.strip().removesuffix(";"))
 
-    rows = load(dbtable=table)
-    key, key_type = rows.dtypes[0]
-    if key_type in ("bigint", "int") and key.isidentifier():
-        bounds = f"SELECT MIN({key}) AS first_key, MAX({key}) AS last_key FROM {table}"
-        low, high = load(query=bounds).first()
-        if low is not None:
-            rows = load(
-                dbtable=table,
-                partitionColumn=key,
-                lowerBound=low,
-                upperBound=high,
-                numPartitions=min(DEFAULT_CONNECTIONS, shuffle_partitions(spark)),
-            )
+
+def _load(spark: SparkSession, url: str, **what: object) -> DataFrame:
+    if _CREDENTIALS.search(url):
+        raise ValueError(f"take the password out of the URL and set {JDBC_PREFIX}password")
+    configured = {
+        key.removeprefix(JDBC_PREFIX): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(JDBC_PREFIX)
+    }
+    options = {**_DEFAULT_OPTIONS, **what, **configured, "url": url}
+    rows = spark.read.format("jdbc").options(**options).load()
     return rows.toDF(*(name.lower() for name in rows.columns))

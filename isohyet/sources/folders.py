@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    file_system, located = _locate(spark, pattern)
+    return bool(file_system.globStatus(located))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, located = _locate(spark, path)
     return file_system.isFile(located)

@@ -12,17 +12,20 @@ from pyspark.sql.types import StructType
 
 from isohyet.functions.columns import named
 from isohyet.schema import TABLE_SCHEMAS
-from isohyet.sources.folders import children
+from isohyet.sources.folders import any_match
 from isohyet.sources.tables import read_table
+from isohyet.workspace import spread
 
 
-def read_payloads(spark: SparkSession, source: str, table: str, landing: str | None) -> DataFrame:
-    """Payloads from the ``landing`` folder if there is one, or else from the source's table."""
+def read_payloads(spark: SparkSession, source: str, table: str, landing: str | None = None) -> DataFrame:
+    """Payloads from the ``landing`` folder or else the source's table, spread out for parsing."""
     if landing is None:
-        return read_table(spark, source, table)
-    if any(name.startswith("station_id=") for name in children(spark, landing)):
-        return read_response_files(spark, landing, table)
-    return read_response_logs(spark, landing, table)
+        payloads = read_table(spark, source, table)
+    elif any_match(spark, f"{landing}/station_id=*"):
+        payloads = read_response_files(spark, landing, table)
+    else:
+        payloads = read_response_logs(spark, landing, table)
+    return spread(payloads)
 
 
 def read_response_logs(spark: SparkSession, path: str, table: str) -> DataFrame:

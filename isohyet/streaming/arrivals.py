@@ -45,7 +45,7 @@ def snapshot_changes(current_payloads: DataFrame, store: BatchStore) -> Changes:
     """The points that are newer than the stored ones, by when they were observed, not fetched."""
     columns = ("station_id", "obs_time_utc", "latitude", "longitude", "precipitation_total")
     arrived = (
-        payloads.current_observations(current_payloads, *columns)
+        payloads.current_observations(spread(current_payloads), *columns)
         .dropna(subset=["station_id", "obs_time_utc"])
         .withColumnRenamed("precipitation_total", "value")
     )

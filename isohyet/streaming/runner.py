@@ -13,6 +13,7 @@ from isohyet.functions.clock import from_wall_seconds, wall_seconds
 from isohyet.operators.filters import usable
 from isohyet.schema import TABLE_SCHEMAS
 from isohyet.sources.batch_store import BatchStore, Table
+from isohyet.sources.folders import exists
 from isohyet.sources.tables import is_folder, table_path
 
 Changes = Mapping[Table, DataFrame]
@@ -45,6 +46,9 @@ def run(
 
     Spark replays an unfinished batch under the same number, and the store takes a number once.
     """
+    progress = f"{store.path}/_progress"
+    if not store.is_empty() and not exists(store.spark, progress):
+        raise ValueError(f"{store.path} holds batches, but no record of which files they came from")
 
     def commit(batch: DataFrame, number: int) -> None:
         if store.has_applied(number):
@@ -57,7 +61,7 @@ def run(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.path}/_progress")
+        .option("checkpointLocation", progress)
         .foreachBatch(commit)
         .trigger(**trigger)
         .start()

@@ -58,10 +58,11 @@ def observations(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
 
 
 def add_file(folder: Path | str, table: str, rows: Iterable[dict]) -> None:
-    """Add one Parquet file to a table of a source folder."""
+    """Add one Parquet file to a table of a source folder. A stream never sees half of it."""
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), path / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(arrow_table(table, rows), path / "_arriving")
+    (path / "_arriving").rename(path / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_source(folder: Path, **tables: Iterable[dict]) -> str:

@@ -37,9 +37,14 @@ def query(source: str | Path, sql: str, **results: DataFrame | pa.Table) -> pa.T
         return as_table(pa.table(connection.sql(with_shared_views(sql))))
 
 
-def expected(source: str | Path, job: str) -> pa.Table:
+def expected(source: str | Path, job: str, replacements: dict[str, str] | None = None) -> pa.Table:
+    """The result of a job's SQL, after making any ``replacements`` in its text."""
+    sql = specification(job)
+    for old, new in (replacements or {}).items():
+        assert old in sql
+        sql = sql.replace(old, new)
     with connect(source) as connection:
-        return as_table(pa.table(connection.sql(specification(job))))
+        return as_table(pa.table(connection.sql(sql)))
 
 
 def assert_same_rows(

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from isohyet.session import build_session
-from isohyet.settings import MAX_BROADCAST_ROWS, MIN_SLICE_ROWS
+from isohyet.settings import MIN_SLICE_ROWS
 from tests import awkward
 from tests.building import write_source
 
@@ -34,7 +34,7 @@ def slicing_spark(spark) -> SparkSession:
     """A session in which even small tables take the paths that are meant for large ones."""
     session = spark.newSession()
     session.conf.set(MIN_SLICE_ROWS.key, 1)
-    session.conf.set(MAX_BROADCAST_ROWS.key, 1)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
 
 

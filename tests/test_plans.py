@@ -6,7 +6,6 @@ import re
 
 import pytest
 
-from isohyet import settings
 from isohyet.cli import jobs
 from isohyet.operators import storms, temperature, versions, wind
 from isohyet.operators.filters import in_time_range
@@ -74,10 +73,10 @@ def test_an_as_of_join_merges_both_sides_in_one_shuffle(spark, sample_source, pl
     assert (nodes(plan, "Scan parquet"), nodes(plan, "Exchange")) == (2, 1) and "Join" not in plan
 
 
-@pytest.mark.parametrize("limit, join", [(10, "SortMergeJoin"), (10_000, "BroadcastHashJoin")])
+@pytest.mark.parametrize("limit, join", [("10KB", "SortMergeJoin"), ("1m", "BroadcastHashJoin")])
 def test_a_summary_is_broadcast_only_while_it_is_small(spark, sample_source, plan_of, limit, join):
     session = spark.newSession()
-    session.conf.set(settings.MAX_BROADCAST_ROWS.key, limit)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     rows = jobs()["rows_at_daily_minimum"](session, sample_source)
     assert nodes(plan_of(rows), join) == 1
     assert_same_rows(rows, expected(sample_source, "rows_at_daily_minimum"))

@@ -67,6 +67,11 @@ def test_a_query_runs_over_a_database(spark, stored_rows):
     ]
 
 
+def test_a_query_in_the_databases_own_dialect(spark, stored_rows):
+    text = "SELECT id FROM measurements ORDER BY id DESC FETCH FIRST 2 ROWS ONLY"
+    assert values(extracts.read_sql_query(spark, DATABASE, query=text, in_database=True)) == [(99,), (100,)]
+
+
 def test_a_time_range_is_read_from_a_database(spark, stored_rows):
     rows = extracts.read_table_range(spark, DATABASE, start=SKIPPED_HOUR, end="2023-09-04 00:30")
     assert values(rows, "obs_time_local") == [(at(SKIPPED_HOUR),), (at("2023-09-04 00:30"),)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from isohyet.cli import jobs
@@ -44,6 +46,35 @@ def test_result_on_awkward_rows(slicing_spark, awkward_source, overlapped, job):
     assert_same_rows(result, expected(awkward_source, job))
 
 
+# Per job: other parameters than its defaults, and the matching changes to its SQL.
+VARIATIONS = {
+    "daily_temperature_summary": ({"days": 0}, {"age <= 28": "age <= 0"}),
+    "wind_rose": ({"days": 1, "width": 45}, {"<= 56": "<= 1", "/ 10)::BIGINT * 10": "/ 45)::BIGINT * 45"}),
+    "storm_daily_extremes": ({"include_pressure": True}, {"<> 'Minimum Pressure'": "<> ''"}),
+    "rain_training_set": ({"threshold": 2.6}, {">= 2.5": ">= 2.6"}),
+    "rain_label_day_audit": ({"day": date(2023, 9, 3)}, {"2023-09-28": "2023-09-03"}),
+    "refresh_daily_stats": ({"loads": 7}, {}),
+    "resume_backfill": ({"days_per_step": 400}, {}),
+    "conditions_at_peak_gust": ({"reading": "uv_high"}, {"wind_gust_avg": "uv_high"}),
+    "pressure_falls": ({"hours": 5}, {"3 HOUR": "5 HOUR"}),
+    "peak_rainfall_durations": ({"minutes": [5, 4000]}, {"60, 180, 1440": "5, 4000"}),
+    "station_outages": ({"max_gap_seconds": 899}, {"> 1800": "> 899"}),
+    "clipped_temperature_stats": ({"deviations": 1.5}, {"> 3 *": "> 1.5 *"}),
+    "filled_temperature_map": ({"rings": 1}, {"step < 3": "step < 1", "step = 3": "step = 1"}),
+    "nearest_stations": ({"count": 14, "max_km": 4}, {"<= 3": "<= 14", "25000": "4000"}),
+    "station_networks": ({"link_km": 0.7}, {"km <= 5": "km <= 0.7"}),
+    "neighbor_temperature_check": ({"max_km": 5}, {"km <= 10": "km <= 5"}),
+    "rain_lead_stations": ({"max_km": 30_000}, {"km <= 15": "km <= 30000"}),
+}
+
+
+@pytest.mark.parametrize("job", VARIATIONS)
+def test_result_with_other_parameters(spark, awkward_source, overlapped, job):
+    result = overlapped(lambda job: as_table(jobs()[job](spark, awkward_source, **VARIATIONS[job][0])))
+    assert result.num_rows > 0
+    assert_same_rows(result, expected(awkward_source, job, VARIATIONS[job][1]))
+
+
 @pytest.mark.parametrize("job", jobs())
 def test_result_on_empty_tables(spark, empty_source, overlapped, job):
     result = overlapped(lambda job: as_table(jobs()[job](spark, empty_source)))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -135,6 +137,32 @@ def test_a_crash_around_a_commit_neither_loses_nor_repeats_rows(
     assert_same_rows(jobs()[job](session, str(source), output=output), expected(source, job))
 
 
+def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(settings.STREAM_INTERVAL.key, "100 milliseconds")
+    source, output = tmp_path / "source", tmp_path / "output"
+    (source / "measurements.parquet").mkdir(parents=True)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(live.stream_daily_extremes, session, str(source), output=str(output))
+        try:
+            for number in (0, 1):
+                add_file(source, "measurements", [reading(NOON, id=number, temperature_avg=30 + number)])
+                deadline = time.monotonic() + 60
+                while not (output / f"batch={number}").exists() and time.monotonic() < deadline:
+                    time.sleep(0.1)
+        finally:
+            for stream in session.streams.active:
+                stream.processAllAvailable()
+                stream.stop()
+    assert values(running.result(), "max_temp") == [(31,)]
+
+
+def test_a_stream_refuses_a_store_that_another_job_filled(deliver, tmp_path):
+    (tmp_path / "output/batch=7").mkdir(parents=True)
+    with pytest.raises(ValueError, match="no record of which files"):
+        deliver(live.stream_online_sessions, [reading(NOON)])
+
+
 def test_history_is_streamed_from_landed_files_and_bad_bodies_are_kept(
     spark, awkward_source, tmp_path
 ):
