@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from isohyet.functions.columns import named
 from isohyet.functions.parsing import text_as
 from isohyet.operators.coverage import SLOTS_PER_DAY
+from isohyet.operators.joins import join_summary
 from isohyet.operators.payloads import NEWEST_PAYLOAD, flatten
 from isohyet.schema import HISTORY_FIELDS, OBSERVATION_COLUMNS
 from isohyet.workspace import shuffle_partitions
@@ -110,7 +111,7 @@ def requested_observations(outcomes: DataFrame, parsed: DataFrame) -> DataFrame:
     chosen = outcomes.where("status = 'loaded'").select(
         "request_id", "payload_id", first_row.alias("first_row")
     )
-    days = chosen.join(parsed, "payload_id").repartition(
+    days = join_summary(parsed, chosen, ["payload_id"], "inner").repartition(
         shuffle_partitions(parsed.sparkSession),
         "request_id",
         F.expr(f"first_row DIV {_ROWS_PER_FILE}"),

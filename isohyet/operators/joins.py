@@ -14,9 +14,9 @@ _BYTES_PER_FIELD = 8
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join many rows to a narrow summary of them that has one row per key.
+    """Join many rows to a narrow summary that has few rows per key.
 
-    The summary is stored and counted first. A small one is broadcast, so the rows stay where they
+    The summary is stored and measured first. A small one is broadcast, so the rows stay where they
     are. A large one is joined by a shuffle, in which Spark splits the partition of a hot key; it
     can't do that while the summary's aggregation still sits between that shuffle and the join.
     """
@@ -27,7 +27,8 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 def strategy_for(stored: DataFrame) -> str:
     """The join hint for a flat table: broadcast if its measured size is within Spark's threshold.
 
-    Spark itself would go by an estimate, which for an aggregate is about the size of its input.
+    Spark itself would go by an estimate, which is far too high for an aggregate and far too low
+    for compressed or repeated rows.
     """
     texts = (f"coalesce(octet_length({name}), 0)" for name, kind in stored.dtypes if kind == "string")
     row_size = " + ".join([str(_BYTES_PER_FIELD * len(stored.columns)), *texts])
@@ -36,12 +37,12 @@ def strategy_for(stored: DataFrame) -> str:
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose ``keys`` occur in ``others``. Null keys equal each other."""
+    """The rows whose ``keys`` occur in the stored ``others``. Null keys equal each other."""
     return _by_keys(rows, others, keys, "semi")
 
 
 def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose ``keys`` don't occur in ``others``. Null keys equal each other."""
+    """The rows whose ``keys`` don't occur in the stored ``others``. Null keys equal each other."""
     return _by_keys(rows, others, keys, "anti")
 
 
@@ -53,4 +54,5 @@ def _broadcast_threshold(spark: SparkSession) -> int:
 
 def _by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     theirs = others.selectExpr(*(f"{key} AS _other_{key}" for key in keys))
-    return rows.join(theirs, F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in keys)), how)
+    same_key = F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in keys))
+    return rows.join(theirs.hint(strategy_for(theirs)), same_key, how)

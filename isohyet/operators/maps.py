@@ -119,7 +119,7 @@ def rainfall_grid(
     )
     return (
         daily_rainfall(observations)
-        .join(nodes, "station_id")
+        .join(nodes.hint("merge"), "station_id")
         .groupBy("obs_date", "grid_y", "grid_x")
         .agg(*named(station_count="count(*)", rainfall="sum(weight * rainfall) / sum(weight)"))
     )

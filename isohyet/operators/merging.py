@@ -26,7 +26,8 @@ def newest_observations(elements: DataFrame) -> DataFrame:
 def as_new_measurements(observations: DataFrame, measurements: DataFrame) -> DataFrame:
     """The observations at a station and time not stored yet, with ids after the greatest stored one."""
     last_id = measurements.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    unseen = cut_lineage(observations.join(measurements.select(*INSTANT).distinct(), list(INSTANT), "anti"))
+    stored = measurements.select(*INSTANT).distinct().hint("merge")
+    unseen = cut_lineage(observations.join(stored, list(INSTANT), "anti"))
     numbered = with_row_index(unseen, "obs_time_local", "station_id")
     return numbered.selectExpr(f"row_index + {last_id + 1} AS id", *OBSERVATION_COLUMNS)
 
@@ -50,4 +51,4 @@ def station_updates(current_payloads: DataFrame) -> DataFrame:
 def with_action(incoming: DataFrame, original: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Mark incoming rows as 'replaced' if their key is among the original's, else 'inserted'."""
     known = original.select(*keys).withColumn("action", F.lit("replaced"))
-    return incoming.join(known, list(keys), "left").fillna({"action": "inserted"})
+    return incoming.join(known.hint("merge"), list(keys), "left").fillna({"action": "inserted"})

@@ -13,29 +13,40 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.columns import named, once
 from isohyet.functions.parsing import text_as
-from isohyet.operators.versions import INSTANT
-from isohyet.schema import OBSERVATION_COLUMNS, column_type
+from isohyet.schema import OBSERVATION_COLUMNS, READINGS, column_type
+
+_SINGLE_COLUMNS = [name for name in OBSERVATION_COLUMNS if name not in READINGS]
 
 
 def accepted_lines(files: DataFrame) -> DataFrame:
     """The typed observations, with ``file_id`` and ``line_no``. A field that won't parse is null."""
-    lines = _judged_lines(files, OBSERVATION_COLUMNS).where("problem IS NULL")
-    values = (f"{_value(name)} AS {name}" for name in OBSERVATION_COLUMNS)
-    # Built inside a generator, the row is converted by many small methods. In a plain projection
-    # Spark would generate a single one that is too long for the JVM to compile.
-    row = f"stack(1, struct({', '.join(values)})) AS observation"
-    return lines.selectExpr("file_id", "line_no", row).select("file_id", "line_no", "observation.*")
+    # Converted one by one, the readings would make a method that is too long for the JVM to compile.
+    readings = f"transform(_reading_positions, at -> {text_as('get(_fields, at)', 'double')})"
+    values = {
+        name: f"_readings[{READINGS.index(name)}]" if name in READINGS else _value(name)
+        for name in OBSERVATION_COLUMNS
+    }
+    return (
+        _judged_lines(files)
+        .where("problem IS NULL")
+        .withColumn("_readings", F.expr(readings))
+        .select("file_id", "line_no", *named(**values))
+    )
 
 
 def rejected_lines(files: DataFrame) -> DataFrame:
     """The lines that give no observation, as they were, each with its ``problem``."""
-    lines = _judged_lines(files, INSTANT).where("problem IS NOT NULL")
+    lines = _judged_lines(files).where("problem IS NOT NULL")
     return lines.select("file_id", "file_name", "line_no", "line", "problem")
 
 
-def _judged_lines(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _judged_lines(files: DataFrame) -> DataFrame:
     text = F.regexp_replace("csv_text", r"\A\x{FEFF}|\r?\n\z", "")
-    positions = {f"_at_{name}": f"int(array_position(_header, '{name}')) - 1" for name in columns}
+    layout = named(
+        _width="size(_header)",
+        _reading_positions=_positions(READINGS),
+        _single_positions=_positions(_SINGLE_COLUMNS),
+    )
     problem = f"""CASE
         WHEN line = '' THEN 'blank_line'
         WHEN size(_fields) != _width THEN 'field_count'
@@ -44,7 +55,7 @@ def _judged_lines(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (
         files.select("file_id", "file_name", F.split(text, r"\r?\n").alias("_lines"))
         .withColumn("_header", F.expr("split(_lines[0], ',')"))
-        .select("*", *named(_width="size(_header)", **positions))
+        .select("*", *layout)
         .select("*", F.posexplode_outer("_lines").alias("_index", "line"))
         .where("_index > 0")
         .withColumn("_fields", once(F.split("line", ",")))
@@ -52,5 +63,12 @@ def _judged_lines(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _positions(columns: Sequence[str]) -> str:
+    """Where the header has each of ``columns``, counted from 0; -1 for one that it lacks."""
+    names = ", ".join(f"'{name}'" for name in columns)
+    return f"transform(array({names}), name -> int(array_position(_header, name)) - 1)"
+
+
 def _value(column: str) -> str:
-    return text_as(f"get(_fields, _at_{column})", column_type(column))
+    field = f"get(_fields, _single_positions[{_SINGLE_COLUMNS.index(column)}])"
+    return text_as(field, column_type(column))

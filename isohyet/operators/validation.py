@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.columns import named, quoted
-from isohyet.schema import OBSERVATION_COLUMNS, column_type
-
-_READINGS = [name for name in OBSERVATION_COLUMNS if column_type(name) == "double"]
+from isohyet.schema import READINGS
 
 # When a row breaks each rule. A reading in braces is read with NaN as null, so that a missing
 # value breaks no physical rule.
@@ -22,22 +20,23 @@ PHYSICAL_RULES = {
 RULES = {
     "missing_key": "station_id IS NULL OR obs_time_local IS NULL",
     "qc_not_passed": "qc_status IS DISTINCT FROM 1",
-    "not_a_number": f"isnan(greatest({', '.join(_READINGS)}))",
+    "not_a_number": f"isnan(greatest({', '.join(READINGS)}))",
     **PHYSICAL_RULES,
 }
 
 
 def broken(rule: str) -> str:
     """SQL that is true for a row that breaks ``rule``, and false or null for any other."""
-    return RULES[rule].format(**{name: f"nanvl({name}, NULL)" for name in _READINGS})
+    return RULES[rule].format(**{name: f"nanvl({name}, NULL)" for name in READINGS})
 
 
 def with_broken_rules(measurements: DataFrame) -> DataFrame:
     """Add ``broken_rules``, the names of the rules that the row breaks; empty for a clean row."""
     checks = ", ".join(f"if({broken(rule)}, '{rule}', NULL)" for rule in RULES)
-    names = "if(array_max(_checks) IS NULL, array(), array_compact(_checks))"
-    judged = measurements.withColumn("_checks", F.expr(f"array({checks})"))
-    return judged.withColumn("broken_rules", F.expr(names)).drop("_checks")
+    # Kept as one expression, the checks are not fused with the scan of the wide row. Fused, they
+    # make a method that the JVM runs five times slower.
+    names = f"if(coalesce({checks}) IS NULL, array(), array_compact(array({checks})))"
+    return measurements.withColumn("broken_rules", F.expr(names))
 
 
 def profile(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from isohyet.operators import backfill, coverage, maps, observation_files, payloads
 from isohyet.operators.filters import for_stations
+from isohyet.operators.joins import matching
 from isohyet.schema import HISTORY_FIELDS, OBSERVATION_SCHEMA, TABLE_SCHEMAS
 from isohyet.sources.batch_store import BatchStore, Table
 from isohyet.sources.csv_export import write_csv
@@ -107,8 +108,7 @@ def resume_backfill(
     for date_keys in _steps(pending, days_per_step):
         in_step = F.col("date_key").between(date_keys[0], date_keys[-1])
         days = pending.where(in_step)
-        attempts = landed.where(in_step).join(days, ["station_id", "date_key"], "semi")
-        parsed = payloads.parse_history(attempts)
+        parsed = payloads.parse_history(matching(landed.where(in_step), days, ["station_id", "date_key"]))
         ledger = cut_lineage(backfill.with_outcome(days, parsed).drop("date_key"))
         chosen = parsed.join(ledger, "payload_id", "semi")
         store.commit(

@@ -100,9 +100,9 @@ def stream_confirm_rain_reports(
 ) -> DataFrame:
     """Confirm rain in live polls against the station's checked measurements, whichever come first."""
     store = _store(spark, output, episodes.REPORTS, episodes.RATED_INSTANTS)
-    reports = episodes.rain_reports(stream_table(spark, source, "current_payloads", landing))
+    polls = stream_table(spark, source, "current_payloads", landing)
     observations = stream_observations(spark, source, "precipitation_rate")
-    both = reports.unionByName(observations, allowMissingColumns=True)
+    both = polls.unionByName(observations, allowMissingColumns=True)
     run(both, store, episodes.confirmation_changes)
     return store.read(episodes.REPORTS)
 

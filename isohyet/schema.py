@@ -90,6 +90,7 @@ def fields_for(fields: dict[str, str], columns: Iterable[str]) -> dict[str, str]
 
 
 OBSERVATION_COLUMNS = tuple(HISTORY_FIELDS.values())
+READINGS = tuple(name for name in OBSERVATION_COLUMNS if column_type(name) == "double")
 OBSERVATION_SCHEMA = ", ".join(f"{name} {column_type(name)}" for name in OBSERVATION_COLUMNS)
 
 TABLE_SCHEMAS = {

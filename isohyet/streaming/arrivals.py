@@ -61,5 +61,5 @@ def unique_reading_changes(observations: DataFrame, store: BatchStore) -> Change
     unseen = last_loaded(observations, "qc_status", "temperature_avg", "precipitation_rate")
     if not store.is_empty():
         seen = around(store.read(UNIQUE_READINGS), observations)
-        unseen = unseen.join(seen, list(INSTANT), "anti")
+        unseen = unseen.join(seen.hint("merge"), list(INSTANT), "anti")
     return {UNIQUE_READINGS: unseen}

@@ -14,7 +14,7 @@ from isohyet.operators.payloads import current_observations
 from isohyet.operators.versions import INSTANT
 from isohyet.sources.batch_store import BatchStore, Table
 from isohyet.streaming.runner import Changes, around, time_range
-from isohyet.workspace import cut_lineage
+from isohyet.workspace import cut_lineage, shuffle_partitions
 
 SESSIONS = Table(
     "sessions",
@@ -93,19 +93,11 @@ def alert_changes(observations: DataFrame, store: BatchStore) -> Changes:
     return {ALERTS: ALERTS.replacing(outdated, raised), WET_INSTANTS: arrived}
 
 
-def rain_reports(current_payloads: DataFrame) -> DataFrame:
-    """The polled observations that say it is raining."""
-    polls = current_observations(current_payloads, *INSTANT, "precipitation_rate")
-    return polls.where(has_key() & is_wet()).selectExpr(
-        "payload_id", "obs_position", *INSTANT, "precipitation_rate AS reported_rate"
-    )
-
-
-def confirmation_changes(reports_and_observations: DataFrame, store: BatchStore) -> Changes:
+def confirmation_changes(polls_and_observations: DataFrame, store: BatchStore) -> Changes:
     """Verdicts on the new reports, and again on stored ones near newly arrived measurements."""
-    columns = [*REPORTS.key, "reported_rate"]
-    reports = reports_and_observations.where("payload_id IS NOT NULL").select(*columns)
-    arrived = cut_lineage(alerts.rated_instants(reports_and_observations))
+    polls = polls_and_observations.where("payload_id IS NOT NULL")
+    reports = _rain_reports(polls.repartition(shuffle_partitions(store.spark), "payload_id"))
+    arrived = cut_lineage(alerts.rated_instants(polls_and_observations))
     if store.is_empty():
         return {REPORTS: alerts.confirm(cut_lineage(reports), arrived), RATED_INSTANTS: arrived}
 
@@ -118,11 +110,19 @@ def confirmation_changes(reports_and_observations: DataFrame, store: BatchStore)
         .join(_arrival_ranges(arrived), "station_id")
         .where(apart <= margin)
     )
-    reports = cut_lineage(reports.union(reopened.select(*columns)))
+    reports = cut_lineage(reports.union(reopened.select(*reports.columns)))
     rated = arrived.unionByName(around(store.read(RATED_INSTANTS), reports, margin=margin))
     return {REPORTS: alerts.confirm(reports, rated), RATED_INSTANTS: arrived}
 
 
+def _rain_reports(current_payloads: DataFrame) -> DataFrame:
+    """The polled observations that say it is raining."""
+    polls = current_observations(current_payloads, *INSTANT, "precipitation_rate")
+    return polls.where(has_key() & is_wet()).selectExpr(
+        "payload_id", "obs_position", *INSTANT, "precipitation_rate AS reported_rate"
+    )
+
+
 def _arrival_ranges(arrived: DataFrame) -> DataFrame:
     limits = named(first="min(obs_time_local)", last="max(obs_time_local)")
     return arrived.groupBy("station_id").agg(*limits)
