@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet import settings
@@ -21,6 +21,8 @@ from isohyet.operators.versions import greatest_row
 from isohyet.sources.folders import children, publishing
 from isohyet.workspace import together
 
+_FOLDER_KINDS = ("batch", "snapshot")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -45,7 +47,7 @@ class BatchStore:
         self.tables = tables
 
     def last_batch(self) -> int | None:
-        return max(self._numbers("batch") + self._numbers("snapshot"), default=None)
+        return max(self._live_folders(), default=None)
 
     def is_empty(self) -> bool:
         return self.last_batch() is None
@@ -59,21 +61,30 @@ class BatchStore:
 
         Committing a batch number that has been applied already changes nothing.
         """
+        live = self._live_folders()
         if batch is None:
-            last = self.last_batch()
-            batch = 0 if last is None else last + 1
-        if not self.has_applied(batch):
-            self._publish("batch", batch, changes)
-        if len(self._live_folders()) > settings.MAX_STORE_BATCHES.of(self.spark):
+            batch = max(live, default=-1) + 1
+        if live and batch <= max(live):
+            return
+        self._publish("batch", batch, changes)
+        if len(live) >= settings.MAX_STORE_BATCHES.of(self.spark):
             self.compact()
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it stands after the last batch."""
-        folders = [f"{folder}/{table.name}" for folder in self._live_folders()]
+    def read(self, table: Table, where: Column | None = None) -> DataFrame:
+        """The table as it stands after the last batch, or only its rows ``where`` a condition holds.
+
+        The condition is applied to every batch, so on a keyed table it may use key columns only.
+        """
+
+        def scan(folders: list[str]) -> DataFrame:
+            rows = self._scan(table, folders)
+            return rows if where is None else rows.where(where)
+
+        folders = [f"{folder}/{table.name}" for folder in self._live_folders().values()]
         if not table.key or len(folders) < 2:
-            return _standing(self._scan(table, folders))
+            return _standing(scan(folders))
         # The oldest folder is the bulk of the table, so it is filtered and never ranked.
-        bulk, changes = self._scan(table, folders[:1]), self._scan(table, folders[1:])
+        bulk, changes = scan(folders[:1]), scan(folders[1:])
         newest = greatest_row(changes, table.key, "_batch") if len(folders) > 2 else changes
         return _standing(not_matching(bulk, changes, table.key).unionByName(newest))
 
@@ -83,9 +94,13 @@ class BatchStore:
 
     def compact(self) -> None:
         """Write all tables out as one snapshot, which reads then use in place of older batches."""
-        if len(self._live_folders()) > 1:
-            tables = {table: self.read(table) for table in self.tables}
-            self._publish("snapshot", self.last_batch(), tables)
+        folders = self._live_folders()
+        if len(folders) < 2:
+            return
+        last = max(folders)
+        if unnamed := set(children(self.spark, folders[last])) - {t.name for t in self.tables}:
+            raise ValueError(f"a snapshot would leave out the tables {sorted(unnamed)}")
+        self._publish("snapshot", last, {table: self.read(table) for table in self.tables})
 
     def _publish(self, kind: str, number: int, changes: Mapping[Table, DataFrame]) -> None:
         with publishing(self.spark, f"{self.path}/{kind}={number}") as draft:
@@ -101,15 +116,15 @@ class BatchStore:
         reader = self.spark.read.schema(f"{table.schema}, _batch bigint, _withdrawn boolean")
         return reader.parquet(*folders) if folders else reader.parquet().limit(0)
 
-    def _live_folders(self) -> list[str]:
-        snapshot = self._numbers("snapshot")[-1:]
-        batches = [n for n in self._numbers("batch") if not snapshot or n > snapshot[0]]
-        names = [f"snapshot={n}" for n in snapshot] + [f"batch={n}" for n in batches]
-        return [f"{self.path}/{name}" for name in names]
-
-    def _numbers(self, kind: str) -> list[int]:
+    def _live_folders(self) -> dict[int, str]:
+        """The newest snapshot and the batches after it, by number and in order."""
         parts = (name.partition("=") for name in children(self.spark, self.path))
-        return sorted(int(number) for found, _, number in parts if found == kind)
+        live = {}
+        for number, kind in sorted((int(n), kind) for kind, _, n in parts if kind in _FOLDER_KINDS):
+            if kind == "snapshot":
+                live.clear()
+            live[number] = f"{self.path}/{kind}={number}"
+        return live
 
 
 def _standing(rows: DataFrame) -> DataFrame:

@@ -60,6 +60,6 @@ def unique_reading_changes(observations: DataFrame, store: BatchStore) -> Change
     """One copy of each station and time that hasn't been passed on before."""
     unseen = last_loaded(observations, "qc_status", "temperature_avg", "precipitation_rate")
     if not store.is_empty():
-        seen = around(store.read(UNIQUE_READINGS), observations)
+        seen = store.read(UNIQUE_READINGS, around(observations))
         unseen = unseen.join(seen.hint("merge"), list(INSTANT), "anti")
     return {UNIQUE_READINGS: unseen}

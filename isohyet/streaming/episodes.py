@@ -83,7 +83,7 @@ def alert_changes(observations: DataFrame, store: BatchStore) -> Changes:
     # Every stored wet row lies within the quiet time after some alert.
     limits = restarts.selectExpr("explode(array(restart, last_alert)) AS obs_time_local")
     earlier = (
-        around(store.read(WET_INSTANTS), limits, margin=alerts.QUIET_SECONDS)
+        store.read(WET_INSTANTS, around(limits, margin=alerts.QUIET_SECONDS))
         .join(restarts, "station_id")
         .where("obs_time_local >= restart")
         .select(*arrived.columns)
@@ -106,12 +106,12 @@ def confirmation_changes(polls_and_observations: DataFrame, store: BatchStore) -
         seconds_between("obs_time_local", "first"), seconds_between("last", "obs_time_local")
     )
     reopened = (
-        around(store.read(REPORTS), arrived, margin=margin)
+        store.read(REPORTS, around(arrived, margin=margin))
         .join(_arrival_ranges(arrived), "station_id")
         .where(apart <= margin)
     )
     reports = cut_lineage(reports.union(reopened.select(*reports.columns)))
-    rated = arrived.unionByName(around(store.read(RATED_INSTANTS), reports, margin=margin))
+    rated = arrived.unionByName(store.read(RATED_INSTANTS, around(reports, margin=margin)))
     return {REPORTS: alerts.confirm(reports, rated), RATED_INSTANTS: arrived}
 
 

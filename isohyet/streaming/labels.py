@@ -40,7 +40,7 @@ def label_changes(observations: DataFrame, store: BatchStore) -> Changes:
         days = cut_lineage(_days_in_reach(sizes, store.read(DAY_SIZES)))
         midnights = days.selectExpr("cast(obs_date AS timestamp_ntz) AS obs_time_local")
         context = (
-            around(store.read(LABELS), midnights, margin=DAY)
+            store.read(LABELS, around(midnights, margin=DAY))
             .withColumn("obs_date", local_date())
             .join(days, list(STATION_DAY), "semi")
         )

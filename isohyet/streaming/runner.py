@@ -85,11 +85,9 @@ def time_range(rows: DataFrame, time: str = "obs_time_local", margin: int = 0) -
     return [F.lit(limit).cast(rows.schema[time].dataType) for limit in found]
 
 
-def around(
-    stored: DataFrame, arrived: DataFrame, time: str = "obs_time_local", margin: int = 0
-) -> DataFrame:
-    """The stored rows within the :func:`time_range` of the arrived ones."""
-    return stored.where(F.col(time).between(*time_range(arrived, time, margin)))
+def around(arrived: DataFrame, time: str = "obs_time_local", margin: int = 0) -> Column:
+    """Whether a row's ``time`` is within the :func:`time_range` of the arrived rows."""
+    return F.col(time).between(*time_range(arrived, time, margin))
 
 
 def _reader(spark: SparkSession) -> DataStreamReader:

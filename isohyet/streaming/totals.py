@@ -114,7 +114,7 @@ def _add_stored(
     if store.is_empty():
         return arrived
     arrived = cut_lineage(arrived)
-    stored = matching(around(store.read(table), arrived, touched[-1]), arrived, touched)
+    stored = matching(store.read(table, around(arrived, touched[-1])), arrived, touched)
     values = (name for name in arrived.columns if name not in table.key)
     combined = named(**{name: f"{combiners.get(name, 'sum')}({name})" for name in values})
     return arrived.union(stored.select(*arrived.columns)).groupBy(*table.key).agg(*combined)

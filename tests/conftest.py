@@ -22,6 +22,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # This zone skips the first hour of 2023-09-03, so any use of it shows up in the results.
         "spark.sql.session.timeZone": "America/Santiago",

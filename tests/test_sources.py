@@ -161,7 +161,10 @@ def test_a_store_upserts_withdraws_appends_and_compacts(spark, tmp_path):
     store.commit({keyed: rows("('a', 3)"), log: rows("('a', 1)")}, batch=10)
     store.commit({keyed: rows("('a', 99)")}, batch=10)
     assert values(store.read(keyed)) == [(None, 2), ("a", 3)]
+    assert values(store.read(keyed, F.col("k") < "c")) == [("a", 3)]
 
+    with pytest.raises(ValueError, match="leave out"):
+        BatchStore(spark, store.path, keyed).compact()
     store.compact()
     assert all("snapshot=10" in name for name in store.read(keyed).inputFiles())
     store.commit({keyed: rows("('b', 4)")})
