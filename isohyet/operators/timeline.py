@@ -20,7 +20,7 @@ from isohyet.functions.columns import named
 from isohyet.operators.versions import top_rows
 from isohyet.workspace import shuffle_partitions
 
-# A group is too large when it would fill more than this share of an average shuffle partition.
+# A group is too large unless this many of its size fit into an average shuffle partition.
 _SLICES_PER_PARTITION = 4
 
 _SLICE = ("station_id", "_slice_start", "_slice_part")
@@ -59,11 +59,11 @@ def cut_into_slices(rows: DataFrame) -> Slices:
 
     is_busy = F.col("station_id").isin([station.station_id for station in busy])
     slice_key = F.xxhash64("station_id", "_slice_start")
+    days_fit = all(station.peak <= limit for station in busy)
     too_large = is_busy
     for width in (DAY, HOUR, MINUTE, 1):
         start = F.when(too_large, F.expr(f"_second - pmod(_second, {width})"))
         rows = rows.withColumn("_slice_start", start.otherwise(F.col("_slice_start")))
-        days_fit = all(station.peak <= limit for station in busy)
         crowded = [] if days_fit else largest(rows.where(is_busy).groupBy(slice_key).count())
         if not crowded:
             break

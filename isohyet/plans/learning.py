@@ -6,6 +6,7 @@ Every run adds a numbered report on its held-out predictions under ``output/qual
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import date
 from functools import partial
@@ -30,6 +31,8 @@ from isohyet.sources.folders import children
 from isohyet.sources.tables import read_observations, read_table, write_table
 from isohyet.workspace import cut_lineage, output_folder, together
 
+_log = logging.getLogger(__name__)
+
 
 def rain_nowcast_model(
     spark: SparkSession, source: str, *, output: str | None = None, cutoff: date = DEFAULT_CUTOFF
@@ -117,4 +120,7 @@ def _model(spark: SparkSession, folder: str, train: Callable[[], LinearModel]) -
 
 def _report(quality: DataFrame, folder: str) -> None:
     earlier_runs = len(children(quality.sparkSession, f"{folder}/quality"))
-    write_table(quality, f"{folder}/quality/run={earlier_runs + 1}")
+    written = write_table(quality, f"{folder}/quality/run={earlier_runs + 1}")
+    if _log.isEnabledFor(logging.INFO):
+        for row in written.collect():
+            _log.info("held-out quality: %s", row.asDict())

@@ -14,7 +14,7 @@ from isohyet.functions.columns import named
 from isohyet.functions.weather import RAIN_RATE, is_windy, qc_passed
 from isohyet.operators import labels, storms, temperature, wind
 from isohyet.operators.filters import days_before_latest, in_time_range
-from isohyet.operators.grouping import by_station_day
+from isohyet.operators.grouping import STATION_DAY, by_station_day
 from isohyet.operators.ordering import with_row_index
 from isohyet.sources.csv_export import write_csv
 from isohyet.sources.folders import exists, read_text, write_text
@@ -188,19 +188,24 @@ def _run_record(
     daily = by_station_day(observations).agg(
         *named(**{report: F.count_if(condition) for report, (condition, _) in selections.items()})
     )
-    per_station, overall = {}, []
-    for report, (_, days) in selections.items():
-        used = f"FILTER (WHERE {report} > 0{'' if days is None else f' AND age <= {days}'})"
-        per_station[report] = f"""struct(sum({report}) {used} AS rows,
-            min(obs_date) {used} AS first, max(obs_date) {used} AS last)"""
-        overall.append(
-            f"""struct('{report}' AS report, coalesce(sum({report}.rows), 0) AS selected_rows,
-                count({report}.rows) AS station_count,
-                min({report}.first) AS first_date, max({report}.last) AS last_date)"""
-        )
+    recent = {
+        report: F.when(days_before_latest() <= days, F.col(report))
+        for report, (_, days) in selections.items()
+        if days is not None
+    }
+    selected = daily.withColumns(recent).unpivot(list(STATION_DAY), list(selections), "report", "rows")
+    # A report that selects nothing still gets its row.
+    reports = observations.sparkSession.range(1).select(F.explode(F.lit(list(selections))).alias("report"))
     return (
-        daily.withColumn("age", days_before_latest())
-        .groupBy("station_id")
-        .agg(*named(**per_station))
-        .selectExpr(f"inline(array({', '.join(overall)}))")
+        selected.where("rows > 0")
+        .unionByName(reports, allowMissingColumns=True)
+        .groupBy("report")
+        .agg(
+            *named(
+                selected_rows="coalesce(sum(rows), 0)",
+                station_count="count(DISTINCT station_id)",
+                first_date="min(obs_date)",
+                last_date="max(obs_date)",
+            )
+        )
     )

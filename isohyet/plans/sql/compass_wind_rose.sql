@@ -1,4 +1,6 @@
-SELECT station_id, ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW', 'N'][1 + round(wind_direction_avg / 45)::INTEGER] AS compass_point,
+SELECT station_id,
+       ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW', 'N'][1 + round(wind_direction_avg / 45)::INTEGER]
+           AS compass_point,
        count(*) AS occurrence, 100 * count(*) / sum(count(*)) OVER (PARTITION BY station_id) AS frequency,
        avg(wind_gust_avg) AS avg_gust, max(wind_gust_avg) AS max_gust
 FROM cleaned

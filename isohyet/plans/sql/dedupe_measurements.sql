@@ -1,4 +1,5 @@
-SELECT station_id, obs_time_local, id AS kept_id, copies, versions, qc_status, temperature_avg, precipitation_rate
+SELECT station_id, obs_time_local, id AS kept_id, copies, versions, qc_status, temperature_avg,
+       precipitation_rate
 FROM observations
 JOIN (
     SELECT max(id) AS id, sum(copies)::BIGINT AS copies, count(*) AS versions

@@ -2,9 +2,11 @@
 WITH RECURSIVE grown AS (
     SELECT 0 AS step, obs_date, grid_y, grid_x, 0 AS fill_round, avg(high) AS max_temp
     FROM (
-        SELECT obs_date, floor(latitude * 10)::BIGINT AS grid_y, floor(longitude * 10)::BIGINT AS grid_x, station_id,
+        SELECT obs_date, floor(latitude * 10)::BIGINT AS grid_y, floor(longitude * 10)::BIGINT AS grid_x,
+               station_id,
                max(temperature_avg) AS high
-        FROM dated WHERE qc_status = 1 AND temperature_avg IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+        FROM dated WHERE qc_status = 1 AND temperature_avg IS NOT NULL AND latitude IS NOT NULL
+            AND longitude IS NOT NULL
         GROUP BY ALL
     ) GROUP BY obs_date, grid_y, grid_x
     UNION ALL (

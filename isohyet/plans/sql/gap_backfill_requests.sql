@@ -1,7 +1,8 @@
 WITH calendar AS (
     SELECT station_id, obs_date, count(DISTINCT time_bucket(INTERVAL 5 MINUTE, obs_time_local)) AS slots
     FROM (
-        SELECT station_id, unnest(generate_series(min(obs_date), max(obs_date), INTERVAL 1 DAY))::DATE AS obs_date
+        SELECT station_id,
+               unnest(generate_series(min(obs_date), max(obs_date), INTERVAL 1 DAY))::DATE AS obs_date
         FROM dated GROUP BY station_id
     )
     LEFT JOIN dated USING (station_id, obs_date)

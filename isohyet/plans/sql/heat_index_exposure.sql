@@ -8,5 +8,6 @@ WITH kept AS (
     FROM kept
 )
 SELECT station_id, obs_date, sum(duration)::BIGINT AS covered_seconds,
-       sum(if(heat >= 40, duration, 0))::BIGINT AS hot_seconds, sum(heat * duration) / sum(duration) AS weighted_heat_index
+       sum(if(heat >= 40, duration, 0))::BIGINT AS hot_seconds,
+       sum(heat * duration) / sum(duration) AS weighted_heat_index
 FROM held GROUP BY ALL

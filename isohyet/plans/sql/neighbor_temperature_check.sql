@@ -1,4 +1,5 @@
-SELECT a.station_id, a.hour_start, a.avg_temp, count(*) AS neighbor_count, median(b.avg_temp) AS neighbor_median,
+SELECT a.station_id, a.hour_start, a.avg_temp, count(*) AS neighbor_count,
+       median(b.avg_temp) AS neighbor_median,
        round(abs(a.avg_temp - median(b.avg_temp)), 6) > 3 AS suspect
 FROM hourly_temperatures a
 JOIN station_pairs p ON p.station_id = a.station_id AND km <= 10

@@ -1,4 +1,5 @@
-SELECT station_id, duration_minutes, max(depth) AS peak_rainfall, first(obs_time_local ORDER BY depth DESC, obs_time_local) AS end_time
+SELECT station_id, duration_minutes, max(depth) AS peak_rainfall,
+       first(obs_time_local ORDER BY depth DESC, obs_time_local) AS end_time
 FROM (
     SELECT *, round(sum(amount) OVER (
         PARTITION BY station_id, duration_minutes ORDER BY epoch(obs_time_local)

@@ -1,6 +1,7 @@
 WITH declared AS (
     SELECT column_name, (row_number() OVER () - 1)::INTEGER AS "position",
-           CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+           CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+               WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
                 WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(column_type) END AS data_type
     FROM (DESCRIBE measurements)
 ), cells AS (

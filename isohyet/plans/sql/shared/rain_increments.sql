@@ -1,4 +1,5 @@
-SELECT *, if(previous_total <= precipitation_total, precipitation_total - previous_total, precipitation_total) AS amount
+SELECT *, if(previous_total <= precipitation_total, precipitation_total - previous_total, precipitation_total)
+           AS amount
 FROM (
     SELECT *, lag(precipitation_total) OVER (
         PARTITION BY station_id, obs_time_local::DATE ORDER BY obs_time_local) AS previous_total

@@ -1 +1,2 @@
-SELECT * FROM wind_counts ORDER BY cleaned_neighborhood NULLS FIRST, obs_date_local, avg_wind_dir_bin NULLS FIRST
+SELECT * FROM wind_counts ORDER BY cleaned_neighborhood NULLS FIRST, obs_date_local,
+       avg_wind_dir_bin NULLS FIRST

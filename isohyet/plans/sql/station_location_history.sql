@@ -6,6 +6,11 @@ WITH kept AS (
     FROM kept WINDOW w AS (PARTITION BY station_id ORDER BY obs_time_local)
 )
 SELECT station_id, "version", latitude, longitude, min(obs_time_local) AS valid_from,
-       lead(min(obs_time_local)) OVER (PARTITION BY station_id ORDER BY "version") AS valid_to, count(*) AS readings
-FROM (SELECT *, (count(*) FILTER (opens) OVER (PARTITION BY station_id ORDER BY obs_time_local))::INTEGER AS "version" FROM marked)
+       lead(min(obs_time_local)) OVER (PARTITION BY station_id ORDER BY "version") AS valid_to,
+       count(*) AS readings
+FROM (
+    SELECT *, (count(*) FILTER (opens) OVER (PARTITION BY station_id ORDER BY obs_time_local))::INTEGER
+               AS "version"
+    FROM marked
+)
 GROUP BY 1, 2, 3, 4

@@ -1,5 +1,6 @@
 WITH RECURSIVE wet AS (
-    SELECT station_id, obs_time_local, id, precipitation_rate, count(*) OVER (PARTITION BY station_id) AS wet_rows,
+    SELECT station_id, obs_time_local, id, precipitation_rate,
+           count(*) OVER (PARTITION BY station_id) AS wet_rows,
            row_number() OVER (PARTITION BY station_id ORDER BY obs_time_local, id) AS place
     FROM observations WHERE qc_status = 1 AND precipitation_rate >= 2.5
 ), raised AS (
@@ -9,5 +10,6 @@ WITH RECURSIVE wet AS (
     WHERE obs_time_local >= alert_time + INTERVAL 60 MINUTE GROUP BY station_id
 )
 SELECT station_id, alert_time, id, precipitation_rate,
-       coalesce(lead(place) OVER (PARTITION BY station_id ORDER BY place), wet_rows + 1) - place - 1 AS suppressed
+       coalesce(lead(place) OVER (PARTITION BY station_id ORDER BY place), wet_rows + 1) - place - 1
+           AS suppressed
 FROM raised JOIN wet USING (station_id, place)

@@ -1,2 +1,3 @@
-SELECT id, station_id, obs_time_local, is_5_minutes_interval, rain_in_10_minutes, rain_in_20_minutes, rain_in_30_minutes
+SELECT id, station_id, obs_time_local, is_5_minutes_interval, rain_in_10_minutes, rain_in_20_minutes,
+       rain_in_30_minutes
 FROM labelled

@@ -8,6 +8,10 @@ WITH kept AS (
 )
 SELECT station_id, start_time, max(obs_time_local) AS end_time, temperature_avg, humidity_avg,
        count(*) AS readings, count(*) FILTER (qc_status = 1) AS qc_passed
-FROM (SELECT *, max(obs_time_local) FILTER (opens) OVER (PARTITION BY station_id ORDER BY obs_time_local) AS start_time FROM marked)
+FROM (
+    SELECT *, max(obs_time_local)
+               FILTER (opens) OVER (PARTITION BY station_id ORDER BY obs_time_local) AS start_time
+    FROM marked
+)
 GROUP BY station_id, start_time, temperature_avg, humidity_avg
 HAVING epoch(end_time - start_time) >= 7200

@@ -5,7 +5,8 @@ FROM (
            qc_status IS NULL OR qc_status <> 1 AS qc_not_passed,
            id IN (
                SELECT id FROM measurements
-               WHERE list_contains([*COLUMNS(* EXCLUDE (id, station_id, obs_time_utc, obs_time_local, qc_status))], 'NaN'::DOUBLE)
+               WHERE list_contains([*COLUMNS(* EXCLUDE (id, station_id, obs_time_utc, obs_time_local,
+                   qc_status))], 'NaN'::DOUBLE)
            ) AS not_a_number,
            wind_direction_avg < 0 OR wind_direction_avg > 360 AS direction_range,
            humidity_avg < 0 OR humidity_avg > 100 AS humidity_range,

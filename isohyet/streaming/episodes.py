@@ -52,8 +52,8 @@ def session_changes(observations: DataFrame, store: BatchStore) -> Changes:
     apart = F.greatest(seconds_between("end_time", "first"), seconds_between("last", "start_time"))
     earliest, latest = time_range(observations, margin=coverage.SESSION_GAP)
     near = cut_lineage(
-        store.read(SESSIONS)
-        .where((F.col("end_time") >= earliest) & (F.col("start_time") <= latest))
+        store.read(SESSIONS, F.col("start_time") <= latest)
+        .where(F.col("end_time") >= earliest)
         .join(_arrival_ranges(observations), "station_id")
         .where(apart <= coverage.SESSION_GAP)
         .drop("first", "last")
@@ -68,7 +68,9 @@ def alert_changes(observations: DataFrame, store: BatchStore) -> Changes:
     if store.is_empty():
         return {ALERTS: alerts.throttled_alerts(arrived), WET_INSTANTS: arrived}
 
-    stored = store.read(ALERTS)
+    # An alert from before the quiet time of the earliest new row can't suppress any of them.
+    earliest, _ = time_range(arrived, margin=alerts.QUIET_SECONDS)
+    stored = store.read(ALERTS, F.col("alert_time") >= earliest)
     restarts = cut_lineage(
         _arrival_ranges(arrived)
         .join(stored, "station_id", "left")
