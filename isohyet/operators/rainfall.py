@@ -85,9 +85,9 @@ def peak_durations(observations: DataFrame, minutes: Sequence[int] = (60, 180, 1
         .where("_own")
     )
     peaks = depths.groupBy("station_id").agg(*named(**{name: highest(name) for name in lengths}))
-    rows = ", ".join(f"{length}, {name}.value, {name}.at" for name, length in lengths.items())
+    per_length = ", ".join(f"{length}, {name}.value, {name}.at" for name, length in lengths.items())
     return peaks.selectExpr(
-        "station_id", f"stack({len(lengths)}, {rows}) AS (duration_minutes, peak_rainfall, end_time)"
+        "station_id", f"stack({len(lengths)}, {per_length}) AS (duration_minutes, peak_rainfall, end_time)"
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from isohyet.operators import backfill, coverage, maps, observation_files, payloads
 from isohyet.operators.filters import for_stations
-from isohyet.operators.joins import matching
+from isohyet.operators.joins import matching, not_matching
 from isohyet.schema import HISTORY_FIELDS, OBSERVATION_SCHEMA, TABLE_SCHEMAS
 from isohyet.sources.batch_store import BatchStore, Table
 from isohyet.sources.csv_export import write_csv
@@ -68,8 +68,10 @@ def ingest_history(
     payload. Invalid requests, bad payloads and unanswered days are reported beside the export.
     """
     requests = _requests(spark, source, stations, start, end)
-    landed = read_payloads(spark, source, "history_payloads", landing)
-    parsed = payloads.parse_history(for_stations(landed, stations))
+    landed = for_stations(read_payloads(spark, source, "history_payloads", landing), stations)
+    if start and end:
+        landed = landed.where(F.col("date_key").between(f"{start:%Y%m%d}", f"{end:%Y%m%d}"))
+    parsed = payloads.parse_history(landed)
     outcomes = cut_lineage(backfill.with_outcome(backfill.manifest(requests), parsed))
     observations = backfill.requested_observations(outcomes, parsed)
 
@@ -130,8 +132,13 @@ def load_observation_files(
         files = read_table(spark, source, "observation_files")
     else:
         files = read_observation_files(spark, landing)
-    new_files = cut_lineage(spread(files).join(store.read(LOADED_FILES), "file_id", "anti"))
-    if not new_files.isEmpty():
+    loaded = store.read(LOADED_FILES)
+    waiting = not_matching(files.drop("csv_text"), loaded, ["file_id"])
+    (oldest,) = waiting.agg(F.unix_micros(F.min("received_at"))).first()
+    if oldest is not None:
+        # Files from before the oldest waiting one are skipped without being read.
+        recent = files.where(F.col("received_at") >= F.timestamp_micros(F.lit(oldest)))
+        new_files = cut_lineage(not_matching(spread(recent), loaded, ["file_id"]))
         store.commit(
             {
                 LOADED_FILES: new_files.drop("csv_text"),

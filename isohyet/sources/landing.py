@@ -58,14 +58,15 @@ def read_observation_files(spark: SparkSession, path: str) -> DataFrame:
     """The text of every CSV file in a folder.
 
     A name such as ``17_export.csv`` gives the file's id; any other name is hashed into one.
+    A file is opened only if its text is asked for.
     """
-    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.csv")
+    files = spark.read.load(path, format="binaryFile", pathGlobFilter="*.csv")
     return files.select(
         *named(
             file_id=_file_id(F.col("_metadata.file_name")),
             file_name="_metadata.file_name",
             received_at="_metadata.file_modification_time",
-            csv_text="value",
+            csv_text="cast(content AS string)",
         )
     )
 
