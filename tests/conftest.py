@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from isohyet.session import build_session
 from isohyet.settings import MIN_SLICE_ROWS
 from tests import awkward
-from tests.building import write_source
+from tests.building import add_file, arrow_table, write_source
 
 
 @pytest.fixture(scope="session")
@@ -46,7 +46,13 @@ def sample_source() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_source(tmp_path_factory) -> str:
-    return write_source(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+    """The awkward tables, each dealt out over three files so that partial results must be merged."""
+    folder = tmp_path_factory.mktemp("awkward")
+    for table, rows in awkward.tables().items():
+        numbered = arrow_table(table, rows).to_pylist()
+        for first in range(3):
+            add_file(folder, table, numbered[first::3])
+    return str(folder)
 
 
 @pytest.fixture(scope="session")
