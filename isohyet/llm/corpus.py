@@ -62,6 +62,11 @@ def is_held_out(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once; inside a lambda Spark would compute it again for every element."""
+    return F.transform(F.array(value), body)[0]
+
+
 def with_text(rows: DataFrame, text: Column) -> DataFrame:
     """Unpack the struct ``row`` with another text, keeping its ``n_chars`` true if it has one."""
     row = F.col("row").withField("text", F.col("text"))
@@ -110,7 +115,7 @@ def annotate(
 ) -> DataFrame:
     """One row per input row: its ``keep`` columns, then what ``kernel`` makes of its text (or ``of``)."""
     layout = _arrow_schema(docs, schema)
-    kept = [name for name in keep if name.lower() not in layout.names]
+    kept = [name for name in dict.fromkeys(keep) if name.lower() not in layout.names]
     carried = [F.col(quoted(name)).alias(f"_{number}") for number, name in enumerate(kept)]
     given = docs.select(*carried, (text_bytes() if of is None else of).alias("_input"))
     result = StructType([*given.schema[:-1], *StructType.fromDDL(schema)])

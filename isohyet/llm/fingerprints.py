@@ -6,13 +6,13 @@ Das Sarma, "Detecting near-duplicates for web crawling" (2007).
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.columns import ColumnOrName, as_column
+from isohyet.llm.corpus import let
 from isohyet.llm.scratch import Scratch
 from isohyet.llm.words import WORD
 
@@ -38,7 +38,7 @@ def simhash(text: ColumnOrName) -> Column:
     balance is positive, so a tie leaves it clear, and a null or wordless text gives 0.
     """
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
-    balances = _let(_let(F.sort_array(words), _votes), _balances)
+    balances = let(let(F.sort_array(words), _votes), _balances)
     bits = F.transform(balances, lambda balance, bit: _shift("left", (balance > 0).cast("bigint"), bit))
     return F.aggregate(bits, _long(0), lambda total, bit: total.bitwiseOR(bit))
 
@@ -138,11 +138,6 @@ def _balances(votes: Column) -> Column:
     return F.aggregate(rounds, F.array_repeat(_long(0), BITS), add_round)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once; inside a lambda Spark would compute it again for every element."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _shift(direction: str, value: Column, bits: Column) -> Column:
     return F.call_function(f"shift{direction}", value, bits)
 

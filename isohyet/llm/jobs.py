@@ -3,13 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isohyet.llm import fingerprints, language, licenses, mixing, packing, pieces, quality
-from isohyet.llm.corpus import is_held_out, read_documents
+from isohyet.llm import (
+    fingerprints,
+    language,
+    licenses,
+    lm_scoring,
+    mixing,
+    near_duplicates,
+    packing,
+    pieces,
+    quality,
+    repeats,
+)
+from isohyet.llm.corpus import document_key, is_held_out, read_documents
 from isohyet.llm.scratch import Scratch
+from isohyet.llm.unigrams import unigram_scores
 from isohyet.llm.vocabulary import Vocabulary
 from isohyet.workspace import output_folder
 
@@ -25,16 +38,7 @@ def document_fingerprints(spark: SparkSession, source: str, *, radius: int = 3)
 
 def piece_round_trip(spark: SparkSession, source: str, *, tokenizer: str | None = None) -> DataFrame:
     """Encode every text as SentencePiece ids, and tell whether decoding them restores it exactly."""
-    vocabulary = Vocabulary.load(tokenizer)
-    docs = read_documents(spark, source).select("doc_id", "text", F.sha2("text", 256).alias("sha256"))
-    encoded = pieces.encode(docs, vocabulary, keep=["doc_id", "sha256"])
-    return pieces.decode(encoded, vocabulary, keep=encoded.columns).selectExpr(
-        "doc_id",
-        "token_ids",
-        "bigint(coalesce(array_size(token_ids), 0)) AS n_tokens",
-        "sha2(text, 256) AS decoded_sha256",
-        "decoded_sha256 <=> sha256 AS round_trip",
-    )
+    return pieces.encode_and_verify(read_documents(spark, source), Vocabulary.load(tokenizer))
 
 
 def packed_tokens(
@@ -73,6 +77,15 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     return judged.selectExpr("doc_id", *measures, f"{base_failed} AS base_failed", "kept")
 
 
+def near_duplicate_groups(
+    spark: SparkSession, source: str, *, shingle_words: int = 3, percent: int = 85
+) -> DataFrame:
+    """Group the documents whose shingle sets are ``percent`` alike, and keep the least id of each group."""
+    scheme = near_duplicates.MinHash(shingle_words, Fraction(percent, 100))
+    groups = near_duplicates.find_groups(read_documents(spark, source), scheme)
+    return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+
+
 def license_scan(spark: SparkSession, source: str, *, threshold: float = 0.85) -> DataFrame:
     """Name the licence that each document states most clearly, where it does so, and all that it states."""
     return licenses.scan(read_documents(spark, source), threshold=threshold).selectExpr(
@@ -83,3 +96,27 @@ def license_scan(spark: SparkSession, source: str, *, threshold: float = 0.85) -
         "get(matches, 0).end_byte AS end_byte",
         "matches.license AS licenses",
     )
+
+
+def language_model_scores(spark: SparkSession, source: str, *, tokenizer: str | None = None) -> DataFrame:
+    """Score every text by an attention model and by word frequencies, both learned from six documents in seven."""
+    docs = read_documents(spark, source).select("doc_id", "text", is_held_out(7, 2).alias("held_out"))
+    docs, vocabulary = docs.withColumn("key", document_key()), Vocabulary.load(tokenizer)
+    base = unigram_scores(docs, docs.where("NOT held_out"), keep=["key", "doc_id", "held_out"])
+    tokens = lm_scoring.tokenize(docs, vocabulary, keep=["key", "held_out"])
+    scores = lm_scoring.score(tokens, lm_scoring.train(tokens.where("NOT held_out"), vocabulary), keep=["key"])
+    return base.join(scores.dropDuplicates(["key"]), "key").select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_pieces"
+    )
+
+
+def repeated_passages(spark: SparkSession, source: str, *, length: int = 100) -> DataFrame:
+    """Measure the passages of ``length`` bytes or more that each document repeats, and digest what is left."""
+    found = repeats.with_repeats(read_documents(spark, source).select("doc_id", "text"), length)
+    return found.select(
+        "doc_id",
+        F.expr("bigint(coalesce(octet_length(text), 0)) AS n_bytes"),
+        F.expr("aggregate(spans, 0L, (total, span) -> total + span.stop - span.start) AS n_removed"),
+        F.expr("bigint(size(spans)) AS n_spans"),
+        F.sha2(repeats.kept_bytes(), 256).alias("kept_sha256"),
+    )

@@ -75,6 +75,17 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, *, keep: Sequence[str] = ("d
     return annotate(rows, run, "text string", keep, of=F.col("token_ids"))
 
 
+def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary, *, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """As :func:`encode`, with ``n_tokens``, and whether the ``round_trip`` by :func:`decode` gives the text."""
+    encoded = encode(docs.withColumn("_sha256", F.sha2("text", 256)), vocabulary, keep=[*keep, "_sha256"])
+    checks = {
+        "n_tokens": F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("bigint"),
+        "decoded_sha256": F.sha2("text", 256),
+    }
+    decoded = decode(encoded, vocabulary, keep=encoded.columns).withColumns(checks)
+    return decoded.withColumn("round_trip", F.expr("decoded_sha256 <=> _sha256")).drop("text", "_sha256")
+
+
 class Encoder:
     """Encodes the batches of one task, remembering a bounded number of words between them."""
 
