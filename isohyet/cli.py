@@ -54,6 +54,7 @@ _OPTION_STYLES = {
     LocalTime: {"type": as_datetime, "metavar": "YYYY-MM-DDThh:mm:ss"},
     Sequence[str]: {"type": str, "nargs": "+"},
     Sequence[int]: {"type": int, "nargs": "+"},
+    Mapping[str, str]: {"type": json.loads, "metavar": "JSON"},
     Mapping[str, object]: {"type": json.loads, "metavar": "JSON"},
 }
 

@@ -8,8 +8,9 @@ from __future__ import annotations
 _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
 
-# The accepted spelling of each type. A cast alone would also take "2023" or "2023-7-1 x".
+# The accepted spelling of each type. A cast alone would also take "2023-7-1 x", "NaN " or "78F".
 _SPELLINGS = {
+    "double": r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?",
     "date": _DATE,
     "timestamp_ntz": f"{_DATE} {_TIME}",
     "timestamp": f"{_DATE}T{_TIME}Z",
@@ -20,13 +21,10 @@ def text_as(text: str, sql_type: str) -> str:
     """Convert text to a string, date, timestamp, timestamp_ntz, double or int."""
     if sql_type == "string":
         return f"nullif({text}, '')"
-    if sql_type in _SPELLINGS:
-        well_formed = rf"{text} RLIKE r'\A{_SPELLINGS[sql_type]}\z'"
-        return f"CASE WHEN {well_formed} THEN try_cast({text} AS {sql_type}) END"
-    # A number never ends in a letter, but the cast takes "NaN", "Inf" and "78F".
-    ends_like_number = f"substr(cast({text} AS binary), -1) < cast('A' AS binary)"
-    number = f"CASE WHEN {ends_like_number} THEN try_cast(nullif({text}, '') AS double) END"
-    return number if sql_type == "double" else whole_number(number)
+    if sql_type == "int":
+        return whole_number(text_as(text, "double"))
+    well_formed = rf"{text} RLIKE r'\A{_SPELLINGS[sql_type]}\z'"
+    return f"CASE WHEN {well_formed} THEN try_cast({text} AS {sql_type}) END"
 
 
 def whole_number(number: str) -> str:
@@ -34,6 +32,7 @@ def whole_number(number: str) -> str:
     return f"CASE WHEN {number} = rint({number}) THEN try_cast({number} AS int) END"
 
 
-def variant_text(variant: str) -> str:
-    """A variant's text if it is a JSON string, and null for every other JSON type."""
-    return f"CASE WHEN schema_of_variant({variant}) = 'STRING' THEN cast({variant} AS string) END"
+def variant_as(variant: str, sql_type: str) -> str:
+    """A variant as a string, boolean or bigint if its JSON value is of that kind, and else null."""
+    kind = f"schema_of_variant({variant})"
+    return f"CASE WHEN {kind} = '{sql_type.upper()}' THEN cast({variant} AS {sql_type}) END"

@@ -12,6 +12,8 @@ from isohyet.operators.filters import checked
 from isohyet.operators.grouping import by_station_day
 from isohyet.workspace import cut_lineage
 
+MAX_ITERATIONS = 2_000
+
 TRAITS = {
     "avg_temp": "avg(temperature_avg)",
     "avg_humidity": "avg(humidity_avg)",
@@ -35,5 +37,7 @@ def classify_days(observations: DataFrame, types: int = 4, seed: int = 1) -> Dat
     if not standardised:
         return days.withColumn("day_type", F.lit(0))
     points = days.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=types, seed=seed, maxIter=50, tol=0.01, predictionCol="day_type").fit(points)
+    model = KMeans(k=types, seed=seed, maxIter=MAX_ITERATIONS, tol=0.01, predictionCol="day_type").fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise ArithmeticError(f"the day types didn't converge in {MAX_ITERATIONS} iterations")
     return model.transform(points).drop("features")

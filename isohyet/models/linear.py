@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -24,7 +25,9 @@ from isohyet.workspace import cut_lineage
 
 # Just enough to keep the weights finite when terms repeat each other or separate the classes.
 _RIDGE = 1e-4
-_MAX_ITERATIONS = 25
+# A fit runs until its loss changes by less than the tolerance, and fails if it needs this many steps.
+MAX_ITERATIONS = 2_000
+_TOLERANCE = 1e-6
 # The size of a tally is set by its formula, not by the data.
 _TALLY_PARTITIONS = 4
 
@@ -70,6 +73,7 @@ class LinearModel:
     weights: Mapping[str, float] = field(default_factory=dict)
     examples: int = 0
     label_mean: float = 0.0
+    cutoff: str | None = None  # the ISO date before which all its examples lay
 
     def predict(self) -> Column:
         parts = [f"{weight!r}D * {term}" for term, weight in self.weights.items()]
@@ -106,11 +110,13 @@ def fit(examples: DataFrame, formula: Formula, label: str, *, logistic: bool) ->
     means = summary.asDict()
     terms = ", ".join(formula.terms({name: name for name in formula.inputs}, means))
     estimator = (
-        LogisticRegression(regParam=_RIDGE, weightCol="count", maxIter=_MAX_ITERATIONS)
+        LogisticRegression(regParam=_RIDGE, weightCol="count", maxIter=MAX_ITERATIONS, tol=_TOLERANCE)
         if logistic
-        else LinearRegression(regParam=_RIDGE, weightCol="count", solver="normal")
+        else LinearRegression(regParam=_RIDGE, weightCol="count", maxIter=MAX_ITERATIONS, solver="normal")
     )
     fitted = estimator.fit(tally.withColumn("features", array_to_vector(F.expr(f"array({terms})"))))
+    if fitted.summary.totalIterations >= estimator.getMaxIter():
+        raise ArithmeticError(f"the fit didn't converge in {estimator.getMaxIter()} iterations")
     weights = dict(zip(formula.terms(formula.inputs, means), map(float, fitted.coefficients)))
     return LinearModel(logistic, float(fitted.intercept), weights, count, mean)
 
@@ -119,8 +125,16 @@ def _weighted_mean(column: str) -> str:
     return f"sum(count * {column}) / sum(count) FILTER (WHERE {column} IS NOT NULL)"
 
 
-def saved_or_trained(spark: SparkSession, path: str, train: Callable[[], LinearModel]) -> LinearModel:
-    """Load the model at ``path``, training and saving it first if it isn't there."""
+def saved_or_trained(
+    spark: SparkSession, path: str, cutoff: date, train: Callable[[], LinearModel]
+) -> LinearModel:
+    """Load the model at ``path``, training it on what precedes ``cutoff`` if it isn't there.
+
+    A saved model that may have learned from ``cutoff`` or later is refused: it has seen the held-out rows.
+    """
     if not exists(spark, path):
-        train().save(spark, path)
-    return LinearModel.load(spark, path)
+        replace(train(), cutoff=cutoff.isoformat()).save(spark, path)
+    model = LinearModel.load(spark, path)
+    if model.cutoff is None or model.cutoff > cutoff.isoformat():
+        raise ValueError(f"{path} has the cutoff {model.cutoff}; choose a new output folder for {cutoff}")
+    return model

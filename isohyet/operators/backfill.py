@@ -11,7 +11,7 @@ from isohyet.operators.coverage import SLOTS_PER_DAY
 from isohyet.operators.joins import join_summary
 from isohyet.operators.payloads import NEWEST_PAYLOAD, flatten
 from isohyet.schema import HISTORY_FIELDS, OBSERVATION_COLUMNS
-from isohyet.workspace import shuffle_partitions
+from isohyet.workspace import cut_lineage, shuffle_partitions
 
 # The API paths for a station's day of history and for its current conditions, and the form of the
 # date in the first. The fetcher adds the host and its access key.
@@ -103,8 +103,8 @@ def with_outcome(days: DataFrame, parsed: DataFrame) -> DataFrame:
 def requested_observations(outcomes: DataFrame, parsed: DataFrame) -> DataFrame:
     """Each request's observations, with a ``row_index`` that runs by day and then array position.
 
-    The index comes from the days' sizes, so no window runs over observations. The rows arrive
-    grouped and sorted for writing one folder per request.
+    The index comes from the days' sizes, so no window or sort runs over observations. The days are
+    grouped and sorted once, as writing one folder per request needs them, and stored for all uses.
     """
     by_day = Window.partitionBy("request_id").orderBy("obs_date")
     first_row = F.sum("observation_count").over(by_day) - F.col("observation_count")
@@ -116,8 +116,7 @@ def requested_observations(outcomes: DataFrame, parsed: DataFrame) -> DataFrame:
         "request_id",
         F.expr(f"first_row DIV {_ROWS_PER_FILE}"),
     )
-    return (
-        flatten(days, HISTORY_FIELDS, "request_id", "first_row")
-        .selectExpr("request_id", "first_row + obs_position AS row_index", *OBSERVATION_COLUMNS)
-        .sortWithinPartitions("request_id", "row_index")
+    in_order = cut_lineage(days.sortWithinPartitions("request_id", "first_row"))
+    return flatten(in_order, HISTORY_FIELDS, "request_id", "first_row").selectExpr(
+        "request_id", "first_row + obs_position AS row_index", *OBSERVATION_COLUMNS
     )

@@ -6,119 +6,62 @@ the mean of its samples less their biases. Putting that in leaves one linear equ
 
     bias + sum over its samples of (bias - mean bias at the level) = sum of (sample - mean sample)
 
-Both solvers below use conjugate gradients on these. No bias is further from the solution than the
-largest residual, because the matrix has no positive entry off its diagonal and rows that sum to 1.
+These are solved by conjugate gradients. No bias is further from the solution than the largest
+residual, because the matrix has no positive entry off its diagonal and rows that sum to 1.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.clock import HOUR, period_number
 from isohyet.functions.columns import named
-from isohyet.operators.components import with_component
 from isohyet.operators.filters import checked
+from isohyet.operators.joins import strategy_for
 from isohyet.operators.maps import grid_cell
 from isohyet.workspace import cut_lineage
 
-MAX_SAMPLES_IN_A_TASK = 1_000_000
-
 _LEVEL = ["grid_y", "grid_x", "hour"]
 
-# The largest residual at which each solver stops. A step is far cheaper in a task than as joins.
-_TOLERANCE_IN_TASKS = 1e-7
-_TOLERANCE_BY_JOINS = 0.005
 
+def station_bias(observations: DataFrame, per_degree: int = 4, tolerance: float = 0.005) -> DataFrame:
+    """Each station's ``bias``, within ``tolerance`` of the best fit, and the number of ``samples`` behind it.
 
-def station_bias(
-    observations: DataFrame, per_degree: int = 4, max_samples: int = MAX_SAMPLES_IN_A_TASK
-) -> DataFrame:
-    """Each station's ``bias`` and the number of ``samples`` behind it.
-
-    Cells interact only through stations that were seen in several, so the problem falls apart into
-    areas. An area with at most ``max_samples`` is solved in one task, and larger ones by joins.
+    The steps take the form of Chronopoulos and Gear (1989), which needs one pass over the samples and
+    one sum over the stations for each.
     """
+    if not tolerance > 0:
+        raise ValueError("the tolerance must be positive")
     samples = cut_lineage(
         checked(observations, "temperature_avg", "latitude", "longitude")
         .groupBy("station_id", *grid_cell(per_degree), period_number(HOUR).alias("hour"))
         .agg(F.avg("temperature_avg").alias("value"))
-        .withColumn("vertex", F.xxhash64("grid_y", "grid_x"))
-    )
-    visits = samples.select("station_id", "vertex").distinct()
-    homes = visits.groupBy("station_id").agg(F.min("vertex").alias("b"))
-    cells = with_component(
-        samples.groupBy("vertex").count(),
-        visits.withColumnRenamed("vertex", "a").join(homes, "station_id"),
-    )
-    sizes = cells.groupBy("component").agg((F.sum("count") > max_samples).alias("large"))
-    areas = cut_lineage(cells.join(sizes, "component").select("vertex", "component", "large"))
-
-    biases = _solve_in_tasks(samples.join(areas.where("NOT large"), "vertex"))
-    if areas.where("large").isEmpty():
-        return biases
-    large = samples.join(areas.where("large"), "vertex", "semi")
-    return biases.unionByName(_solve_by_joins(cut_lineage(large.drop("vertex"))))
-
-
-def _solve_in_tasks(samples: DataFrame) -> DataFrame:
-    level_columns, tolerance = _LEVEL, _TOLERANCE_IN_TASKS
-
-    def solve(area: pd.DataFrame) -> pd.DataFrame:
-        station, names = pd.factorize(area["station_id"])
-        level = area.groupby(level_columns).ngroup().to_numpy()
-        level_size = np.bincount(level)[level]
-
-        def above_level(values: np.ndarray) -> np.ndarray:
-            return np.bincount(station, values - np.bincount(level, values)[level] / level_size)
-
-        diagonal = 1 + np.bincount(station, 1 - 1 / level_size)
-        bias, residual = np.zeros(len(names)), above_level(area["value"].to_numpy())
-        direction = residual / diagonal
-        energy = residual @ direction
-        while np.abs(residual).max() > tolerance:
-            image = direction + above_level(direction[station])
-            step = energy / (direction @ image)
-            bias, residual = bias + step * direction, residual - step * image
-            energy, before = residual @ (residual / diagonal), energy
-            direction = residual / diagonal + energy / before * direction
-        return pd.DataFrame({"station_id": names, "samples": np.bincount(station), "bias": bias})
-
-    areas = samples.select("component", "station_id", *_LEVEL, "value").groupBy("component")
-    return areas.applyInPandas(solve, "station_id string, samples bigint, bias double")
-
-
-def _solve_by_joins(samples: DataFrame) -> DataFrame:
-    def above_level(values: DataFrame) -> DataFrame:
-        levels = values.groupBy(*_LEVEL).agg(*named(mean="avg(value)", size="count(*)"))
-        totals = named(above="sum(value - mean)", samples="count(*)", diagonal="1 + sum(1 - 1 / size)")
-        return values.join(levels, _LEVEL).groupBy("station_id").agg(*totals)
-
-    state = cut_lineage(
-        above_level(samples).selectExpr(
-            "station_id", "samples", "diagonal", "above AS residual", "0D AS bias", "0D AS direction"
-        )
     )
-    before = float("inf")
+    start = dict.fromkeys(("bias", "direction", "image"), F.lit(0.0))
+    state = cut_lineage(_above_level(samples).withColumnRenamed("above", "residual").withColumns(start))
+    strategy = strategy_for(state.select("station_id", "residual"))
+    energy, step = math.inf, 1.0
     while True:
-        worst, energy = state.selectExpr(
-            "max(abs(residual))", "sum(residual * residual / diagonal)"
-        ).first()
-        if not worst > _TOLERANCE_BY_JOINS:
+        state = state.withColumn("value", F.expr("residual / diagonal"))
+        along = samples.drop("value").join(state.select("station_id", "value").hint(strategy), "station_id")
+        state = cut_lineage(state.join(_above_level(along).select("station_id", "above"), "station_id"))
+        sums = state.selectExpr("max(abs(residual))", "sum(residual * value)", "sum((value + above) * value)")
+        before, (worst, energy, curvature) = energy, sums.first()
+        if worst is None or not worst > tolerance:
             return state.select("station_id", "samples", "bias")
-        direction = F.expr("residual / diagonal") + F.col("direction") * (energy / before)
-        state, before = state.withColumn("direction", direction), energy
-
-        along = samples.drop("value").join(
-            state.selectExpr("station_id", "direction AS value"), "station_id"
-        )
-        state = cut_lineage(state.join(above_level(along).select("station_id", "above"), "station_id"))
-        image = F.expr("direction + above")
-        step = energy / state.select(F.sum(F.col("direction") * image)).first()[0]
-        moved = {
-            "bias": F.col("bias") + F.col("direction") * step,
-            "residual": F.col("residual") - image * step,
-        }
-        state = state.withColumns(moved).drop("above")
+        carried = energy / before
+        step = energy / (curvature - carried * energy / step)
+        direction = F.col("value") + F.col("direction") * carried
+        image = F.expr("value + above") + F.col("image") * carried
+        moved = {"bias": F.col("bias") + direction * step, "residual": F.col("residual") - image * step}
+        state = state.withColumns({"direction": direction, "image": image, **moved}).drop("above")
+
+
+def _above_level(samples: DataFrame) -> DataFrame:
+    """Per station: by how much its values lie ``above`` their levels' means, and its equation's diagonal."""
+    levels = samples.groupBy(*_LEVEL).agg(*named(mean="avg(value)", size="count(*)"))
+    totals = named(above="sum(value - mean)", samples="count(*)", diagonal="1 + sum(1 - 1 / size)")
+    return samples.join(levels, _LEVEL).groupBy("station_id").agg(*totals)

@@ -6,13 +6,20 @@ later is 10, 20 or 30 minutes later. :func:`rain_within` labels by the clock ins
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import date
+from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.clock import MINUTE, calendar_parts, local_date, seconds_between, wall_seconds
+from isohyet.functions.clock import (
+    MINUTE,
+    calendar_parts,
+    local_date,
+    local_literal,
+    seconds_between,
+    wall_seconds,
+)
 from isohyet.functions.columns import named
 from isohyet.functions.weather import RAIN_RATE, is_wet
 from isohyet.operators.timeline import as_of_join, with_earlier_max, with_neighbors
@@ -52,8 +59,18 @@ TENDENCIES = {
 }
 
 
+def horizons_of(steps: Sequence[int]) -> dict[int, int]:
+    """The horizons that lie the given numbers of rows ahead, at five minutes a row."""
+    if not steps or min(steps) < 1:
+        raise ValueError("a label must look at least one row ahead")
+    return {5 * rows_ahead: rows_ahead for rows_ahead in steps}
+
+
 def with_targets(
-    observations: DataFrame, horizons: Mapping[int, int] = HORIZONS, **more: tuple[str, int]
+    observations: DataFrame,
+    horizons: Mapping[int, int] = HORIZONS,
+    cadence: tuple[int, int] = CADENCE,
+    **more: tuple[str, int],
 ) -> DataFrame:
     """Add the previous row's time, the cadence flag, and each horizon's target time and rate.
 
@@ -66,7 +83,7 @@ def with_targets(
         more[f"target_rate_{minutes}"] = ("precipitation_rate", rows_ahead)
     rows = with_neighbors(observations, previous_obs_time_local=("obs_time_local", -1), **more)
     gap = seconds_between("previous_obs_time_local", "obs_time_local")
-    return rows.withColumn("is_5_minutes_interval", gap.between(*CADENCE))
+    return rows.withColumn("is_5_minutes_interval", gap.between(*cadence))
 
 
 def label_columns(
@@ -102,15 +119,24 @@ def training_set(
     )
 
 
-def day_audit(observations: DataFrame, day: date, minutes: int = 10) -> DataFrame:
-    """One date's rows that are labelled 1, each beside the later reading that made it so.
+def around_day(observations: DataFrame, day: date, ahead: int = max(HORIZONS.values())) -> DataFrame:
+    """One date's rows, with each station's last row before it and its first ``ahead`` rows after it.
 
-    Of all other dates, only each station's few rows next to that date are shuffled.
+    That is all that the date's labels depend on. Of the other dates, only these few rows are shuffled.
     """
-    rates, order, ahead = _rates(observations), ("obs_time_local", "id"), HORIZONS[minutes]
-    before = top_rows(rates.where(local_date() < day), ["station_id"], 1, *map(F.desc, order))
-    after = top_rows(rates.where(local_date() > day), ["station_id"], ahead, *order)
-    needed = cut_lineage(rates.where(local_date() == day).union(before.union(after).drop("place")))
+    order = ("obs_time_local", "id")
+    earlier = F.col("obs_time_local") < local_literal(day.isoformat())
+    later = F.col("obs_time_local") >= local_literal((day + timedelta(days=1)).isoformat())
+    before = top_rows(observations.where(earlier), ["station_id"], 1, *map(F.desc, order))
+    after = top_rows(observations.where(later), ["station_id"], ahead, *order)
+    edges = _rates(before.union(after))
+    return cut_lineage(observations.where(~earlier & ~later).unionByName(edges, allowMissingColumns=True))
+
+
+def day_audit(observations: DataFrame, day: date, minutes: int = 10) -> DataFrame:
+    """One date's rows that are labelled 1, each beside the later reading that made it so."""
+    ahead = HORIZONS[minutes]
+    needed = around_day(_rates(observations), day, ahead)
     rows = with_targets(needed, {minutes: ahead}).withColumnsRenamed(
         {f"target_time_{minutes}": "target_time", f"target_rate_{minutes}": "target_rate"}
     )

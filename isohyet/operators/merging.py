@@ -48,7 +48,23 @@ def station_updates(current_payloads: DataFrame) -> DataFrame:
     return newest.select("station_id", *STATION_DETAILS)
 
 
-def with_action(incoming: DataFrame, original: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Mark incoming rows as 'replaced' if their key is among the original's, else 'inserted'."""
-    known = original.select(*keys).withColumn("action", F.lit("replaced"))
+def source_changes(stored: DataFrame, merged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What a table's current rows, one per key, change in its merged copy.
+
+    A new or altered row is 'kept', unless a payload gave its key. Then the payload's values stay, and
+    count as having 'replaced' it.
+    """
+    ours = stored.select(*keys, F.struct(*stored.columns).alias("ours"))
+    theirs = merged.select(*keys, F.struct(*stored.columns).alias("theirs"), "action")
+    changed = ours.join(theirs.hint("merge"), list(keys), "left").where(
+        "action IS NULL OR action = 'inserted' OR action = 'kept' AND NOT ours <=> theirs"
+    )
+    return changed.selectExpr(
+        "if(action = 'inserted', theirs, ours) AS row", "if(action = 'inserted', 'replaced', 'kept') AS action"
+    ).select("row.*", "action")
+
+
+def with_action(incoming: DataFrame, merged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Mark incoming rows as 'replaced' if the merged table's source has their key, else 'inserted'."""
+    known = merged.where("action != 'inserted'").select(*keys, F.lit("replaced").alias("action"))
     return incoming.join(known.hint("merge"), list(keys), "left").fillna({"action": "inserted"})

@@ -1,7 +1,8 @@
 """Each station's hourly temperature against the exact median of the stations around it.
 
-The neighbors' values are never gathered. A site first counts its neighbors per band of temperature,
-which shows the band that holds the median, and then looks at the single values of that band only.
+The neighbors' values are never gathered. Each site's reach is worked out once, as a list of boxes, and
+each box's values are tallied once per hour. From those tallies a site counts its neighbors per band of
+temperature, which shows the band that holds the median, and then looks at that band's values only.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 from isohyet.functions import geo
 from isohyet.functions.columns import named
 from isohyet.operators.grouping import STATION_HOUR
-from isohyet.operators.proximity import with_cubes_in_reach
+from isohyet.operators.joins import strategy_for
+from isohyet.operators.proximity import boxes_in_reach, stations_and_sites
 from isohyet.operators.temperature import hourly_means
 from isohyet.workspace import cut_lineage, shuffle_partitions
 
 _BANDS_PER_DEGREE = 4
-_PLACE = ["hour_start", "cube"]
-_SITE_HOUR = [*_PLACE, *geo.AXES]
+_BOX = ["level", "box"]
+_SITE_HOUR = ["site", "hour_start"]
 
 
 def compare_with_neighbors(
@@ -29,34 +31,24 @@ def compare_with_neighbors(
     tolerance: float = 3,
 ) -> DataFrame:
     """Per station and hour: the neighbors' median, and whether it is more than ``tolerance`` off."""
-    reach = geo.chord_for(max_km)
-    side = 2 * reach
-    hours = cut_lineage(
-        hourly_means(observations)
-        .join(positions.select("station_id", "point"), "station_id")
-        .select("*", "point.*", geo.cube("point", side).alias("cube"))
+    stations, sites = stations_and_sites(positions)
+    members, reached = boxes_in_reach(sites, geo.chord_for(max_km))
+    reached = cut_lineage(reached.select("site", *_BOX))
+    reached = reached.hint(strategy_for(reached))
+    hours = cut_lineage(hourly_means(observations).join(stations.drop("point"), "station_id"))
+    values = hours.join(members.join(reached, _BOX, "semi").hint("merge"), "site").select(
+        *_BOX, "hour_start", *named(band=f"floor(avg_temp * {_BANDS_PER_DEGREE})", value="avg_temp")
     )
-    # Each value goes to every cube that it can reach, so a site finds all it needs in its own.
-    offers = with_cubes_in_reach(hours.select("hour_start", "point", "avg_temp"), reach, side)
-    values = offers.select(
-        *_PLACE,
-        "point.*",
-        *named(band=f"floor(avg_temp * {_BANDS_PER_DEGREE})", value="avg_temp"),
-    )
-
-    def by_place(rows: DataFrame) -> DataFrame:
-        # The join's input is small but its work isn't, so Spark must not merge these partitions.
-        return rows.repartition(shuffle_partitions(rows.sparkSession), *_PLACE)
 
-    def tally(sites: DataFrame, matched_on: list[str], counted_by: str) -> DataFrame:
+    def tally(site_hours: DataFrame, matched_on: list[str], counted_by: str) -> DataFrame:
         """Per site-hour and ``counted_by``, the stations in reach and their running count."""
-        keys = [*_PLACE, *matched_on]
-        others = by_place(values).groupBy(*keys, *geo.AXES, counted_by).count()
-        others = others.withColumnsRenamed({axis: f"other_{axis}" for axis in geo.AXES})
+        keys = [*_BOX, "hour_start", *matched_on]
         counts = (
-            sites.join(others.hint("merge"), keys)
-            .where(geo.length("{axis} - other_{axis}") <= reach)
-            .groupBy(*sites.columns, counted_by)
+            # The joins' input is small but their work isn't, so Spark must not merge these partitions.
+            site_hours.repartition(shuffle_partitions(hours.sparkSession), "site")
+            .join(reached, "site")
+            .join(values.groupBy(*keys, counted_by).count(), keys)
+            .groupBy(*site_hours.columns, counted_by)
             .agg(F.sum("count").alias("count"))
         )
         upward = Window.partitionBy(*_SITE_HOUR, *matched_on).orderBy(counted_by)
@@ -65,7 +57,7 @@ def compare_with_neighbors(
     # The station itself is among the values in reach. Whichever it is, the median of the rest is
     # made of three of them: those at the sorted positions middle, middle + 1 and middle + 2.
     bands = (
-        tally(by_place(hours.select(*_SITE_HOUR)).distinct(), [], "band")
+        tally(hours.select(*_SITE_HOUR).distinct(), [], "band")
         .withColumn("neighbor_count", F.sum("count").over(Window.partitionBy(*_SITE_HOUR)) - 1)
         .where(F.col("neighbor_count") >= max(min_neighbors, 1))
         .withColumn("middle", F.expr("(neighbor_count - 1) DIV 2 - (upto - count)"))

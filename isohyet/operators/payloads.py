@@ -6,22 +6,23 @@ empty one. The HTTP status is no guide: error pages and cut-off bodies arrive wi
 
 from __future__ import annotations
 
-import json
-from collections import Counter
+import uuid
 from collections.abc import Mapping
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.columns import named, once, quoted
-from isohyet.functions.parsing import text_as, variant_text, whole_number
+from isohyet.functions.parsing import text_as, variant_as, whole_number
 from isohyet.operators.versions import greatest_row
 from isohyet.schema import CURRENT_FIELDS, HISTORY_FIELDS, column_type, fields_for
-from isohyet.workspace import cut_lineage
+from isohyet.workspace import cut_lineage, session_setting
 
 # Payload field, with a dot between nested names, to the column that it fills.
 Fields = Mapping[str, str]
+# The SQL type of each column that isn't one of the known observation columns.
+Types = Mapping[str, str]
 
 # Of two payloads, or two elements of one, the newer is the one that sorts last by these.
 NEWEST_PAYLOAD = ("fetched_at", "payload_id")
@@ -34,26 +35,41 @@ _STRICT_JSON = {
 }
 
 # Read as a string, a field would take any JSON value; a variant remembers which type it was.
-_PARSED_AS = {"string": "variant", "timestamp": "string", "timestamp_ntz": "string"}
+_PARSED_AS = {
+    "string": "variant",
+    "boolean": "variant",
+    "bigint": "variant",
+    "int": "double",
+    "double": "double",
+    "date": "string",
+    "timestamp": "string",
+    "timestamp_ntz": "string",
+}
+
+# How many levels of nested objects the census opens in one pass.
+_LEVELS_PER_PASS = 3
 
 
-def parse(payloads: DataFrame, fields: Fields) -> DataFrame:
+def parse(payloads: DataFrame, fields: Fields, types: Types | None = None) -> DataFrame:
     """Add a good body's ``observations``, with only ``fields`` read, or a bad one's ``reason``.
 
     The reasons are ``no_body``, ``not_json`` and ``no_observations``.
     """
-    # Spark's parser ignores what follows the first value. It reaches a marker placed behind the
-    # body only if the body is exactly one value.
-    wrapped = F.concat(F.lit('{"document":'), F.col("body"), F.lit(',"complete":true}'))
-    document = f"struct<observations array<{_struct_type(fields)}>>"
-    parsed = F.from_json(wrapped, f"document {document}, complete boolean, flawed string", _STRICT_JSON)
+    # Spark's parser ignores what follows the first value. So the body is read as the first element of
+    # an array, and is exactly one value if a marker comes second. No body can know the random names.
+    values, marker = (f"{name}_{uuid.uuid4().hex}" for name in ("values", "marker"))
+    last = f'{{"{marker}":true}}'
+    wrapped = F.concat(F.lit(f'{{"{values}":['), F.col("body"), F.lit(f",{last}]}}"))
+    document = f"struct<observations array<{_struct_type(fields, types)}>, {marker} boolean>"
+    parsed = F.from_json(wrapped, f"flawed string, {values} array<{document}>", _STRICT_JSON)
     # It reads on past a mistyped value, which is wanted, but in the same way past a syntax error.
     # So the few bodies with any flaw are read again without converting anything.
-    is_json = F.when(F.expr("_parsed.flawed IS NULL"), F.col("_parsed.complete")).otherwise(
-        F.from_json(wrapped, "complete boolean", _STRICT_JSON)["complete"]
+    is_json = F.when(F.expr("_parsed.flawed IS NULL"), F.get(f"_parsed.{values}", 1)[marker]).otherwise(
+        F.get(F.from_json(wrapped, f"{values} array<string>", _STRICT_JSON)[values], 1) == last
     )
-    reason = r"""CASE
-        WHEN _is_json AND forall(_parsed.document.observations, o -> o IS NOT NULL) THEN NULL
+    observations = f"get(_parsed.{values}, 0).observations"
+    reason = rf"""CASE
+        WHEN _is_json AND forall({observations}, o -> o IS NOT NULL) THEN NULL
         WHEN _is_json THEN 'no_observations'
         WHEN body RLIKE r'[^ \t\r\n]' THEN 'not_json'
         ELSE 'no_body' END"""
@@ -61,7 +77,7 @@ def parse(payloads: DataFrame, fields: Fields) -> DataFrame:
         payloads.withColumn("_parsed", once(parsed))
         .withColumn("_is_json", once(is_json))
         .withColumn("reason", F.expr(reason))
-        .withColumn("observations", F.expr("if(reason IS NULL, _parsed.document.observations, NULL)"))
+        .withColumn("observations", F.expr(f"if(reason IS NULL, {observations}, NULL)"))
         .drop("_parsed", "_is_json")
     )
 
@@ -82,13 +98,13 @@ def with_reason(payloads: DataFrame) -> DataFrame:
     return parse(payloads, {}).drop("observations")
 
 
-def flatten(parsed: DataFrame, fields: Fields, *keep: str) -> DataFrame:
+def flatten(parsed: DataFrame, fields: Fields, *keep: str, types: Types | None = None) -> DataFrame:
     """One row per array element: the columns in ``keep``, ``obs_position`` and the fields.
 
     A missing, mistyped or impossible value is null and leaves the rest of its row intact.
     """
     elements = parsed.select(*keep, F.posexplode("observations").alias("obs_position", "element"))
-    values = (f"{_value(field, column)} AS {quoted(column)}" for field, column in fields.items())
+    values = (f"{_value(field, _type(column, types))} AS {quoted(column)}" for field, column in fields.items())
     return elements.selectExpr(*keep, "obs_position", *values)
 
 
@@ -97,6 +113,15 @@ def history_observations(payloads: DataFrame, *columns: str) -> DataFrame:
     return _observations(payloads, fields_for(HISTORY_FIELDS, columns) or HISTORY_FIELDS)
 
 
+def wider_history_observations(payloads: DataFrame, extra_fields: Types) -> DataFrame:
+    """All history columns, and one for each extra field by its type. An underscore joins nested names."""
+    columns = {field: field.replace(".", "_") for field in extra_fields}
+    if known := {*columns, *columns.values()} & {*HISTORY_FIELDS, *HISTORY_FIELDS.values(), *NEWEST_ELEMENT}:
+        raise ValueError(f"not extra fields: {sorted(known)}")
+    types = {columns[field]: sql_type for field, sql_type in extra_fields.items()}
+    return _observations(payloads, HISTORY_FIELDS | columns, types)
+
+
 def current_observations(payloads: DataFrame, *columns: str) -> DataFrame:
     """The elements of all good current-conditions payloads, with the named columns or all."""
     return _observations(payloads, fields_for(CURRENT_FIELDS, columns) or CURRENT_FIELDS)
@@ -115,78 +140,75 @@ def stack_kinds(history: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def field_census(payloads: DataFrame) -> DataFrame:
-    """Every field and JSON type in the good payloads of each ``source``, with how often it occurs."""
-    counts = with_reason(payloads).where("reason IS NULL").select(
-        "source", "fetched_at", F.inline(_field_counts("body"))
-    )
-    return counts.groupBy("source", "field", "json_type").agg(
+    """Every field and JSON type in the good payloads of each ``source``, with how often it occurs.
+
+    Each pass opens a few levels of objects, and passes follow while any is left. Of a name that an
+    object repeats, the last value counts.
+    """
+    payload, passes = ["source", "payload_id", "fetched_at"], []
+    json_type = """CASE regexp_extract(schema_of_variant(value), '^[A-Z]+', 0)
+        WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array'
+        WHEN 'OBJECT' THEN 'object' WHEN 'VOID' THEN 'null' ELSE 'number' END"""
+    with session_setting(payloads.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        elements = "explode(variant_get(parse_json(body), '$.observations', 'array<variant>')) AS value"
+        good = with_reason(payloads).where("reason IS NULL")
+        values = good.selectExpr(*payload, "string(NULL) AS field", elements)
+        while not passes or not values.isEmpty():
+            for _ in range(_LEVELS_PER_PASS):
+                values = _opened(values, payload)
+            typed = values.withColumn("json_type", F.expr(json_type))
+            unopened = F.expr("if(json_type = 'object', to_json(value), NULL) AS unopened")
+            passes.append(cut_lineage(typed.groupBy(*payload, "field", "json_type", unopened).count()))
+            objects = passes[-1].where("json_type = 'object'")
+            values = objects.selectExpr(*payload, "field", "explode(array_repeat(parse_json(unopened), int(count))) AS value")
+    fields = reduce(DataFrame.union, passes).where("json_type != 'object'")
+    return fields.groupBy("source", "field", "json_type").agg(
         *named(
-            occurrences="sum(occurrences)", payloads="count(*)", first_fetched_at="min(fetched_at)"
+            occurrences="sum(count)", payloads="count(DISTINCT payload_id)", first_fetched_at="min(fetched_at)"
         )
     )
 
 
-def _field_counts(body: str) -> Column:
-    """Count one body's fields. This is Python because SQL expressions can't nest to any depth."""
-    json_types = {
-        str: "string",
-        int: "number",
-        float: "number",
-        bool: "boolean",
-        list: "array",
-        type(None): "null",
-    }
-
-    def tally_fields(records: list[dict], prefix: str, tally: Counter) -> Counter:
-        # A payload's records come in few shapes, so each shape is walked once.
-        shapes = Counter((tuple(r), tuple(map(type, r.values()))) for r in records)
-        nested = set()
-        for (names, kinds), count in shapes.items():
-            for name, kind in zip(names, kinds):
-                if kind is dict:
-                    nested.add(name)
-                else:
-                    tally[prefix + name, json_types[kind]] += count
-        for name in nested:
-            inner = [r[name] for r in records if type(r.get(name)) is dict]
-            tally_fields(inner, f"{prefix}{name}.", tally)
-        return tally
-
-    def count(text: str) -> list[dict]:
-        tally = tally_fields(json.loads(text)["observations"], "", Counter())
-        return [{"field": f, "json_type": t, "occurrences": n} for (f, t), n in tally.items()]
-
-    @F.pandas_udf("array<struct<field: string, json_type: string, occurrences: bigint>>")
-    def field_counts(bodies: pd.Series) -> pd.Series:
-        return bodies.map(count)
-
-    return field_counts(body)
-
-
-def _observations(payloads: DataFrame, fields: Fields) -> DataFrame:
-    return flatten(parse(payloads, fields), fields, "payload_id", "fetched_at")
-
-
-def _struct_type(fields: Fields) -> str:
+def _opened(values: DataFrame, keep: list[str]) -> DataFrame:
+    """Replace each variant ``value`` that is an object by its members, whose names extend its ``field``."""
+    objects = values.withColumn("members", once(F.expr("try_cast(value AS map<string, variant>)")))
+    members = objects.selectExpr(
+        *keep, "field", "if(members IS NULL, value, NULL) AS plain", "explode_outer(members) AS (name, member)"
+    )
+    return members.where("name IS NOT NULL OR plain IS NOT NULL").selectExpr(
+        *keep, "concat_ws('.', field, name) AS field", "coalesce(member, plain) AS value"
+    )
+
+
+def _observations(payloads: DataFrame, fields: Fields, types: Types | None = None) -> DataFrame:
+    return flatten(parse(payloads, fields, types), fields, "payload_id", "fetched_at", types=types)
+
+
+def _type(column: str, types: Types | None) -> str:
+    sql_type = (types or {}).get(column, column_type(column))
+    if sql_type not in _PARSED_AS:
+        raise ValueError(f"the type of {column} must be one of {', '.join(_PARSED_AS)}")
+    return sql_type
+
+
+def _struct_type(fields: Fields, types: Types | None) -> str:
     members, nested = [], {}
     for field, column in fields.items():
         name, dot, rest = field.partition(".")
         if dot:
             nested.setdefault(name, {})[rest] = column
         else:
-            members.append(f"{quoted(name)} {_PARSED_AS.get(column_type(column), 'double')}")
-    members += [f"{quoted(name)} {_struct_type(inner)}" for name, inner in nested.items()]
+            members.append(f"{quoted(name)} {_PARSED_AS[_type(column, types)]}")
+    members += [f"{quoted(name)} {_struct_type(inner, types)}" for name, inner in nested.items()]
     return f"struct<{', '.join(members)}>"
 
 
-def _value(field: str, column: str) -> str:
+def _value(field: str, sql_type: str) -> str:
     parsed = ".".join(["element", *map(quoted, field.split("."))])
-    match column_type(column):
+    match _PARSED_AS[sql_type]:
         case "double":
-            return parsed
-        case "int":
-            return whole_number(parsed)
-        case "string":
-            return variant_text(parsed)
-        case time_type:
-            return text_as(parsed, time_type)
+            return parsed if sql_type == "double" else whole_number(parsed)
+        case "variant":
+            return variant_as(parsed, sql_type)
+        case _:
+            return text_as(parsed, sql_type)

@@ -21,7 +21,8 @@ from isohyet.workspace import cut_lineage, shuffle_partitions
 
 _DIAGONAL = math.sqrt(3)
 _METRE = 0.001
-_PARTS_PER_SIDE = 8
+# Into how many parts per side a cube is cut at each finer level of boxes.
+_PARTS_PER_SIDE = (4, 16, 64)
 
 
 def station_positions(stations: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def nearest_stations(positions: DataFrame, count: int = 3, max_km: float = 25) -
     A site searches only as far as it must: across the smallest cube around it that already holds
     enough stations. So the candidates per site don't grow with the density of its town.
     """
-    stations, sites = _stations_and_sites(positions)
+    stations, sites = stations_and_sites(positions)
     wanted = count + 1
     sides = [max_km / _DIAGONAL]
     while sides[-1] / 2 >= geo.SMALLEST_CUBE_KM:
@@ -101,10 +102,10 @@ def station_networks(positions: DataFrame, link_km: float = 5) -> DataFrame:
     are the connected components of a graph of cubes.
     """
     reach = geo.chord_for(link_km)
-    side = 0.999 * reach / _DIAGONAL
-    stations, sites = _stations_and_sites(positions)
-    sites = sites.withColumn("cube", geo.cube("point", side))
-    seen = cut_lineage(_stations_in_reach(sites, reach, side))
+    stations, sites = stations_and_sites(positions)
+    _, reached = boxes_in_reach(sites, reach)
+    seen = cut_lineage(reached.groupBy("site", "home", "cube").agg(F.sum("stations").alias("stations")))
+    sites = sites.withColumn("cube", geo.cube("point", _linked_side(reach)))
 
     cubes = sites.groupBy(F.col("cube").alias("vertex")).agg(
         *named(stations="sum(stations)", first_id="min(first_id)")
@@ -123,7 +124,7 @@ def station_networks(positions: DataFrame, link_km: float = 5) -> DataFrame:
     )
 
 
-def _stations_and_sites(positions: DataFrame) -> tuple[DataFrame, DataFrame]:
+def stations_and_sites(positions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stations with the number of their ``site``; the sites with their count and least id."""
     flat = positions.select("station_id", "point.*")
     sites = cut_lineage(
@@ -141,27 +142,35 @@ def _per_axis(aggregate: str) -> str:
     return f"struct({', '.join(f'{aggregate}(point.{axis}) AS {axis}' for axis in geo.AXES)})"
 
 
-def _stations_in_reach(sites: DataFrame, reach: float, side: float) -> DataFrame:
-    """For each ``site``, which lies in cube ``home``, and each ``cube``: the ``stations`` in reach.
+def boxes_in_reach(sites: DataFrame, reach: float) -> tuple[DataFrame, DataFrame]:
+    """Which boxes (``level``, ``box``) hold each ``site``, and which together hold just the sites in its reach.
 
-    A group of sites whose bounding box is wholly in reach is counted at once. Only a group that the
-    edge of the reach runs through is opened: a cube into its parts, and a part into its sites.
+    A group of sites whose bounding box is wholly in reach is taken at once. Only a group that the edge
+    of the reach runs through is opened: a cube into ever smaller parts, and at last into its sites. The
+    second table also has the site's ``home`` cube, and the box's ``cube`` and number of ``stations``.
     """
-    part = geo.cube("point", max(side / _PARTS_PER_SIDE, geo.SMALLEST_CUBE_KM))
-    targets = sites.select("cube", part.alias("part"), *named(target="site"), "point", "stations")
-    box = named(stations="sum(stations)", low=_per_axis("min"), high=_per_axis("max"))
+    side = _linked_side(reach)
+    sides = [side, *(side / n for n in _PARTS_PER_SIDE if side / n >= geo.SMALLEST_CUBE_KM)]
+    path = F.array(*(geo.cube("point", length) for length in sides), "site")
+    members = sites.withColumn("path", path).select("*", F.posexplode("path").alias("level", "box"))
+    boxes = cut_lineage(
+        members.groupBy("level", "box", *named(cube="path[0]", opened="path[greatest(level - 1, 0)]")).agg(
+            *named(stations="sum(stations)", low=_per_axis("min"), high=_per_axis("max"))
+        )
+    )
     nearest = geo.length("greatest(low.{axis} - point.{axis}, point.{axis} - high.{axis}, 0)")
     furthest = geo.length("greatest(point.{axis} - low.{axis}, high.{axis} - point.{axis})")
 
-    # There are never more boxes than sites.
-    strategy = strategy_for(targets.select("*", "point.*"))
-    unresolved = with_cubes_in_reach(sites.selectExpr("site", "point", "cube AS home"), reach, side)
-    opened, counted = ["cube"], []
-    for group in (["cube"], ["cube", "part"], ["cube", "part", "target"]):
-        boxes = targets.groupBy(*group).agg(*box).hint(strategy)
-        near = unresolved.join(boxes, opened).where(nearest <= reach)
-        whole = near.where(furthest <= reach).groupBy("site", "home", "cube")
-        counted.append(whole.agg(F.sum("stations").alias("stations")))
-        unresolved = near.where(furthest > reach).select("site", "point", "home", *group)
-        opened = group
-    return reduce(DataFrame.union, counted)
+    strategy = strategy_for(boxes.select("*", "low.*", "high.*"))
+    own = sites.select("site", "point", geo.cube("point", side).alias("home"))
+    unresolved, reached = with_cubes_in_reach(own, reach, side).withColumnRenamed("cube", "opened"), []
+    for level in range(len(sides) + 1):
+        near = unresolved.join(boxes.where(F.col("level") == level).hint(strategy), "opened")
+        reached.append(near.where(furthest <= reach).select("site", "home", "level", "box", "cube", "stations"))
+        unresolved = near.where((nearest <= reach) & (furthest > reach)).selectExpr(*own.columns, "box AS opened")
+    return members.select("site", "level", "box"), reduce(DataFrame.union, reached)
+
+
+def _linked_side(reach: float) -> float:
+    """The side of a cube in which all places are within reach of each other."""
+    return 0.999 * reach / _DIAGONAL

@@ -23,11 +23,12 @@ from isohyet.functions.weather import is_wet
 from isohyet.operators.enrich import with_country, with_neighborhood
 from isohyet.operators.filters import checked
 from isohyet.operators.grouping import STATION_DAY, by_station_day, by_station_hour
+from isohyet.operators.joins import join_summary
 from isohyet.operators.proximity import with_cubes_in_reach
 from isohyet.operators.spans import merge_spans, short_spans, with_day_margins
-from isohyet.operators.storms import during_storms
+from isohyet.operators.storms import during_storms, on_storm_dates
 from isohyet.operators.versions import latest_readings
-from isohyet.workspace import cut_lineage
+from isohyet.workspace import cut_lineage, shuffle_partitions
 
 
 def daily_rainfall(observations: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def storm_totals(observations: DataFrame, storm_periods: DataFrame) -> DataFrame
     """
     wettest = highest("rainfall", "obs_date")
     return (
-        during_storms(increments(observations), storm_periods)
+        during_storms(increments(observations.where(on_storm_dates(storm_periods))), storm_periods)
         .groupBy("storm_id", "storm_name", *STATION_DAY)
         .agg(rounded(F.sum("increment"), 2).alias("rainfall"))
         .groupBy("storm_id", "storm_name", "station_id")
@@ -162,12 +163,17 @@ def onset_composite(observations: DataFrame, step_minutes: int = 10) -> DataFram
 
 
 def lead_stations(
-    observations: DataFrame, positions: DataFrame, max_km: float = 15, max_lead: int = 30 * MINUTE
+    observations: DataFrame,
+    positions: DataFrame,
+    max_km: float = 15,
+    max_lead: int = 30 * MINUTE,
+    followers_per_part: int = 128,
 ) -> DataFrame:
     """How often, and by how long, rain starts at one station before it starts at a nearby one.
 
     Onsets meet only in the same cube of space and period of time, so the pairs that are formed are
     a fixed multiple of those that count. A follower has at most one onset in ``max_lead`` seconds.
+    A crowded cube's followers are dealt into parts, each of which meets the leaders in its own task.
     """
     if not 0 < max_lead <= HOUR:
         raise ValueError("max_lead must be between 1 second and the hour that separates onsets")
@@ -189,8 +195,14 @@ def lead_stations(
             period=F.floor(onset / max_lead),
         )
     )
+    place, partitions = ["cube", "period"], shuffle_partitions(started.sparkSession)
+    crowds = followers.groupBy(place).agg(F.ceil(F.count("*") / followers_per_part).alias("parts"))
+    leaders = join_summary(leaders, crowds, place, "inner").withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+    followers = join_summary(followers, crowds, place, "inner").withColumn("part", F.expr("pmod(xxhash64(follower_id), parts)"))
+    keys = [*place, "part"]
     return (
-        leaders.join(followers.hint("merge"), ["cube", "period"])
+        leaders.repartition(partitions, *keys)
+        .join(followers.repartition(partitions, *keys).hint("merge"), keys)
         .where((F.col("later") - onset).between(1, max_lead))
         .where(geo.chord("point", "other") <= reach)
         .groupBy(*named(leader_id="station_id", follower_id="follower_id", leader_onsets="onsets"))

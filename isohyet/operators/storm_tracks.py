@@ -29,6 +29,7 @@ _RANGE_OF_A_QUIET_DAY = 5
 _WIND_SHIFT_HOURS = 6
 _WIND_SHIFT_WEIGHT = 0.25
 _MIN_STATIONS_FOR_MOTION = 4
+_SIGNIFICANCE = 0.01
 
 
 def passages(observations: DataFrame, storm_periods: DataFrame, min_depth: float = 1) -> DataFrame:
@@ -100,6 +101,8 @@ def tracks(
         "speed_kmh",
         "heading",
         "fit_r2",
+        "fit_p_value",
+        "speed_error_kmh",
     )
 
 
@@ -108,6 +111,8 @@ def _motion(reached: DataFrame) -> DataFrame:
 
     The plane rises in the direction of travel, by the inverse of the speed. ``fit_r2`` is the share
     of the spread in arrival times that it explains. Stations along one line give no fit.
+    ``fit_p_value`` is the chance that random times would fit as well (an F test, in which unevenly
+    weighted stations count as fewer). Only if that is small are speed, its standard error and heading given.
     """
 
     def mean(value: str) -> str:
@@ -134,20 +139,26 @@ def _motion(reached: DataFrame) -> DataFrame:
         east="(et * nn - nt * en) / (ee * nn - en * en)",
         north="(nt * ee - et * en) / (ee * nn - en * en)",
     )
+    fit = named(
+        fit_r2="least((east * et + north * nt) / tt, 1)",
+        fit_p_value="if(freedom > 0, pow(1 - fit_r2, freedom / 2), 1)",
+    )
+    spread = "(east * east * nn - 2 * east * north * en + north * north * ee) / (ee * nn - en * en)"
+    motion = {
+        "speed_kmh": F.expr("1 / hypot(east, north)"),
+        "heading": bearing("east", "north"),
+        "speed_error_kmh": F.expr(f"sqrt(tt * (1 - fit_r2) / freedom * {spread}) / pow(hypot(east, north), 3)"),
+    }
+    is_clear = F.col("fit_p_value") < _SIGNIFICANCE
     return (
         flat.groupBy("track")
-        .agg(*named(stations="count(*)", **moments))
+        .agg(*named(stations="count(*)", freedom="pow(sum(weight), 2) / sum(weight * weight) - 3", **moments))
         .where(f"stations >= {_MIN_STATIONS_FOR_MOTION} AND tt > 0")
         .where("ee * nn - en * en > 1e-9 * pow(ee + nn + 1, 2)")
         .select("*", *slopes)
-        .select(
-            "track",
-            *named(
-                speed_kmh="try_divide(1, hypot(east, north))",
-                heading=bearing("east", "north"),
-                fit_r2="(east * et + north * nt) / tt",
-            ),
-        )
+        .select("*", *fit)
+        .withColumns({name: F.when(is_clear, value) for name, value in motion.items()})
+        .select("track", "fit_r2", "fit_p_value", *motion)
     )
 
 

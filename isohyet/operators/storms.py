@@ -82,6 +82,29 @@ def row_at_maximum(observations: DataFrame, keys: Sequence[str], reading: str) -
     return top_rows(candidates, keys, 1, F.desc(reading), "obs_time_local", "id").drop("place")
 
 
+def on_storm_dates(storm_periods: DataFrame, max_ranges: int = 64) -> Column:
+    """A condition of constants that all rows on a storm's dates meet, so that a scan can skip the others.
+
+    Where there are more than ``max_ranges`` storms, those that follow each other share a range.
+    """
+    valid = storm_periods.where("start_local <= coalesce(end_local, start_local)")
+    ranges = (
+        valid.withColumn("range", F.ntile(max_ranges).over(Window.orderBy("start_local")))
+        .groupBy("range")
+        .agg(
+            *named(
+                first="string(min(date(start_local)))",
+                after="if(every(end_local IS NOT NULL), string(max(date(end_local)) + 1), NULL)",
+            )
+        )
+    )
+    time, condition = F.col("obs_time_local"), F.lit(False)
+    for _, first, after in ranges.collect():
+        within = time >= F.lit(first).cast("timestamp_ntz")
+        condition |= within & (time < F.lit(after).cast("timestamp_ntz")) if after else within
+    return condition
+
+
 def during_storms(observations: DataFrame, storm_periods: DataFrame) -> DataFrame:
     """Each row once for every storm period that holds it, with the storm's columns.
 
@@ -105,7 +128,7 @@ def station_ranking(observations: DataFrame, storm_periods: DataFrame) -> DataFr
     """The stations of each storm ranked by peak gust, with their lowest pressure and worst rain."""
     gust = highest("wind_gust_avg")
     stations = (
-        during_storms(checked(observations), storm_periods)
+        during_storms(checked(observations).where(on_storm_dates(storm_periods)), storm_periods)
         .groupBy("storm_id", "station_id", "storm_name")
         .agg(
             *named(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from isohyet.functions.clock import DAY, day_angle, local_date, month_start, wall_seconds
 from isohyet.functions.columns import highest, lowest, named
 from isohyet.operators.enrich import with_neighborhood, with_normals, with_station_details
-from isohyet.operators.filters import checked, trailing_days
+from isohyet.operators.filters import checked, trailing_rows
 from isohyet.operators.grouping import STATION_DAY, by_station_day, by_station_hour
 from isohyet.operators.joins import join_summary
 from isohyet.operators.versions import latest_readings
@@ -55,13 +55,15 @@ def daily_stats(observations: DataFrame, days: int | None = None) -> DataFrame:
     and the first row to show a low, may be of any quality. ``avg_wind_dir`` is an arithmetic mean,
     so 350 and 10 give 180; see :func:`isohyet.operators.wind.daily_prevailing` for the true one.
     """
+    if days is not None:
+        observations = trailing_rows(observations, days)
     plain = {
         "avg_temp": "avg(temperature_avg)",
         "avg_heat_index": "avg(heat_index_avg)",
         "avg_wind_dir": "avg(wind_direction_avg)",
         **{f"max_{short}": f"max({reading})" for short, reading in MEASURES.items()},
     }
-    # One scan serves everything. A day's checked rows become one row, and its other rows become
+    # One pass serves everything. A day's checked rows become one row, and its other rows become
     # one per combination of values, since any of those may turn out to be a low.
     unchecked_values = (F.expr(f"if(qc_status = 1, NULL, {name})") for name in MEASURES.values())
     groups = by_station_day(observations, *named(passed="qc_status <=> 1"), *unchecked_values).agg(
@@ -81,8 +83,7 @@ def daily_stats(observations: DataFrame, days: int | None = None) -> DataFrame:
         *named(**lows, **{name: of_checked(name) for name in plain}),
         *named(any_checked="bool_or(passed)"),
     )
-    recent = daily if days is None else trailing_days(daily, days)
-    return recent.where("any_checked").drop("any_checked")
+    return daily.where("any_checked").drop("any_checked")
 
 
 def daily_summary(

@@ -2,13 +2,14 @@
 
 A window per station would sort a busy station's whole history in one task. So the rows are counted
 first. A station with more than its share is cut into *slices* of a day; a slice that is still too
-large is cut into hours, minutes, seconds and finally ranges of ids. Windows run per slice, and the
+large is cut into hours, minutes, seconds and finally quantiles of ids. Windows run per slice, and the
 little that a slice needs from its neighbors is added to it as borrowed rows. The results are those
 of the uncut window, and ordinary stations pay only for the count.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -69,12 +70,22 @@ def cut_into_slices(rows: DataFrame) -> Slices:
             break
         too_large = is_busy & slice_key.isin([key for key, _ in crowded])
     else:
-        low, high = rows.where(too_large).agg(F.min("id"), F.max("id")).first()
-        part = F.expr(f"id DIV {(high - low) // shares + 1}")
+        part = _id_quantile(rows.where(too_large), 2 * shares)
         rows = rows.withColumn("_slice_part", F.when(too_large, part).otherwise(0))
     return Slices(rows, rows.where(is_busy))
 
 
+def _id_quantile(rows: DataFrame, parts: int) -> Column:
+    """Which of ``parts`` ranges an id is in, each holding equally many of the rows however ids are spread."""
+    shares = F.from_json(F.lit(json.dumps([n / parts for n in range(1, parts)])), "array<double>")
+    (limits,) = rows.agg(F.percentile_approx("id", shares, 20 * parts)).first()
+    limits = F.from_json(F.lit(json.dumps(limits or [])), "array<bigint>")
+    steps = F.lit([1 << bit for bit in reversed(range(parts.bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda part, step: F.when(F.get(limits, part + step - 1) < F.col("id"), part + step).otherwise(part)
+    )
+
+
 def with_neighbors(observations: DataFrame, **neighbors: tuple[str, int]) -> DataFrame:
     """Add values from other rows of the station, in the order of time and then id.
 

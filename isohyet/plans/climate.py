@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isohyet.functions.weather import is_windy
 from isohyet.operators import clipping, maps, sketches, temperature, wind
 from isohyet.sources.tables import read_observations, read_table
 
@@ -70,7 +71,7 @@ def compass_wind_rose(spark: SparkSession, source: str) -> DataFrame:
 
 def daily_prevailing_wind(spark: SparkSession, source: str) -> DataFrame:
     """Give each station-day's true mean wind direction beside the arithmetic one."""
-    return wind.daily_prevailing(read_observations(spark, source))
+    return wind.daily_prevailing(read_observations(spark, source, where=is_windy()))
 
 
 def approx_reading_percentiles(spark: SparkSession, source: str) -> DataFrame:
@@ -82,4 +83,4 @@ def approx_rolling_gust_percentile(
     spark: SparkSession, source: str, *, days: int = wind.LOOK_BACK_DAYS
 ) -> DataFrame:
     """Estimate the 95th percentile gust of each station-day's look-back: the bar for a windy day."""
-    return sketches.rolling_gust_percentile(read_observations(spark, source), days)
+    return sketches.rolling_gust_percentile(read_observations(spark, source, where=is_windy()), days)

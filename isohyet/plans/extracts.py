@@ -45,12 +45,10 @@ def read_sql_query(
     """Run a SQL query with named parameters over tables of a folder, a catalog or a database.
 
     Spark runs the query. With ``in_database`` the database does, which suits a query in its own
-    dialect that has a small result and no parameters.
+    dialect that has a small result.
     """
     if in_database:
-        if parameters:
-            raise ValueError("Spark can't bind parameters in a query that the database runs")
-        return read_database_query(spark, source, query)
+        return read_database_query(spark, source, query, parameters)
     if parameters is None and query == WIND_EXTRACT:
         parameters = {"days": wind.LOOK_BACK_DAYS}
     return run_query(spark, source, query, parameters, tables)

@@ -36,6 +36,8 @@ REJECTED_LINES = Table(
     "rejected_lines", "file_id bigint, file_name string, line_no bigint, line string, problem string"
 )
 
+_STATION_DAY_KEY = ("station_id", "date_key")
+
 
 def backfill_manifest(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """List the API calls that the backfill requests need, and report the invalid requests."""
@@ -71,8 +73,12 @@ def ingest_history(
     landed = for_stations(read_payloads(spark, source, "history_payloads", landing), stations)
     if start and end:
         landed = landed.where(F.col("date_key").between(f"{start:%Y%m%d}", f"{end:%Y%m%d}"))
-    parsed = payloads.parse_history(landed)
-    outcomes = cut_lineage(backfill.with_outcome(backfill.manifest(requests), parsed))
+    days = backfill.manifest(requests)
+    parsed = payloads.parse_history(matching(landed, days, _STATION_DAY_KEY))
+    # Payloads that nobody asked for are only judged, which converts none of their fields.
+    unasked = payloads.parse(not_matching(landed, days, _STATION_DAY_KEY), {})
+    bad = payloads.rejected(parsed).unionByName(payloads.rejected(unasked))
+    outcomes = cut_lineage(backfill.with_outcome(days, parsed))
     observations = backfill.requested_observations(outcomes, parsed)
 
     with publishing(spark, output_folder(spark, output, "ingest_history")) as folder:
@@ -81,7 +87,7 @@ def ingest_history(
             spark,
             lambda: write_csv(observations, export, index="row_index", folder_per="request_id"),
             lambda: backfill.invalid_requests(requests).write.parquet(f"{folder}/invalid_requests"),
-            lambda: payloads.rejected(parsed).write.parquet(f"{folder}/bad_payloads"),
+            lambda: bad.write.parquet(f"{folder}/bad_payloads"),
             lambda: outcomes.where("payload_id IS NULL").write.parquet(f"{folder}/unanswered_days"),
         )
     return observations
@@ -110,7 +116,7 @@ def resume_backfill(
     for date_keys in _steps(pending, days_per_step):
         in_step = F.col("date_key").between(date_keys[0], date_keys[-1])
         days = pending.where(in_step)
-        parsed = payloads.parse_history(matching(landed.where(in_step), days, ["station_id", "date_key"]))
+        parsed = payloads.parse_history(matching(landed.where(in_step), days, _STATION_DAY_KEY))
         ledger = cut_lineage(backfill.with_outcome(days, parsed).drop("date_key"))
         chosen = parsed.join(ledger, "payload_id", "semi")
         store.commit(
@@ -128,11 +134,12 @@ def load_observation_files(
     """
     folder = output_folder(spark, output, "observation_files")
     store = BatchStore(spark, folder, LOADED_FILES, LOADED_LINES, REJECTED_LINES)
+    loaded = store.read(LOADED_FILES)
     if landing is None:
         files = read_table(spark, source, "observation_files")
     else:
-        files = read_observation_files(spark, landing)
-    loaded = store.read(LOADED_FILES)
+        files = read_observation_files(spark, landing, loaded)
+        _check_file_ids(files.drop("csv_text").unionByName(loaded))
     waiting = not_matching(files.drop("csv_text"), loaded, ["file_id"])
     (oldest,) = waiting.agg(F.unix_micros(F.min("received_at"))).first()
     if oldest is not None:
@@ -215,6 +222,11 @@ def payload_field_census(spark: SparkSession, source: str) -> DataFrame:
     return payloads.field_census(_all_payloads(spark, source))
 
 
+def _check_file_ids(files: DataFrame) -> None:
+    if shared := files.distinct().groupBy("file_id").count().where("count > 1").first():
+        raise ValueError(f"different files have the id {shared.file_id}; rename one of them")
+
+
 def _all_payloads(spark: SparkSession, source: str) -> DataFrame:
     history = read_payloads(spark, source, "history_payloads")
     return payloads.stack_kinds(history, read_payloads(spark, source, "current_payloads"))

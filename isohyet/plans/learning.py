@@ -43,7 +43,7 @@ def rain_nowcast_model(
 
     def model_for(minutes: int) -> LinearModel:
         train = partial(rain.train, examples, rain.RECENT, minutes, cutoff)
-        return saved_or_trained(spark, f"{folder}/model_{minutes}_minutes.json", train)
+        return saved_or_trained(spark, f"{folder}/model_{minutes}_minutes.json", cutoff, train)
 
     models = dict(zip(HORIZONS, together(spark, *(partial(model_for, m) for m in HORIZONS))))
     scores = rain.score_examples(examples, models, cutoff)
@@ -60,7 +60,7 @@ def thunderstorm_forecast(
     folder = output_folder(spark, output, "thunderstorms")
     positions = station_positions(read_table(spark, source, "stations"))
     cells = cut_lineage(thunderstorms.examples(read_observations(spark, source), positions))
-    model = _model(spark, folder, lambda: thunderstorms.train(cells, cutoff))
+    model = _model(spark, folder, cutoff, lambda: thunderstorms.train(cells, cutoff))
     scores = thunderstorms.score(cells, model, cutoff)
     month = F.trunc(F.to_date("forecast_hour"), "month").alias("month_start")
     _report(classifier_quality(scores, month, F.lit(model.label_mean)), folder)
@@ -73,7 +73,7 @@ def temperature_forecast_model(
     """Forecast each station's mean temperature for the next hour; the baseline is no change."""
     folder = output_folder(spark, output, "temperature_forecast")
     hours = cut_lineage(next_hour_temperature.examples(read_observations(spark, source)))
-    model = _model(spark, folder, lambda: next_hour_temperature.train(hours, cutoff))
+    model = _model(spark, folder, cutoff, lambda: next_hour_temperature.train(hours, cutoff))
     scores = next_hour_temperature.score(hours, model, cutoff)
     _report(regression_quality(scores, "next_temp", "forecast", F.col("avg_temp")), folder)
     return scores
@@ -85,7 +85,7 @@ def qc_failure_model(
     """Give each observation's probability of failing the provider's check, checked or not."""
     folder = output_folder(spark, output, "qc_failure")
     rows = cut_lineage(quality_check.examples(read_observations(spark, source)))
-    model = _model(spark, folder, lambda: quality_check.train(rows, cutoff))
+    model = _model(spark, folder, cutoff, lambda: quality_check.train(rows, cutoff))
     scores = quality_check.score(rows, model, cutoff)
     judged = scores.selectExpr(
         "trunc(to_date(obs_time_local), 'month') AS month_start",
@@ -102,7 +102,7 @@ def solar_radiation_estimate(
     """Estimate sunshine from the other readings, so that stations without a sensor have it too."""
     folder = output_folder(spark, output, "sunshine")
     observations = read_observations(spark, source)
-    model = _model(spark, folder, lambda: sunshine.train(observations, cutoff))
+    model = _model(spark, folder, cutoff, lambda: sunshine.train(observations, cutoff))
     scores = sunshine.score(observations, model, cutoff)
     usual = F.lit(model.label_mean)
     _report(regression_quality(scores, "solar_radiation_high", "estimate", usual), folder)
@@ -114,8 +114,8 @@ def weather_day_types(spark: SparkSession, source: str, *, types: int = 4) -> Da
     return day_types.classify_days(read_observations(spark, source), types)
 
 
-def _model(spark: SparkSession, folder: str, train: Callable[[], LinearModel]) -> LinearModel:
-    return saved_or_trained(spark, f"{folder}/model.json", train)
+def _model(spark: SparkSession, folder: str, cutoff: date, train: Callable[[], LinearModel]) -> LinearModel:
+    return saved_or_trained(spark, f"{folder}/model.json", cutoff, train)
 
 
 def _report(quality: DataFrame, folder: str) -> None:

@@ -50,8 +50,7 @@ def stream_daily_extremes(spark: SparkSession, source: str, *, output: str | Non
     """Keep each station-day's rain total, top temperature and top gust up to date."""
     store = _store(spark, output, totals.DAILY_EXTREMES)
     readings = ("precipitation_total", "temperature_avg", "wind_gust_avg")
-    extremes = totals.daily_extremes(stream_observations(spark, source, *readings))
-    run(extremes, store, lambda changed, _: {totals.DAILY_EXTREMES: changed}, "update")
+    run(stream_observations(spark, source, *readings), store, totals.daily_extreme_changes)
     return store.read(totals.DAILY_EXTREMES)
 
 
@@ -123,6 +122,7 @@ def stream_rain_scoring(
     model = saved_or_trained(
         spark,
         f"{store.path}/model.json",
+        cutoff,
         lambda: rain.train_for_polls(read_observations(spark, source), cutoff),
     )
     scores = rain.score_polls(stream_table(spark, source, "current_payloads", landing), model, cutoff)

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isohyet.functions.weather import is_wet
 from isohyet.operators import labels, rainfall
 from isohyet.operators.proximity import station_positions
 from isohyet.sources.tables import read_observations, read_table
@@ -47,4 +48,4 @@ def rain_onset_composite(spark: SparkSession, source: str) -> DataFrame:
 def rain_lead_stations(spark: SparkSession, source: str, *, max_km: float = 15) -> DataFrame:
     """Find the nearby stations that see rain shortly before each station, and so can warn it."""
     positions = station_positions(read_table(spark, source, "stations"))
-    return rainfall.lead_stations(read_observations(spark, source), positions, max_km)
+    return rainfall.lead_stations(read_observations(spark, source, where=is_wet()), positions, max_km)

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isohyet.functions.clock import LocalTime, as_datetime
+from isohyet.functions.clock import LocalTime, as_datetime, local_literal
 from isohyet.functions.columns import named
 from isohyet.functions.weather import RAIN_RATE, is_windy, qc_passed
 from isohyet.operators import labels, storms, temperature, wind
@@ -35,14 +35,16 @@ def daily_temperature_summary(
     output: str | None = None,
     stations: Sequence[str] | None = None,
     days: int = temperature.LOOK_BACK_DAYS,
+    since: LocalTime | None = None,
 ) -> DataFrame:
     """Export each station's recent daily lows, highs and means beside the monthly normals.
 
     The CSV files are ordered by date. ``days`` counts back from each station's own latest date.
+    Rows before ``since`` aren't read, which spares a scan of the whole history.
     """
     _check_look_back(days)
     lookups = (read_table(spark, source, table) for table in _LOOKUPS)
-    observations = read_observations(spark, source, stations)
+    observations = _from(read_observations(spark, source, stations), since)
     summary = cut_lineage(temperature.daily_summary(observations, *lookups, days))
     folder = output_folder(spark, output, "daily_temperature_summary")
     write_csv(summary.orderBy("obs_date", "station_id"), folder)
@@ -57,11 +59,15 @@ def wind_rose(
     stations: Sequence[str] | None = None,
     days: int = wind.LOOK_BACK_DAYS,
     width: int = wind.BIN_WIDTH,
+    since: LocalTime | None = None,
 ) -> DataFrame:
-    """Export the daily share of each wind direction per neighborhood, as CSV with a row index."""
+    """Export the daily share of each wind direction per neighborhood, as CSV with a row index.
+
+    Rows before ``since`` aren't read, which spares a scan of the whole history.
+    """
     _check_look_back(days)
     names = read_table(spark, source, "neighborhood_names")
-    rose = wind.rose(read_observations(spark, source, stations), names, days, width)
+    rose = wind.rose(_from(read_observations(spark, source, stations), since), names, days, width)
     indexed = with_row_index(rose, *wind.ROSE_KEY)
     write_csv(indexed, output_folder(spark, output, "wind_rose"), index="row_index")
     return indexed.drop("row_index")
@@ -162,6 +168,10 @@ def run_all_reports(
     return spark.read.parquet(f"{folder}/run_record")
 
 
+def _from(observations: DataFrame, since: LocalTime | None) -> DataFrame:
+    return observations if since is None else observations.where(F.col("obs_time_local") >= local_literal(since))
+
+
 def _check_look_back(days: int) -> None:
     if days < 0:
         raise ValueError(f"a look-back can't be negative: {days} days")

@@ -6,6 +6,7 @@ doubt. Each is a line or two over the same operators that the reports use.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,15 +40,25 @@ from isohyet.workspace import output_folder
 
 # A payload's own field names as columns. An underscore joins nested names; a dot would need quoting.
 _FIELD_COLUMNS = {field.replace(".", "_"): column for field, column in HISTORY_FIELDS.items()}
+_STEPS = tuple(labels.HORIZONS.values())
 
 
 # Reading and writing
 
 
-def read_history(spark: SparkSession, source: str, *, landing: str | None = None) -> DataFrame:
-    """Read the observations of every good history payload."""
+def read_history(
+    spark: SparkSession,
+    source: str,
+    *,
+    landing: str | None = None,
+    extra_fields: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Read the observations of every good history payload.
+
+    ``extra_fields`` adds columns for further fields by their SQL types: {"tz": "string", "epoch": "bigint"}.
+    """
     landed = read_payloads(spark, source, "history_payloads", landing)
-    return payloads.history_observations(landed)
+    return payloads.wider_history_observations(landed, extra_fields or {})
 
 
 def read_current(spark: SparkSession, source: str, *, landing: str | None = None) -> DataFrame:
@@ -123,7 +134,7 @@ def filter_qc_passed(spark: SparkSession, source: str) -> DataFrame:
 
 def filter_non_calm(spark: SparkSession, source: str) -> DataFrame:
     """Keep the observations with a gust above zero."""
-    return read_observations(spark, source).where(weather.is_windy())
+    return read_observations(spark, source, where=weather.is_windy())
 
 
 def filter_time_range(
@@ -153,7 +164,7 @@ def filter_label_on_date(
     value: int = 1,
 ) -> DataFrame:
     """Keep one date's rows of the rain training set that have a given label."""
-    rows = labels.training_set(read_observations(spark, source))
+    rows = labels.training_set(labels.around_day(training_readings(spark, source), day))
     return rows.where((F.col("date") == day) & (F.col(label) == value))
 
 
@@ -273,9 +284,11 @@ def previous_observation_time(spark: SparkSession, source: str) -> DataFrame:
     return _along_timeline(spark, source, "previous_obs_time_local")
 
 
-def cadence_flag(spark: SparkSession, source: str) -> DataFrame:
-    """Show whether each observation came four to five minutes after the previous one."""
-    return _along_timeline(spark, source, "is_5_minutes_interval")
+def cadence_flag(
+    spark: SparkSession, source: str, *, low: int = labels.CADENCE[0], high: int = labels.CADENCE[1]
+) -> DataFrame:
+    """Show whether each observation came ``low`` to ``high`` seconds after the previous one."""
+    return _along_timeline(spark, source, "is_5_minutes_interval", cadence=(low, high))
 
 
 def time_gap(spark: SparkSession, source: str) -> DataFrame:
@@ -284,14 +297,25 @@ def time_gap(spark: SparkSession, source: str) -> DataFrame:
     return _along_timeline(spark, source, gap.alias("gap_seconds"))
 
 
-def future_rain_rate(spark: SparkSession, source: str) -> DataFrame:
-    """Show each observation beside the rain rates that its labels are taken from."""
-    return _along_timeline(spark, source, *(f"target_rate_{m}" for m in labels.HORIZONS))
+def future_rain_rate(spark: SparkSession, source: str, *, steps: Sequence[int] = _STEPS) -> DataFrame:
+    """Show each observation beside the rain rates that its labels are taken from, ``steps`` rows ahead."""
+    horizons = labels.horizons_of(steps)
+    return _along_timeline(spark, source, *(f"target_rate_{m}" for m in horizons), horizons=horizons)
 
 
-def rain_ahead_labels(spark: SparkSession, source: str) -> DataFrame:
-    """Give each observation's three rain-ahead labels."""
-    return _along_timeline(spark, source, *labels.label_columns())
+def rain_ahead_labels(
+    spark: SparkSession,
+    source: str,
+    *,
+    steps: Sequence[int] = _STEPS,
+    threshold: float = weather.RAIN_RATE,
+    low: int = labels.CADENCE[0],
+    high: int = labels.CADENCE[1],
+) -> DataFrame:
+    """Give each observation's rain-ahead labels, trusted after a gap of ``low`` to ``high`` seconds."""
+    horizons = labels.horizons_of(steps)
+    columns = labels.label_columns(horizons, threshold)
+    return _along_timeline(spark, source, *columns, horizons=horizons, cadence=(low, high))
 
 
 # Order
@@ -387,9 +411,9 @@ def _per_observation(spark: SparkSession, source: str, *columns: str, **added: C
     return read_observations(spark, source).select("id", *INSTANT, *columns, *named(**added))
 
 
-def _along_timeline(spark: SparkSession, source: str, *columns: Column | str) -> DataFrame:
+def _along_timeline(spark: SparkSession, source: str, *columns: Column | str, **targets) -> DataFrame:
     rates = _per_observation(spark, source, "precipitation_rate")
-    return labels.with_targets(rates).select("id", *INSTANT, *columns)
+    return labels.with_targets(rates, **targets).select("id", *INSTANT, *columns)
 
 
 def _extremes(spark: SparkSession, source: str, *parameters: str) -> DataFrame:

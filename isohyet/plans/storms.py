@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.functions.clock import LocalTime, local_date
+from isohyet.functions.weather import is_wet
 from isohyet.operators import maps, rainfall, sketches, storm_tracks, storms
 from isohyet.operators.filters import in_time_range
 from isohyet.operators.proximity import station_positions
@@ -67,12 +68,12 @@ def peak_rainfall_durations(
 
 def rain_events(spark: SparkSession, source: str) -> DataFrame:
     """Cut each station's history into rain events, with their peak and the dry time before."""
-    return rainfall.events(read_observations(spark, source))
+    return rainfall.events(read_observations(spark, source, where=is_wet()))
 
 
 def rain_systems(spark: SparkSession, source: str) -> DataFrame:
     """Join rain at adjacent places and hours into systems, with their lifetime, reach and peak."""
-    return maps.rain_systems(read_observations(spark, source))
+    return maps.rain_systems(read_observations(spark, source, where=is_wet()))
 
 
 def rainfall_rollup(spark: SparkSession, source: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from isohyet.functions.columns import named
 from isohyet.operators import merging, payloads, validation, versions
 from isohyet.operators.filters import has_key, usable
+from isohyet.operators.joins import not_matching
 from isohyet.operators.versions import INSTANT
 from isohyet.schema import HISTORY_FIELDS, OBSERVATION_SCHEMA, TABLE_SCHEMAS
 from isohyet.sources.archive import read_archive, write_archive
@@ -59,29 +60,27 @@ def upsert_measurements(
 ) -> DataFrame:
     """Merge fetched history into a copy of the measurements, leaving one row per station and time.
 
-    The copy is made on the first run; a merge then writes only the incoming rows, in one commit.
-    ``action`` compares a row with that first copy, so merging again changes nothing. Bad
-    payloads and rows without a key are quarantined.
+    Each run first brings the copy up to date with new and altered measurements, none of which
+    overrides a row from a payload, and then commits the incoming rows. Merging again changes
+    nothing. Bad payloads and rows without a key are quarantined.
     """
     folder = output_folder(spark, output, "merged_measurements")
     store = BatchStore(spark, folder, MERGED, BAD_PAYLOADS, KEYLESS_ELEMENTS, KEYLESS_MEASUREMENTS)
     measurements = read_table(spark, source, "measurements")
 
-    def make_copy() -> None:
+    def update_copy() -> None:
         kept = versions.greatest_row(usable(measurements), INSTANT, "id").drop("id")
-        copy = {
-            MERGED: kept.withColumn("action", F.lit("kept")),
-            KEYLESS_MEASUREMENTS: measurements.where(~has_key()),
-        }
-        store.commit(copy, batch=0)
+        keyless = not_matching(measurements.where(~has_key()), store.read(KEYLESS_MEASUREMENTS), ["id"])
+        changed = merging.source_changes(kept, store.read(MERGED), INSTANT)
+        store.commit({MERGED: changed, KEYLESS_MEASUREMENTS: keyless})
 
     landed = read_payloads(spark, source, "history_payloads", landing)
-    _, parsed = together(spark, make_copy, lambda: payloads.parse_history(landed))
+    _, parsed = together(spark, update_copy, lambda: payloads.parse_history(landed))
     elements = payloads.flatten(parsed, HISTORY_FIELDS, *payloads.NEWEST_PAYLOAD)
     incoming = merging.newest_observations(elements)
     store.commit(
         {
-            MERGED: merging.with_action(incoming, store.read_batch(MERGED, 0), INSTANT),
+            MERGED: merging.with_action(incoming, store.read(MERGED), INSTANT),
             BAD_PAYLOADS: payloads.rejected(parsed),
             KEYLESS_ELEMENTS: elements.where(~has_key()).drop("fetched_at"),
         }
@@ -110,12 +109,10 @@ def upsert_stations(
 ) -> DataFrame:
     """Merge what stations say about themselves into a copy of the register, one row per station."""
     store = BatchStore(spark, output_folder(spark, output, "register"), REGISTER)
-    stations = read_table(spark, source, "stations")
-    copy = merging.one_row_per_station(stations).withColumn("action", F.lit("kept"))
-    store.commit({REGISTER: copy}, batch=0)
-    original = store.read_batch(REGISTER, 0)
+    stations = merging.one_row_per_station(read_table(spark, source, "stations"))
+    store.commit({REGISTER: merging.source_changes(stations, store.read(REGISTER), REGISTER.key)})
     updates = merging.station_updates(read_payloads(spark, source, "current_payloads", landing))
-    store.commit({REGISTER: merging.with_action(updates, original, REGISTER.key)})
+    store.commit({REGISTER: merging.with_action(updates, store.read(REGISTER), REGISTER.key)})
     return store.read(REGISTER)
 
 

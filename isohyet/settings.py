@@ -31,6 +31,10 @@ MAX_STORE_BATCHES = Setting("spark.isohyet.store.maxBatches", 500)
 # The most files that one micro-batch takes.
 STREAM_FILES_PER_BATCH = Setting("spark.isohyet.stream.filesPerBatch", 10_000)
 
+# How much older than the newest file a file may be. A stream forgets the names of older ones, and skips
+# them. A file that is moved in keeps its old time, so shorten this only as far as no file comes later.
+STREAM_FILE_AGE = Setting("spark.isohyet.stream.maxFileAge", "36500d")
+
 # How often a stream looks for files, such as "1 minute". Unset, it takes what is there and stops.
 STREAM_INTERVAL = Setting("spark.isohyet.stream.interval", "")
 

@@ -8,7 +8,8 @@ One job writes to a store at a time.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,19 +19,23 @@ from pyspark.sql import functions as F
 from isohyet import settings
 from isohyet.operators.joins import not_matching
 from isohyet.operators.versions import greatest_row
-from isohyet.sources.folders import children, publishing
+from isohyet.sources.folders import children, matches, publishing
 from isohyet.workspace import together
 
-_FOLDER_KINDS = ("batch", "snapshot")
+_DATE = "stored_date"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. Without a ``key`` rows are appended; with one, a later row replaces."""
+    """A table of a store. Without a ``key`` rows are appended; with one, a later row replaces.
+
+    A table that is ``dated_by`` a date or time column, part of its key if it has one, has a folder per date.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    dated_by: str | None = None
 
     def replacing(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """The change that stores ``new`` and withdraws the rows of ``old`` that it lacks."""
@@ -47,7 +52,7 @@ class BatchStore:
         self.tables = tables
 
     def last_batch(self) -> int | None:
-        return max(self._live_folders(), default=None)
+        return max(self._numbers("batch") + self._numbers("snapshot"), default=None)
 
     def is_empty(self) -> bool:
         return self.last_batch() is None
@@ -61,70 +66,102 @@ class BatchStore:
 
         Committing a batch number that has been applied already changes nothing.
         """
-        live = self._live_folders()
+        last = self.last_batch()
         if batch is None:
-            batch = max(live, default=-1) + 1
-        if live and batch <= max(live):
+            batch = 0 if last is None else last + 1
+        if last is not None and batch <= last:
             return
         self._publish("batch", batch, changes)
-        if len(live) >= settings.MAX_STORE_BATCHES.of(self.spark):
+        if len(self._recent_batches()) > settings.MAX_STORE_BATCHES.of(self.spark):
             self.compact()
 
-    def read(self, table: Table, where: Column | None = None) -> DataFrame:
+    def read(self, table: Table, where: Column | None = None, *, dates: Collection[str] | None = None) -> DataFrame:
         """The table as it stands after the last batch, or only its rows ``where`` a condition holds.
 
-        The condition is applied to every batch, so on a keyed table it may use key columns only.
+        The condition is applied to every batch, so on a keyed table it may use key columns only. Of a
+        dated table, only the folders of ``dates`` are opened if those are given.
+        """
+        return _standing(self._newest_rows(table, where, dates))
+
+    def compact(self) -> None:
+        """Fold the batches since the last snapshot into a new one, which reads then use in their place.
+
+        What earlier snapshots hold is written again only for keyed tables, and if they are dated, only
+        for the dates that changed.
         """
+        batches = self._recent_batches()
+        if not batches:
+            return
+        if unnamed := set(children(self.spark, f"{self.path}/batch={batches[-1]}")) - {t.name for t in self.tables}:
+            raise ValueError(f"a snapshot would leave out the tables {sorted(unnamed)}")
+
+        def folded(table: Table) -> DataFrame:
+            changed = self._folders(table, "batch", batches)
+            if not table.key:
+                return self._scan(table, changed)
+            if not table.dated_by:
+                return self.read(table)
+            # Withdrawals stay, so that a date that lost all its rows still hides its older folder.
+            return self._newest_rows(table, None, {_date_of(folder) for folder in changed})
+
+        self._publish("snapshot", batches[-1], {table: folded(table) for table in self.tables})
 
+    def _newest_rows(self, table: Table, where: Column | None, dates: Collection[str] | None) -> DataFrame:
         def scan(folders: list[str]) -> DataFrame:
             rows = self._scan(table, folders)
             return rows if where is None else rows.where(where)
 
-        folders = [f"{folder}/{table.name}" for folder in self._live_folders().values()]
-        if not table.key or len(folders) < 2:
-            return _standing(scan(folders))
-        # The oldest folder is the bulk of the table, so it is filtered and never ranked.
-        bulk, changes = scan(folders[:1]), scan(folders[1:])
-        newest = greatest_row(changes, table.key, "_batch") if len(folders) > 2 else changes
-        return _standing(not_matching(bulk, changes, table.key).unionByName(newest))
-
-    def read_batch(self, table: Table, batch: int) -> DataFrame:
-        """The rows that one batch added or changed."""
-        return _standing(self._scan(table, [f"{self.path}/batch={batch}/{table.name}"]))
-
-    def compact(self) -> None:
-        """Write all tables out as one snapshot, which reads then use in place of older batches."""
-        folders = self._live_folders()
-        if len(folders) < 2:
-            return
-        last = max(folders)
-        if unnamed := set(children(self.spark, folders[last])) - {t.name for t in self.tables}:
-            raise ValueError(f"a snapshot would leave out the tables {sorted(unnamed)}")
-        self._publish("snapshot", last, {table: self.read(table) for table in self.tables})
+        snapshots, batches = self._numbers("snapshot"), self._recent_batches()
+        if snapshots:
+            bulk = self._folders(table, "snapshot", snapshots, dates)
+        else:
+            bulk, batches = self._folders(table, "batch", batches[:1], dates), batches[1:]
+        later = self._folders(table, "batch", batches, dates)
+        if table.key:
+            bulk = list({table.dated_by and _date_of(folder): folder for folder in bulk}.values())
+        if not table.key or not later:
+            return scan(bulk + later)
+        # The bulk of the table has each key once, so it is filtered and never ranked.
+        changes = scan(later)
+        newest = greatest_row(changes, table.key, "_batch") if len(batches) > 1 else changes
+        return not_matching(scan(bulk), changes, table.key).unionByName(newest)
 
     def _publish(self, kind: str, number: int, changes: Mapping[Table, DataFrame]) -> None:
         with publishing(self.spark, f"{self.path}/{kind}={number}") as draft:
 
             def write(table: Table) -> None:
                 rows = changes[table] if table in changes else self._scan(table, [])
-                numbered = rows.withColumn("_batch", F.lit(number).cast("bigint"))
-                numbered.write.parquet(f"{draft}/{table.name}")
+                rows = rows.withColumn("_batch", F.lit(number).cast("bigint"))
+                if table.dated_by:
+                    rows = rows.withColumn(_DATE, F.to_date(table.dated_by)).hint("rebalance", _DATE)
+                rows.write.parquet(f"{draft}/{table.name}", partitionBy=table.dated_by and _DATE)
 
             together(self.spark, *(partial(write, table) for table in self.tables))
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{table.schema}, _batch bigint, _withdrawn boolean")
-        return reader.parquet(*folders) if folders else reader.parquet().limit(0)
+        return reader.parquet(*folders, recursiveFileLookup=True) if folders else reader.parquet().limit(0)
 
-    def _live_folders(self) -> dict[int, str]:
-        """The newest snapshot and the batches after it, by number and in order."""
+    def _folders(self, table: Table, kind: str, numbers: list[int], dates: Collection[str] | None = None) -> list[str]:
+        """A table's folders in the given batches or snapshots, oldest first."""
+        folders = [f"{self.path}/{kind}={number}/{table.name}" for number in numbers]
+        if not table.dated_by:
+            return folders
+        wanted = "*" if dates is None else "{" + ",".join(dates) + "}"
+        return [dated for folder in folders for dated in matches(self.spark, f"{folder}/{_DATE}={wanted}")]
+
+    def _numbers(self, kind: str) -> list[int]:
         parts = (name.partition("=") for name in children(self.spark, self.path))
-        live = {}
-        for number, kind in sorted((int(n), kind) for kind, _, n in parts if kind in _FOLDER_KINDS):
-            if kind == "snapshot":
-                live.clear()
-            live[number] = f"{self.path}/{kind}={number}"
-        return live
+        return sorted(int(number) for found, _, number in parts if found == kind)
+
+    def _recent_batches(self) -> list[int]:
+        """The batches that no snapshot holds."""
+        folded = max(self._numbers("snapshot"), default=-math.inf)
+        return [number for number in self._numbers("batch") if number > folded]
+
+
+def _date_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 def _standing(rows: DataFrame) -> DataFrame:

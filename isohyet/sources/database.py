@@ -6,7 +6,11 @@ refused, because URLs end up in logs.
 
 from __future__ import annotations
 
+import math
 import re
+from collections.abc import Mapping
+from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +21,9 @@ DEFAULT_CONNECTIONS = 16
 
 _DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
 _TABLE_NAME = re.compile(r'(\w+|"[^"]+")(\.(\w+|"[^"]+"))*')
+_QUOTED_OR_MARKER = re.compile(
+    r"""'[^']*'|"[^"]*"|`[^`]*`|(\$\w*\$).*?\1|--[^\n]*|/\*.*?\*/|::|:(?P<name>[A-Za-z_]\w*)""", re.DOTALL
+)
 _CREDENTIALS = re.compile(r"(?i)[?&;:](password|pwd)=|//[^/?;]*:[^/?;]*@")
 
 
@@ -40,9 +47,41 @@ def read_database_table(spark: SparkSession, url: str, table: str) -> DataFrame:
     return _load(spark, url, dbtable=table, **split)
 
 
-def read_database_query(spark: SparkSession, url: str, query: str) -> DataFrame:
-    """Have the database run a query in its own dialect. The result comes over one connection."""
-    return _load(spark, url, query=query.strip().removesuffix(";"))
+def read_database_query(
+    spark: SparkSession, url: str, query: str, parameters: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Have the database run a query in its own dialect. The result comes over one connection.
+
+    Spark can't send bound values, so each ``:name`` outside quotes and comments becomes a typed literal.
+    """
+
+    def bind(token: re.Match) -> str:
+        if token["name"] is None:
+            return token[0]
+        if token["name"] not in parameters:
+            raise ValueError(f"no value for the parameter {token[0]}")
+        return _literal(parameters[token["name"]])
+
+    text = query.strip().removesuffix(";")
+    return _load(spark, url, query=_QUOTED_OR_MARKER.sub(bind, text) if parameters else text)
+
+
+def _literal(value: object) -> str:
+    match value:
+        case None:
+            return "NULL"
+        case bool():
+            return str(value).upper()
+        case int() | float() | Decimal() if math.isfinite(value):
+            return f"({value})" if value < 0 else str(value)
+        case datetime(tzinfo=None):
+            return f"{{ts '{value.isoformat(' ')}'}}"
+        case date() if not isinstance(value, datetime):
+            return f"{{d '{value.isoformat()}'}}"
+        # Databases disagree on what a backslash in text means, so no quoting of it is safe in all.
+        case str() if "\\" not in value and "\0" not in value:
+            return "'" + value.replace("'", "''") + "'"
+    raise ValueError(f"a database can't safely be given this {type(value).__name__} as a parameter")
 
 
 def _load(spark: SparkSession, url: str, **what: object) -> DataFrame:

@@ -20,11 +20,22 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(located))
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, located = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(located) or ()]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, located = _locate(spark, path)
     return file_system.isFile(located)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI that Spark takes a path to mean."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toUri().toString()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is missing."""
     file_system, located = _locate(spark, path)

@@ -6,11 +6,13 @@ or ``observation_files``), so a job treats landed files and the table alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from isohyet.functions.columns import named
+from isohyet.operators.joins import strategy_for
 from isohyet.schema import TABLE_SCHEMAS
 from isohyet.sources.folders import any_match
 from isohyet.sources.tables import read_table
@@ -20,57 +22,63 @@ from isohyet.workspace import spread
 def read_payloads(spark: SparkSession, source: str, table: str, landing: str | None = None) -> DataFrame:
     """Payloads from the ``landing`` folder or else the source's table, spread out for parsing."""
     if landing is None:
-        payloads = read_table(spark, source, table)
-    elif any_match(spark, f"{landing}/station_id=*"):
-        payloads = read_response_files(spark, landing, table)
-    else:
-        payloads = read_response_logs(spark, landing, table)
-    return spread(payloads)
+        return spread(read_table(spark, source, table))
+    return spread(read_responses(spark, spark.read, landing, table))
 
 
-def read_response_logs(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """JSON Lines files with one response per line: the request, its time and the body as text.
+def read_responses(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, table: str
+) -> DataFrame:
+    """The responses in a folder, as a batch or a stream. The folder has one of two layouts.
 
-    A bad body is data like any other, but a broken line means a broken log and fails the read.
+    * One raw body per file, under ``station_id=<id>/`` and, for history, ``date_key=<yyyyMMdd>/``.
+      A file's modification time is its fetch time. Spark skips empty files, so their days show up
+      as never fetched.
+    * JSON Lines files with one response per line: the request, its time and the body as text. A bad
+      body is data like any other, but a broken line means a broken log and fails the read.
     """
-    return spark.read.schema(TABLE_SCHEMAS[table]).json(path, mode="FAILFAST")
-
-
-def read_response_files(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """One raw body per file, under ``station_id=<id>/`` and, for history, ``date_key=<yyyyMMdd>/``.
-
-    A file's modification time is its fetch time. Spark skips empty files, so their days show up as
-    never fetched.
-    """
-    columns = StructType.fromDDL(TABLE_SCHEMAS[table]).names
-    folders = [f"{name} string" for name in ("station_id", "date_key") if name in columns]
-    files = spark.read.schema(", ".join(["value string", *folders])).text(path, wholetext=True)
+    if not any_match(spark, f"{path}/station_id=*"):
+        return reader.schema(TABLE_SCHEMAS[table]).json(path, mode="FAILFAST")
+    schema = ", ".join(f"{name} string" for name in ("value", *_request_columns(table)))
     details = named(
         payload_id="xxhash64(_metadata.file_path)",
         fetched_at="_metadata.file_modification_time",
         http_status="cast(NULL AS int)",
         body="value",
     )
-    return files.select("*", *details).select(*columns)
+    files = reader.schema(schema).text(path, wholetext=True)
+    return files.select("*", *details).select(*StructType.fromDDL(TABLE_SCHEMAS[table]).names)
 
 
-def read_observation_files(spark: SparkSession, path: str) -> DataFrame:
-    """The text of every CSV file in a folder.
+def has_responses(spark: SparkSession, path: str, table: str) -> bool:
+    """Whether a first file has landed, without which a folder's layout can't be told."""
+    raw = any_match(spark, f"{path}/station_id=*")
+    folders = [f"{name}=*" for name in _request_columns(table)] if raw else []
+    return any_match(spark, "/".join([path, *folders, "[!_.]*"]))
 
-    A name such as ``17_export.csv`` gives the file's id; any other name is hashed into one.
-    A file is opened only if its text is asked for.
+
+def read_observation_files(spark: SparkSession, path: str, loaded: DataFrame) -> DataFrame:
+    """The text of every CSV file in a folder. A file is opened only if its text is asked for.
+
+    A name that is just a number, such as ``17.csv``, gives the file's id, unless another version of
+    the file is among the ``loaded`` ones under that id. Any other file's id is a hash of its path,
+    modification time and size, so a file that is sent again is a new file.
     """
-    files = spark.read.load(path, format="binaryFile", pathGlobFilter="*.csv")
-    return files.select(
+    files = spark.read.load(path, format="binaryFile", pathGlobFilter="*.csv").select(
         *named(
-            file_id=_file_id(F.col("_metadata.file_name")),
+            number=r"try_cast(regexp_extract(_metadata.file_name, r'^(0|-?[1-9]\d*)\.csv$') AS bigint)",
+            version="xxhash64(_metadata.file_path, _metadata.file_modification_time, _metadata.file_size)",
             file_name="_metadata.file_name",
             received_at="_metadata.file_modification_time",
             csv_text="cast(content AS string)",
         )
     )
+    taken = loaded.selectExpr("file_id AS number", "received_at AS taken_at")
+    file_id = "if(taken_at != received_at, version, coalesce(number, version)) AS file_id"
+    return files.join(taken.hint(strategy_for(taken)), "number", "left").selectExpr(
+        file_id, "file_name", "received_at", "csv_text"
+    )
 
 
-def _file_id(name: Column) -> Column:
-    number = F.regexp_extract(name, r"^(-?\d+)[_.]", 1).try_cast("bigint")
-    return F.coalesce(number, F.xxhash64(name))
+def _request_columns(table: str) -> list[str]:
+    return ["station_id", "date_key"] if table == "history_payloads" else ["station_id"]

@@ -59,9 +59,15 @@ def read_observations(
     source: str,
     stations: Sequence[str] | None = None,
     table: str = "measurements",
+    *,
+    where: Column | None = None,
 ) -> DataFrame:
-    """The measurements that have a station and a local time, with NaN read as null."""
-    return usable(for_stations(read_table(spark, source, table, like="measurements"), stations))
+    """The measurements that have a station and a local time, with NaN read as null.
+
+    A comparison of readings given as ``where`` is also applied to the stored values, so it reaches the scan.
+    """
+    rows = for_stations(read_table(spark, source, table, like="measurements"), stations)
+    return usable(rows) if where is None else usable(rows.where(where)).where(where)
 
 
 def check_schema(spark: SparkSession, source: str, table: str) -> None:

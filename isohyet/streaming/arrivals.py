@@ -8,7 +8,7 @@ from isohyet.operators import payloads
 from isohyet.operators.versions import INSTANT, greatest_row, last_loaded
 from isohyet.schema import HISTORY_FIELDS, OBSERVATION_SCHEMA, TABLE_SCHEMAS
 from isohyet.sources.batch_store import BatchStore, Table
-from isohyet.streaming.runner import Changes, around
+from isohyet.streaming.runner import Changes, stored_near
 from isohyet.workspace import spread
 
 OBSERVATIONS = Table("observations", f"payload_id bigint, obs_position int, {OBSERVATION_SCHEMA}")
@@ -25,6 +25,7 @@ UNIQUE_READINGS = Table(
     "unique_readings",
     "station_id string, obs_time_local timestamp_ntz, id bigint, qc_status int, "
     "temperature_avg double, precipitation_rate double",
+    dated_by="obs_time_local",
 )
 RAIN_SCORES = Table(
     "rain_scores",
@@ -60,6 +61,6 @@ def unique_reading_changes(observations: DataFrame, store: BatchStore) -> Change
     """One copy of each station and time that hasn't been passed on before."""
     unseen = last_loaded(observations, "qc_status", "temperature_avg", "precipitation_rate")
     if not store.is_empty():
-        seen = store.read(UNIQUE_READINGS, around(observations))
+        seen = stored_near(store, UNIQUE_READINGS, observations)
         unseen = unseen.join(seen.hint("merge"), list(INSTANT), "anti")
     return {UNIQUE_READINGS: unseen}

@@ -13,7 +13,7 @@ from isohyet.operators.filters import has_key
 from isohyet.operators.payloads import current_observations
 from isohyet.operators.versions import INSTANT
 from isohyet.sources.batch_store import BatchStore, Table
-from isohyet.streaming.runner import Changes, around, time_range
+from isohyet.streaming.runner import Changes, around, stored_near, time_range
 from isohyet.workspace import cut_lineage, shuffle_partitions
 
 SESSIONS = Table(
@@ -38,9 +38,12 @@ REPORTS = Table(
     "payload_id bigint, obs_position int, station_id string, obs_time_local timestamp_ntz, "
     "reported_rate double, matches bigint, confirmed boolean",
     key=("payload_id", "obs_position", *INSTANT),
+    dated_by="obs_time_local",
 )
 RATED_INSTANTS = Table(
-    "rated_instants", "station_id string, obs_time_local timestamp_ntz, rows bigint, wet boolean"
+    "rated_instants",
+    "station_id string, obs_time_local timestamp_ntz, rows bigint, wet boolean",
+    dated_by="obs_time_local",
 )
 
 
@@ -104,16 +107,9 @@ def confirmation_changes(polls_and_observations: DataFrame, store: BatchStore) -
         return {REPORTS: alerts.confirm(cut_lineage(reports), arrived), RATED_INSTANTS: arrived}
 
     margin = alerts.CONFIRMATION_SECONDS
-    apart = F.greatest(
-        seconds_between("obs_time_local", "first"), seconds_between("last", "obs_time_local")
-    )
-    reopened = (
-        store.read(REPORTS, around(arrived, margin=margin))
-        .join(_arrival_ranges(arrived), "station_id")
-        .where(apart <= margin)
-    )
+    reopened = stored_near(store, REPORTS, arrived, margin)
     reports = cut_lineage(reports.union(reopened.select(*reports.columns)))
-    rated = arrived.unionByName(store.read(RATED_INSTANTS, around(reports, margin=margin)))
+    rated = arrived.unionByName(stored_near(store, RATED_INSTANTS, reports, margin))
     return {REPORTS: alerts.confirm(reports, rated), RATED_INSTANTS: arrived}
 
 

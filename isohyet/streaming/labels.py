@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from isohyet.functions.clock import DAY, local_date
 from isohyet.functions.columns import named
 from isohyet.operators.grouping import STATION_DAY, by_station_day
 from isohyet.operators.labels import HORIZONS, label_columns, with_targets
 from isohyet.operators.versions import INSTANT
 from isohyet.sources.batch_store import BatchStore, Table
-from isohyet.streaming.runner import Changes, around
+from isohyet.streaming.runner import Changes, stored_on
 from isohyet.workspace import cut_lineage
 
 LABELS = Table(
@@ -20,6 +19,7 @@ LABELS = Table(
     "is_5_minutes_interval boolean, "
     + ", ".join(f"rain_in_{minutes}_minutes int" for minutes in HORIZONS),
     key=("id", *INSTANT),
+    dated_by="obs_time_local",
 )
 # How many rows each batch brought per station-day. It finds a row's neighbors across any outage.
 DAY_SIZES = Table("day_sizes", "station_id string, obs_date date, rows bigint")
@@ -37,13 +37,7 @@ def label_changes(observations: DataFrame, store: BatchStore) -> Changes:
     if store.is_empty():
         affected = with_targets(arrived)
     else:
-        days = cut_lineage(_days_in_reach(sizes, store.read(DAY_SIZES)))
-        midnights = days.selectExpr("cast(obs_date AS timestamp_ntz) AS obs_time_local")
-        context = (
-            store.read(LABELS, around(midnights, margin=DAY))
-            .withColumn("obs_date", local_date())
-            .join(days, list(STATION_DAY), "semi")
-        )
+        context = stored_on(store, LABELS, _days_in_reach(sizes, store.read(DAY_SIZES)))
         rows = arrived.selectExpr("*", "true AS is_new").union(context.selectExpr(*_INPUTS, "false"))
         news = {f"new_{n}": ("is_new", offset) for n, offset in enumerate(_DEPENDS_ON)}
         affected = with_targets(cut_lineage(rows), **news).where(" OR ".join(news))

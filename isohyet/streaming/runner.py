@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from time import sleep
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,23 +12,33 @@ from pyspark.sql.streaming import DataStreamReader
 from isohyet import settings
 from isohyet.functions.clock import from_wall_seconds, wall_seconds
 from isohyet.operators.filters import usable
+from isohyet.operators.grouping import STATION_DAY
+from isohyet.operators.joins import matching
 from isohyet.schema import TABLE_SCHEMAS
 from isohyet.sources.batch_store import BatchStore, Table
 from isohyet.sources.folders import exists
+from isohyet.sources.landing import has_responses, read_responses
 from isohyet.sources.tables import is_folder, table_path
+from isohyet.workspace import cut_lineage
 
 Changes = Mapping[Table, DataFrame]
 
+_SECONDS_BETWEEN_LOOKS = 1
+
 
 def stream_table(spark: SparkSession, source: str, table: str, landing: str | None = None) -> DataFrame:
-    """A table's Parquet files as a stream, or the JSON Lines files of a ``landing`` folder."""
-    reader = _reader(spark).schema(TABLE_SCHEMAS[table])
+    """A table's Parquet files as a stream, or the responses in a ``landing`` folder of either layout.
+
+    A stream that keeps running waits for the first response, which tells the layout.
+    """
     if landing:
-        return reader.json(landing, mode="FAILFAST")
+        while settings.STREAM_INTERVAL.of(spark) and not has_responses(spark, landing, table):
+            sleep(_SECONDS_BETWEEN_LOOKS)
+        return read_responses(spark, _reader(spark), landing, table)
     if not is_folder(source):
         raise ValueError("only a folder of Parquet tables can be read as a stream")
     # A file stream takes a folder or a pattern. As a pattern, the table may also be a single file.
-    return reader.parquet(table_path(source, f"{{{table}}}"))
+    return _reader(spark).schema(TABLE_SCHEMAS[table]).parquet(table_path(source, f"{{{table}}}"))
 
 
 def stream_observations(spark: SparkSession, source: str, *readings: str) -> DataFrame:
@@ -36,12 +47,7 @@ def stream_observations(spark: SparkSession, source: str, *readings: str) -> Dat
     return observations.select("id", "station_id", "obs_time_local", "qc_status", *readings)
 
 
-def run(
-    stream: DataFrame,
-    store: BatchStore,
-    changes: Callable[[DataFrame, BatchStore], Changes],
-    output_mode: str = "append",
-) -> None:
+def run(stream: DataFrame, store: BatchStore, changes: Callable[[DataFrame, BatchStore], Changes]) -> None:
     """Commit the ``changes`` that each micro-batch makes to ``store``, resuming an earlier run.
 
     Spark replays an unfinished batch under the same number, and the store takes a number once.
@@ -51,21 +57,12 @@ def run(
         raise ValueError(f"{store.path} holds batches, but no record of which files they came from")
 
     def commit(batch: DataFrame, number: int) -> None:
-        if store.has_applied(number):
-            # A stateful query saves its state only when the batch is read to the end.
-            batch.write.format("noop").mode("append").save()
-        else:
+        if not store.has_applied(number):
             store.commit(changes(batch, store), number)
 
     interval = settings.STREAM_INTERVAL.of(stream.sparkSession)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", progress)
-        .foreachBatch(commit)
-        .trigger(**trigger)
-        .start()
-    )
+    query = stream.writeStream.foreachBatch(commit).trigger(**trigger).start(checkpointLocation=progress)
     try:
         query.awaitTermination()
     finally:
@@ -90,7 +87,24 @@ def around(arrived: DataFrame, time: str = "obs_time_local", margin: int = 0) ->
     return F.col(time).between(*time_range(arrived, time, margin))
 
 
+def dates_of(rows: DataFrame, time: str) -> list[str]:
+    """The distinct dates of a time or date column, as text."""
+    return [date for (date,) in rows.select(F.to_date(time).cast("string")).dropna().distinct().collect()]
+
+
+def stored_on(store: BatchStore, table: Table, station_days: DataFrame) -> DataFrame:
+    """A dated table's rows on some station-days. No other date is opened, and no other row passed on."""
+    days = cut_lineage(station_days.distinct())
+    rows = store.read(table, dates=dates_of(days, "obs_date"))
+    return matching(rows.withColumn("obs_date", F.to_date(table.dated_by)), days, STATION_DAY).drop("obs_date")
+
+
+def stored_near(store: BatchStore, table: Table, arrived: DataFrame, margin: int = 0) -> DataFrame:
+    """:func:`stored_on` the station-days within ``margin`` seconds of an arrived row."""
+    first, last = (F.to_date(from_wall_seconds(wall_seconds() + shift)) for shift in (-margin, margin))
+    return stored_on(store, table, arrived.select("station_id", F.explode(F.sequence(first, last)).alias("obs_date")))
+
+
 def _reader(spark: SparkSession) -> DataStreamReader:
     files = settings.STREAM_FILES_PER_BATCH.of(spark)
-    # A file that is moved in keeps its old modification time, and must not be skipped for that.
-    return spark.readStream.options(maxFilesPerTrigger=files, maxFileAge="36500d")
+    return spark.readStream.options(maxFilesPerTrigger=files, maxFileAge=settings.STREAM_FILE_AGE.of(spark))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from isohyet.functions.columns import highest, named
@@ -14,7 +14,7 @@ from isohyet.operators.filters import checked
 from isohyet.operators.grouping import STATION_DAY, by_station_day
 from isohyet.operators.joins import matching
 from isohyet.sources.batch_store import BatchStore, Table
-from isohyet.streaming.runner import Changes, around
+from isohyet.streaming.runner import Changes, dates_of
 from isohyet.workspace import cut_lineage
 
 DAILY_EXTREMES = Table(
@@ -22,40 +22,51 @@ DAILY_EXTREMES = Table(
     "station_id string, obs_day date, last_time timestamp_ntz, total_rainfall double, "
     "max_temp double, max_temp_time timestamp_ntz, max_gust double, max_gust_time timestamp_ntz",
     key=("station_id", "obs_day"),
+    dated_by="obs_day",
 )
 DAILY_TEMPERATURES = Table(
     "daily_temperatures",
     "station_id string, obs_date date, readings bigint, last_id bigint, min_temp double, "
     "max_temp double, avg_temp double, temp_sum double, temp_count bigint",
     key=STATION_DAY,
+    dated_by="obs_date",
 )
 HALF_HOURS = Table(
     "half_hours",
     "station_id string, period_start timestamp_ntz, readings bigint, wet_readings bigint, "
     "max_gust double, avg_rain_rate double, rate_sum double, rate_count bigint",
     key=("station_id", "period_start"),
+    dated_by="period_start",
 )
 WIND_COUNTS = Table(
     "wind_counts",
     "cleaned_neighborhood string, obs_date_local date, avg_wind_dir_bin bigint, "
     "occurrence bigint, total bigint",
     key=wind.ROSE_KEY,
+    dated_by="obs_date_local",
 )
 
 
-def daily_extremes(observations: DataFrame) -> DataFrame:
-    """A streaming aggregation; its state is one small row per station-day."""
-    temp, gust = highest("temperature_avg"), highest("wind_gust_avg")
-    return by_station_day(observations, date="obs_day").agg(
-        *named(
-            last_time="max(obs_time_local)",
-            total_rainfall="max(precipitation_total)",
-            max_temp=temp["value"],
-            max_temp_time=temp["at"],
-            max_gust=gust["value"],
-            max_gust_time=gust["at"],
+def daily_extreme_changes(observations: DataFrame, store: BatchStore) -> Changes:
+    def extremes(days: GroupedData, time: str, rainfall: str, temp: Column, gust: Column) -> DataFrame:
+        return days.agg(
+            *named(
+                last_time=F.max(time),
+                total_rainfall=F.max(rainfall),
+                max_temp=temp["value"],
+                max_temp_time=temp["at"],
+                max_gust=gust["value"],
+                max_gust_time=gust["at"],
+            )
         )
-    )
+
+    peaks = highest("temperature_avg"), highest("wind_gust_avg")
+    days = extremes(by_station_day(observations, date="obs_day"), "obs_time_local", "precipitation_total", *peaks)
+    if not store.is_empty():
+        peaks = highest("max_temp", "max_temp_time"), highest("max_gust", "max_gust_time")
+        both = _with_stored(days, store, DAILY_EXTREMES, DAILY_EXTREMES.key)
+        days = extremes(both, "last_time", "total_rainfall", *peaks)
+    return {DAILY_EXTREMES: days}
 
 
 def daily_temperature_changes(observations: DataFrame, store: BatchStore) -> Changes:
@@ -109,12 +120,17 @@ def _add_stored(
 ) -> DataFrame:
     """Combine a batch's aggregates with the stored ones that share their ``touched`` columns.
 
-    The last of those is a date or time. Values are summed unless ``combiners`` names another way.
+    Values are summed unless ``combiners`` names another way.
     """
     if store.is_empty():
         return arrived
-    arrived = cut_lineage(arrived)
-    stored = matching(store.read(table, around(arrived, touched[-1])), arrived, touched)
     values = (name for name in arrived.columns if name not in table.key)
     combined = named(**{name: f"{combiners.get(name, 'sum')}({name})" for name in values})
-    return arrived.union(stored.select(*arrived.columns)).groupBy(*table.key).agg(*combined)
+    return _with_stored(arrived, store, table, touched).agg(*combined)
+
+
+def _with_stored(arrived: DataFrame, store: BatchStore, table: Table, touched: Sequence[str]) -> GroupedData:
+    """A batch's aggregates and the stored ones that they touch, by key. Only their dates are read."""
+    arrived = cut_lineage(arrived)
+    stored = matching(store.read(table, dates=dates_of(arrived, table.dated_by)), arrived, touched)
+    return arrived.union(stored.select(*arrived.columns)).groupBy(*table.key)

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from isohyet.operators.bias import MAX_SAMPLES_IN_A_TASK, station_bias
+from isohyet.operators.bias import station_bias
 from isohyet.operators.clipping import clipped_stats
 from isohyet.plans import climate, network, storms
 from isohyet.sources.tables import read_observations
@@ -107,8 +107,7 @@ def test_rainfall_rarity_is_close_and_never_rises_with_rainfall(spark, varied_so
     assert ordered.exceedance.is_monotonic_decreasing
 
 
-@pytest.mark.parametrize("max_samples", [MAX_SAMPLES_IN_A_TASK, 100], ids=["in tasks", "by joins"])
-def test_station_bias_is_the_least_squares_solution(spark, awkward_source, max_samples):
+def test_station_bias_is_the_least_squares_solution(spark, awkward_source):
     samples = query(
         awkward_source,
         """SELECT station_id, avg(temperature_avg) AS temperature,
@@ -122,7 +121,7 @@ def test_station_bias_is_the_least_squares_solution(spark, awkward_source, max_s
     design = np.vstack([np.hstack([stations, levels]), np.eye(count, count + levels.shape[1])])
     solution = np.linalg.lstsq(design, np.append(samples.temperature, np.zeros(count)))[0]
 
-    result = station_bias(read_observations(spark, awkward_source), max_samples=max_samples)
+    result = station_bias(read_observations(spark, awkward_source))
     rows = as_table(result).to_pandas().set_index("station_id").sort_index()
     assert list(rows.index) == list(stations.columns)
     assert list(rows.samples) == list(stations.sum())

@@ -9,8 +9,8 @@ from datetime import UTC, date, datetime
 
 import pytest
 
-from isohyet.operators import payloads
-from isohyet.plans import ingest
+from isohyet.operators import observation_files, payloads
+from isohyet.plans import ingest, steps
 from isohyet.schema import OBSERVATION_COLUMNS
 from isohyet.sources.batch_store import BatchStore
 from isohyet.sources.tables import read_table
@@ -52,6 +52,96 @@ def test_damaged_bodies_are_judged_as_a_strict_json_parser_would(spark):
     assert dict(values(judged, "body", "reason")) == {text: reason(text) for text in bodies}
 
 
+def test_text_that_would_complete_a_wrapper_is_not_json(spark):
+    # These bodies are corrupted on purpose.
+    good = body({"stationID": "A"})
+    tails = [',"x":1', ',"complete":true}<html>', ",{}", ",{}]}", '],"x":[1', "]}", "}", f",{good}"]
+    bodies = [{"body": text} for text in ('"a","b":2', *(good + tail for tail in tails))]
+    judged = payloads.with_reason(frame(spark, "current_payloads", bodies))
+    assert values(judged, "reason") == [("not_json",)] * len(bodies)
+
+
+def test_the_census_counts_deep_and_repeated_fields_without_python(spark):
+    deep = {"end": True, "none": {}}
+    for _ in range(10):
+        deep = {"a": deep}
+    texts = [body(deep, deep, {}), '{"observations":[{"n":"first","n":1,"x":null,"y":[{"z":1}]}]}']
+    rows = frame(spark, "current_payloads", [{"body": text} for text in texts])
+    census = payloads.field_census(rows.selectExpr("'current' AS source", "*"))
+    assert values(census, "field", "json_type", "occurrences", "payloads") == [
+        ("a." * 10 + "end", "boolean", 2, 1),
+        ("n", "number", 1, 1),
+        ("x", "null", 1, 1),
+        ("y", "array", 1, 1),
+    ]
+
+
+def test_history_is_read_with_a_callers_extra_fields(spark, tmp_path):
+    text = body(
+        {"tz": "Asia/Manila", "epoch": 2**60 + 1, "solar": True, "metric": {"soil": 2.5, "tempAvg": 30}},
+        {"tz": 8, "epoch": "late", "solar": 1},
+    )
+    source = write_source(tmp_path, history_payloads=[{"body": text}])
+    extra = {"tz": "string", "epoch": "bigint", "solar": "boolean", "metric.soil": "double"}
+    rows = steps.read_history(spark, source, extra_fields=extra)
+    assert values(rows, "tz", "epoch", "solar", "metric_soil", "temperature_avg") == [
+        (None,) * 5,
+        ("Asia/Manila", 2**60 + 1, True, 2.5, 30),
+    ]
+    with pytest.raises(ValueError, match="not extra"):
+        steps.read_history(spark, source, extra_fields={"lat": "string"})
+
+
+def test_only_requested_payloads_are_converted(spark, tmp_path, monkeypatch):
+    source = write_source(
+        tmp_path / "source",
+        backfill_requests=[{"station_id": "A", "start_date": "2023-07-01", "end_date": "2023-07-01"}],
+        history_payloads=[history(f"2023070{n}", t) for n, t in enumerate([body({}), body({}), "<html>"], 1)],
+    )
+    parse, converted = payloads.parse_history, []
+
+    def watched(rows):
+        converted.extend(values(rows, "date_key"))
+        return parse(rows)
+
+    monkeypatch.setattr(payloads, "parse_history", watched)
+    ingest.ingest_history(spark, source, output=str(tmp_path / "out"))
+    assert converted == [("20230701",)]
+    assert values(spark.read.parquet(str(tmp_path / "out/bad_payloads")), "date_key") == [("20230703",)]
+
+
+def test_a_field_is_a_number_only_if_all_of_it_is(spark):
+    fields = ["NaN ", "Infinity ", "78F ", "1d\t", "0x1p3", "-.5", "+2.", "1E2"]
+    text = "station_id,obs_time_local,uv_high\n" + "\n".join(f"A,2023-07-01 00:00:00,{f}" for f in fields)
+    lines = observation_files.accepted_lines(frame(spark, "observation_files", [{"csv_text": text}]))
+    assert [uv for _, uv in values(lines, "line_no", "uv_high")] == [None] * 5 + [-0.5, 2, 100]
+
+
+def test_files_with_a_shared_prefix_and_files_sent_again_each_load_once(spark, tmp_path):
+    landing, sent = tmp_path / "landing", []
+    landing.mkdir()
+    for names in (["20230701_A", "7"], ["20230701_B", "20230701_C", "07"], ["20230701_A", "7"], []):
+        for name in names:
+            sent.append(name)
+            path = landing / f"{name}.csv"
+            path.write_text(f"station_id,obs_time_local,uv_high\nA,2023-07-01 00:00:00,{len(sent)}")
+            os.utime(path, (1_700_000_000 + len(sent),) * 2)
+        table = ingest.load_observation_files(spark, "", landing=str(landing), output=str(tmp_path / "out"))
+        loaded = dict(values(table, "file_id", "uv_high"))
+        assert table.count() == len(sent) and sorted(loaded.values()) == list(range(1, len(sent) + 1))
+    assert loaded[7] == 2
+
+
+def test_two_files_that_claim_one_id_are_refused(spark, tmp_path):
+    for number in (1, 2):
+        path = tmp_path / f"landing/sender={number}/7.csv"
+        path.parent.mkdir(parents=True)
+        path.write_text("station_id")
+        os.utime(path, (1_700_000_000 + number,) * 2)
+    with pytest.raises(ValueError, match="the id 7"):
+        ingest.load_observation_files(spark, "", landing=str(tmp_path / "landing"))
+
+
 def test_a_mistyped_value_is_null_and_spares_its_row(spark):
     text = body(
         {"stationID": 7, "qcStatus": 1.0, "lat": "14.5", "metric": {"tempAvg": [1], "tempLow": 2}},
@@ -161,11 +251,11 @@ def test_files_are_read_by_their_own_header_and_loaded_once(spark, tmp_path):
     def load():
         return ingest.load_observation_files(spark, str(tmp_path), landing=str(landing), output=output)
 
-    (landing / "1_first.csv").write_bytes(
+    (landing / "1.csv").write_bytes(
         "\N{BOM}station_id,obs_time_local,uv_high\r\nA,2023-07-01 00:00:00,3\r\n\r\nA,2023\r\n".encode()
     )
     assert load().count() == 1
-    (landing / "2_second.csv").write_text(
+    (landing / "2.csv").write_text(
         ",uv_high,obs_time_local,station_id\n0,--,2023-07-02 00:00:00,B\n1,1,noon,B\n2,1,noon,"
     )
     load()

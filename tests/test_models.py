@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from datetime import UTC, datetime
+import random
+from datetime import UTC, date, datetime
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isohyet.cli import jobs
-from isohyet.models import linear, rain, sunshine
+from isohyet.models import day_types, linear, rain, sunshine
 from isohyet.models.linear import Formula
 from isohyet.plans import learning, live, storms
 from tests import awkward
@@ -136,6 +137,19 @@ def test_a_later_run_scores_with_the_saved_model(spark, awkward_source, tmp_path
     assert (tmp_path / "quality/run=2").is_dir()
 
 
+def test_a_model_that_has_seen_the_held_out_rows_is_refused(spark, awkward_source, tmp_path):
+    learning.solar_radiation_estimate(spark, awkward_source, output=str(tmp_path), cutoff=date(2023, 10, 1))
+    with pytest.raises(ValueError, match="has the cutoff 2023-10-01"):
+        learning.solar_radiation_estimate(spark, awkward_source, output=str(tmp_path), cutoff=date(2023, 7, 1))
+
+
+@pytest.mark.parametrize("module, job", [(linear, "qc_failure_model"), (day_types, "weather_day_types")])
+def test_a_fit_that_doesnt_converge_fails(spark, sample_source, monkeypatch, module, job):
+    monkeypatch.setattr(module, "MAX_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="converge"):
+        jobs()[job](spark, sample_source)
+
+
 # Per job: its prediction and time columns, and what is changed from which time on. Predictions for
 # earlier times must stay as they are; with no time column, all must.
 _HIDDEN = {
@@ -183,16 +197,16 @@ def test_a_single_class_gives_a_cautious_constant(spark):
     assert spark.range(1).select(F.round(model.predict(), 9)).first()[0] == 0.1
 
 
-@pytest.mark.parametrize("west_edge", [120.0, 179.0])
-def test_a_moving_storm_is_tracked_with_its_speed_and_heading(spark, tmp_path, west_edge):
-    # A trough crosses a grid of stations toward the north-west at 20 km/h.
-    speed, heading, start = 20, math.radians(315), "2023-07-20"
+def tracked_storm(spark, folder, west_edge: float, speed: float, noise_hours: float = 0) -> list:
+    """The track of a trough that crosses a grid of stations toward the north-west."""
+    rng, heading, start = random.Random(1), math.radians(315), "2023-07-20"
     stations, rows = [], []
     for n in range(25):
         north, east = n // 5 / 2, n % 5 / 2
         longitude = (west_edge + east + 180) % 360 - 180
         stations.append({"station_id": f"S{n}", "latitude": north, "longitude": longitude})
         arrival = 48 + 111.2 * (north * math.cos(heading) + east * math.sin(heading)) / speed
+        arrival += rng.uniform(-noise_hours, noise_hours)
         # One station fails while pressure is still falling.
         for hour in range(30 if n == 24 else 96):
             time = at(start, hour * 3600)
@@ -201,12 +215,27 @@ def test_a_moving_storm_is_tracked_with_its_speed_and_heading(spark, tmp_path, w
             utc = time.replace(tzinfo=UTC)
             rows.append(reading(time, f"S{n}", obs_time_utc=utc, pressure_min=pressure, **wind))
     periods = [{"storm_name": "Test", "start_local": at(start)}]
-    source = write_source(tmp_path, measurements=rows, stations=stations, storm_periods=periods)
+    source = write_source(folder, measurements=rows, stations=stations, storm_periods=periods)
+    return storms.storm_track_estimate(spark, source).orderBy("point_no").collect()
+
 
-    track = storms.storm_track_estimate(spark, source).orderBy("point_no").collect()
+@pytest.mark.parametrize("west_edge", [120.0, 179.0])
+def test_a_moving_storm_is_tracked_with_its_speed_and_heading(spark, tmp_path, west_edge):
+    track = tracked_storm(spark, tmp_path, west_edge, speed=20)
     assert sum(point.station_count for point in track) == 24
     assert [point.latitude for point in track] == sorted(point.latitude for point in track)
     assert all(0 <= (point.longitude - west_edge + 0.01) % 360 <= 2.02 for point in track)
-    assert track[0].speed_kmh == pytest.approx(speed, rel=0.1)
+    assert track[0].speed_kmh == pytest.approx(20, rel=0.1)
     assert track[0].heading == pytest.approx(315, abs=5)
     assert track[0].fit_r2 > 0.95
+
+
+def test_a_noisy_storms_speed_is_within_its_stated_error(spark, tmp_path):
+    point = tracked_storm(spark, tmp_path, 120.0, speed=20, noise_hours=3)[0]
+    assert abs(point.speed_kmh - 20) < 3 * point.speed_error_kmh < 10
+    assert point.heading == pytest.approx(315, abs=20)
+
+
+def test_random_arrival_times_give_a_path_but_no_motion(spark, tmp_path):
+    point = tracked_storm(spark, tmp_path, 120.0, speed=math.inf, noise_hours=8)[0]
+    assert (point.speed_kmh, point.heading) == (None, None) and point.fit_p_value > 0.01

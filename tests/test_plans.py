@@ -7,9 +7,10 @@ import re
 import pytest
 
 from isohyet.cli import jobs
-from isohyet.operators import storms, temperature, versions, wind
+from isohyet.operators import labels, rainfall, storms, temperature, versions, wind
 from isohyet.operators.filters import in_time_range
-from isohyet.sources.tables import read_observations
+from isohyet.operators.proximity import station_positions
+from isohyet.sources.tables import read_observations, read_table
 from tests.comparing import assert_same_rows, expected
 
 
@@ -35,12 +36,45 @@ def test_station_and_time_filters_and_the_column_list_reach_the_scan(spark, samp
     assert (nodes(plan, "Scan parquet"), nodes(plan, "Exchange")) == (1, 1)
 
 
-@pytest.mark.parametrize("summarise", [temperature.daily_stats, wind.station_bin_counts])
-def test_a_look_back_needs_neither_a_second_scan_nor_a_join(spark, sample_source, plan_of, summarise):
-    plan = plan_of(summarise(read_observations(spark, sample_source), days=28))
+def test_the_wind_look_back_needs_neither_a_second_scan_nor_a_join(spark, sample_source, plan_of):
+    plan = plan_of(wind.station_bin_counts(read_observations(spark, sample_source), days=28))
     assert nodes(plan, "Scan parquet") == 1 and "Join" not in plan
 
 
+def test_the_temperature_look_back_comes_before_any_sort_or_shuffle(spark, sample_source, plan_of):
+    plan = plan_of(temperature.daily_stats(read_observations(spark, sample_source), days=28), "simple")
+    above, below = plan.split("BroadcastHashJoin")
+    assert "Aggregate" in above and not re.search("Aggregate|Sort|Exchange hash", below)
+
+
+@pytest.mark.parametrize(
+    "job, pushed",
+    [
+        ("filter_non_calm", "GreaterThan(wind_gust_avg,0.0)"),
+        ("rain_events", "GreaterThanOrEqual(precipitation_rate,2.5)"),
+        ("storm_rainfall_totals", "LessThan(obs_time_local,2023-"),
+        ("storm_station_ranking", "LessThan(obs_time_local,2023-"),
+        ("filter_label_on_date", "LessThan(obs_time_local,2023-09-29"),
+    ],
+)
+def test_a_jobs_filter_reaches_the_scan(spark, sample_source, plan_of, monkeypatch, job, pushed):
+    for module in (labels, storms):
+        monkeypatch.setattr(module, "cut_lineage", lambda rows: rows)
+    assert pushed in plan_of(jobs()[job](spark, sample_source))
+
+
+def test_a_crowded_cubes_onsets_are_joined_in_parts(spark, sample_source, plan_of):
+    positions = station_positions(read_table(spark, sample_source, "stations"))
+    pairs = rainfall.lead_stations(read_observations(spark, sample_source), positions, followers_per_part=1)
+    assert re.search(r"hashpartitioning\(cube#\w+, period#\w+, part#", plan_of(pairs))
+    assert_same_rows(pairs, expected(sample_source, "rain_lead_stations"))
+
+
+def test_the_hourly_neighbor_check_computes_no_distance(spark, sample_source, plan_of):
+    plan = plan_of(jobs()["neighbor_temperature_check"](spark, sample_source))
+    assert "SQRT" not in plan and re.search(r"hashpartitioning\(level#\w+, box#\w+, hour_start#", plan)
+
+
 def test_a_group_is_cut_to_its_top_row_before_the_shuffle(spark, sample_source, plan_of):
     rows = versions.greatest_row(read_observations(spark, sample_source), ["station_id"], "id")
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(rows, "simple"))
@@ -84,4 +118,4 @@ def test_a_summary_is_broadcast_only_while_it_is_small(spark, sample_source, pla
 
 def test_a_body_is_converted_once(spark, sample_source, plan_of):
     plan = plan_of(jobs()["read_history"](spark, sample_source))
-    assert plan.count("from_json(StructField(document,") == 1
+    assert plan.count("from_json(StructField(flawed,") == 1

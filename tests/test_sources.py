@@ -72,6 +72,17 @@ def test_a_query_in_the_databases_own_dialect(spark, stored_rows):
     assert values(extracts.read_sql_query(spark, DATABASE, query=text, in_database=True)) == [(99,), (100,)]
 
 
+def test_the_database_runs_a_query_with_parameters(spark, stored_rows):
+    text = """SELECT COUNT(*) AS n, ':kept' AS marker FROM measurements /* :unused */
+        WHERE station_id IN (:station, :hostile) AND obs_time_local >= :since AND id-:shift > :least"""
+    parameters = {"station": "A", "hostile": "' OR ''='", "since": at("2023-12-01"), "shift": -1, "least": 95.5}
+    rows = extracts.read_sql_query(spark, DATABASE, query=text, parameters=parameters, in_database=True)
+    assert values(rows) == [(3, ":kept")]
+    for wrong in ({"station": "A"}, parameters | {"hostile": "\\"}):
+        with pytest.raises(ValueError, match="parameter"):
+            extracts.read_sql_query(spark, DATABASE, query=text, parameters=wrong, in_database=True)
+
+
 def test_a_time_range_is_read_from_a_database(spark, stored_rows):
     rows = extracts.read_table_range(spark, DATABASE, start=SKIPPED_HOUR, end="2023-09-04 00:30")
     assert values(rows, "obs_time_local") == [(at(SKIPPED_HOUR),), (at("2023-09-04 00:30"),)]
@@ -171,3 +182,21 @@ def test_a_store_upserts_withdraws_appends_and_compacts(spark, tmp_path):
     assert store.last_batch() == 11
     assert values(store.read(keyed)) == [(None, 2), ("a", 3), ("b", 4)]
     assert values(store.read(log)) == [("a", 1), ("a", 1)]
+
+
+def test_compacting_again_rewrites_only_what_changed(spark, tmp_path):
+    days, log = Table("days", "d date, v int", key=("d",), dated_by="d"), Table("log", "d date, v int")
+    store = BatchStore(spark, str(tmp_path), days, log)
+
+    def rows(value, *numbers):
+        return spark.createDataFrame([(date(2023, 7, n), value) for n in numbers], days.schema)
+
+    store.commit({days: rows(1, 1, 2, 3), log: rows(1, 1)})
+    store.compact()
+    store.commit({days: days.replacing(rows(1, 2, 3), rows(2, 2)), log: rows(2, 1)})
+    store.compact()
+    assert values(store.read(days)) == [(date(2023, 7, 1), 1), (date(2023, 7, 2), 2)]
+    assert values(store.read(days, dates=["2023-07-02", "2023-07-09"]), "v") == [(2,)]
+    assert values(store.read(log), "v") == [(1,), (2,)]
+    assert not list(tmp_path.glob("snapshot=1/days/*=2023-07-01"))
+    assert spark.read.parquet(str(tmp_path / "snapshot=1/log")).count() == 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.compute as pc
 import pytest
 
 from isohyet.cli import jobs
@@ -46,12 +47,41 @@ def test_result_on_awkward_rows(slicing_spark, awkward_source, overlapped, job):
     assert_same_rows(result, expected(awkward_source, job))
 
 
+@pytest.mark.parametrize(
+    "job, order",
+    [
+        ("sort_by_time", ["obs_time_local", "id"]),
+        ("sorted_wind_counts", ["cleaned_neighborhood", "obs_date_local", "avg_wind_dir_bin"]),
+        ("first_rows", ["obs_time_local", "id"]),
+        ("last_rows", ["obs_time_local", "id"]),
+    ],
+)
+def test_rows_come_in_order_with_nulls_first(spark, awkward_source, job, order):
+    keys = as_table(jobs()[job](spark, awkward_source)).select(order)
+    assert keys.equals(keys.sort_by([(name, "ascending") for name in order], null_placement="at_start"))
+    assert job != "sorted_wind_counts" or keys[0].null_count and keys[2].null_count
+
+
+@pytest.mark.parametrize("job, column", [("daily_temperature_summary", "obs_date"), ("wind_rose", "obs_date_local")])
+def test_a_lower_bound_only_leaves_out_earlier_dates(spark, sample_source, job, column):
+    whole = expected(sample_source, job)
+    recent = whole.filter(pc.field(column) >= date(2023, 9, 25))
+    assert 0 < recent.num_rows < whole.num_rows
+    assert_same_rows(jobs()[job](spark, sample_source, since="2023-09-25"), recent)
+
+
 # Per job: other parameters than its defaults, and the matching changes to its SQL.
 VARIATIONS = {
     "daily_temperature_summary": ({"days": 0}, {"age <= 28": "age <= 0"}),
     "wind_rose": ({"days": 1, "width": 45}, {"<= 56": "<= 1", "/ 10)::BIGINT * 10": "/ 45)::BIGINT * 45"}),
     "storm_daily_extremes": ({"include_pressure": True}, {"<> 'Minimum Pressure'": "<> ''"}),
     "rain_training_set": ({"threshold": 2.6}, {">= 2.5": ">= 2.6"}),
+    "cadence_flag": ({"low": 1, "high": 299}, {"240 AND 300": "1 AND 299"}),
+    "future_rain_rate": ({"steps": [4]}, {"target_rate_10, target_rate_20, target_rate_30 ": "target_rate_20 "}),
+    "rain_ahead_labels": (
+        {"steps": [2, 4, 7], "threshold": 2.6, "low": 1},
+        {">= 2.5": ">= 2.6", "240 AND": "1 AND", ", 6)": ", 7)", "_30_minutes": "_35_minutes"},
+    ),
     "rain_label_day_audit": ({"day": date(2023, 9, 3)}, {"2023-09-28": "2023-09-03"}),
     "refresh_daily_stats": ({"loads": 7}, {}),
     "resume_backfill": ({"days_per_step": 400}, {}),

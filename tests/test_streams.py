@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -11,11 +12,11 @@ import pytest
 
 from isohyet import settings
 from isohyet.cli import jobs
-from isohyet.plans import live
+from isohyet.plans import live, steps
 from isohyet.plans.sql import specified_jobs
 from isohyet.sources.batch_store import BatchStore
 from isohyet.sources.tables import read_table
-from isohyet.streaming import arrivals
+from isohyet.streaming import arrivals, runner
 from tests import awkward
 from tests.building import add_file, at, body, reading, values
 from tests.comparing import as_table, assert_same_rows, expected, query
@@ -173,3 +174,46 @@ def test_history_is_streamed_from_landed_files_and_bad_bodies_are_kept(
     quarantined = BatchStore(spark, output).read(arrivals.BAD_PAYLOADS)
     bad = "SELECT payload_id, body, reason FROM judged_payloads WHERE source = 'history' AND reason > ''"
     assert_same_rows(quarantined.select("payload_id", "body", "reason"), query(awkward_source, bad))
+
+
+def test_raw_responses_give_a_stream_what_they_give_a_batch(spark, tmp_path):
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "output")
+    for number, text in enumerate([body({"stationID": "007"}, {"lat": 1}).replace(",", ",\n"), "<html>\nBusy"], 1):
+        path = Path(landing, f"station_id=007/date_key=2023070{number}/response.json")
+        path.parent.mkdir(parents=True)
+        path.write_text(text)
+        table = live.stream_ingest_history(spark, "", landing=landing, output=output)
+    assert table.count() == 2
+    assert_same_rows(table, steps.read_history(spark, "", landing=landing).drop("fetched_at"))
+    quarantined = BatchStore(spark, output).read(arrivals.BAD_PAYLOADS)
+    assert values(quarantined, "station_id", "date_key", "reason") == [("007", "20230702", "not_json")]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "stream_unique_readings",
+        "stream_daily_extremes",
+        "stream_sliding_conditions",
+        "stream_rain_labels",
+        "stream_confirm_rain_reports",
+    ],
+)
+def test_a_batch_reads_only_the_dates_that_it_touches(deliver, tmp_path, monkeypatch, job):
+    def rows(days, times):
+        return [reading(at(NOON, day * 86400 + time), precipitation_rate=3) for day in days for time in times]
+
+    add_file(tmp_path / "source", "current_payloads", [])
+    deliver(jobs()[job], rows([-40, -39, -30, -20, -10, -1, 0], range(0, 3000, 300)))
+    read, opened = BatchStore.read, set()
+
+    def watched(*arguments, **options):
+        stored = read(*arguments, **options)
+        opened.update(re.findall(r"=2023-(\d\d-\d\d)/", " ".join(stored.inputFiles())))
+        return stored
+
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchStore, "read", watched)
+        patch.setattr(live, "run", lambda *arguments: (runner.run(*arguments), patch.undo()))
+        deliver(jobs()[job], rows([-40, 0], [7]))
+    assert {"07-23", "09-01"} <= opened <= {"07-23", "07-24", "08-31", "09-01"}

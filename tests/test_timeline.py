@@ -49,7 +49,7 @@ def test_as_of_join_takes_the_latest_candidate_in_range(slicing_spark, seconds):
 
 def test_no_slice_is_large_even_if_one_second_holds_a_third_of_all_rows(slicing_spark):
     rows = slicing_spark.range(30_000).selectExpr(
-        "id",
+        "if(id = 3, 50000000, id) AS id",
         "if(id % 3 < 2, 'BUSY', concat('S', id % 500)) AS station_id",
         "if(id % 3 = 0, 7200, id * 5) AS _second",
     )

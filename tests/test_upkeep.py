@@ -12,7 +12,7 @@ from isohyet.sources import archive
 from isohyet.sources.batch_store import BatchStore
 from isohyet.sources.tables import read_table
 from tests import awkward
-from tests.building import add_file, reading, values, write_source
+from tests.building import add_file, body, reading, values, write_source
 from tests.comparing import assert_same_rows, expected, query
 
 
@@ -81,6 +81,32 @@ def test_merging_stations_again_leaves_the_register_unchanged(spark, awkward_sou
     assert_same_rows(again, expected(awkward_source, "upsert_stations"))
 
 
+def test_a_later_merge_takes_in_new_measurements_but_never_over_a_payload(spark, tmp_path):
+    fetched = {"stationID": "A", "obsTimeLocal": "2023-07-03 00:00:00", "uvHigh": 9}
+    source = write_source(
+        tmp_path / "source",
+        measurements=[reading("2023-07-01", uv_high=1), reading(None)],
+        history_payloads=[{"body": body(fetched)}],
+    )
+    store = BatchStore(spark, str(tmp_path / "merged"))
+    upkeep.upsert_measurements(spark, source, output=store.path)
+    later = [reading(f"2023-07-0{day}", id=10 + day, uv_high=2) for day in (1, 2, 3)]
+    add_file(source, "measurements", [*later, reading(None, id=20)])
+    merged = upkeep.upsert_measurements(spark, source, output=store.path)
+    assert_same_rows(merged, expected(source, "upsert_measurements"))
+    assert values(merged, "uv_high", "action") == [(2, "kept"), (2, "kept"), (9, "replaced")]
+    assert values(store.read(upkeep.KEYLESS_MEASUREMENTS), "id") == [(2,), (20,)]
+
+
+def test_a_later_merge_takes_in_newly_registered_stations(spark, tmp_path):
+    polls = [{"body": body({"stationID": "C", "lat": 1, "lon": 2})}]
+    source = write_source(tmp_path / "source", stations=[{"station_id": "A"}], current_payloads=polls)
+    upkeep.upsert_stations(spark, source, output=str(tmp_path / "register"))
+    add_file(source, "stations", [{"station_id": station, "country": "XA"} for station in "ABC"])
+    register = upkeep.upsert_stations(spark, source, output=str(tmp_path / "register"))
+    assert_same_rows(register, expected(source, "upsert_stations"))
+
+
 def test_a_refresh_applies_each_load_once_and_rewrites_only_touched_days(spark, tmp_path):
     days = [reading(f"2023-07-0{day}", temperature_avg=20 + day) for day in (1, 2, 3)]
     source, output = write_source(tmp_path / "source", measurements=days), tmp_path / "stats"
