@@ -55,26 +55,29 @@ def in_longer_run(heads: np.ndarray) -> np.ndarray:
 
 
 def stable_order(*columns: np.ndarray) -> np.ndarray:
-    """The stable order of rows of non-negative integers, first column first.
-
-    Each pass sorts words that hold a digit above a row number, which NumPy does several times faster
-    than an indirect sort.
-    """
-    count = len(columns[0])
-    row_bits = count.bit_length()
-    rows, order = np.arange(count, dtype=np.uint64), np.arange(count)
+    """The stable order of rows of non-negative integers, first column first."""
+    order, digit_bits = None, 64 - len(columns[0]).bit_length()
     for column in reversed(columns):
-        for shift in range(0, int(column.max(initial=0)).bit_length(), 64 - row_bits):
-            packed = column[order].astype(np.uint64, copy=False)
-            packed >>= shift
-            packed <<= row_bits
-            packed |= rows
-            packed.sort()
-            packed &= (1 << row_bits) - 1
-            order = order[packed.view(np.int64)]
+        bits = int(column.max(initial=1)).bit_length()
+        for shift in range(0, bits, digit_bits):
+            step = _digit_order((column if order is None else column.take(order)) >> shift, bits - shift)
+            order = step if order is None else order.take(step)
     return order
 
 
+def _digit_order(digits: np.ndarray, bits: int) -> np.ndarray:
+    """NumPy sorts words that hold a digit above a row number much faster than it sorts indirectly."""
+    if bits <= 16:
+        return np.argsort(digits.astype(np.uint16), kind="stable")
+    row_bits = len(digits).bit_length()
+    packed = digits.astype(np.uint64, copy=False)
+    packed <<= row_bits
+    packed |= np.arange(len(digits), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << row_bits) - 1
+    return packed.view(np.int64)
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of uint64 values in which every bit depends on all others (SplitMix64)."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

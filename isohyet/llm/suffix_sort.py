@@ -18,6 +18,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations, count
 
 import numpy as np
@@ -45,7 +46,12 @@ from isohyet.workspace import shuffle_partitions
 # This bounds the sample that the application sorts, and the splitters that it broadcasts.
 MAX_BUCKETS = 1 << 17
 
-_SAMPLES_PER_BUCKET = 16
+# For less text than this, 32-bit ranks leave every bucket room for eight times its expected size.
+NARROW_RANK_BYTES = 1 << 29
+
+# Every sort takes this many passes, so that only that part of its records is on disk at a time.
+_PASSES = 3
+_SAMPLES_PER_BUCKET = 48
 _SYMBOL_BYTES = 4
 _SENT = "bucket bigint, block bigint, parcel binary"
 _RETURNED = "block bigint, parcel binary"
@@ -64,7 +70,8 @@ _COMPARED_BY = {
     (2, 1): [_NEAR],
 }
 
-Records = Callable[..., np.ndarray]
+# Gives the columns of a block's records from the block's cells.
+ColumnsOf = Callable[..., list[np.ndarray]]
 
 
 def first_occurrences(strings: DataFrame, length: int, scratch: Scratch, block_bytes: int = 1 << 19) -> DataFrame:
@@ -163,57 +170,54 @@ class _Sorter:
 
     def __init__(self, scratch: Scratch, size: int, partitions: int):
         self._scratch, self._size, self._partitions = scratch, size, partitions
-        # Ranks are 32 bits wide while a stride then holds eight times a bucket's expected size.
-        self._word = np.dtype(np.uint32 if 8 * size < 1 << 32 else np.uint64)
+        self._word = np.dtype(np.uint32 if size < NARROW_RANK_BYTES else np.uint64)
 
     def rank_samples(self, level: _Level, depth: int) -> _Level:
         """Rank the sampled suffixes of a level by their first ``depth`` symbols."""
         read, word = level.reader(), self._word
-        triples = self._rank(level.blocks, lambda cell: _triples(read(cell), _sampled, word), _Triples)
-        names = _Level(triples, level.rings * 2, lambda cell: np.frombuffer(cell, word))
-        ranks = self._rank_suffixes(names, -(-depth // 3))
-        self._scratch.release(names.blocks)
+        named = self._sort(level.blocks, lambda cell: _triples(read(cell), _sampled), _Triples)
+        names = _Level(self._assemble(named), level.rings * 2, lambda cell: np.frombuffer(cell, word))
+        ranks = self._assemble(self._sort_suffixes(names, -(-depth // 3)))
         return _Level(ranks, names.rings, names.decode)
 
-    def _rank_suffixes(self, level: _Level, depth: int) -> DataFrame:
-        read, word = level.reader(), self._word
+    def _sort_suffixes(self, level: _Level, depth: int) -> list[DataFrame]:
+        read = level.reader()
         if depth <= 3:
-            return self._rank(level.blocks, lambda cell: _triples(read(cell), np.asarray, word), _Triples)
+            ranked = self._sort(level.blocks, lambda cell: _triples(read(cell), np.asarray), _Triples)
+            self._scratch.release(level.blocks)
+            return ranked
         samples = self.rank_samples(level, depth)
         read_ranks, both = samples.reader(), self._beside(level.blocks, samples)
-        ranks = self._rank(both, lambda own, theirs: _suffixes(read(own), read_ranks(theirs)), _Suffixes)
+        ranked = self._sort(both, lambda own, theirs: _suffixes(read(own), read_ranks(theirs)), _Suffixes)
         self._scratch.release(both)
-        return ranks
+        return ranked
 
     def firsts(self, blocks: DataFrame, samples: _Level, length: int) -> DataFrame:
         """Merge the text's suffixes, and mark in a bitmap the earliest of each run with equal prefixes."""
         read_ranks, word, both = samples.reader(), self._word, self._beside(blocks, samples)
 
-        def records_of(bounds: bytes, text: bytes, ranks: bytes) -> np.ndarray:
+        def columns_of(bounds: bytes, text: bytes, ranks: bytes) -> list[np.ndarray]:
             bounds, data = np.frombuffer(bounds, np.int64), np.frombuffer(text, np.uint8)
             places = ranges(bounds[:-1], np.diff(bounds) - length + 1)
-            records = _suffixes(_text_symbols(text), read_ranks(ranks))
-            column, ring = np.divmod(places, _SYMBOL_BYTES)
-            records = records.take(ring * (len(data) // _SYMBOL_BYTES) + column, axis=0)
+            column = places // _SYMBOL_BYTES
+            positions = (places - column * _SYMBOL_BYTES) * (len(data) // _SYMBOL_BYTES) + column
+            _, *keys = (values.take(positions) for values in _suffixes(_text_symbols(text), read_ranks(ranks)))
             # From here on a position tells the place in the text as well as the suffix's kind.
-            records[:, _POSITION] = 3 * places + column % 3
-            return np.hstack([records, window_hashes(data, length)[places, None].view(word)])
+            return [3 * places + _kinds(column), *keys, *window_hashes(data, length)[places, None].view(word).T]
 
-        splitters = self._splitters(both, records_of, _Suffixes)
+        splitters = self._splitters(both, columns_of, _Suffixes)
 
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        def send(block: int, records: np.ndarray, _: int) -> Iterator[Columns]:
+            bucket, _ = _Suffixes.locate(records, splitters.value)
+            # Only a splitter's prefix can span buckets or be very frequent. Each block sends just its
+            # earliest such suffix, and all send it to the same bucket.
             prefixes, homes = np.unique(_prefixes(splitters.value), return_index=True)
-            for block, *cells in _rows(batches):
-                records = records_of(*cells)
-                bucket, _ = _Suffixes.locate(records, splitters.value)
-                # Only a splitter's prefix can span buckets or be very frequent. Each block sends just its
-                # earliest such suffix, and all send it to the same bucket.
-                shared = find(prefixes, _prefixes(records))
-                sharing, others = np.flatnonzero(shared >= 0), np.flatnonzero(shared < 0)
-                earliest = sharing[np.unique(shared[sharing], return_index=True)[1]]
-                bucket[earliest] = homes[shared[earliest]]
-                sent = np.append(others, earliest)
-                yield _addressed(block, *parcels(bucket[sent], records.take(sent, axis=0)))
+            shared = find(prefixes, _prefixes(records))
+            sharing, others = np.flatnonzero(shared >= 0), np.flatnonzero(shared < 0)
+            earliest = sharing[np.unique(shared[sharing], return_index=True)[1]]
+            bucket[earliest] = homes[shared[earliest]]
+            sent = np.append(others, earliest)
+            yield _addressed(block, *parcels(bucket[sent], records.take(sent, axis=0)))
 
         def compare_neighbors(bucket: pa.Table) -> Columns:
             senders, records, bounds = _received(bucket, word, _PREFIX + 8 // word.itemsize)
@@ -227,25 +231,26 @@ class _Sorter:
             places, _ = from_binary(returned["parcel"], np.uint32)
             return [returned["block"][0].as_py()], [np.packbits(np.bincount(places) > 0).tobytes()]
 
-        returned = map_groups(map_batches(both, send, _SENT), "bucket", compare_neighbors, _RETURNED)
-        firsts = self._scratch.store(map_groups(returned, "block", to_bitmap, "block bigint, places binary"))
+        # Prefixes that are shorter than a symbol must not be parted by the symbol's other bytes.
+        grain = 256 ** max(_SYMBOL_BYTES - length, 0)
+        returned = self._exchange(both, columns_of, splitters, send, compare_neighbors, grain)
         self._scratch.release(both)
-        return firsts
-
-    def _rank(self, blocks: DataFrame, records_of: Records, order: type) -> DataFrame:
-        """Sort the records of all blocks, and store each block's ranks by position."""
-        splitters, word = self._splitters(blocks, records_of, order), self._word
-        stride = min(np.iinfo(word).max // (len(splitters.value) + 1), 1 << 32)
-
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for block, *cells in _rows(batches):
-                records = records_of(*cells)
-                bucket, tied = order.locate(records, splitters.value)
-                # A record that equals a splitter, as any frequent one does, ranks last in its bucket. It
-                # needs no sorting, and passes through an address of the block's own.
-                ranked = np.column_stack([np.flatnonzero(tied), (bucket[tied] + 1) * stride - 1]).astype(word)
-                yield _addressed(block, [-1 - block], [ranked.tobytes()])
-                yield _addressed(block, *parcels(bucket[~tied], records.take(np.flatnonzero(~tied), axis=0)))
+        return self._gather(returned, to_bitmap, "places")
+
+    def _sort(self, blocks: DataFrame, columns_of: ColumnsOf, order: type) -> list[DataFrame]:
+        """Sort the records of all blocks, giving parcels of positions and ranks for each block."""
+        splitters, word = self._splitters(blocks, columns_of, order), self._word
+        stride = min(np.iinfo(word).max // (len(splitters.value) + _PASSES), 1 << 32)
+
+        def send(block: int, records: np.ndarray, passes_done: int) -> Iterator[Columns]:
+            bucket, tied = order.locate(records, splitters.value)
+            bucket += passes_done
+            # A record that equals a splitter, as any frequent one does, ranks last in its bucket. It
+            # needs no sorting, and passes through an address of the block's own.
+            if tied.any():
+                ranks = ((bucket[tied] + 1) * stride - 1).astype(word)
+                yield _addressed(block, [-1 - block], [np.column_stack([records[tied, _POSITION], ranks]).tobytes()])
+            yield _addressed(block, *parcels(bucket[~tied], records.take(np.flatnonzero(~tied), axis=0)))
 
         def sort(bucket: pa.Table) -> Columns:
             number = bucket["bucket"][0].as_py()
@@ -257,23 +262,58 @@ class _Sorter:
             ranks = (number * stride + order.ranks(records)).astype(word)
             return senders, to_binary(np.column_stack([records[:, _POSITION], ranks]), bounds)
 
+        return self._exchange(blocks, columns_of, splitters, send, sort)
+
+    def _exchange(
+        self,
+        blocks: DataFrame,
+        columns_of: ColumnsOf,
+        splitters: Broadcast,
+        send: Callable[[int, np.ndarray, int], Iterator[Columns]],
+        answer: Callable[[pa.Table], Columns],
+        grain: int = 1,
+    ) -> list[DataFrame]:
+        """Send the records to buckets and store the answers, in passes over ranges of the first symbol."""
+        word, symbols = self._word, np.sort(splitters.value[:, _SYMBOL]) // grain * grain
+        limits = sorted({0, *(int(part[0]) for part in np.array_split(symbols, _PASSES)[1:] if len(part)), 1 << 63})
+
+        def one_pass(number: int) -> DataFrame:
+            def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+                for block, *cells in _rows(batches):
+                    columns = columns_of(*cells)
+                    due = (columns[_SYMBOL] >= limits[number]) & (columns[_SYMBOL] < limits[number + 1])
+                    yield from send(block, _records(columns, np.flatnonzero(due), word), number)
+
+            return self._scratch.store(map_groups(map_batches(blocks, run, _SENT), "bucket", answer, _RETURNED))
+
+        return [one_pass(number) for number in range(len(limits) - 1)]
+
+    def _assemble(self, ranked: list[DataFrame]) -> DataFrame:
+        """Each block's ranks by position, as the ``symbols`` of another level."""
+        word = self._word
+
         def assemble(returned: pa.Table) -> Columns:
             positions, ranks = from_binary(returned["parcel"], word)[0].reshape(-1, 2).T
             return [returned["block"][0].as_py()], [_scattered(positions, ranks).tobytes()]
 
-        returned = map_groups(map_batches(blocks, send, _SENT), "bucket", sort, _RETURNED)
-        return self._scratch.store(map_groups(returned, "block", assemble, "block bigint, symbols binary"))
+        return self._gather(ranked, assemble, "symbols")
+
+    def _gather(self, answers: list[DataFrame], kernel: Callable[[pa.Table], Columns], name: str) -> DataFrame:
+        by_block = map_groups(reduce(DataFrame.union, answers), "block", kernel, f"block bigint, {name} binary")
+        stored = self._scratch.store(by_block)
+        self._scratch.release(*answers)
+        return stored
 
-    def _splitters(self, blocks: DataFrame, records_of: Records, order: type) -> Broadcast:
+    def _splitters(self, blocks: DataFrame, columns_of: ColumnsOf, order: type) -> Broadcast:
         """Evenly spaced records of a sorted sample. They balance the buckets, and can't change a result."""
         buckets = min(max(self._partitions, self._size // BUCKET_RECORDS), MAX_BUCKETS)
-        share, word = _SAMPLES_PER_BUCKET * buckets / max(self._size, 1), self._word
+        share, word = min(1, _SAMPLES_PER_BUCKET * buckets / max(self._size, 1)), self._word
 
         def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for block, *cells in _rows(batches):
-                records, random = order.may_split(records_of(*cells)), np.random.default_rng(block)
-                drawn = random.choice(len(records), random.binomial(len(records), min(1, 3 * share)), False)
-                yield [records.shape[1]], [records[drawn].tobytes()]
+                columns, random = columns_of(*cells), np.random.default_rng(block)
+                drawn = random.choice(len(columns[0]), random.binomial(len(columns[0]), share), replace=False)
+                yield [len(columns)], [order.may_split(_records(columns, drawn, word)).tobytes()]
 
         parts = map_batches(blocks, draw, "width int, records binary").collect()
         sample = np.frombuffer(b"".join(part.records for part in parts), word)
@@ -285,7 +325,7 @@ class _Sorter:
     def _beside(self, blocks: DataFrame, samples: _Level) -> DataFrame:
         ranks = samples.blocks.withColumnRenamed("symbols", "ranks")
         both = self._scratch.store(blocks.join(ranks.hint("merge"), "block"))
-        self._scratch.release(samples.blocks)
+        self._scratch.release(blocks, samples.blocks)
         return both
 
 
@@ -319,19 +359,28 @@ def _sampled(rings: np.ndarray) -> np.ndarray:
     return np.vstack([rings[:, 1::3], rings[:, 2::3]])
 
 
-def _triples(rings: np.ndarray, chosen: Callable[[np.ndarray], np.ndarray], word: np.dtype) -> np.ndarray:
-    return _with_positions([chosen(np.roll(rings, -step, axis=1)) for step in range(3)], word)
+def _triples(rings: np.ndarray, chosen: Callable[[np.ndarray], np.ndarray]) -> list[np.ndarray]:
+    return _with_positions(*(chosen(np.roll(rings, -step, axis=1)) for step in range(3)))
 
 
-def _suffixes(rings: np.ndarray, sample_ranks: np.ndarray) -> np.ndarray:
+def _suffixes(rings: np.ndarray, sample_ranks: np.ndarray) -> list[np.ndarray]:
     ones, twos = np.vsplit(sample_ranks, 2)
     near = np.stack([ones, ones, twos], axis=2)
     far = np.stack([twos, twos, np.roll(ones, -1, axis=1)], axis=2)
-    return _with_positions([rings, np.roll(rings, -1, axis=1), near, far], sample_ranks.dtype)
+    return _with_positions(rings, np.roll(rings, -1, axis=1), near, far)
+
+
+def _with_positions(*columns: np.ndarray) -> list[np.ndarray]:
+    return [np.arange(columns[0].size, dtype=np.uint32), *map(np.ravel, columns)]
+
+
+def _records(columns: list[np.ndarray], rows: np.ndarray, word: np.dtype) -> np.ndarray:
+    return np.stack([column.take(rows) for column in columns], axis=1, dtype=word, casting="unsafe")
 
 
-def _with_positions(columns: list[np.ndarray], word: np.dtype) -> np.ndarray:
-    return np.column_stack([np.arange(columns[0].size, dtype=word), *map(np.ravel, columns)])
+def _kinds(positions: np.ndarray) -> np.ndarray:
+    """Positions modulo 3. NumPy divides by a constant several times faster than it takes a remainder."""
+    return positions - positions // 3 * 3
 
 
 def _prefixes(records: np.ndarray) -> np.ndarray:
@@ -339,7 +388,7 @@ def _prefixes(records: np.ndarray) -> np.ndarray:
 
 
 def _by_kind(records: np.ndarray) -> list[np.ndarray]:
-    kinds = records[:, _POSITION] % 3
+    kinds = _kinds(records[:, _POSITION].copy())
     return [np.flatnonzero(kinds == kind) for kind in range(3)]
 
 
