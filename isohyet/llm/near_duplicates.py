@@ -104,7 +104,7 @@ def find_groups(docs: DataFrame, scheme: MinHash = MinHash(), block_members: int
     linked = close.selectExpr("explode(array(a, b)) AS vertex").distinct()
     candidates = with_component(linked, close).join(sets, "vertex")
     candidates = scratch.store(candidates.selectExpr("component AS group", "vertex", "n_shingles AS size", "key"))
-    texts = keyed.join(candidates.select("key", "vertex"), "key").dropDuplicates(["key"])
+    texts = keyed.join(candidates.select("key", "vertex").hint("merge"), "key").dropDuplicates(["key"])
     shingles = scratch.store(annotate(texts, lambda batch: [to_binary(*scheme.shingles(batch))], "payload binary", ["vertex"]))
     confirmed = spanning_links(
         candidates, shingles, lambda cells: from_binary(cells, np.uint64), scheme.threshold, scratch, block_members
@@ -127,7 +127,7 @@ def keep_one_of_each(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     """Exactly one row of each group, with all its columns: that with the least id, ties going by hash."""
     keepers = find_groups(docs, scheme).where("key = keeper").select("key")
     rows = docs.select(document_key().alias("key"), other_columns_hash(docs).alias("tie"), F.struct("*").alias("row"))
-    return rows.join(keepers, "key", "semi").groupBy("key").agg(F.min_by("row", "tie").alias("row")).select("row.*")
+    return rows.join(keepers.hint("merge"), "key", "semi").groupBy("key").agg(F.min_by("row", "tie").alias("row")).select("row.*")
 
 
 def close_signatures(

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isohyet.workspace import output_folder
+from isohyet.workspace import output_folder, session_setting, shuffle_partitions
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_INPUT_BYTES_PER_FILE = 16 << 20
+_TOLERATED_EXCESS_OF_FILES = 16
 
 # Cells may hold megabytes, so row groups are kept small and their size is checked at every row.
 LARGE_CELLS = {
@@ -37,8 +37,8 @@ class Scratch:
     def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute ``rows`` once, free the shuffle files that this took, and return the stored rows."""
         path = f"{self._folder}/{next(self._numbers)}"
-        with _setting(self._spark, _SHUFFLE_CLEANUP, "true"):
-            rows.write.save(path, "parquet", partitionBy=list(partition_by), **LARGE_CELLS)
+        with session_setting(self._spark, _SHUFFLE_CLEANUP, "true"):
+            self._in_few_files(rows).write.save(path, "parquet", partitionBy=list(partition_by), **LARGE_CELLS)
         stored = self._spark.read.schema(rows.schema).parquet(path)
         self._tables.append((stored, path))
         return stored
@@ -50,12 +50,10 @@ class Scratch:
                 located = self._spark._jvm.org.apache.hadoop.fs.Path(path)
                 located.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(located, True)
 
-
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    def _in_few_files(self, rows: DataFrame) -> DataFrame:
+        """Gather what is made from little input, rather than leave a tiny file for every shuffle partition."""
+        inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+        size = sum(int(inputs.apply(n).computeStats().sizeInBytes()) for n in range(inputs.size()))
+        files = max(self._spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_FILE)
+        too_many = shuffle_partitions(self._spark) > _TOLERATED_EXCESS_OF_FILES * files
+        return rows.repartition(files) if too_many else rows

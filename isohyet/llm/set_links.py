@@ -84,8 +84,9 @@ def _remaining_tiles(blocks: DataFrame, forest: DataFrame, members: DataFrame, s
     reached = placed.withColumn("pivot", F.min(own).over(Window.partitionBy("group", "tile", "leader")))
     reached = scratch.store(reached.groupBy("group", "vertex").agg(F.min("pivot").alias("pivot")))
     main = scratch.store(reached.groupBy("group").agg(F.mode("pivot", deterministic=True).alias("main")))
-    sided = reached.join(main, "group").selectExpr("group", "vertex", "coalesce(pivot = main, false) AS inside")
-    sided = scratch.store(sided.join(members, ["group", "vertex"]))
+    # A crowd fills many groups. Those with the same main pivot are taken together, so that it is read once.
+    united = reached.join(members, ["group", "vertex"]).join(main, "group").groupBy(F.col("main").alias("group"), "vertex")
+    sided = scratch.store(united.agg(F.expr("bool_or(pivot <=> main) AS inside"), F.max("weight").alias("weight")))
     blocks = scratch.store(_blocks(sided, ["group", "inside"], scratch))
     outside = blocks.where("NOT inside").selectExpr("group", "block AS own_block", "vertices AS own")
     pairs = outside.join(blocks, "group").where("inside OR block >= own_block")
