@@ -7,7 +7,7 @@ passes that is logarithmic in its size whatever the length of its chains (Bögeh
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,21 +20,23 @@ from isohyet.workspace import cut_lineage
 _NEIGHBORHOOD = 4096
 
 
-def with_component(vertices: DataFrame, links: DataFrame) -> DataFrame:
+def with_component(
+    vertices: DataFrame, links: DataFrame, store: Callable[[DataFrame], DataFrame] = cut_lineage
+) -> DataFrame:
     """Add ``component`` to rows with a bigint ``vertex``, given undirected links ``a`` to ``b``.
 
     A component is named after an arbitrary one of its vertices. Passes are fewest when vertices
-    that are near each other have near numbers.
+    that are near each other have near numbers. ``store`` keeps each pass's results.
     """
     passes = []
-    links = _between_distinct(links)
+    links = store(_between_distinct(links))
     while not links.isEmpty():
-        leaders = cut_lineage(_leaders(links, seed=len(passes)))
+        leaders = store(_leaders(links, seed=len(passes)))
         passes.append(leaders)
         for end in ("a", "b"):
             moved = links.join(leaders.withColumnRenamed("vertex", end), end)
             links = moved.withColumn(end, F.col("component")).drop("component")
-        links = _between_distinct(links)
+        links = store(_between_distinct(links))
 
     # The last passes are the smallest, so the labels are composed from there.
     labels = None
@@ -47,7 +49,7 @@ def with_component(vertices: DataFrame, links: DataFrame) -> DataFrame:
 def _between_distinct(links: DataFrame) -> DataFrame:
     ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     gathered = ordered.distinct().repartition(F.expr(f"a DIV {_NEIGHBORHOOD}"))
-    return cut_lineage(gathered.sortWithinPartitions("a"))
+    return gathered.sortWithinPartitions("a")
 
 
 def _relabelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -74,6 +76,8 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
             yield pd.DataFrame({"vertex": vertices, "to": vertices[leader], "rank": ranks[leader]})
 
     # For a given seed xxhash64 is one-to-one on bigints, so a rank identifies its vertex.
-    ranked = links.selectExpr("*", *(f"xxhash64({seed}, {end}) AS {end}_rank" for end in "ab"))
+    # The first pass goes by the numbers, which at once settles every star around its least vertex.
+    rank = f"xxhash64({seed}, {{}})" if seed else "{}"
+    ranked = links.selectExpr("*", *(f"{rank.format(end)} AS {end}_rank" for end in "ab"))
     reached = ranked.mapInPandas(follow_links, "vertex bigint, to bigint, rank bigint")
     return reached.groupBy("vertex").agg(F.min_by("to", "rank").alias("component"))
