@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Replace each text by its SentencePiece ids, and confirm that they decode to it."""
-    return pieces.encode_and_verify(docs, Vocabulary.load(), keep=[name for name in docs.columns if name != "text"])
+    return pieces.encode_and_verify(docs, Vocabulary.load(), keep=docs.drop("text").columns)
 
 
 STAGES = [
@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a source, storing each one's result as Parquet for the next."""
+    """Apply the stages to the ``documents`` of a source, storing each result as Parquet for the next."""
     scratch, docs = Scratch(spark, "corpus-pipeline"), read_documents(spark, sf_dir)
     for _, stage in STAGES:
         previous, docs = docs, scratch.store(stage(spark, docs, sf_dir))
