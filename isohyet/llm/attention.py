@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from isohyet.llm.arrays import bounds_of, from_binary, owners, ranges
 from isohyet.llm.vocabulary import Vocabulary
@@ -58,10 +59,8 @@ class Network:
     def __init__(self, vocabulary: Vocabulary, counts: np.ndarray, shape: Shape):
         self.shape, self.end_id = shape, vocabulary.end_id
         frequency, classes = (counts + 0.01) / (counts + 0.01).sum(), shape.byte_classes
-        data, bounds = from_binary(vocabulary.surfaces)
         self._first, self._second = (
-            _frequent(np.where(np.diff(bounds) > n, data.take(bounds[:-1] + n, mode="clip"), 0), frequency, classes - 1)
-            for n in range(2)
+            _frequent(_byte_at(vocabulary.surfaces, place), frequency, classes - 1) for place in range(2)
         )
         cell = self._first * classes + self._second
         rank = _frequent(np.arange(len(counts)), frequency, shape.embedded_pieces)
@@ -110,9 +109,11 @@ class Network:
         firsts, seconds = np.vsplit(_exp(weights["output"] @ hidden), 2)
         by_first = firsts * (self._cell_mass @ seconds)
         total = by_first.sum(axis=0)
-        first, second = (table.take(wanted) * len(wanted) + np.arange(len(wanted)) for table in (self._first, self._second))
+        first = self._first.take(wanted) * len(wanted) + np.arange(len(wanted))
+        second = self._second.take(wanted) * len(wanted) + np.arange(len(wanted))
         if not learn:
-            logs = np.log(firsts.take(first) / total * seconds.take(second)) + self._log_frequency.take(wanted)
+            gain = firsts.take(first) / total * seconds.take(second)
+            logs = self._log_frequency.take(wanted) + np.log(gain)
             return np.where(wanted == NO_TARGET, 0, logs).reshape(targets.shape)
 
         counted = wanted != NO_TARGET
@@ -153,6 +154,12 @@ class Adam:
             self.weights[name] -= rate * mean / (np.sqrt(variance) + 1e-6)
 
 
+def _byte_at(surfaces: pa.Array, place: int) -> np.ndarray:
+    """Each piece's byte at a place; 0 for a piece that is shorter."""
+    data, bounds = from_binary(surfaces)
+    return np.where(np.diff(bounds) > place, data.take(bounds[:-1] + place, mode="clip"), 0)
+
+
 def _frequent(labels: np.ndarray, frequency: np.ndarray, limit: int) -> np.ndarray:
     """Renumber labels by their total frequency, giving ``limit`` to all but the most frequent."""
     order = np.argsort(-np.bincount(labels, frequency), kind="stable")

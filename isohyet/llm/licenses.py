@@ -45,7 +45,7 @@ def scan(
     threshold: float = 0.85,
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """Give every row the licence ``matches`` in its whole text, and the ``license`` and ``dice`` of the first.
+    """Give every row the ``matches`` in its whole text, and the ``license`` and ``dice`` of the first.
 
     Case, punctuation, line breaks and non-ASCII characters are ignored. Matches come strongest first, by
     Dice times shared bigrams, then by the order of the templates. A licence is listed once, and never for a
@@ -109,7 +109,8 @@ class TemplateIndex:
             if dice >= self._threshold:
                 place = int(words.starts[own][first]), int(words.ends[own][last + 1])
                 text_start = int(from_binary(texts)[1][row])
-                matches[row].append(Match(self._licenses[template], dice, shared, *(n - text_start for n in place)))
+                start, end = (byte - text_start for byte in place)
+                matches[row].append(Match(self._licenses[template], dice, shared, start, end))
         return [_strongest(found) for found in matches]
 
     def _candidates(self, text: np.ndarray, bigram: np.ndarray) -> list[tuple[int, int]]:
@@ -121,7 +122,9 @@ class TemplateIndex:
         enough = pairs[shared >= self._fewest[pairs % len(self._sets)]]
         return [divmod(pair, len(self._sets)) for pair in enough.tolist()]
 
-    def _best_passage(self, template: int, words: np.ndarray, bigram: np.ndarray) -> tuple[float, int, int, int]:
+    def _best_passage(
+        self, template: int, words: np.ndarray, bigram: np.ndarray
+    ) -> tuple[float, int, int, int]:
         """The highest Dice of any passage with the required phrases, its overlap, and its outer bigrams."""
         best, count = (0.0, 0, 0, 0), len(bigram)
         shared = find(self._sets[template], bigram) >= 0
@@ -145,7 +148,8 @@ class TemplateIndex:
             if ((sizes[:, -1] <= self._most[template]) & (last[:, -1] < count - 1)).any():
                 reach *= 2
                 continue
-            dice = 2 * overlaps / (sizes + len(self._sets[template])) * (last >= complete_at[: len(first), None])
+            complete = last >= complete_at[: len(first), None]
+            dice = complete * 2 * overlaps / (sizes + len(self._sets[template]))
             at = np.unravel_index(dice.argmax(), dice.shape)
             if dice[at] > best[0]:
                 best = float(dice[at]), int(overlaps[at]), first[at[0], 0], last[at]

@@ -106,7 +106,8 @@ def _trained_on(tokens: DataFrame, model: Model, rate: float, seed: int) -> Mode
     (seen,), *sums = np.split(_summed(tokens, run, sizes[-1]), sizes[:-1])
     if not seen:
         return model
-    means = ((total / seen).astype(old.dtype).reshape(old.shape) for total, old in zip(sums, model.weights.values()))
+    shapes = (values.shape for values in model.weights.values())
+    means = ((total / seen).astype(np.float32).reshape(shape) for total, shape in zip(sums, shapes))
     return Model(network, dict(zip(model.weights, means)), model.id_type)
 
 
@@ -122,5 +123,6 @@ def _summed(tokens: DataFrame, kernel, size: int) -> np.ndarray:
     count = ids.rdd.getNumPartitions()
     while count > 1:
         parents = vectors.withColumn("parent", F.expr(f"task DIV {_VECTORS_PER_SUM}"))
-        vectors, count = map_groups(parents, "parent", add, "task bigint, vector binary"), -(-count // _VECTORS_PER_SUM)
+        vectors = map_groups(parents, "parent", add, "task bigint, vector binary")
+        count = -(-count // _VECTORS_PER_SUM)
     return sum((np.frombuffer(row.vector) for row in vectors.collect()), np.zeros(size))

@@ -74,7 +74,8 @@ def plan_mix(
         return rows.withColumnRenamed("source", "own").join(lookup, F.expr("own <=> source")).drop("own")
 
     seats = _seats(sources, shard_blocks, scratch)
-    chosen = _drawn_blocks(sources, max_epochs, block_words, seed, scratch).join(seats, ["source_rank", "draw"])
+    drawn = _drawn_blocks(sources, max_epochs, block_words, seed, scratch)
+    chosen = drawn.join(seats, ["source_rank", "draw"])
     order = F.asc_nulls_last("source"), F.xxhash64(F.lit(seed), "row_key"), "row_id"
     line = with_source(numbered(sized, scratch, *order, words_before="size"))
     spans = scratch.store(_spans(line, chosen, max_epochs, block_words))
@@ -111,7 +112,8 @@ def _sources(
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     sizes = sizes.withColumn("cap", F.col("source_size") * max_epochs)
     sizes = sizes.withColumn("blocks", F.expr(f"(cap + {block_words - 1}) DIV {block_words}"))
-    ranked = numbered(sizes, scratch, F.asc_nulls_last("source"), line_start="source_size", first_block="blocks")
+    by_name = F.asc_nulls_last("source")
+    ranked = numbered(sizes, scratch, by_name, line_start="source_size", first_block="blocks")
     ranked = ranked.withColumnRenamed("row_index", "source_rank")
     sources = scratch.store(ranked.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0))))
     target = F.least(F.col("weight") * _words_per_weight(sources, total_share), F.col("cap"))
@@ -136,7 +138,7 @@ def _words_per_weight(sources: DataFrame, total_share: float) -> float:
 def _blocks(sources: DataFrame) -> DataFrame:
     """A row for every ``block`` of every source, a large source's spread over many tasks."""
     step = _BLOCKS_PER_TASK_ROW
-    starts = sources.where("blocks > 0").withColumn("start", F.expr(f"explode(sequence(0, blocks - 1, {step}))"))
+    starts = sources.where("blocks > 0").selectExpr("*", f"explode(sequence(0, blocks - 1, {step})) AS start")
     spread = starts.repartition(shuffle_partitions(sources.sparkSession), "source_rank", "start")
     return spread.withColumn("block", F.expr(f"explode(sequence(start, least(start + {step}, blocks) - 1))"))
 
@@ -150,7 +152,9 @@ def _seats(sources: DataFrame, shard_blocks: int, scratch: Scratch) -> DataFrame
     return won.selectExpr("source_rank", "draw", f"row_index DIV {shard_blocks} AS shard")
 
 
-def _drawn_blocks(sources: DataFrame, max_epochs: int, block_words: int, seed: int, scratch: Scratch) -> DataFrame:
+def _drawn_blocks(
+    sources: DataFrame, max_epochs: int, block_words: int, seed: int, scratch: Scratch
+) -> DataFrame:
     """The seeded order in which each source offers its blocks. A short last block comes last."""
     first_word = F.col("block") * block_words
     is_short = first_word + block_words > F.col("cap")

@@ -12,7 +12,7 @@ from isohyet.functions.columns import ColumnOrName
 from isohyet.llm.scratch import Scratch
 
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
-_PLACE_MASK = (1 << 33) - 1
+_ROWS_PER_RANGE = 1 << 33
 
 
 def numbered(rows: DataFrame, scratch: Scratch, *order: ColumnOrName, **totals: str) -> DataFrame:
@@ -20,11 +20,8 @@ def numbered(rows: DataFrame, scratch: Scratch, *order: ColumnOrName, **totals:
 
     The rows are sorted into ranges and stored. Only one total for each range reaches the application.
     """
-    placed = scratch.store(
-        rows.orderBy(*order).withColumns(
-            {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)}
-        )
-    )
+    place = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id() % _ROWS_PER_RANGE}
+    placed = scratch.store(rows.orderBy(*order).withColumns(place))
     sums = placed.groupBy("_range").agg(F.count("*"), *map(F.sum, totals.values())).collect()
 
     def before_range(field: int) -> Column:

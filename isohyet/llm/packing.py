@@ -82,7 +82,8 @@ def unpack(matrices: DataFrame) -> DataFrame:
                 ids, bounds = load_matrix(matrix["input_ids"]), np.array(matrix["cu_seqlens"])
                 sequence, start = np.divmod(bounds[:-1], ids.shape[1])
                 origin = matrix["doc_ids"], matrix["doc_offsets"], np.diff(bounds)
-                yield *origin, [matrix["matrix_id"]] * len(start), sequence, start, to_binary(ids.ravel(), bounds)
+                place = [matrix["matrix_id"]] * len(start), sequence, start
+                yield *origin, *place, to_binary(ids.ravel(), bounds)
 
     needed = matrices.select("matrix_id", "cu_seqlens", "doc_ids", "doc_offsets", "input_ids")
     return map_batches(needed, run, _SEGMENTS).where(f"doc_offset != {PADDING}")
@@ -149,7 +150,10 @@ def _pools(
         yield pa.concat_arrays(docs), np.concatenate(tokens), np.concatenate(sizes)
 
 
-def _matrices(docs: pa.Array, tokens: np.ndarray, sizes: np.ndarray, width: int, pad_id: int) -> Iterator[tuple]:
+def _matrices(
+    docs: pa.Array, tokens: np.ndarray, sizes: np.ndarray, width: int, pad_id: int
+) -> Iterator[tuple]:
+    """Cut one pool's documents into segments, pack those, and give the cells of each matrix."""
     cuts = -(-sizes // width)
     doc = owners(bounds_of(cuts))
     offset = ranges(np.zeros_like(cuts), cuts) * width

@@ -20,16 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.llm.arrays import (
-    bounds_of,
-    from_binary,
-    from_lists,
-    portions,
-    ranges,
-    run_sums,
-    to_binary,
-    to_lists,
-)
+from isohyet.llm.arrays import bounds_of, from_binary, from_lists, portions, ranges, run_sums, to_binary
 from isohyet.llm.corpus import Columns, annotate
 from isohyet.llm.vocabulary import Vocabulary, extended, slot_table, slots
 
@@ -75,8 +66,10 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, *, keep: Sequence[str] = ("d
     return annotate(rows, run, "text string", keep, of=F.col("token_ids"))
 
 
-def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary, *, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """As :func:`encode`, with ``n_tokens``, and whether the ``round_trip`` by :func:`decode` gives the text."""
+def encode_and_verify(
+    docs: DataFrame, vocabulary: Vocabulary, *, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """As :func:`encode`, with ``n_tokens``, and whether the ``round_trip`` gives the text again."""
     encoded = encode(docs.withColumn("_sha256", F.sha2("text", 256)), vocabulary, keep=[*keep, "_sha256"])
     checks = {
         "n_tokens": F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("bigint"),

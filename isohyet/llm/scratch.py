@@ -38,7 +38,8 @@ class Scratch:
         """Compute ``rows`` once, free the shuffle files that this took, and return the stored rows."""
         path = f"{self._folder}/{next(self._numbers)}"
         with session_setting(self._spark, _SHUFFLE_CLEANUP, "true"):
-            self._in_few_files(rows).write.save(path, "parquet", partitionBy=list(partition_by), **LARGE_CELLS)
+            writer = self._in_few_files(rows).write.options(**LARGE_CELLS)
+            writer.parquet(path, partitionBy=list(partition_by))
         stored = self._spark.read.schema(rows.schema).parquet(path)
         self._tables.append((stored, path))
         return stored
@@ -51,7 +52,7 @@ class Scratch:
                 located.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(located, True)
 
     def _in_few_files(self, rows: DataFrame) -> DataFrame:
-        """Gather what is made from little input, rather than leave a tiny file for every shuffle partition."""
+        """Gather what is made from little input, rather than leave a tiny file per shuffle partition."""
         inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
         size = sum(int(inputs.apply(n).computeStats().sizeInBytes()) for n in range(inputs.size()))
         files = max(self._spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_FILE)

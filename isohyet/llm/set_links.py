@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from isohyet.functions.columns import named
 from isohyet.llm.arrays import in_longer_run, owners, run_heads
 from isohyet.llm.corpus import Columns, map_groups
 from isohyet.llm.scratch import Scratch
@@ -72,7 +73,7 @@ def spanning_links(
 def _blocks(members: DataFrame, keys: list[str], scratch: Scratch, **also) -> DataFrame:
     """Deal the members of each key into ``blocks`` lists of ``vertices`` that weigh about 1 or less."""
     summaries = {"blocks": F.ceil(F.sum("weight")), **also}
-    groups = scratch.store(members.groupBy(keys).agg(*(value.alias(name) for name, value in summaries.items())))
+    groups = scratch.store(members.groupBy(keys).agg(*named(**summaries)))
     dealt = members.join(groups, keys).withColumn("block", F.pmod(F.xxhash64("vertex"), "blocks"))
     return dealt.groupBy(*keys, *summaries, "block").agg(F.collect_list("vertex").alias("vertices"))
 
@@ -85,8 +86,9 @@ def _remaining_tiles(blocks: DataFrame, forest: DataFrame, members: DataFrame, s
     reached = scratch.store(reached.groupBy("group", "vertex").agg(F.min("pivot").alias("pivot")))
     main = scratch.store(reached.groupBy("group").agg(F.mode("pivot", deterministic=True).alias("main")))
     # A crowd fills many groups. Those with the same main pivot are taken together, so that it is read once.
-    united = reached.join(members, ["group", "vertex"]).join(main, "group").groupBy(F.col("main").alias("group"), "vertex")
-    sided = scratch.store(united.agg(F.expr("bool_or(pivot <=> main) AS inside"), F.max("weight").alias("weight")))
+    united = reached.join(members, ["group", "vertex"]).join(main, "group").withColumn("group", F.col("main"))
+    sides = named(inside="bool_or(pivot <=> main)", weight="max(weight)")
+    sided = scratch.store(united.groupBy("group", "vertex").agg(*sides))
     blocks = scratch.store(_blocks(sided, ["group", "inside"], scratch))
     outside = blocks.where("NOT inside").selectExpr("group", "block AS own_block", "vertices AS own")
     pairs = outside.join(blocks, "group").where("inside OR block >= own_block")
@@ -100,7 +102,8 @@ def _leaders(tokens: np.ndarray, bounds: np.ndarray, threshold: Fraction) -> np.
     shared = in_longer_run(heads)
     owner, token = owners(bounds)[order[shared]], heads[shared].cumsum() - 1
     # A set that shares too few of its tokens with all others together is similar to none.
-    is_hopeful = np.bincount(owner, minlength=len(sizes)) * threshold.denominator >= sizes * threshold.numerator
+    sharing = np.bincount(owner, minlength=len(sizes))
+    is_hopeful = sharing * threshold.denominator >= sizes * threshold.numerator
     hopeful = np.flatnonzero(is_hopeful)
     row, token = np.searchsorted(hopeful, owner[is_hopeful[owner]]), token[is_hopeful[owner]]
 

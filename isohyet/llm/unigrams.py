@@ -26,7 +26,7 @@ def unigram_scores(
 
     A text's ``n_tokens`` are its words, A to Z in lower case, and one end, which is all that a null text has.
     ``n_known`` of them occur in training. ``base_score`` sums log10((count + 1) / (all + distinct + 1)).
-    The counts of at most ``common_words`` short words go to every task; all other words meet theirs in a join.
+    The counts of at most ``common_words`` short words go to every task; other words meet theirs in a join.
     """
     scratch = Scratch(docs.sparkSession, "unigrams")
     counts = scratch.store(_word_counts(training))
@@ -44,7 +44,8 @@ def unigram_scores(
         return np.diff(split.bounds) + 1, run_sums(~rare, split.bounds), run_sums(logs, split.bounds), others
 
     schema = "n_tokens bigint, n_known bigint, base_score double, _rare array<binary>"
-    rows = scratch.store(annotate(docs, run, schema, keep, batch_bytes=_BATCH_BYTES).withColumn("_row", F.monotonically_increasing_id()))
+    rows = annotate(docs, run, schema, keep, batch_bytes=_BATCH_BYTES)
+    rows = scratch.store(rows.withColumn("_row", F.monotonically_increasing_id()))
     rare = rows.select("_row", F.explode("_rare").alias("word")).join(counts.hint("merge"), "word")
     added = rare.groupBy("_row").agg(F.count("*").alias("_known"), F.expr("sum(log10(count + 1)) AS _logs"))
     denominator = words + ends + distinct + (ends > 0) + 1
@@ -70,7 +71,9 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 
 def _most_common(counts: DataFrame, limit: int) -> pa.Table:
     """The short words above the least count that leaves ``limit`` at most, found from a histogram."""
-    short = counts.where(F.length("word") <= _COMMON_WORD_BYTES).withColumn("bin", F.floor(4 * F.log2("count")))
+    short = counts.where(F.length("word") <= _COMMON_WORD_BYTES)
+    short = short.withColumn("bin", F.floor(4 * F.log2("count")))
     histogram = sorted(short.groupBy("bin").count().collect(), reverse=True)
-    too_many = [row.bin for row, total in zip(histogram, np.cumsum([size for _, size in histogram])) if total > limit]
+    totals = np.cumsum([size for _, size in histogram])
+    too_many = [row.bin for row, total in zip(histogram, totals) if total > limit]
     return short.where(F.col("bin") > max(too_many, default=-1)).drop("bin").toArrow()

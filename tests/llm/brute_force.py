@@ -40,7 +40,7 @@ def components(vertices: Iterable[Hashable], links: Iterable[tuple]) -> dict:
     return {vertex: root(vertex) for vertex in parent}
 
 
-def near_duplicates(texts: dict[int, str | None], width: int, threshold: Fraction) -> dict[int, tuple[int, int]]:
+def near_duplicates(texts: dict, width: int, threshold: Fraction) -> dict[int, tuple[int, int]]:
     """The number of shingles and the component of each document."""
     sets = {doc: shingles(text, width) for doc, text in texts.items()}
     holders, links = defaultdict(list), []

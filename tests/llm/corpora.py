@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMA = pa.schema(
-    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+    {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
 )
 
 # Names that the operators use for results or along the way.

@@ -6,12 +6,13 @@ from collections import Counter
 
 import pytest
 
+from isohyet import cli
 from isohyet.llm import jobs
 from isohyet.llm.sql import statement
 from tests.comparing import as_table, assert_same_rows, query
 from tests.llm.corpora import odd_rows
 
-JOBS = [job for job in vars(jobs).values() if getattr(job, "__module__", None) == jobs.__name__]
+JOBS = list(cli.jobs([jobs]).values())
 
 # What each job says about the row whose text is null.
 FOR_NULL_TEXT = {
@@ -46,3 +47,8 @@ def test_an_empty_table_gives_no_rows(spark, empty_corpus, overlapped, job):
 def test_a_job_gives_what_its_sql_does(spark, small_corpus, overlapped, job):
     result = overlapped(lambda job: as_table(job(spark, small_corpus)))
     assert_same_rows(result, query(small_corpus, statement(job.__name__)))
+
+
+def test_the_command_line_offers_the_jobs_options():
+    options = cli.build_parser([jobs]).parse_args(["source_mix", "corpus", "--weights", "3", "0.5"])
+    assert (options.job, options.weights) == ("source_mix", [3, 0.5])

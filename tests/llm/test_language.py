@@ -25,23 +25,28 @@ def test_held_out_documents_get_their_language(spark, sample_source):
 
 
 def test_with_all_examples_as_landmarks_it_is_exact_kernel_ridge_regression(spark, model):
-    def kernel(first, second):
-        a, b = ({data[at : at + n] for n in range(1, 5) for at in range(len(data) - n + 1)} for data in (first, second))
+    def ngrams(text):
+        data = f" {text} ".encode()
+        return {data[at : at + n] for n in range(1, 5) for at in range(len(data) - n + 1)}
+
+    def kernel(a, b):
         return len(a & b) / (len(a) * len(b)) ** 0.5
 
-    known = [f" {text} ".encode() for _, text, _ in EXAMPLES]
+    known = [ngrams(text) for _, text, _ in EXAMPLES]
     gram = np.array([[kernel(a, b) for b in known] for a in known])
     labels = [[lang == name for name in SYLLABLES] for *_, lang in EXAMPLES]
     coefficients = np.linalg.solve(gram + 0.1 * np.eye(len(known)), labels)
     probes = [prose("new", 8, syllables) for syllables in SYLLABLES.values()]
-    wanted = (np.array([[kernel(f" {text} ".encode(), b) for b in known] for text in probes]) @ coefficients).max(axis=1)
+    likeness = np.array([[kernel(ngrams(text), b) for b in known] for text in probes])
+    wanted = (likeness @ coefficients).max(axis=1)
     _, languages, scores = zip(*values(language.identify(documents(spark, enumerate(probes)), model)))
     assert list(languages) == model.languages == list(SYLLABLES)
     assert scores == pytest.approx(wanted, abs=0.02)
 
 
 def test_the_whole_text_decides_and_only_letters_count(spark, model):
-    texts = [f"{prose(1, 3000, SYLLABLES['xa'])} {prose(2, 9000, SYLLABLES['xb'])}", "12 ½ ?!", None, "СТАКО"]
+    mixed = f"{prose(1, 3000, SYLLABLES['xa'])} {prose(2, 9000, SYLLABLES['xb'])}"
+    texts = [mixed, "12 ½ ?!", None, "СТАКО"]
     found = language.identify(documents(spark, enumerate(texts)), model)
     assert [lang for _, lang, _ in values(found)] == ["xb", "und", "und", "xc"]
 

@@ -27,7 +27,7 @@ def found_in(*texts: str) -> list[list[str]]:
 
 def test_just_the_notices_of_the_sample_corpus_are_found(spark, sample_source):
     texts = texts_of(sample_source)
-    found = {doc: set(names) for doc, names in values(jobs.license_scan(spark, sample_source), "doc_id", "licenses")}
+    found = {row.doc_id: set(row.licenses) for row in jobs.license_scan(spark, sample_source).collect()}
     plain = {doc: " ".join(licenses.normalised_words(text)) for doc, text in texts.items()}
     keys = {" ".join(licenses.normalised_words(notice)): name for notice, name in NOTICES.items()}
     assert found == {doc: {name for key, name in keys.items() if key in text} for doc, text in plain.items()}
@@ -36,7 +36,7 @@ def test_just_the_notices_of_the_sample_corpus_are_found(spark, sample_source):
 
 def test_every_template_is_told_from_all_others_inside_a_comment():
     templates = built_in()
-    wrapped = (prose(1) + "\n * ".join(["", *template.text.upper().split(), prose(2)]) for template in templates)
+    wrapped = ("\n * ".join([prose(1), *template.text.upper().split(), prose(2)]) for template in templates)
     assert found_in(*wrapped) == [[template.license] for template in templates]
 
 
@@ -58,8 +58,9 @@ def test_the_bounds_lose_no_passage_that_trying_all_finds(threshold):
         texts = [rng.choices("abcdef", [20, 2, 2, 2, 2, 1], k=rng.randrange(50)) for _ in range(10)]
         index = licenses.TemplateIndex([Template("T", " ".join(template))], threshold)
         for text, matches in zip(texts, index.search(binary(map(" ".join, texts)))):
-            passages, own = (set(pairwise(text[a:b])) for a, b in combinations(range(len(text) + 1), 2)), set(pairwise(template))
-            best = max((2 * len(own & passage) / (len(own) + len(passage)) for passage in passages), default=0)
+            own = set(pairwise(template))
+            passages = (set(pairwise(text[a:b])) for a, b in combinations(range(len(text) + 1), 2))
+            best = max((2 * len(own & other) / (len(own) + len(other)) for other in passages), default=0)
             assert [match.dice for match in matches] == [best] * (best >= threshold)
 
 

@@ -43,11 +43,13 @@ def test_windows_score_each_token_once_after_its_own_predecessors(overlap):
 def test_the_probabilities_of_all_pieces_add_up_to_one(vocabulary, network, weights):
     inputs = np.tile([5, 900, 31_000, 7, 2], (len(vocabulary), 1))
     targets = np.repeat(np.arange(len(vocabulary))[:, None], 5, axis=1)
-    assert np.exp(network.log_probabilities(weights, inputs, targets)).sum(axis=0) == pytest.approx(1, abs=1e-5)
+    probabilities = np.exp(network.log_probabilities(weights, inputs, targets))
+    assert probabilities.sum(axis=0) == pytest.approx(1, abs=1e-5)
 
 
 def test_a_position_sees_earlier_inputs_and_no_later_ones(network, weights):
-    inputs, targets = np.array([[272, 300, 400, 500, 600], [272, 300, 28_723, 500, 600]]), np.full((2, 5), 700)
+    inputs = np.array([[272, 300, 400, 500, 600], [272, 300, 28_723, 500, 600]])
+    targets = np.full((2, 5), 700)
     first, second = network.log_probabilities(weights, inputs, targets)
     assert np.isclose(first, second, rtol=0, atol=1e-12).tolist() == [True, True, False, False, False]
 
@@ -58,7 +60,8 @@ def test_the_gradient_is_that_of_finite_differences(network, weights):
     targets[::3, 3:] = NO_TARGET
     for name, gradient in network.gradient(weights, inputs, targets).items():
         nudge = rng.normal(0, 1e-6, gradient.shape)
-        up, down = (network.log_probabilities(weights | {name: weights[name] + d}, inputs, targets) for d in (nudge, -nudge))
+        up = network.log_probabilities(weights | {name: weights[name] + nudge}, inputs, targets)
+        down = network.log_probabilities(weights | {name: weights[name] - nudge}, inputs, targets)
         assert (down - up).sum() / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-3), name
 
 
@@ -78,9 +81,11 @@ def test_a_trained_model_prefers_unseen_prose_to_the_same_pieces_shuffled(spark,
     tokens = lm_scoring.tokenize(documents(spark, [(n, prose(n, 2000)) for n in range(150)]), vocabulary)
     model, unseen = lm_scoring.train(tokens.where("doc_id >= 5"), vocabulary), tokens.where("doc_id < 5")
     rng = np.random.default_rng(0)
-    rows = [(doc, rng.permutation(np.frombuffer(ids, "<u2")).tobytes()) for doc, ids in values(unseen, "doc_id", "ids")]
+    pieces = [(doc, np.frombuffer(ids, vocabulary.id_type)) for doc, ids in values(unseen, "doc_id", "ids")]
+    rows = [(doc, rng.permutation(ids).tobytes()) for doc, ids in pieces]
     shuffled = spark.createDataFrame(rows, "doc_id bigint, ids binary")
-    for (_, count, good), (_, _, bad) in zip(*(values(lm_scoring.score(ids, model)) for ids in (unseen, shuffled))):
+    scores = [values(lm_scoring.score(ids, model)) for ids in (unseen, shuffled)]
+    for (_, count, good), (_, _, bad) in zip(*scores, strict=True):
         assert bad + 0.1 * count < good < 0
 
 
@@ -90,7 +95,8 @@ def test_the_job_gives_the_word_frequency_scores_of_its_sql(spark, small_corpus)
     result = as_table(jobs.language_model_scores(spark, small_corpus))
     assert_same_rows(result.select(wanted.column_names), wanted)
     rows = result.to_pandas()
-    assert sorted(rows.doc_id[rows.held_out]) == held_out and (np.isfinite(rows.score) & (rows.score < 0)).all()
+    assert sorted(rows.doc_id[rows.held_out]) == held_out
+    assert (np.isfinite(rows.score) & (rows.score < 0)).all()
 
 
 @pytest.mark.parametrize("common_words", [0, 300])

@@ -66,7 +66,8 @@ def test_only_the_seed_changes_what_is_taken(spark, mix):
 
 def test_the_mixed_documents_hold_just_the_taken_words(spark, mix):
     found, texts = Counter(), {doc: text for doc, text, *_ in ROWS}
-    for doc, text, n_chars in values(mixing.mixed_documents(documents(spark, ROWS), mix), "doc_id", "text", "n_chars"):
+    mixed = mixing.mixed_documents(documents(spark, ROWS), mix)
+    for doc, text, n_chars in values(mixed, "doc_id", "text", "n_chars"):
         original = iter(words(texts[doc]))
         assert n_chars == len(text) and all(word in original for word in words(text))
         found[doc] += len(words(text))

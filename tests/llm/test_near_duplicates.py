@@ -25,7 +25,8 @@ def test_no_choice_of_errors_within_the_radius_spoils_every_key(scheme):
 
 def test_signatures_differ_as_often_as_the_radius_assumes():
     scheme, count = MinHash(shingle_words=1), 2000
-    texts = [" ".join(f"w{pair}.{n}" for n in range(first, first + 90)) for pair in range(count) for first in (0, 10)]
+    spans = range(0, 90), range(10, 100)
+    texts = [" ".join(f"w{pair}.{n}" for n in span) for pair in range(count) for span in spans]
     signatures = scheme.signatures(*scheme.shingles(binary(texts)))
     distances = (signatures[::2] != signatures[1::2]).sum(axis=1)
     assert distances.mean() == pytest.approx(128 * 0.2, abs=0.4)
@@ -48,7 +49,8 @@ def test_crowds_chains_and_the_exact_threshold_across_many_blocks(spark):
     crowd = [edited(prose("crowd", 150), n, n % 7) for n in range(150)]
     chain = [" ".join(prose("chain", 600).split()[n : n + 100]) for n in range(0, 500, 10)]
     boilerplate = [f"{prose('shared', 80)} {prose(n, 10 + n)}" for n in range(40)]
-    edge = [" ".join(f"{name}{n}" for n in range(count + 4)) for name, least in (("a", 80), ("b", 79)) for count in (100, least)]
+    sizes = ("a", 100), ("a", 80), ("b", 100), ("b", 79)
+    edge = [" ".join(f"{name}{n}" for n in range(shingles + 4)) for name, shingles in sizes]
     texts = [*crowd, *chain, *boilerplate, *edge, *ODD_TEXTS]
     random.Random(0).shuffle(texts)
     groups = find_groups(documents(spark, enumerate(texts)), block_members=16)

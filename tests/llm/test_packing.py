@@ -40,7 +40,8 @@ def test_written_matrices_hold_every_token_once_and_little_padding(spark, small_
         ids, positions = packing.load_matrix(matrix.input_ids), packing.load_matrix(matrix.position_ids)
         assert ids.shape == positions.shape == (len(ids), width)
         assert set(range(0, ids.size + 1, width)) <= set(matrix.cu_seqlens)
-        assert positions.ravel().tolist() == [n for length in np.diff(matrix.cu_seqlens) for n in range(length)]
+        lengths = np.diff(matrix.cu_seqlens)
+        assert positions.ravel().tolist() == [n for length in lengths for n in range(length)]
         cells += ids.size
     assert sum(map(len, wanted.values())) > 0.97 * cells
 
@@ -49,7 +50,9 @@ def test_several_pools_and_matrices_of_a_task_have_distinct_ids(spark, small_cor
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 190)
     docs = read_documents(session, small_corpus).coalesce(1)
-    segments = values(packing.unpack(packing.pack(docs, vocabulary, pool_tokens=1)), "matrix_id", "sequence", "start", "n_tokens")
+    matrices = packing.pack(docs, vocabulary, pool_tokens=1)
+    segments = values(packing.unpack(matrices), "matrix_id", "sequence", "start", "n_tokens")
     assert len({segment[0] for segment in segments}) >= 3
     assert len({segment[:3] for segment in segments}) == len(segments)
-    assert sum(segment[3] for segment in segments) == sum(len(ids or []) + 1 for _, ids in values(pieces.encode(docs, vocabulary)))
+    encoded = values(pieces.encode(docs, vocabulary))
+    assert sum(segment[3] for segment in segments) == sum(len(ids or []) + 1 for _, ids in encoded)

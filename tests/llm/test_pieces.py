@@ -28,14 +28,15 @@ def encoded(vocabulary: Vocabulary, texts: list[str]) -> list[list[int]]:
 
 def test_a_corpus_gets_the_librarys_ids_and_decodes_exactly(spark, small_corpus, library):
     texts = texts_of(small_corpus)
-    for doc, ids, round_trip in values(jobs.piece_round_trip(spark, small_corpus), "doc_id", "token_ids", "round_trip"):
+    result = jobs.piece_round_trip(spark, small_corpus)
+    for doc, ids, round_trip in values(result, "doc_id", "token_ids", "round_trip"):
         assert round_trip
         assert texts[doc] is None or "▁" in texts[doc] or ids == library.encode(texts[doc])
 
 
 def test_joined_pieces_and_long_runs_are_cut_as_the_library_cuts_them(vocabulary, library):
     rng, known = random.Random(0), [library.id_to_piece(n).replace("▁", " ") for n in range(259, 32000)]
-    texts = ["".join(rng.choices(common, k=5)) for common in (known[:300], known[:3000], known) for _ in range(3000)]
+    texts = ["".join(rng.choices(known[:count], k=5)) for count in (300, 3000, None) for _ in range(3000)]
     texts += [character * count + "a" for character in " -=*a." for count in range(70)]
     assert encoded(vocabulary, texts) == library.encode(texts)
 
@@ -52,12 +53,13 @@ def test_a_unigram_model_gets_its_most_likely_segmentation(tmp_path):
     rng = random.Random(1)
     texts = sorted({"".join(rng.choices("abc", k=rng.randint(2, 5))) for _ in range(60)} | {*"abc▁", "▁a"})
     entries = [(b"<unk>", 0, 2), *((text.encode(), -rng.uniform(1, 9), 1) for text in texts)]
-    fields = [b"\n%c%s\x15%s\x18%c" % (len(text), text, struct.pack("<f", score), kind) for text, score, kind in entries]
+    layout = b"\n%c%s\x15%s\x18%c"
+    fields = [layout % (len(text), text, struct.pack("<f", score), kind) for text, score, kind in entries]
     path = tmp_path / "unigram.model"
     path.write_bytes(b"".join(b"\n%c%s" % (len(field), field) for field in fields))
 
     vocabulary, model = Vocabulary.load(str(path)), SentencePieceProcessor(str(path))
-    samples = [" ".join("".join(rng.choices("abc", k=rng.randint(1, 14))) for _ in range(3)) + "z" for _ in range(300)]
+    samples = [f"a{''.join(rng.choices([*'abcabc', ' a', ' c'], k=25))}z" for _ in range(300)]
     for ours, theirs in zip(encoded(vocabulary, samples), model.encode(samples)):
         assert model.decode(ours) == model.decode(theirs)
         assert vocabulary.scores[ours].sum() == pytest.approx(vocabulary.scores[theirs].sum())

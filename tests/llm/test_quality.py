@@ -28,7 +28,7 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
 
 
 def test_the_order_follows_rejections_per_cost_among_the_documents_left():
-    rejected = np.array([[1, 1, 1, 1, 0, 0], [1, 1, 1, 0, 0, 0], [1, 1, 1, 0, 0, 0], [0, 0, 0, 0, 1, 0]], bool)
+    rejected = np.array([[1, 1, 1, 1, 0], [1, 1, 1, 0, 0], [1, 1, 1, 0, 0], [0, 0, 0, 0, 1]], bool)
     assert quality.cheapest_order(np.array([10, 1, 1.5, 2]), rejected) == [1, 3, 0, 2]
 
 
@@ -43,11 +43,13 @@ def test_a_costly_rule_runs_last_and_sees_only_survivors(spark):
     rules = [Rule("costly", costly), Rule("cheap", lambda measured: measured["n_words"] < 8)]
     judged = quality.judge(documents(spark, [(n, prose(n, n)) for n in range(12)]), rules)
     seen.value = 0
-    assert [rule for _, rule in values(judged, "doc_id", "rejected_by")] == ["cheap"] * 8 + ["costly"] * 2 + [None] * 2
+    blamed = [rule for _, rule in values(judged, "doc_id", "rejected_by")]
+    assert blamed == ["cheap"] * 8 + ["costly"] * 2 + [None] * 2
     assert seen.value == 4
 
 
 def test_verdicts_agree_with_the_labels(spark, sample_source):
-    agreement = "SELECT avg((kept = (quality = 1))::INTEGER) FROM result JOIN labels USING (doc_id) WHERE n_words >= 50"
+    agreement = """SELECT avg((kept = (quality = 1))::INTEGER)
+        FROM result JOIN labels USING (doc_id) WHERE n_words >= 50"""
     result = jobs.quality_verdicts(spark, sample_source)
     assert query(sample_source, agreement, result=result)[0][0].as_py() > 0.99
