@@ -10,6 +10,7 @@ import textwrap
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -54,25 +55,26 @@ _OPTION_STYLES = {
     LocalTime: {"type": as_datetime, "metavar": "YYYY-MM-DDThh:mm:ss"},
     Sequence[str]: {"type": str, "nargs": "+"},
     Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[float]: {"type": float, "nargs": "+"},
     Mapping[str, str]: {"type": json.loads, "metavar": "JSON"},
     Mapping[str, object]: {"type": json.loads, "metavar": "JSON"},
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by its name."""
     return {
         name: job
-        for module in _MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="isohyet", description="Weather-station analytics.")
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="isohyet", description="Run a job over the tables of a source.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("source", help="a folder of tables, catalog:<database> or a JDBC URL")
@@ -88,13 +90,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run one job, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("isohyet").setLevel(logging.INFO)
     name, source, save = (options.pop(key) for key in ("job", "source", "save"))
-    result = jobs()[name](build_session(f"isohyet {name}"), source, **options)
+    result = jobs(modules)[name](build_session(f"isohyet {name}"), source, **options)
     if save:
         write_table(result, save)
     else:

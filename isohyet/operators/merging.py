@@ -60,7 +60,8 @@ def source_changes(stored: DataFrame, merged: DataFrame, keys: Sequence[str]) ->
         "action IS NULL OR action = 'inserted' OR action = 'kept' AND NOT ours <=> theirs"
     )
     return changed.selectExpr(
-        "if(action = 'inserted', theirs, ours) AS row", "if(action = 'inserted', 'replaced', 'kept') AS action"
+        "if(action = 'inserted', theirs, ours) AS row",
+        "if(action = 'inserted', 'replaced', 'kept') AS action",
     ).select("row.*", "action")
 
 

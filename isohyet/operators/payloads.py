@@ -104,7 +104,7 @@ def flatten(parsed: DataFrame, fields: Fields, *keep: str, types: Types | None =
     A missing, mistyped or impossible value is null and leaves the rest of its row intact.
     """
     elements = parsed.select(*keep, F.posexplode("observations").alias("obs_position", "element"))
-    values = (f"{_value(field, _type(column, types))} AS {quoted(column)}" for field, column in fields.items())
+    values = (f"{_value(field, _type(name, types))} AS {quoted(name)}" for field, name in fields.items())
     return elements.selectExpr(*keep, "obs_position", *values)
 
 
@@ -160,11 +160,14 @@ def field_census(payloads: DataFrame) -> DataFrame:
             unopened = F.expr("if(json_type = 'object', to_json(value), NULL) AS unopened")
             passes.append(cut_lineage(typed.groupBy(*payload, "field", "json_type", unopened).count()))
             objects = passes[-1].where("json_type = 'object'")
-            values = objects.selectExpr(*payload, "field", "explode(array_repeat(parse_json(unopened), int(count))) AS value")
+            each = "explode(array_repeat(parse_json(unopened), int(count))) AS value"
+            values = objects.selectExpr(*payload, "field", each)
     fields = reduce(DataFrame.union, passes).where("json_type != 'object'")
     return fields.groupBy("source", "field", "json_type").agg(
         *named(
-            occurrences="sum(count)", payloads="count(DISTINCT payload_id)", first_fetched_at="min(fetched_at)"
+            occurrences="sum(count)",
+            payloads="count(DISTINCT payload_id)",
+            first_fetched_at="min(fetched_at)",
         )
     )
 
@@ -173,7 +176,10 @@ def _opened(values: DataFrame, keep: list[str]) -> DataFrame:
     """Replace each variant ``value`` that is an object by its members, whose names extend its ``field``."""
     objects = values.withColumn("members", once(F.expr("try_cast(value AS map<string, variant>)")))
     members = objects.selectExpr(
-        *keep, "field", "if(members IS NULL, value, NULL) AS plain", "explode_outer(members) AS (name, member)"
+        *keep,
+        "field",
+        "if(members IS NULL, value, NULL) AS plain",
+        "explode_outer(members) AS (name, member)",
     )
     return members.where("name IS NOT NULL OR plain IS NOT NULL").selectExpr(
         *keep, "concat_ws('.', field, name) AS field", "coalesce(member, plain) AS value"

@@ -143,7 +143,7 @@ def _per_axis(aggregate: str) -> str:
 
 
 def boxes_in_reach(sites: DataFrame, reach: float) -> tuple[DataFrame, DataFrame]:
-    """Which boxes (``level``, ``box``) hold each ``site``, and which together hold just the sites in its reach.
+    """The boxes (``level``, ``box``) that hold each ``site``, and those that hold just the sites in reach.
 
     A group of sites whose bounding box is wholly in reach is taken at once. Only a group that the edge
     of the reach runs through is opened: a cube into ever smaller parts, and at last into its sites. The
@@ -166,8 +166,10 @@ def boxes_in_reach(sites: DataFrame, reach: float) -> tuple[DataFrame, DataFrame
     unresolved, reached = with_cubes_in_reach(own, reach, side).withColumnRenamed("cube", "opened"), []
     for level in range(len(sides) + 1):
         near = unresolved.join(boxes.where(F.col("level") == level).hint(strategy), "opened")
-        reached.append(near.where(furthest <= reach).select("site", "home", "level", "box", "cube", "stations"))
-        unresolved = near.where((nearest <= reach) & (furthest > reach)).selectExpr(*own.columns, "box AS opened")
+        whole = near.where(furthest <= reach)
+        reached.append(whole.select("site", "home", "level", "box", "cube", "stations"))
+        cut = near.where((nearest <= reach) & (furthest > reach))
+        unresolved = cut.selectExpr(*own.columns, "box AS opened")
     return members.select("site", "level", "box"), reduce(DataFrame.union, reached)
 
 

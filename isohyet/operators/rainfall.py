@@ -197,8 +197,9 @@ def lead_stations(
     )
     place, partitions = ["cube", "period"], shuffle_partitions(started.sparkSession)
     crowds = followers.groupBy(place).agg(F.ceil(F.count("*") / followers_per_part).alias("parts"))
-    leaders = join_summary(leaders, crowds, place, "inner").withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
-    followers = join_summary(followers, crowds, place, "inner").withColumn("part", F.expr("pmod(xxhash64(follower_id), parts)"))
+    every, own = F.expr("explode(sequence(0, parts - 1))"), F.expr("pmod(xxhash64(follower_id), parts)")
+    leaders = join_summary(leaders, crowds, place, "inner").withColumn("part", every)
+    followers = join_summary(followers, crowds, place, "inner").withColumn("part", own)
     keys = [*place, "part"]
     return (
         leaders.repartition(partitions, *keys)

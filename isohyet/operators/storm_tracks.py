@@ -143,11 +143,12 @@ def _motion(reached: DataFrame) -> DataFrame:
         fit_r2="least((east * et + north * nt) / tt, 1)",
         fit_p_value="if(freedom > 0, pow(1 - fit_r2, freedom / 2), 1)",
     )
+    noise = "tt * (1 - fit_r2) / freedom"
     spread = "(east * east * nn - 2 * east * north * en + north * north * ee) / (ee * nn - en * en)"
     motion = {
         "speed_kmh": F.expr("1 / hypot(east, north)"),
         "heading": bearing("east", "north"),
-        "speed_error_kmh": F.expr(f"sqrt(tt * (1 - fit_r2) / freedom * {spread}) / pow(hypot(east, north), 3)"),
+        "speed_error_kmh": F.expr(f"sqrt({noise} * {spread}) / pow(hypot(east, north), 3)"),
     }
     is_clear = F.col("fit_p_value") < _SIGNIFICANCE
     return (

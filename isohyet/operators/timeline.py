@@ -80,10 +80,11 @@ def _id_quantile(rows: DataFrame, parts: int) -> Column:
     shares = F.from_json(F.lit(json.dumps([n / parts for n in range(1, parts)])), "array<double>")
     (limits,) = rows.agg(F.percentile_approx("id", shares, 20 * parts)).first()
     limits = F.from_json(F.lit(json.dumps(limits or [])), "array<bigint>")
-    steps = F.lit([1 << bit for bit in reversed(range(parts.bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda part, step: F.when(F.get(limits, part + step - 1) < F.col("id"), part + step).otherwise(part)
-    )
+
+    def bisect(part: Column, step: Column) -> Column:
+        return F.when(F.get(limits, part + step - 1) < F.col("id"), part + step).otherwise(part)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(parts.bit_length()))]), F.lit(0), bisect)
 
 
 def with_neighbors(observations: DataFrame, **neighbors: tuple[str, int]) -> DataFrame:

@@ -169,7 +169,9 @@ def run_all_reports(
 
 
 def _from(observations: DataFrame, since: LocalTime | None) -> DataFrame:
-    return observations if since is None else observations.where(F.col("obs_time_local") >= local_literal(since))
+    if since is None:
+        return observations
+    return observations.where(F.col("obs_time_local") >= local_literal(since))
 
 
 def _check_look_back(days: int) -> None:

@@ -75,7 +75,9 @@ class BatchStore:
         if len(self._recent_batches()) > settings.MAX_STORE_BATCHES.of(self.spark):
             self.compact()
 
-    def read(self, table: Table, where: Column | None = None, *, dates: Collection[str] | None = None) -> DataFrame:
+    def read(
+        self, table: Table, where: Column | None = None, *, dates: Collection[str] | None = None
+    ) -> DataFrame:
         """The table as it stands after the last batch, or only its rows ``where`` a condition holds.
 
         The condition is applied to every batch, so on a keyed table it may use key columns only. Of a
@@ -92,7 +94,8 @@ class BatchStore:
         batches = self._recent_batches()
         if not batches:
             return
-        if unnamed := set(children(self.spark, f"{self.path}/batch={batches[-1]}")) - {t.name for t in self.tables}:
+        stored = children(self.spark, f"{self.path}/batch={batches[-1]}")
+        if unnamed := set(stored) - {table.name for table in self.tables}:
             raise ValueError(f"a snapshot would leave out the tables {sorted(unnamed)}")
 
         def folded(table: Table) -> DataFrame:
@@ -142,7 +145,9 @@ class BatchStore:
         reader = self.spark.read.schema(f"{table.schema}, _batch bigint, _withdrawn boolean")
         return reader.parquet(*folders, recursiveFileLookup=True) if folders else reader.parquet().limit(0)
 
-    def _folders(self, table: Table, kind: str, numbers: list[int], dates: Collection[str] | None = None) -> list[str]:
+    def _folders(
+        self, table: Table, kind: str, numbers: list[int], dates: Collection[str] | None = None
+    ) -> list[str]:
         """A table's folders in the given batches or snapshots, oldest first."""
         folders = [f"{self.path}/{kind}={number}/{table.name}" for number in numbers]
         if not table.dated_by:

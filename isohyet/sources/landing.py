@@ -7,7 +7,6 @@ or ``observation_files``), so a job treats landed files and the table alike.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 

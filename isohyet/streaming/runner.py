@@ -96,13 +96,15 @@ def stored_on(store: BatchStore, table: Table, station_days: DataFrame) -> DataF
     """A dated table's rows on some station-days. No other date is opened, and no other row passed on."""
     days = cut_lineage(station_days.distinct())
     rows = store.read(table, dates=dates_of(days, "obs_date"))
-    return matching(rows.withColumn("obs_date", F.to_date(table.dated_by)), days, STATION_DAY).drop("obs_date")
+    dated = rows.withColumn("obs_date", F.to_date(table.dated_by))
+    return matching(dated, days, STATION_DAY).select(*rows.columns)
 
 
 def stored_near(store: BatchStore, table: Table, arrived: DataFrame, margin: int = 0) -> DataFrame:
     """:func:`stored_on` the station-days within ``margin`` seconds of an arrived row."""
     first, last = (F.to_date(from_wall_seconds(wall_seconds() + shift)) for shift in (-margin, margin))
-    return stored_on(store, table, arrived.select("station_id", F.explode(F.sequence(first, last)).alias("obs_date")))
+    dates = F.explode(F.sequence(first, last)).alias("obs_date")
+    return stored_on(store, table, arrived.select("station_id", dates))
 
 
 def _reader(spark: SparkSession) -> DataStreamReader:

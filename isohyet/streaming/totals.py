@@ -61,7 +61,8 @@ def daily_extreme_changes(observations: DataFrame, store: BatchStore) -> Changes
         )
 
     peaks = highest("temperature_avg"), highest("wind_gust_avg")
-    days = extremes(by_station_day(observations, date="obs_day"), "obs_time_local", "precipitation_total", *peaks)
+    arrived = by_station_day(observations, date="obs_day")
+    days = extremes(arrived, "obs_time_local", "precipitation_total", *peaks)
     if not store.is_empty():
         peaks = highest("max_temp", "max_temp_time"), highest("max_gust", "max_gust_time")
         both = _with_stored(days, store, DAILY_EXTREMES, DAILY_EXTREMES.key)

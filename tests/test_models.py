@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from datetime import UTC, date, datetime
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -138,9 +139,10 @@ def test_a_later_run_scores_with_the_saved_model(spark, awkward_source, tmp_path
 
 
 def test_a_model_that_has_seen_the_held_out_rows_is_refused(spark, awkward_source, tmp_path):
-    learning.solar_radiation_estimate(spark, awkward_source, output=str(tmp_path), cutoff=date(2023, 10, 1))
+    estimate = partial(learning.solar_radiation_estimate, spark, awkward_source, output=str(tmp_path))
+    estimate(cutoff=date(2023, 10, 1))
     with pytest.raises(ValueError, match="has the cutoff 2023-10-01"):
-        learning.solar_radiation_estimate(spark, awkward_source, output=str(tmp_path), cutoff=date(2023, 7, 1))
+        estimate(cutoff=date(2023, 7, 1))
 
 
 @pytest.mark.parametrize("module, job", [(linear, "qc_failure_model"), (day_types, "weather_day_types")])

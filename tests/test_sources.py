@@ -75,7 +75,8 @@ def test_a_query_in_the_databases_own_dialect(spark, stored_rows):
 def test_the_database_runs_a_query_with_parameters(spark, stored_rows):
     text = """SELECT COUNT(*) AS n, ':kept' AS marker FROM measurements /* :unused */
         WHERE station_id IN (:station, :hostile) AND obs_time_local >= :since AND id-:shift > :least"""
-    parameters = {"station": "A", "hostile": "' OR ''='", "since": at("2023-12-01"), "shift": -1, "least": 95.5}
+    parameters = {"station": "A", "hostile": "' OR ''='", "since": at("2023-12-01")}
+    parameters |= {"shift": -1, "least": 95.5}
     rows = extracts.read_sql_query(spark, DATABASE, query=text, parameters=parameters, in_database=True)
     assert values(rows) == [(3, ":kept")]
     for wrong in ({"station": "A"}, parameters | {"hostile": "\\"}):

@@ -62,7 +62,9 @@ def test_rows_come_in_order_with_nulls_first(spark, awkward_source, job, order):
     assert job != "sorted_wind_counts" or keys[0].null_count and keys[2].null_count
 
 
-@pytest.mark.parametrize("job, column", [("daily_temperature_summary", "obs_date"), ("wind_rose", "obs_date_local")])
+@pytest.mark.parametrize(
+    "job, column", [("daily_temperature_summary", "obs_date"), ("wind_rose", "obs_date_local")]
+)
 def test_a_lower_bound_only_leaves_out_earlier_dates(spark, sample_source, job, column):
     whole = expected(sample_source, job)
     recent = whole.filter(pc.field(column) >= date(2023, 9, 25))
@@ -77,7 +79,7 @@ VARIATIONS = {
     "storm_daily_extremes": ({"include_pressure": True}, {"<> 'Minimum Pressure'": "<> ''"}),
     "rain_training_set": ({"threshold": 2.6}, {">= 2.5": ">= 2.6"}),
     "cadence_flag": ({"low": 1, "high": 299}, {"240 AND 300": "1 AND 299"}),
-    "future_rain_rate": ({"steps": [4]}, {"target_rate_10, target_rate_20, target_rate_30 ": "target_rate_20 "}),
+    "future_rain_rate": ({"steps": [4]}, {"_10, target_rate_20, target_rate_30 ": "_20 "}),
     "rain_ahead_labels": (
         {"steps": [2, 4, 7], "threshold": 2.6, "low": 1},
         {">= 2.5": ">= 2.6", "240 AND": "1 AND", ", 6)": ", 7)", "_30_minutes": "_35_minutes"},

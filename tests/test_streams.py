@@ -178,7 +178,8 @@ def test_history_is_streamed_from_landed_files_and_bad_bodies_are_kept(
 
 def test_raw_responses_give_a_stream_what_they_give_a_batch(spark, tmp_path):
     landing, output = str(tmp_path / "landing"), str(tmp_path / "output")
-    for number, text in enumerate([body({"stationID": "007"}, {"lat": 1}).replace(",", ",\n"), "<html>\nBusy"], 1):
+    several_lines = body({"stationID": "007"}, {"lat": 1}).replace(",", ",\n")
+    for number, text in enumerate([several_lines, "<html>\nBusy"], 1):
         path = Path(landing, f"station_id=007/date_key=2023070{number}/response.json")
         path.parent.mkdir(parents=True)
         path.write_text(text)
