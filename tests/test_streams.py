@@ -204,8 +204,11 @@ def test_a_batch_reads_only_the_dates_that_it_touches(deliver, tmp_path, monkeyp
     def rows(days, times):
         return [reading(at(NOON, day * 86400 + time), precipitation_rate=3) for day in days for time in times]
 
-    add_file(tmp_path / "source", "current_payloads", [])
-    deliver(jobs()[job], rows([-40, -39, -30, -20, -10, -1, 0], range(0, 3000, 300)))
+    history = rows([-40, -39, -30, -20, -10, -1, 0], range(0, 3000, 300))
+    wet = {"stationID": "A", "metric": {"precipRate": 4}}
+    polls = body(*({**wet, "obsTimeLocal": str(row["obs_time_local"])} for row in history))
+    add_file(tmp_path / "source", "current_payloads", [{"body": polls}])
+    deliver(jobs()[job], history)
     read, opened = BatchStore.read, set()
 
     def watched(*arguments, **options):
