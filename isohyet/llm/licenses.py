@@ -26,7 +26,7 @@ from isohyet.llm.words import Words, ascii_lower
 # Spellings that count as the same word.
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "licences": "licenses", "https": "http"}
 _WORD_BYTES = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz0123456789"))
-_CELLS_AT_ONCE = 1 << 20
+_STARTS_AT_ONCE = 128
 _ROUNDING = 1e-9
 
 
@@ -139,23 +139,19 @@ class TemplateIndex:
         order = np.lexsort((words[:-1], words[1:]))
         previous = np.empty(count, int)
         previous[order] = np.where(run_heads(words[:-1][order], words[1:][order]), -1, np.roll(order, 1))
-        reach = min(count, 2 * int(self._most[template]) + 1)
-        while len(firsts):
-            first = firsts[: max(1, _CELLS_AT_ONCE // reach), None]
-            last = np.minimum(first + np.arange(reach), count - 1)
-            new = (previous[last] < first) & (first + np.arange(reach) < count)
+        for batch in np.split(np.arange(len(firsts)), np.flatnonzero(np.diff(firsts // _STARTS_AT_ONCE)) + 1):
+            first, low, high = firsts[batch, None], firsts[batch[0]], firsts[batch[-1]]
+            # Past the last start only distinct bigrams can end a passage, and the size bound limits those.
+            beyond = high + np.flatnonzero(previous[high:] < high)[: int(self._most[template])]
+            last = np.append(np.arange(low, high), beyond)
+            new = (previous[last] < first) & (last >= first)
             sizes, overlaps = new.cumsum(axis=1), (new & shared[last]).cumsum(axis=1)
-            if ((sizes[:, -1] <= self._most[template]) & (last[:, -1] < count - 1)).any():
-                reach *= 2
-                continue
-            complete = last >= complete_at[: len(first), None]
-            dice = complete * 2 * overlaps / (sizes + len(self._sets[template]))
-            at = np.unravel_index(dice.argmax(), dice.shape)
+            dice = (last >= complete_at[batch, None]) * 2 * overlaps / (sizes + len(self._sets[template]))
+            row, column = at = np.unravel_index(dice.argmax(), dice.shape)
             if dice[at] > best[0]:
-                best = float(dice[at]), int(overlaps[at]), first[at[0], 0], last[at]
+                best = float(dice[at]), int(overlaps[at]), first[row, 0], last[column]
             if best[0] == 1:
                 break
-            firsts, complete_at = firsts[len(first) :], complete_at[len(first) :]
         return best
 
 

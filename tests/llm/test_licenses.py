@@ -68,3 +68,8 @@ def test_a_callers_templates_are_located_by_byte(spark, tmp_path):
     (tmp_path / "House-1.0.txt").write_text("For use in this house only.")
     found = licenses.scan(documents(spark, [(1, "é for use in THIS house only!")]), from_folder(tmp_path))
     assert values(found, "matches") == [([("House-1.0", 1.0, 5, 3, 29)],)]
+
+
+def test_a_text_that_repeats_an_edited_licence_throughout_is_matched_once():
+    mit = next(template.text for template in built_in() if template.license == "MIT")
+    assert found_in(edited(mit, 1, 3) * 500) == [["MIT"]]
