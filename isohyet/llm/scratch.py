@@ -53,8 +53,10 @@ class Scratch:
 
     def _in_few_files(self, rows: DataFrame) -> DataFrame:
         """Gather what is made from little input, rather than leave a tiny file per shuffle partition."""
-        inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+        plan = rows._jdf.queryExecution().analyzed()
+        inputs = plan.collectLeaves()
         size = sum(int(inputs.apply(n).computeStats().sizeInBytes()) for n in range(inputs.size()))
         files = max(self._spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_FILE)
         too_many = shuffle_partitions(self._spark) > _TOLERATED_EXCESS_OF_FILES * files
-        return rows.repartition(files) if too_many else rows
+        # Rows that a retried task could number differently must not pass through another shuffle.
+        return rows.repartition(files) if too_many and plan.deterministic() else rows
