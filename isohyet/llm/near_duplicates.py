@@ -12,7 +12,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import combinations
+from functools import partial
+from itertools import chain, combinations
 from math import comb
 
 import numpy as np
@@ -20,7 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.llm.arrays import HASH_BASE, bounds_of, from_binary, run_heads, run_sums, scrambled, to_binary, window_hashes
+from isohyet.functions.columns import named
+from isohyet.llm.arrays import (
+    HASH_BASE,
+    bounds_of,
+    from_binary,
+    run_heads,
+    run_sums,
+    scrambled,
+    to_binary,
+    window_hashes,
+)
 from isohyet.llm.corpus import Columns, annotate, document_key, other_columns_hash
 from isohyet.llm.exchange import recurring
 from isohyet.llm.scratch import Scratch
@@ -58,7 +69,8 @@ class MinHash:
         chunks = np.array_split(np.arange(self.hashes), self.radius() // (self.chunk_errors + 1) + 1)
         if len(chunks[-1]) <= self.chunk_errors:
             raise ValueError("the signature is too short for this threshold and miss rate")
-        return [kept for chunk in chunks for kept in combinations(chunk.tolist(), len(chunk) - self.chunk_errors)]
+        choices = (combinations(chunk.tolist(), len(chunk) - self.chunk_errors) for chunk in chunks)
+        return list(chain.from_iterable(choices))
 
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct 64-bit hashes of every text's shingles, and the bounds of the texts among them."""
@@ -84,7 +96,9 @@ class MinHash:
         return (minima & (1 << self.bits) - 1).astype(np.uint16)
 
 
-def find_groups(docs: DataFrame, scheme: MinHash = MinHash(), block_members: int = BLOCK_MEMBERS) -> DataFrame:
+def find_groups(
+    docs: DataFrame, scheme: MinHash = MinHash(), block_members: int = BLOCK_MEMBERS
+) -> DataFrame:
     """Give every row its ``n_shingles`` and the ``component_id``, the least id that it reaches through links.
 
     Texts are compared as the sets of their word shingles, A to Z in lower case; one with fewer words is one
@@ -101,20 +115,12 @@ def find_groups(docs: DataFrame, scheme: MinHash = MinHash(), block_members: int
     sets = scratch.store(sets.withColumn("vertex", F.monotonically_increasing_id()))
 
     close = close_signatures(sets, scheme, scratch, block_members)
-    linked = close.selectExpr("explode(array(a, b)) AS vertex").distinct()
-    candidates = with_component(linked, close).join(sets, "vertex")
-    candidates = scratch.store(candidates.selectExpr("component AS group", "vertex", "n_shingles AS size", "key"))
-    texts = keyed.join(candidates.select("key", "vertex").hint("merge"), "key").dropDuplicates(["key"])
-    shingles = scratch.store(annotate(texts, lambda batch: [to_binary(*scheme.shingles(batch))], "payload binary", ["vertex"]))
-    confirmed = spanning_links(
-        candidates, shingles, lambda cells: from_binary(cells, np.uint64), scheme.threshold, scratch, block_members
-    )
-    scratch.release(shingles)
-
-    labelled = scratch.store(with_component(sets.select("vertex", "set_digest", "key", "doc_id"), confirmed))
-    names = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min("key").alias("keeper"))
-    named = scratch.store(labelled.select("set_digest", "component").join(scratch.store(names), "component"))
-    return signed.join(named, "set_digest", "left").selectExpr(
+    confirmed = _confirmed(close, sets, keyed, scheme, scratch, block_members)
+    vertices = sets.select("vertex", "set_digest", "key", "doc_id")
+    labelled = scratch.store(with_component(vertices, confirmed, scratch.store))
+    names = labelled.groupBy("component").agg(*named(component_id="min(doc_id)", keeper="min(key)"))
+    grouped = labelled.select("set_digest", "component").join(scratch.store(names), "component")
+    return signed.join(scratch.store(grouped), "set_digest", "left").selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(component_id, doc_id) AS component_id",
@@ -126,14 +132,15 @@ def find_groups(docs: DataFrame, scheme: MinHash = MinHash(), block_members: int
 def keep_one_of_each(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     """Exactly one row of each group, with all its columns: that with the least id, ties going by hash."""
     keepers = find_groups(docs, scheme).where("key = keeper").select("key")
-    rows = docs.select(document_key().alias("key"), other_columns_hash(docs).alias("tie"), F.struct("*").alias("row"))
-    return rows.join(keepers.hint("merge"), "key", "semi").groupBy("key").agg(F.min_by("row", "tie").alias("row")).select("row.*")
+    rows = docs.select(*named(key=document_key(), tie=other_columns_hash(docs), row=F.struct("*")))
+    kept = rows.join(keepers.hint("merge"), "key", "semi")
+    return kept.groupBy("key").agg(F.min_by("row", "tie").alias("row")).select("row.*")
 
 
 def close_signatures(
     sets: DataFrame, scheme: MinHash, scratch: Scratch, block_members: int = BLOCK_MEMBERS
 ) -> DataFrame:
-    """Links that connect just what all pairs of a stored ``vertex`` and ``signature`` within the radius do."""
+    """Links that connect just what all pairs within the radius do, of stored vertices with signatures."""
     key_places, radius = scheme.key_places(), scheme.radius()
 
     def placed(cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -149,17 +156,36 @@ def close_signatures(
         yield records.ravel()
 
     sharing = recurring(sets.select("vertex", "signature"), entries, _ENTRY, sets.count() * len(key_places))
-    members = scratch.store(sharing.distinct().selectExpr("key AS group", "vertex", f"{scheme.hashes} AS size"))
+    members = sharing.distinct().selectExpr("key AS group", "vertex", f"{scheme.hashes} AS size")
+    members = scratch.store(members)
     least_jaccard = Fraction(scheme.hashes - radius, scheme.hashes + radius)
     payloads = sets.selectExpr("vertex", "signature AS payload")
     return spanning_links(members, payloads, placed, least_jaccard, scratch, block_members)
 
 
+def _confirmed(
+    close: DataFrame, sets: DataFrame, keyed: DataFrame, scheme: MinHash, scratch: Scratch, block_members: int
+) -> DataFrame:
+    """Links by the full shingle sets, within each class of close signatures."""
+    linked = close.selectExpr("explode(array(a, b)) AS vertex").distinct()
+    classes = with_component(linked, close, scratch.store).join(sets, "vertex")
+    members = scratch.store(classes.selectExpr("component AS group", "vertex", "n_shingles AS size", "key"))
+    texts = keyed.join(members.select("key", "vertex").hint("merge"), "key").dropDuplicates(["key"])
+    shingles = scratch.store(
+        annotate(texts, lambda batch: [to_binary(*scheme.shingles(batch))], "payload binary", ["vertex"])
+    )
+    tokens_of = partial(from_binary, dtype=np.uint64)
+    links = spanning_links(members, shingles, tokens_of, scheme.threshold, scratch, block_members)
+    scratch.release(shingles)
+    return links
+
+
 def _signed(keyed: DataFrame, scheme: MinHash) -> DataFrame:
     def run(texts: pa.Array) -> Columns:
         shingles, bounds = scheme.shingles(texts)
         sums = [run_sums(values.view(np.int64), bounds) for values in (shingles, scrambled(shingles))]
         each = np.arange(len(bounds))
-        return np.diff(bounds), to_binary(np.column_stack(sums), each), to_binary(scheme.signatures(shingles, bounds), each)
+        digests, signatures = np.column_stack(sums), scheme.signatures(shingles, bounds)
+        return np.diff(bounds), to_binary(digests, each), to_binary(signatures, each)
 
     return annotate(keyed, run, "n_shingles bigint, set_digest binary, signature binary", ["key", "doc_id"])
