@@ -156,8 +156,11 @@ def close_signatures(
         yield records.ravel()
 
     sharing = recurring(sets.select("vertex", "signature"), entries, _ENTRY, sets.count() * len(key_places))
-    members = sharing.distinct().selectExpr("key AS group", "vertex", f"{scheme.hashes} AS size")
-    members = scratch.store(members)
+    # Close signatures share most of their keys, so all keys with the same least vertex form one group.
+    sharing = scratch.store(sharing)
+    groups = scratch.store(sharing.groupBy("key").agg(F.min("vertex").alias("group")))
+    members = sharing.join(groups.hint("merge"), "key").select("group", "vertex").distinct()
+    members = scratch.store(members.withColumn("size", F.lit(scheme.hashes)))
     least_jaccard = Fraction(scheme.hashes - radius, scheme.hashes + radius)
     payloads = sets.selectExpr("vertex", "signature AS payload")
     return spanning_links(members, payloads, placed, least_jaccard, scratch, block_members)

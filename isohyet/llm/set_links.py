@@ -24,7 +24,7 @@ from isohyet.llm.scratch import Scratch
 # The distinct tokens that binary payloads stand for, and the bounds of each payload among them.
 Tokens = Callable[[pa.ChunkedArray], tuple[np.ndarray, np.ndarray]]
 
-BLOCK_MEMBERS = 256
+BLOCK_MEMBERS = 512
 
 _BLOCK_TOKENS = 1 << 19
 _PIVOTS = 8
