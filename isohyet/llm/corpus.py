@@ -81,7 +81,12 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a kernel that yields plain columns."""
     layout = _arrow_schema(rows, schema)
-    return rows.mapInArrow(lambda batches: (_batch(part, layout) for part in kernel(batches)), schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(part, layout) for part in kernel(batches))
+        _give_back_memory()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(rows: DataFrame, key: str, kernel: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
@@ -125,10 +130,16 @@ def annotate(
         for batch in small_batches(batches, batch_bytes):
             *others, cells = batch.columns
             yield pa.record_batch([*others, *_batch(kernel(cells), layout).columns], names=names)
+        _give_back_memory()
 
     return given.mapInArrow(apply, result).toDF(*kept, *layout.names)
 
 
+def _give_back_memory() -> None:
+    """A Python worker outlives its task, and Arrow would keep all that it has freed."""
+    pa.default_memory_pool().release_unused()
+
+
 def _arrow_schema(rows: DataFrame, schema: str) -> pa.Schema:
     large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     return to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=large)
