@@ -6,15 +6,17 @@ Das Sarma, "Detecting near-duplicates for web crawling" (2007).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.columns import ColumnOrName, as_column
+from isohyet.functions.columns import ColumnOrName, as_column, named, quoted
 from isohyet.llm.corpus import let
 from isohyet.llm.scratch import Scratch
 from isohyet.llm.words import WORD
+from isohyet.operators.joins import strategy_for
 
 BITS = 64
 
@@ -23,24 +25,31 @@ BITS = 64
 MAX_TERM_COUNT = 3
 MAX_TERM_LENGTH = 8
 
-# Every 13th bit of a hash is tallied in one bigint, where 255 votes can't overflow into the next tally.
-_LANE_BITS = 13
-_LANES = sum(1 << bit for bit in range(0, BITS, _LANE_BITS))
-_VOTES_PER_ROUND = 255
-
 _PAGE_FINGERPRINTS = 1024
 
 
-def simhash(text: ColumnOrName) -> Column:
-    """The bigint fingerprint of a whole text, whose terms are its lower-cased words.
+def simhash(docs: DataFrame, *, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Give every row the bigint ``fingerprint`` of its whole text, whose terms are its lower-cased words.
 
     Each term's hash votes its weight for the bits that it has and against the others. A bit is set if its
-    balance is positive, so a tie leaves it clear, and a null or wordless text gives 0.
+    balance is positive, so a tie leaves it clear, and a null or wordless text gives 0. A text's votes are
+    added up in the task that reads it. Repeated rows stay.
     """
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
-    balances = let(let(F.sort_array(words), _votes), _balances)
-    bits = F.transform(balances, lambda balance, bit: _shift("left", (balance > 0).cast("bigint"), bit))
-    return F.aggregate(bits, _long(0), lambda total, bit: total.bitwiseOR(bit))
+    kept = [name for name in keep if name.lower() != "fingerprint"]
+    row = [f"_{number}" for number in range(len(kept) + 2)]
+    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
+    identity = *map(quoted, kept), F.xxhash64("text"), F.spark_partition_id()
+    terms = docs.select(*identity, let(F.sort_array(words), _first_occurrences)).toDF(*row, "terms")
+    # Doubles add whole numbers exactly, and without the overflow check that makes integer sums slow.
+    weight = f"double(least(length(coalesce(term, '')), {MAX_TERM_LENGTH}))"
+    votes = terms.select(*row, F.posexplode_outer("terms").alias("place", "term"))
+    votes = votes.select("*", *named(hash="xxhash64(term)", weight=weight))
+    balances = F.array(*(F.expr(f"sum(((hash >>> {bit} & 1) - 0.5D) * weight)") for bit in range(BITS)))
+    bits = F.transform(balances, lambda balance, bit: _shifted((balance > 0).cast("bigint"), bit))
+    fingerprint = F.aggregate(bits, _long(0), lambda total, bit: total.bitwiseOR(bit))
+    tallied = votes.groupBy(row).agg(*named(fingerprint=fingerprint, rows="count_if(coalesce(place, 0) = 0)"))
+    repeated = tallied.withColumn("copy", F.expr("explode(sequence(1, rows))"))
+    return repeated.select(*row[: len(kept)], "fingerprint").toDF(*kept, "fingerprint")
 
 
 def distance(a: ColumnOrName, b: ColumnOrName) -> Column:
@@ -67,7 +76,7 @@ def with_links(rows: DataFrame, radius: int = 3) -> DataFrame:
     classes = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("class_id"))
     links = neighbors(rows, radius).select("fingerprint", F.size("neighbors").cast("bigint").alias("n_links"))
     summary = scratch.store(classes.join(links, "fingerprint", "left").fillna(0, "n_links"))
-    return rows.drop("class_id", "n_links").join(summary, "fingerprint", "left")
+    return rows.drop("class_id", "n_links").join(summary.hint(strategy_for(summary)), "fingerprint", "left")
 
 
 def neighbors(rows: DataFrame, radius: int = 3, key_blocks: int = 3) -> DataFrame:
@@ -84,11 +93,12 @@ def neighbors(rows: DataFrame, radius: int = 3, key_blocks: int = 3) -> DataFram
     distinct = scratch.store(rows.select("fingerprint").dropna().distinct())
     entries = distinct.withColumn("mask", F.explode(masks)).withColumn("key", F.expr("fingerprint & mask"))
     shared = scratch.store(entries.groupBy(bucket).count().where("count > 1"))
-    probes = scratch.store(entries.join(shared, bucket))
+    probes = scratch.store(entries.join(shared.hint(strategy_for(shared)), bucket))
     page = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / _PAGE_FINGERPRINTS)).alias("page")
     pages = scratch.store(probes.groupBy(*bucket, page).agg(F.collect_list("fingerprint").alias("members")))
     close = F.filter("members", lambda member: distance(member, "fingerprint").between(1, radius))
-    found = probes.join(pages, bucket).select("fingerprint", close.alias("close")).where("size(close) > 0")
+    compared = probes.join(pages.hint("merge"), bucket)
+    found = compared.select("fingerprint", close.alias("close")).where("size(close) > 0")
     merged = F.sort_array(F.array_distinct(F.flatten(F.collect_set("close"))))
     return found.groupBy("fingerprint").agg(merged.alias("neighbors"))
 
@@ -103,43 +113,13 @@ def table_masks(radius: int, key_blocks: int) -> list[int]:
     return [int.from_bytes(mask.to_bytes(8), signed=True) for mask in masks]
 
 
-def _votes(terms: Column) -> Column:
-    """A hash and a weight for each of the first occurrences of every term, given the sorted terms."""
-    voting = F.filter(terms, lambda term, n: ~term.eqNullSafe(F.get(terms, n - MAX_TERM_COUNT)))
-    return F.transform(
-        voting,
-        lambda term: F.struct(
-            F.xxhash64(term).alias("hash"), F.least(F.length(term), _long(MAX_TERM_LENGTH)).alias("weight")
-        ),
-    )
-
-
-def _balances(votes: Column) -> Column:
-    """For each bit, the weight in favor less the weight against."""
-
-    def tally(sums: Column, vote: Column) -> Column:
-        in_favor = (F.shiftrightunsigned(vote.hash, n).bitwiseAND(_LANES) for n in range(_LANE_BITS))
-        lanes = (sums[n] + bits * vote.weight for n, bits in enumerate(in_favor))
-        return F.array(*lanes, sums[_LANE_BITS] + vote.weight)
-
-    def margin(sums: Column, bit: Column) -> Column:
-        lane = _shift("right", sums[bit % _LANE_BITS], bit - bit % _LANE_BITS)
-        return 2 * lane.bitwiseAND((1 << _LANE_BITS) - 1) - sums[_LANE_BITS]
-
-    def add_round(balances: Column, first: Column) -> Column:
-        return F.aggregate(
-            F.slice(votes, first, _VOTES_PER_ROUND),
-            F.array_repeat(_long(0), _LANE_BITS + 1),
-            tally,
-            lambda sums: F.transform(balances, lambda balance, bit: balance + margin(sums, bit)),
-        )
-
-    rounds = F.sequence(F.lit(1), F.size(votes) + 1, F.lit(_VOTES_PER_ROUND))
-    return F.aggregate(rounds, F.array_repeat(_long(0), BITS), add_round)
+def _first_occurrences(terms: Column) -> Column:
+    """Of sorted terms, the first :data:`MAX_TERM_COUNT` of each."""
+    return F.filter(terms, lambda term, n: ~term.eqNullSafe(F.get(terms, n - MAX_TERM_COUNT)))
 
 
-def _shift(direction: str, value: Column, bits: Column) -> Column:
-    return F.call_function(f"shift{direction}", value, bits)
+def _shifted(value: Column, bits: Column) -> Column:
+    return F.call_function("shiftleft", value, bits)
 
 
 def _long(value: int) -> Column:

@@ -31,9 +31,10 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 
 def document_fingerprints(spark: SparkSession, source: str, *, radius: int = 3) -> DataFrame:
     """Fingerprint every document, and count the other fingerprints within ``radius`` bits of its own."""
-    rows = read_documents(spark, source).select("doc_id", fingerprints.simhash("text").alias("fingerprint"))
+    rows = fingerprints.simhash(read_documents(spark, source))
     linked = fingerprints.with_links(Scratch(spark, "fingerprints").store(rows), radius)
-    return linked.select("doc_id", fingerprints.as_hex("fingerprint").alias("fingerprint"), "class_id", "n_links")
+    shown = linked.withColumn("fingerprint", fingerprints.as_hex("fingerprint"))
+    return shown.select("doc_id", "fingerprint", "class_id", "n_links")
 
 
 def piece_round_trip(spark: SparkSession, source: str, *, tokenizer: str | None = None) -> DataFrame:
@@ -60,7 +61,8 @@ def source_mix(
     spark: SparkSession, source: str, *, weights: Sequence[float] = SOURCE_WEIGHTS, seed: int = 0
 ) -> DataFrame:
     """Tell how many words of each document a mix takes in which the sources get ``weights`` in turn."""
-    return mixing.plan_mix(read_documents(spark, source), mixing.weights_in_turn(weights), seed=seed).documents
+    docs = read_documents(spark, source)
+    return mixing.plan_mix(docs, mixing.weights_in_turn(weights), seed=seed).documents
 
 
 def language_predictions(spark: SparkSession, source: str) -> DataFrame:
@@ -70,9 +72,10 @@ def language_predictions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Measure every text and judge it by the quality rules; ``base_failed`` marks short or repetitive ones."""
+    """Measure every text and judge it by the quality rules; a short or repetitive one is ``base_failed``."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    base_failed = f"n_words < {quality.MIN_WORDS} OR 100 * n_repeat_words > {quality.MAX_REPEATED_PERCENT} * n_words"
+    repetitive = f"100 * n_repeat_words > {quality.MAX_REPEATED_PERCENT} * n_words"
+    base_failed = f"n_words < {quality.MIN_WORDS} OR {repetitive}"
     judged = quality.judge(read_documents(spark, source), report=measures)
     return judged.selectExpr("doc_id", *measures, f"{base_failed} AS base_failed", "kept")
 
@@ -99,19 +102,20 @@ def license_scan(spark: SparkSession, source: str, *, threshold: float = 0.85) -
 
 
 def language_model_scores(spark: SparkSession, source: str, *, tokenizer: str | None = None) -> DataFrame:
-    """Score every text by an attention model and by word frequencies, both learned from six documents in seven."""
+    """Score every text by an attention model and by word frequencies, learned from six texts in seven."""
     docs = read_documents(spark, source).select("doc_id", "text", is_held_out(7, 2).alias("held_out"))
     docs, vocabulary = docs.withColumn("key", document_key()), Vocabulary.load(tokenizer)
     base = unigram_scores(docs, docs.where("NOT held_out"), keep=["key", "doc_id", "held_out"])
     tokens = lm_scoring.tokenize(docs, vocabulary, keep=["key", "held_out"])
-    scores = lm_scoring.score(tokens, lm_scoring.train(tokens.where("NOT held_out"), vocabulary), keep=["key"])
+    model = lm_scoring.train(tokens.where("NOT held_out"), vocabulary)
+    scores = lm_scoring.score(tokens, model, keep=["key"])
     return base.join(scores.dropDuplicates(["key"]), "key").select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_pieces"
     )
 
 
 def repeated_passages(spark: SparkSession, source: str, *, length: int = 100) -> DataFrame:
-    """Measure the passages of ``length`` bytes or more that each document repeats, and digest what is left."""
+    """Measure each text's repeated passages of ``length`` bytes or more, and digest what is left."""
     found = repeats.with_repeats(read_documents(spark, source).select("doc_id", "text"), length)
     return found.select(
         "doc_id",

@@ -28,15 +28,17 @@ def plain_simhash(text: str | None) -> int:
 
 
 def test_a_fingerprint_is_the_weighted_vote_of_its_terms(spark):
-    texts = [*ODD_TEXTS, "ab cd", *(" ".join(f"longword{n}" for n in range(count)) for count in (254, 255, 256))]
-    found = documents(spark, enumerate(texts)).select("doc_id", fingerprints.simhash("text"))
+    texts = [*ODD_TEXTS, "ab cd"]
+    found = fingerprints.simhash(documents(spark, enumerate(texts)))
     assert values(found) == list(enumerate(map(plain_simhash, texts)))
 
 
 def test_likeness_falls_as_edits_grow(spark):
-    rows = [(edits, prose(n, 200), edited(prose(n, 200), n, edits)) for edits in (0, 5, 50, 200) for n in range(20)]
-    alike = fingerprints.likeness(fingerprints.simhash("a"), fingerprints.simhash("b")).alias("alike")
-    pairs = spark.createDataFrame(rows, "edits int, a string, b string").select("edits", alike)
+    rows = [(edits, n, edited(prose(n, 200), n, edits)) for edits in (0, 5, 50, 200) for n in range(20)]
+    docs = spark.createDataFrame(rows, "edits int, n int, text string")
+    found = fingerprints.simhash(docs, keep=["edits", "n"])
+    pairs = found.join(found.where("edits = 0").selectExpr("n", "fingerprint AS original"), "n")
+    pairs = pairs.select("edits", fingerprints.likeness("fingerprint", "original").alias("alike"))
     same, close, far, unrelated = (mean for _, mean in values(pairs.groupBy("edits").avg("alike")))
     assert 1 == same > close > 0.88 > far > 0.6 > unrelated > 0.4
 
@@ -55,7 +57,7 @@ def test_the_tables_find_all_pairs_within_the_radius(spark, monkeypatch, radius,
 
 def test_copies_share_a_class_and_no_step_runs_python(spark, monkeypatch, capsys):
     monkeypatch.setattr(Scratch, "store", lambda _, rows: rows)
-    rows = spark.sql("SELECT * FROM VALUES (7L, 0L), (3, 0), (NULL, 1), (9, 255) AS rows(doc_id, fingerprint)")
+    rows = spark.sql("SELECT * FROM VALUES (7L, 0L), (3, 0), (NULL, 1), (9, 255) AS t(doc_id, fingerprint)")
     linked = fingerprints.with_links(rows).select("doc_id", "class_id", "n_links")
     assert values(linked) == [(None, None, 1), (3, 3, 1), (7, 3, 1), (9, 9, 0)]
     linked.explain()
