@@ -8,13 +8,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from isohyet.llm.arrays import from_binary, head_bounds, run_heads, run_sums, stable_order, to_binary
+from isohyet.llm.arrays import bounds_of, from_binary, head_bounds, run_heads, stable_order, to_binary
 from isohyet.llm.corpus import Columns, map_batches, map_groups, small_batches
 from isohyet.workspace import shuffle_partitions
 
 # About how many records a task holds at a time.
 BUCKET_RECORDS = 1 << 19
 
+# So many leading bits of a key tell a task's records apart, and take only one pass to sort.
+_SORTED_BITS = 40
+
 
 def parcels(addresses: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """The distinct non-negative addresses, and the records for each in their order."""
@@ -24,12 +27,16 @@ def parcels(addresses: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, pa.
 
 
 def recurring(
-    rows: DataFrame, records_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], layout: np.dtype, expected: int
+    rows: DataFrame,
+    records_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
+    layout: np.dtype,
+    expected: int,
 ) -> DataFrame:
     """Of about ``expected`` records, those whose hash ``key`` a different record has too, as bigint rows.
 
-    A record may be returned more than once. A key that recurs within one sender is settled wherever that
-    sender's salt says, and only one witness goes to the key's own bucket, so no frequent key crowds a task.
+    A record may be returned more than once, and very rarely without cause. A key that recurs within one
+    sender is settled wherever that sender's salt says, and only one witness goes to the key's own bucket,
+    so no frequent key crowds a task. A retried task must get its ``rows`` in the same order.
     """
     buckets = max(2 * shuffle_partitions(rows.sparkSession), expected // BUCKET_RECORDS)
 
@@ -62,7 +69,9 @@ def _pooled(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 
 def _sorted_by_key(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted records, which are the first of a key, and which recur, but for direct repetitions."""
-    records = records.take(stable_order(records["key"].copy()))
-    heads, changes = run_heads(records["key"]), run_heads(*(records[name] for name in records.dtype.names))
-    bounds = head_bounds(heads)
-    return records, heads, changes & np.repeat(run_sums(changes, bounds) > 1, np.diff(bounds))
+    leading = records["key"] >> (64 - _SORTED_BITS)
+    order = stable_order(leading)
+    records, bounds = records.take(order), head_bounds(run_heads(leading.take(order)))
+    changes = run_heads(*(records[name] for name in records.dtype.names))
+    distinct = np.diff(bounds_of(changes)[bounds])
+    return records, run_heads(records["key"]), changes & np.repeat(distinct > 1, np.diff(bounds))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isohyet.functions.columns import named
 from isohyet.llm.arrays import HASH_BASE, from_binary, head_bounds, ranges, run_heads, window_hashes
 from isohyet.llm.corpus import Columns, document_key, let, map_batches, text_bytes, text_digest, with_text
 from isohyet.llm.exchange import recurring
@@ -40,7 +41,7 @@ def with_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     if length < 1:
         raise ValueError("length must be positive")
     scratch = Scratch(docs.sparkSession, "repeats")
-    texts = docs.select(document_key().alias("key"), F.xxhash64("text").alias("text"), text_bytes().alias("content"))
+    texts = docs.select(*named(key=document_key(), text=F.xxhash64("text"), content=text_bytes()))
     listed = scratch.store(texts.withColumn("content", F.length("content")).toDF("key", "text", "size"))
     listed = listed.where(F.col("size") >= length)
     originals = listed.groupBy(text_digest("key"), "text", "size").agg(F.min("key").alias("key"))
@@ -49,15 +50,18 @@ def with_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     size = listed.agg(F.sum("size")).first()[0] or 0
     suspects = scratch.store(_suspect_windows(texts, length, size).join(originals, "text").drop("text"))
     stretches = scratch.store(_stretches(texts.select("key", "content"), suspects, length))
-    earliest = stretches.groupBy(F.sha2("content", 256)).agg(F.min(F.struct("key", "start", "content")).alias("it"))
-    firsts = first_occurrences(earliest.select("it.*"), length, scratch)
+    scratch.release(suspects)
+    identical = stretches.groupBy(F.sha2("content", 256))
+    earliest = identical.agg(F.expr("min(struct(key, start, content)) AS stretch")).select("stretch.*")
+    firsts = first_occurrences(earliest, length, scratch)
 
     copies = listed.join(originals, "key", "anti").selectExpr("key", "0L", f"size - {length - 1}").distinct()
     judged = stretches.select("key", "start", "count").union(copies)
     spans = scratch.store(_spans(judged, firsts, length))
-    scratch.release(stretches, suspects)
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row")).join(spans, "key", "left")
-    return rows.select(F.col("row").withField("spans", F.coalesce("spans", F.array())).alias("row")).select("row.*")
+    scratch.release(stretches)
+    rows = docs.select(*named(key=document_key(), row=F.struct("*")))
+    extended = F.col("row").withField("spans", F.coalesce("spans", F.array()))
+    return rows.join(spans.hint("merge"), "key", "left").select(extended.alias("row")).select("row.*")
 
 
 def kept_bytes() -> Column:
@@ -83,9 +87,9 @@ def _kept_parts() -> Column:
     def parts(data: Column) -> Column:
         starts = F.array_prepend("spans.stop", F.lit(0))
         stops = F.array_append("spans.start", F.length(data))
-        return F.zip_with(starts, stops, lambda start, stop: data.substr(start + 1, stop - start).cast("string"))
+        return F.zip_with(starts, stops, lambda start, stop: data.substr(start + 1, stop - start))
 
-    return let(text_bytes(), parts)
+    return let(text_bytes(), parts).cast("array<string>")
 
 
 def _suspect_windows(texts: DataFrame, length: int, size: int) -> DataFrame:
@@ -106,8 +110,9 @@ def _suspect_windows(texts: DataFrame, length: int, size: int) -> DataFrame:
             fields = keys[anchor[runs[:-1]]], hashes[text], starts - bounds[text], np.diff(runs)
             yield np.asarray(np.rec.fromarrays(fields, _ANCHOR)).view(_ANCHOR)
 
-    shared = recurring(texts.select("text", "content"), anchors, _ANCHOR, 2 * size // (length - width + 2))
-    return shared.groupBy("text").agg(F.sort_array(F.collect_set(F.expr("start << 32 | count"))).alias("runs"))
+    in_order = texts.select("text", "content").sortWithinPartitions("text")
+    shared = recurring(in_order, anchors, _ANCHOR, 2 * size // (length - width + 2))
+    return shared.groupBy("text").agg(F.expr("sort_array(collect_set(start << 32 | count)) AS runs"))
 
 
 def _places_of_minima(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -125,14 +130,15 @@ def _stretches(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             found = []
             for key, content, runs in zip(*batch.columns):
-                key, content, (starts, counts) = key.as_py(), content.as_py(), divmod(runs.values.to_numpy(), 1 << 32)
+                key, content = key.as_py(), content.as_py()
+                starts, counts = np.divmod(runs.values.to_numpy(), 1 << 32)
                 for first, stop in zip(*_united(starts, starts + counts)):
                     for start in range(first, stop, _WINDOWS_AT_ONCE):
                         count = min(stop - start, _WINDOWS_AT_ONCE)
                         found.append((key, start, count, content[start : start + count + length - 1]))
             yield list(zip(*found))
 
-    chosen = texts.join(suspects, "key").dropDuplicates(["key"])
+    chosen = texts.join(suspects.hint("merge"), "key").dropDuplicates(["key"])
     return map_batches(chosen, run, "key binary, start bigint, count bigint, content binary")
 
 

@@ -49,12 +49,12 @@ MAX_BUCKETS = 1 << 17
 # For less text than this, 32-bit ranks leave every bucket room for eight times its expected size.
 NARROW_RANK_BYTES = 1 << 29
 
-# Every sort takes this many passes, so that only that part of its records is on disk at a time.
-_PASSES = 3
+# A sort takes a pass for every so many bytes, up to a limit, so that only a part of it is on disk at a time.
+BYTES_PER_PASS = 1 << 22
+_MAX_PASSES = 6
+
 _SAMPLES_PER_BUCKET = 48
 _SYMBOL_BYTES = 4
-_SENT = "bucket bigint, block bigint, parcel binary"
-_RETURNED = "block bigint, parcel binary"
 
 # The columns of a suffix's record. _NEAR and _FAR rank the two sampled suffixes among it and the next two.
 _POSITION, _SYMBOL, _NEXT_SYMBOL, _NEAR, _FAR, _PREFIX = range(6)
@@ -72,9 +72,12 @@ _COMPARED_BY = {
 
 # Gives the columns of a block's records from the block's cells.
 ColumnsOf = Callable[..., list[np.ndarray]]
+GroupKernel = Callable[[pa.Table], Columns]
 
 
-def first_occurrences(strings: DataFrame, length: int, scratch: Scratch, block_bytes: int = 1 << 19) -> DataFrame:
+def first_occurrences(
+    strings: DataFrame, length: int, scratch: Scratch, block_bytes: int = 1 << 19
+) -> DataFrame:
     """The runs (``key``, ``start``, ``count``) of places whose next ``length`` bytes start nowhere earlier.
 
     ``strings`` holds at least ``length`` bytes of ``content`` that lie at ``start`` of the document ``key``.
@@ -86,11 +89,12 @@ def first_occurrences(strings: DataFrame, length: int, scratch: Scratch, block_b
     size = blocks.agg(F.sum("size")).first()[0] or 0
     sorter = _Sorter(scratch, size, shuffle_partitions(strings.sparkSession))
     text = _Level(blocks.select("block", "symbols"), _SYMBOL_BYTES, _text_symbols)
-    firsts = sorter.firsts(blocks.select("block", "bounds", "symbols"), sorter.rank_samples(text, depth), length)
+    samples = sorter.rank_samples(text, depth)
+    firsts = sorter.firsts(blocks.select("block", "bounds", "symbols"), samples, length)
 
     def to_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for _, keys, starts, bounds, places in _rows(batches):
-            bounds, places = np.frombuffer(bounds, np.int64), np.flatnonzero(np.unpackbits(bytearray(places)))
+            bounds, places = np.frombuffer(bounds, np.int64), _from_bitmap(places)
             runs = head_bounds(run_heads(places - np.arange(len(places))) | np.isin(places, bounds))
             string = np.searchsorted(bounds, places[runs[:-1]], "right") - 1
             start = places[runs[:-1]] - bounds[string] + np.array(starts)[string]
@@ -166,11 +170,12 @@ class _Suffixes:
 
 
 class _Sorter:
-    """The steps of the algorithm as Spark jobs. A rank is its bucket times a stride, plus the rank in that."""
+    """The algorithm's steps as Spark jobs. A rank is its bucket times a stride, plus the rank in that."""
 
     def __init__(self, scratch: Scratch, size: int, partitions: int):
         self._scratch, self._size, self._partitions = scratch, size, partitions
         self._word = np.dtype(np.uint32 if size < NARROW_RANK_BYTES else np.uint64)
+        self._passes = min(1 + size // BYTES_PER_PASS, _MAX_PASSES)
 
     def rank_samples(self, level: _Level, depth: int) -> _Level:
         """Rank the sampled suffixes of a level by their first ``depth`` symbols."""
@@ -201,9 +206,10 @@ class _Sorter:
             places = ranges(bounds[:-1], np.diff(bounds) - length + 1)
             column = places // _SYMBOL_BYTES
             positions = (places - column * _SYMBOL_BYTES) * (len(data) // _SYMBOL_BYTES) + column
-            _, *keys = (values.take(positions) for values in _suffixes(_text_symbols(text), read_ranks(ranks)))
+            _, *keys = _suffixes(_text_symbols(text), read_ranks(ranks))
+            prefixes = window_hashes(data, length)[places, None].view(word)
             # From here on a position tells the place in the text as well as the suffix's kind.
-            return [3 * places + _kinds(column), *keys, *window_hashes(data, length)[places, None].view(word).T]
+            return [3 * places + _kinds(column), *(key.take(positions) for key in keys), *prefixes.T]
 
         splitters = self._splitters(both, columns_of, _Suffixes)
 
@@ -224,23 +230,23 @@ class _Sorter:
             suffix_array = stable_order(_Suffixes.ranks(records))
             runs = np.flatnonzero(run_heads(_prefixes(records)[suffix_array]))
             places = owners(bounds) << 32 | (records[:, _POSITION] // 3).astype(np.int64)
-            earliest = np.sort(np.minimum.reduceat(places[suffix_array], runs))
-            return senders, to_binary(earliest.astype(np.uint32), np.searchsorted(earliest >> 32, range(len(bounds))))
+            sender, place = np.divmod(np.sort(np.minimum.reduceat(places[suffix_array], runs)), 1 << 32)
+            return senders, to_binary(place.astype(word), np.searchsorted(sender, range(len(bounds))))
 
-        def to_bitmap(returned: pa.Table) -> Columns:
-            places, _ = from_binary(returned["parcel"], np.uint32)
-            return [returned["block"][0].as_py()], [np.packbits(np.bincount(places) > 0).tobytes()]
+        def unite(parts: pa.Table) -> Columns:
+            places = np.concatenate([_from_bitmap(bitmap) for bitmap in parts["positions"].to_pylist()])
+            return [parts["block"][0].as_py()], [_to_bitmap(places)]
 
         # Prefixes that are shorter than a symbol must not be parted by the symbol's other bytes.
         grain = 256 ** max(_SYMBOL_BYTES - length, 0)
-        returned = self._exchange(both, columns_of, splitters, send, compare_neighbors, grain)
+        returned = self._exchange(both, columns_of, splitters, send, compare_neighbors, 1, grain)
         self._scratch.release(both)
-        return self._gather(returned, to_bitmap, "places")
+        return self._gather(returned, unite, "places")
 
     def _sort(self, blocks: DataFrame, columns_of: ColumnsOf, order: type) -> list[DataFrame]:
-        """Sort the records of all blocks, giving parcels of positions and ranks for each block."""
+        """Sort the records of all blocks, giving each block the ranks of its positions, pass by pass."""
         splitters, word = self._splitters(blocks, columns_of, order), self._word
-        stride = min(np.iinfo(word).max // (len(splitters.value) + _PASSES), 1 << 32)
+        stride = min(np.iinfo(word).max // (len(splitters.value) + self._passes), 1 << 32)
 
         def send(block: int, records: np.ndarray, passes_done: int) -> Iterator[Columns]:
             bucket, tied = order.locate(records, splitters.value)
@@ -249,7 +255,8 @@ class _Sorter:
             # needs no sorting, and passes through an address of the block's own.
             if tied.any():
                 ranks = ((bucket[tied] + 1) * stride - 1).astype(word)
-                yield _addressed(block, [-1 - block], [np.column_stack([records[tied, _POSITION], ranks]).tobytes()])
+                ranked = np.column_stack([records[tied, _POSITION], ranks])
+                yield _addressed(block, [-1 - block], [ranked.tobytes()])
             yield _addressed(block, *parcels(bucket[~tied], records.take(np.flatnonzero(~tied), axis=0)))
 
         def sort(bucket: pa.Table) -> Columns:
@@ -262,7 +269,7 @@ class _Sorter:
             ranks = (number * stride + order.ranks(records)).astype(word)
             return senders, to_binary(np.column_stack([records[:, _POSITION], ranks]), bounds)
 
-        return self._exchange(blocks, columns_of, splitters, send, sort)
+        return self._exchange(blocks, columns_of, splitters, send, sort, 2)
 
     def _exchange(
         self,
@@ -270,12 +277,25 @@ class _Sorter:
         columns_of: ColumnsOf,
         splitters: Broadcast,
         send: Callable[[int, np.ndarray, int], Iterator[Columns]],
-        answer: Callable[[pa.Table], Columns],
+        answer: GroupKernel,
+        answer_width: int,
         grain: int = 1,
     ) -> list[DataFrame]:
-        """Send the records to buckets and store the answers, in passes over ranges of the first symbol."""
+        """Send the records to buckets and the answers back, in passes over ranges of the first symbol.
+
+        Each pass stores for every block a bitmap of the ``positions`` answered, and their ``values``.
+        """
         word, symbols = self._word, np.sort(splitters.value[:, _SYMBOL]) // grain * grain
-        limits = sorted({0, *(int(part[0]) for part in np.array_split(symbols, _PASSES)[1:] if len(part)), 1 << 63})
+        later = np.array_split(symbols, self._passes)[1:]
+        limits = sorted({0, *(int(part[0]) for part in later if len(part)), 1 << 63})
+
+        def receive(returned: pa.Table) -> Columns:
+            answers = from_binary(returned["parcel"], word)[0].reshape(-1, answer_width)
+            positions = answers[:, 0].astype(np.intp)
+            bitmap, row_at = _to_bitmap(positions), np.empty(positions.max(initial=0) + 1, np.intp)
+            row_at[positions] = np.arange(len(positions))
+            values = answers.take(row_at[_from_bitmap(bitmap)], axis=0)[:, 1:]
+            return [returned["block"][0].as_py()], [bitmap], [values.tobytes()]
 
         def one_pass(number: int) -> DataFrame:
             def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -284,7 +304,10 @@ class _Sorter:
                     due = (columns[_SYMBOL] >= limits[number]) & (columns[_SYMBOL] < limits[number + 1])
                     yield from send(block, _records(columns, np.flatnonzero(due), word), number)
 
-            return self._scratch.store(map_groups(map_batches(blocks, run, _SENT), "bucket", answer, _RETURNED))
+            sent = map_batches(blocks, run, "bucket bigint, block bigint, parcel binary")
+            returned = map_groups(sent, "bucket", answer, "block bigint, parcel binary")
+            received = map_groups(returned, "block", receive, "block bigint, positions binary, values binary")
+            return self._scratch.store(received)
 
         return [one_pass(number) for number in range(len(limits) - 1)]
 
@@ -292,14 +315,16 @@ class _Sorter:
         """Each block's ranks by position, as the ``symbols`` of another level."""
         word = self._word
 
-        def assemble(returned: pa.Table) -> Columns:
-            positions, ranks = from_binary(returned["parcel"], word)[0].reshape(-1, 2).T
-            return [returned["block"][0].as_py()], [_scattered(positions, ranks).tobytes()]
+        def assemble(parts: pa.Table) -> Columns:
+            positions = np.concatenate([_from_bitmap(bitmap) for bitmap in parts["positions"].to_pylist()])
+            ranks, _ = from_binary(parts["values"], word)
+            return [parts["block"][0].as_py()], [_scattered(positions, ranks).tobytes()]
 
         return self._gather(ranked, assemble, "symbols")
 
-    def _gather(self, answers: list[DataFrame], kernel: Callable[[pa.Table], Columns], name: str) -> DataFrame:
-        by_block = map_groups(reduce(DataFrame.union, answers), "block", kernel, f"block bigint, {name} binary")
+    def _gather(self, answers: list[DataFrame], kernel: GroupKernel, name: str) -> DataFrame:
+        parts = reduce(DataFrame.union, answers)
+        by_block = map_groups(parts, "block", kernel, f"block bigint, {name} binary")
         stored = self._scratch.store(by_block)
         self._scratch.release(*answers)
         return stored
@@ -313,7 +338,8 @@ class _Sorter:
             for block, *cells in _rows(batches):
                 columns, random = columns_of(*cells), np.random.default_rng(block)
                 drawn = random.choice(len(columns[0]), random.binomial(len(columns[0]), share), replace=False)
-                yield [len(columns)], [order.may_split(_records(columns, drawn, word)).tobytes()]
+                if len(drawn):
+                    yield [len(columns)], [order.may_split(_records(columns, drawn, word)).tobytes()]
 
         parts = map_batches(blocks, draw, "width int, records binary").collect()
         sample = np.frombuffer(b"".join(part.records for part in parts), word)
@@ -336,7 +362,8 @@ def _blocks(strings: DataFrame, depth: int, block_bytes: int) -> DataFrame:
         unit *= 3
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for block, batch in zip(count(TaskContext.get().partitionId() << 32), small_batches(batches, block_bytes)):
+        numbers = count(TaskContext.get().partitionId() << 32)
+        for block, batch in zip(numbers, small_batches(batches, block_bytes)):
             data, bounds = from_binary(batch["content"])
             # A varying lead keeps strings of one length from always meeting the same positions modulo 3.
             lead = zlib.crc32(data) % unit
@@ -345,13 +372,14 @@ def _blocks(strings: DataFrame, depth: int, block_bytes: int) -> DataFrame:
             yield [[value] for value in (block, len(text), *cells)]
 
     ordered = strings.select("key", "start", "content").orderBy("key", "start")
-    columns = "block bigint, size bigint, keys array<binary>, starts array<bigint>, bounds binary, symbols binary"
-    return map_batches(ordered, run, columns)
+    origins = "keys array<binary>, starts array<bigint>, bounds binary"
+    return map_batches(ordered, run, f"block bigint, size bigint, {origins}, symbols binary")
 
 
 def _text_symbols(text: bytes) -> np.ndarray:
     ring = text + text[:_SYMBOL_BYTES]
-    rings = [np.frombuffer(ring, ">u4", len(text) // _SYMBOL_BYTES, offset) for offset in range(_SYMBOL_BYTES)]
+    length = len(text) // _SYMBOL_BYTES
+    rings = [np.frombuffer(ring, ">u4", length, offset) for offset in range(_SYMBOL_BYTES)]
     return np.array(rings, np.uint32)
 
 
@@ -396,7 +424,8 @@ def _search(splitters: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.nda
     """For each row of ``keys``, how many rows of ``splitters`` are less, and whether one is equal."""
 
     def as_strings(rows: np.ndarray) -> np.ndarray:
-        return rows.astype(rows.dtype.newbyteorder(">"), order="C").view(f"S{rows.shape[1] * rows.itemsize}")[:, 0]
+        big_endian = rows.astype(rows.dtype.newbyteorder(">"), order="C")
+        return big_endian.view(f"S{rows.shape[1] * rows.itemsize}")[:, 0]
 
     splitters, keys = np.sort(as_strings(splitters)), as_strings(keys)
     less = np.searchsorted(splitters, keys)
@@ -409,6 +438,16 @@ def _scattered(places: np.ndarray, values: np.ndarray) -> np.ndarray:
     return result
 
 
+def _to_bitmap(positions: np.ndarray) -> bytes:
+    marked = np.zeros(positions.max(initial=-1) + 1, bool)
+    marked[positions] = True
+    return np.packbits(marked).tobytes()
+
+
+def _from_bitmap(bitmap: bytes) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8)).view(bool))
+
+
 def _addressed(block: int, addresses: np.ndarray | list, cells: pa.Array | list) -> Columns:
     return addresses, np.full(len(addresses), block), cells
 

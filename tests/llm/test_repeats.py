@@ -34,7 +34,7 @@ def first_places(spark, length: int) -> tuple[set, set]:
         for place in range(len(data) - length + 1):
             firsts.setdefault(data[place : place + length], (key, start + place))
     table = spark.createDataFrame(rows, "key binary, start bigint, content binary")
-    runs = values(suffix_sort.first_occurrences(table, length, Scratch(spark, "test"), block_bytes=12 * length))
+    runs = values(suffix_sort.first_occurrences(table, length, Scratch(spark, "test"), 12 * length))
     return {(key, start + n) for key, start, count in runs for n in range(count)}, set(firsts.values())
 
 
@@ -44,9 +44,11 @@ def test_the_suffix_sort_finds_first_occurrences_at_every_depth_of_recursion(spa
     assert found == wanted
 
 
-def test_ranks_of_64_bits_give_the_same_result(spark, monkeypatch):
+@pytest.mark.parametrize("length", [2, 100])
+def test_the_passes_and_wide_ranks_of_a_large_corpus_give_the_same_result(spark, monkeypatch, length):
     monkeypatch.setattr(suffix_sort, "NARROW_RANK_BYTES", 0)
-    found, wanted = first_places(spark, 100)
+    monkeypatch.setattr(suffix_sort, "BYTES_PER_PASS", 50 * length + 500)
+    found, wanted = first_places(spark, length)
     assert found == wanted
 
 
@@ -69,4 +71,5 @@ def test_cutting_keeps_first_occurrences_clean_rows_and_whole_characters(spark):
     docs = documents(spark, [*(row[:2] for row in rows), (10, long), (11, f" {shared}\n")])
     cut = repeats.remove_repeats(docs)
     assert cut.dtypes == docs.dtypes
-    assert values(cut, "doc_id", "text", "n_chars") == [(doc, text, text and len(text)) for doc, _, text in rows]
+    wanted = [(doc, text, text and len(text)) for doc, _, text in rows]
+    assert values(cut, "doc_id", "text", "n_chars") == wanted
