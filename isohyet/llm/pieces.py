@@ -12,11 +12,13 @@ that keep the round trip exact: no Unicode normalisation is applied, and a liter
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from isohyet.llm.vocabulary import Vocabulary, extended, slot_table, slots
 # Larger batches share more words.
 ENCODING_BATCH_BYTES = 4 << 20
 
-_LATTICE_CHARACTERS = 1 << 17
+_CHARACTERS_AT_ONCE = 1 << 17
 _REMEMBERED_BYTES = 16 << 20
 
 
@@ -38,13 +40,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, keep: Sequence[str] = ("d
     special tokens are ordinary text. Rows are encoded one by one, whatever their ids.
     """
     encoder = Encoder(vocabulary)
-
-    def run(texts: pa.Array) -> Columns:
-        ids, bounds = encoder.encode(texts.fill_null(b""))
-        return [pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32), mask=texts.is_null())]
-
-    texts = F.col("text").cast("binary")
-    return annotate(docs, run, "token_ids array<int>", keep, of=texts, batch_bytes=ENCODING_BATCH_BYTES)
+    return _per_text(docs, lambda texts: [_encoded(texts, encoder)], "token_ids array<int>", keep)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, *, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -52,31 +48,24 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, *, keep: Sequence[str] = ("d
 
     Control ids spell nothing, null or foreign ids count as unknown, and stray bytes become U+FFFD.
     """
-
-    def run(lists: pa.Array) -> Columns:
-        ids, bounds = from_lists(lists)
-        ids = ids.fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(vocabulary)), ids, vocabulary.unknown_id)
-        data, piece_bounds = from_binary(vocabulary.surfaces.take(ids))
-        added = " " * vocabulary.leading_space
-        spelled = to_binary(data, piece_bounds[bounds]).to_pylist()
-        texts = [text.decode(errors="replace").removeprefix(added) for text in spelled]
-        return [pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))]
-
-    return annotate(rows, run, "text string", keep, of=F.col("token_ids"))
+    ids = F.col("token_ids")
+    return annotate(rows, lambda lists: [_decoded(lists, vocabulary)], "text string", keep, of=ids)
 
 
 def encode_and_verify(
     docs: DataFrame, vocabulary: Vocabulary, *, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """As :func:`encode`, with ``n_tokens``, and whether the ``round_trip`` gives the text again."""
-    encoded = encode(docs.withColumn("_sha256", F.sha2("text", 256)), vocabulary, keep=[*keep, "_sha256"])
-    checks = {
-        "n_tokens": F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("bigint"),
-        "decoded_sha256": F.sha2("text", 256),
-    }
-    decoded = decode(encoded, vocabulary, keep=encoded.columns).withColumns(checks)
-    return decoded.withColumn("round_trip", F.expr("decoded_sha256 <=> _sha256")).drop("text", "_sha256")
+    encoder = Encoder(vocabulary)
+
+    def run(texts: pa.Array) -> Columns:
+        lists = _encoded(texts, encoder)
+        decoded = _decoded(lists, vocabulary).cast(texts.type)
+        digests = [None if text is None else sha256(text).hexdigest() for text in decoded.to_pylist()]
+        return lists, lists.value_lengths().fill_null(0), digests, pc.equal(decoded, texts).fill_null(True)
+
+    schema = "token_ids array<int>, n_tokens bigint, decoded_sha256 string, round_trip boolean"
+    return _per_text(docs, run, schema, keep)
 
 
 class Encoder:
@@ -104,7 +93,10 @@ class Encoder:
         bounds = bounds_of([len(text) for text in decoded])
         characters = np.frombuffer("".join(decoded).encode("utf-32-le"), "<u4")
         cut = np.ones(len(characters) + 1, bool)
-        cut[1:-1] = ~self._vocabulary.joinable.take(slots(extended(characters[:-1] + 1, characters[1:])))
+        for first in range(0, len(characters), _CHARACTERS_AT_ONCE):
+            part = characters[first : first + _CHARACTERS_AT_ONCE + 1]
+            neighbors = extended(part[:-1] + 1, part[1:])
+            cut[first + 1 : first + len(part)] = ~self._vocabulary.joinable.take(slots(neighbors))
         cut[bounds] = True
         cuts = np.flatnonzero(cut)
         return to_binary(characters, cuts), np.searchsorted(cuts, bounds)
@@ -115,7 +107,7 @@ class Encoder:
         ending = np.empty(len(characters), np.int32)
         for length in np.unique(lengths):
             starts = bounds[:-1][lengths == length]
-            for part in portions(np.full(len(starts), length), _LATTICE_CHARACTERS):
+            for part in portions(np.full(len(starts), length), _CHARACTERS_AT_ONCE):
                 places = np.arange(length)[:, None] + starts[part]
                 ending[places] = self._best_paths(characters[places])
         ids, counts = self._with_fallback(ending, characters)
@@ -184,3 +176,26 @@ class Encoder:
         ids = np.repeat(ending, counts)
         ids[ranges(bounds_of(counts)[unknown], counts[unknown])] = self._vocabulary.byte_ids[spelled]
         return ids, counts
+
+
+def _per_text(
+    docs: DataFrame, kernel: Callable[[pa.Array], Columns], schema: str, keep: Sequence[str]
+) -> DataFrame:
+    texts = F.col("text").cast("binary")
+    return annotate(docs, kernel, schema, keep, of=texts, batch_bytes=ENCODING_BATCH_BYTES)
+
+
+def _encoded(texts: pa.Array, encoder: Encoder) -> pa.Array:
+    ids, bounds = encoder.encode(texts)
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32), mask=texts.is_null())
+
+
+def _decoded(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    ids, bounds = from_lists(lists)
+    ids = ids.fill_null(-1).to_numpy()
+    ids = np.where((ids >= 0) & (ids < len(vocabulary)), ids, vocabulary.unknown_id)
+    data, piece_bounds = from_binary(vocabulary.surfaces.take(ids))
+    added = " " * vocabulary.leading_space
+    spelled = to_binary(data, piece_bounds[bounds]).to_pylist()
+    texts = [text.decode(errors="replace").removeprefix(added) for text in spelled]
+    return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
