@@ -85,57 +85,67 @@ class Network:
 
     def log_probabilities(self, weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log probability of every target given the inputs up to it; 0 for no target."""
-        return self._run(weights, inputs, targets, learn=False)
+        embedded = weights["embedding"].take(self._input_row.take(inputs), axis=0)
+        _, attention = self._attention(weights, embedded)
+        scored = np.flatnonzero(targets != NO_TARGET)
+        own = _per_token(embedded).take(scored, axis=0)
+        attended = _per_token(attention @ embedded).take(scored, axis=0)
+        _, firsts, seconds = _outputs(weights, own, attended)
+        total = np.einsum("ct,ct->t", firsts, self._cell_mass @ seconds)
+        wanted = targets.take(scored)
+        first, second = self._cells(wanted)
+        logs = np.zeros(targets.size, total.dtype)
+        gain = firsts.take(first) / total * seconds.take(second)
+        logs[scored] = self._log_frequency.take(wanted) + np.log(gain)
+        return logs.reshape(targets.shape)
 
     def gradient(self, weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> Weights:
         """The gradient of the targets' summed negative log probability."""
-        return self._run(weights, inputs, targets, learn=True)
-
-    def _run(self, weights: Weights, inputs: np.ndarray, targets: np.ndarray, learn: bool):
-        def flat(values: np.ndarray) -> np.ndarray:
-            return values.reshape(inputs.size, -1)
-
-        def row_sums(values: np.ndarray) -> np.ndarray:
-            return (flat(values) @ np.ones(self.shape.window, values.dtype)).reshape(*inputs.shape, 1)
-
-        rows, wanted = self._input_row.take(inputs), targets.ravel()
+        rows, counted = self._input_row.take(inputs), targets.ravel() != NO_TARGET
         embedded = weights["embedding"].take(rows, axis=0)
-        queries = (flat(embedded) @ weights["query"]).reshape(embedded.shape)
-        attention = _exp(queries @ embedded.mT + weights["position"]) * self._visible
-        attention /= row_sums(attention)
-        attended = attention @ embedded
-        # From here on a token is a column.
-        hidden = np.maximum(weights["own"] @ flat(embedded).T + weights["value"] @ flat(attended).T, 0)
-        firsts, seconds = np.vsplit(_exp(weights["output"] @ hidden), 2)
-        by_first = firsts * (self._cell_mass @ seconds)
-        total = by_first.sum(axis=0)
-        first = self._first.take(wanted) * len(wanted) + np.arange(len(wanted))
-        second = self._second.take(wanted) * len(wanted) + np.arange(len(wanted))
-        if not learn:
-            gain = firsts.take(first) / total * seconds.take(second)
-            logs = self._log_frequency.take(wanted) + np.log(gain)
-            return np.where(wanted == NO_TARGET, 0, logs).reshape(targets.shape)
-
-        counted = wanted != NO_TARGET
-        d_logits = np.vstack([by_first, seconds * (self._cell_mass.T @ firsts)]) * (counted / total)
-        d_logits.reshape(2, -1)[[[0], [1]], [first, second]] -= counted
-        d_hidden = (weights["output"].T @ d_logits) * (hidden > 0)
+        queries, attention = self._attention(weights, embedded)
+        own, attended = _per_token(embedded), _per_token(attention @ embedded)
+        hidden, firsts, seconds = _outputs(weights, own, attended)
+
+        # Each byte's probability, less 1 for the byte that came.
+        d_logits = np.empty((2, *firsts.shape), firsts.dtype)
+        np.multiply(firsts, self._cell_mass @ seconds, out=d_logits[0])
+        np.multiply(seconds, self._cell_mass.T @ firsts, out=d_logits[1])
+        d_logits *= counted / d_logits[0].sum(axis=0)
+        for of_byte, came in zip(d_logits.reshape(2, -1), self._cells(targets.ravel())):
+            of_byte[came] -= counted
+        d_logits = d_logits.reshape(-1, targets.size)
+
+        d_hidden = weights["output"].T @ d_logits
+        d_hidden *= hidden > 0
         d_attended = (d_hidden.T @ weights["value"]).reshape(embedded.shape)
         d_scores = (d_attended @ embedded.mT) * attention
-        d_scores -= attention * row_sums(d_scores)
-        d_queries = flat(d_scores @ embedded)
-        d_embedded = flat(attention.mT @ d_attended + d_scores.mT @ queries)
-        d_embedded += d_hidden.T @ weights["own"] + d_queries @ weights["query"].T
-        by_row = [np.bincount(rows.ravel(), column, len(weights["embedding"])) for column in d_embedded.T]
+        d_scores -= attention * _row_sums(d_scores)
+        d_queries = _per_token(d_scores @ embedded)
+        d_own = _per_token(attention.mT @ d_attended + d_scores.mT @ queries)
+        d_own += d_hidden.T @ weights["own"] + d_queries @ weights["query"].T
+        by_row = [np.bincount(rows.ravel(), column, len(weights["embedding"])) for column in d_own.T]
         return {
-            "embedding": np.array(by_row, embedded.dtype).T,
-            "query": flat(embedded).T @ d_queries,
+            "embedding": np.stack(by_row, axis=1, dtype=own.dtype),
+            "query": own.T @ d_queries,
             "position": d_scores.sum(axis=0),
-            "own": d_hidden @ flat(embedded),
-            "value": d_hidden @ flat(attended),
+            "own": d_hidden @ own,
+            "value": d_hidden @ attended,
             "output": d_logits @ hidden.T,
         }
 
+    def _attention(self, weights: Weights, embedded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each position's query, and how it shares its attention among the positions visible to it."""
+        queries = (_per_token(embedded) @ weights["query"]).reshape(embedded.shape)
+        attention = _exp(queries @ embedded.mT + weights["position"])
+        attention *= self._visible
+        attention /= _row_sums(attention)
+        return queries, attention
+
+    def _cells(self, ids: np.ndarray) -> list[np.ndarray]:
+        """Where each id's first and second byte lie in flattened matrices of byte classes by tokens."""
+        return [classes.take(ids) * len(ids) + np.arange(len(ids)) for classes in (self._first, self._second)]
+
 
 class Adam:
     """One task's copy of the weights, with the running moments of their gradients."""
@@ -166,5 +176,22 @@ def _frequent(labels: np.ndarray, frequency: np.ndarray, limit: int) -> np.ndarr
     return np.minimum(np.argsort(order), limit)[labels]
 
 
+def _outputs(weights: Weights, own: np.ndarray, attended: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The hidden layer, and the exponentials of the logits of both bytes. Tokens are columns."""
+    hidden = weights["own"] @ own.T
+    hidden += weights["value"] @ attended.T
+    hidden.clip(0, np.inf, out=hidden)
+    return hidden, *np.vsplit(_exp(weights["output"] @ hidden), 2)
+
+
+def _per_token(values: np.ndarray) -> np.ndarray:
+    return values.reshape(-1, values.shape[-1])
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """Sums over a short last axis, which a product takes much faster than ``sum``."""
+    return (_per_token(values) @ np.ones(values.shape[-1], values.dtype)).reshape(*values.shape[:-1], 1)
+
+
 def _exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
