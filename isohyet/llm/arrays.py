@@ -78,6 +78,29 @@ def _digit_order(digits: np.ndarray, bits: int) -> np.ndarray:
     return packed.view(np.int64)
 
 
+def string_order(strings: np.ndarray) -> np.ndarray:
+    """The stable order of byte strings of one width. Sorting their leading bits first leaves little to do."""
+    if not len(strings):
+        return np.zeros(0, np.int64)
+    leading = strings.astype("S8").view(">u8").astype(np.uint64)
+    leading -= leading.min()
+    surplus = int(leading.max()).bit_length() + len(strings).bit_length() - 64
+    rough = stable_order(leading >> max(surplus, 0))
+    return rough.take(np.argsort(strings.take(rough), kind="stable"))
+
+
+def scattered(places: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The values, each moved to its place in a permutation."""
+    result = np.empty_like(values)
+    result[places] = values
+    return result
+
+
+def substrings(data: bytes, dtype: str) -> np.ndarray:
+    """A view of the value that starts at every byte."""
+    return np.ndarray(len(data) - np.dtype(dtype).itemsize + 1, dtype, data, strides=1)
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of uint64 values in which every bit depends on all others (SplitMix64)."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -104,6 +127,21 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
+def quick_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` consecutive bytes, read eight at a time, for where collisions do no harm."""
+    covered = min(width, 8)
+    hashes = substrings(data.tobytes() + bytes(8 - covered), "<u8") << 8 * (8 - covered)
+    hashes ^= hashes >> 29
+    while step := min(covered, width - covered):
+        hashes, covered = hashes[:-step] * hash_power(covered) + hashes[step:], covered + step
+    return hashes * HASH_BASE
+
+
+def with_places(hashes: np.ndarray) -> np.ndarray:
+    """Hashes with their place as the lower half, so that a minimum tells where it first occurs."""
+    return hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
+
+
 def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The place of each key among ``sorted_keys``, or -1."""
     if not len(sorted_keys):

@@ -109,6 +109,11 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -
             yield batch[part]
 
 
+def plain_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+    """The rows as Python values, one at a time, for tables whose every row is a large piece of work."""
+    return ([cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns))
+
+
 def annotate(
     docs: DataFrame,
     kernel: Callable[[pa.Array], Columns],

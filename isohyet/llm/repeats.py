@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.columns import named
-from isohyet.llm.arrays import HASH_BASE, from_binary, head_bounds, ranges, run_heads, window_hashes
+from isohyet.llm.arrays import from_binary, head_bounds, quick_hashes, ranges, run_heads, with_places
 from isohyet.llm.corpus import Columns, document_key, let, map_batches, text_bytes, text_digest, with_text
 from isohyet.llm.exchange import recurring
 from isohyet.llm.scratch import Scratch
@@ -102,7 +102,7 @@ def _suspect_windows(texts: DataFrame, length: int, size: int) -> DataFrame:
             part = data[first : first + _WINDOWS_AT_ONCE + length - 1]
             edges = np.unique(np.clip(bounds - first, 0, len(part)))
             windows = ranges(edges[:-1], np.maximum(np.diff(edges) - length + 1, 0))
-            keys = window_hashes(part, width) * HASH_BASE
+            keys = quick_hashes(part, width)
             anchor = _places_of_minima(keys, length - width + 1)[windows]
             runs = head_bounds(run_heads(anchor))
             starts = windows[runs[:-1]] + first
@@ -117,7 +117,7 @@ def _suspect_windows(texts: DataFrame, length: int, size: int) -> DataFrame:
 
 def _places_of_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """Where the first of the least of every ``width`` consecutive hashes is, going by their upper halves."""
-    least, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
+    least, covered = with_places(hashes), 1
     while step := min(covered, width - covered):
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     return least.astype(np.uint32)

@@ -8,71 +8,34 @@ After Kärkkäinen and Sanders, "Simple linear work suffix array construction" (
 3. merge the remaining suffixes in: at most two symbols and one rank decide between any two suffixes.
 
 The text lies in *blocks* of bounded size, and every sort is a sample sort over all blocks. Only prefixes of
-a given length matter here, so the recursion ends once a triple spans that length, and a block can be read
-as a ring, which needs no end marks. A symbol of the text is four bytes, so a block is four rings of symbols,
-one for each byte offset; every level of recursion has twice the rings at a third of the length.
+a given length matter here, so the recursion ends once a triple spans that length. A symbol of the text is
+twelve bytes, and one starts at every byte. Similar strings are laid side by side and in the same phase, so
+that most equal records meet within a block and only one of them is shuffled.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import combinations, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.llm.arrays import (
-    find,
-    from_binary,
-    head_bounds,
-    owners,
-    ranges,
-    run_heads,
-    stable_order,
-    to_binary,
-    window_hashes,
-)
-from isohyet.llm.corpus import Columns, map_batches, map_groups, small_batches
-from isohyet.llm.exchange import BUCKET_RECORDS, parcels
+from isohyet.llm.arrays import from_binary, head_bounds, quick_hashes, ranges, run_heads, with_places
+from isohyet.llm.corpus import Columns, annotate, map_batches, plain_rows, small_batches
+from isohyet.llm.sample_sort import Sorting, sample_sort
 from isohyet.llm.scratch import Scratch
-from isohyet.workspace import shuffle_partitions
-
-# This bounds the sample that the application sorts, and the splitters that it broadcasts.
-MAX_BUCKETS = 1 << 17
+from isohyet.llm.suffix_orders import STRINGS, Rings, Suffixes, Triples, Windows
 
 # For less text than this, 32-bit ranks leave every bucket room for eight times its expected size.
 NARROW_RANK_BYTES = 1 << 29
 
-# A sort takes a pass for every so many bytes, up to a limit, so that only a part of it is on disk at a time.
-BYTES_PER_PASS = 1 << 22
-_MAX_PASSES = 6
-
-_SAMPLES_PER_BUCKET = 48
-_SYMBOL_BYTES = 4
-
-# The columns of a suffix's record. _NEAR and _FAR rank the two sampled suffixes among it and the next two.
-_POSITION, _SYMBOL, _NEXT_SYMBOL, _NEAR, _FAR, _PREFIX = range(6)
-
-# By which columns a suffix is compared, given its position and the other's, both modulo 3.
-_COMPARED_BY = {
-    (0, 1): [_SYMBOL, _NEAR],
-    (1, 0): [_SYMBOL, _FAR],
-    (0, 2): [_SYMBOL, _NEXT_SYMBOL, _FAR],
-    (2, 0): [_SYMBOL, _NEXT_SYMBOL, _FAR],
-    (1, 1): [_NEAR],
-    (1, 2): [_NEAR],
-    (2, 1): [_NEAR],
-}
-
-# Gives the columns of a block's records from the block's cells.
-ColumnsOf = Callable[..., list[np.ndarray]]
-GroupKernel = Callable[[pa.Table], Columns]
+_TEXT = Rings(rings=12, width=12, step=1)
+_HASHED_BYTES_AT_ONCE = 1 << 15
 
 
 def first_occurrences(
@@ -81,383 +44,104 @@ def first_occurrences(
     """The runs (``key``, ``start``, ``count``) of places whose next ``length`` bytes start nowhere earlier.
 
     ``strings`` holds at least ``length`` bytes of ``content`` that lie at ``start`` of the document ``key``.
-    Places are ordered by key and start. Suffixes that are adjacent in sorted order have their prefixes
-    compared by a 64-bit fingerprint, so the chance of an error grows only linearly with the text.
+    Places are ordered by key and start. Only suffixes that are adjacent in sorted order have the fingerprints
+    of their prefixes compared, so the chance of an error grows only linearly with the text.
     """
-    depth = -(-length // _SYMBOL_BYTES)
-    blocks = scratch.store(_blocks(strings, depth, block_bytes))
+    depth = -(-length // _TEXT.width)
+    numbered = scratch.store(_numbered(strings, length))
+    blocks = scratch.store(_blocks(numbered, depth, block_bytes))
+    scratch.release(numbered)
     size = blocks.agg(F.sum("size")).first()[0] or 0
-    sorter = _Sorter(scratch, size, shuffle_partitions(strings.sparkSession))
-    text = _Level(blocks.select("block", "symbols"), _SYMBOL_BYTES, _text_symbols)
-    samples = sorter.rank_samples(text, depth)
-    firsts = sorter.firsts(blocks.select("block", "bounds", "symbols"), samples, length)
-
-    def to_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for _, keys, starts, bounds, places in _rows(batches):
-            bounds, places = np.frombuffer(bounds, np.int64), _from_bitmap(places)
-            runs = head_bounds(run_heads(places - np.arange(len(places))) | np.isin(places, bounds))
-            string = np.searchsorted(bounds, places[runs[:-1]], "right") - 1
-            start = places[runs[:-1]] - bounds[string] + np.array(starts)[string]
-            yield [keys[n] for n in string], start, np.diff(runs)
+    sorter = _Sorter(scratch, size, np.dtype(">u4" if size < NARROW_RANK_BYTES else ">u8"))
 
-    located = blocks.select("block", "keys", "starts", "bounds").join(firsts, "block")
-    return map_batches(located, to_runs, "key binary, start bigint, count bigint")
+    ranks = sorter.rank_samples(blocks.select("block", "symbols"), _TEXT, depth)
+    text = _beside(blocks, ranks).select("block", "symbols", "ranks", "strings")
+    firsts = sample_sort(text, Windows(Suffixes(_TEXT, sorter.rank), length), size, scratch, [ranks])
+    return _runs(blocks.select("block", "keys", "starts", "strings").join(firsts.hint("merge"), "block"))
 
 
 @dataclass(frozen=True)
-class _Level:
-    blocks: DataFrame  # block, symbols
-    rings: int
-    decode: Callable[[bytes], np.ndarray]
-
-    def reader(self) -> Callable[[bytes], np.ndarray]:
-        """A function for tasks that gives a block's symbols, one ring in each row."""
-        decode, rings = self.decode, self.rings
-        return lambda cell: decode(cell).reshape(rings, -1)
-
-
-class _Triples:
-    """The order of records that hold a position and three symbols. Equal triples get equal ranks."""
-
-    width = 4
-
-    @staticmethod
-    def may_split(records: np.ndarray) -> np.ndarray:
-        return records
-
-    @staticmethod
-    def locate(records: np.ndarray, splitters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return _search(splitters[:, 1:], records[:, 1:])
-
-    @staticmethod
-    def ranks(records: np.ndarray) -> np.ndarray:
-        order = stable_order(*records.T[1:].copy())
-        return _scattered(order, run_heads(*records.take(order, axis=0).T[1:]).cumsum() - 1)
-
-
-class _Suffixes:
-    """The order of suffix records. Those that agree as deep as the ranks reach come in any order."""
-
-    width = _PREFIX
-
-    @staticmethod
-    def may_split(records: np.ndarray) -> np.ndarray:
-        return records.take(np.flatnonzero(records[:, _POSITION] % 3 == 1), axis=0)
-
-    @staticmethod
-    def locate(records: np.ndarray, splitters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        bucket, tied = np.empty(len(records), np.int64), np.empty(len(records), bool)
-        for kind, rows in enumerate(_by_kind(records)):
-            keys = records.take(rows, axis=0)[:, _COMPARED_BY[kind, 1]]
-            bucket[rows], tied[rows] = _search(splitters[:, _COMPARED_BY[1, kind]], keys)
-        return bucket, tied
-
-    @staticmethod
-    def ranks(records: np.ndarray) -> np.ndarray:
-        """Merge the three kinds pairwise; a suffix's rank is the number of each kind that precede it."""
-        rows = _by_kind(records)
-        columns = [records.take(own, axis=0).T for own in rows]
-        preceding = {}
-        for a, b in combinations(range(3), 2):
-            order = stable_order(*np.hstack([columns[a][_COMPARED_BY[a, b]], columns[b][_COMPARED_BY[b, a]]]))
-            from_a = order < len(rows[a])
-            for kind, other, own, first in ((a, b, from_a, 0), (b, a, ~from_a, len(rows[a]))):
-                places = np.flatnonzero(own)
-                preceding[kind, kind] = _scattered(order[places] - first, np.arange(len(places)))
-                preceding[kind, other] = places[preceding[kind, kind]] - preceding[kind, kind]
-        ranks = [sum(preceding[kind, other] for other in range(3)) for kind in range(3)]
-        return _scattered(np.concatenate(rows), np.concatenate(ranks))
-
-
 class _Sorter:
-    """The algorithm's steps as Spark jobs. A rank is its bucket times a stride, plus the rank in that."""
+    """The recursion. It takes and gives tables of a ``block`` and one cell of symbols."""
 
-    def __init__(self, scratch: Scratch, size: int, partitions: int):
-        self._scratch, self._size, self._partitions = scratch, size, partitions
-        self._word = np.dtype(np.uint32 if size < NARROW_RANK_BYTES else np.uint64)
-        self._passes = min(1 + size // BYTES_PER_PASS, _MAX_PASSES)
+    scratch: Scratch
+    size: int
+    rank: np.dtype
 
-    def rank_samples(self, level: _Level, depth: int) -> _Level:
+    def rank_samples(self, blocks: DataFrame, level: Rings, depth: int) -> DataFrame:
         """Rank the sampled suffixes of a level by their first ``depth`` symbols."""
-        read, word = level.reader(), self._word
-        named = self._sort(level.blocks, lambda cell: _triples(read(cell), _sampled), _Triples)
-        names = _Level(self._assemble(named), level.rings * 2, lambda cell: np.frombuffer(cell, word))
-        ranks = self._assemble(self._sort_suffixes(names, -(-depth // 3)))
-        return _Level(ranks, names.rings, names.decode)
-
-    def _sort_suffixes(self, level: _Level, depth: int) -> list[DataFrame]:
-        read = level.reader()
-        if depth <= 3:
-            ranked = self._sort(level.blocks, lambda cell: _triples(read(cell), np.asarray), _Triples)
-            self._scratch.release(level.blocks)
-            return ranked
-        samples = self.rank_samples(level, depth)
-        read_ranks, both = samples.reader(), self._beside(level.blocks, samples)
-        ranked = self._sort(both, lambda own, theirs: _suffixes(read(own), read_ranks(theirs)), _Suffixes)
-        self._scratch.release(both)
-        return ranked
-
-    def firsts(self, blocks: DataFrame, samples: _Level, length: int) -> DataFrame:
-        """Merge the text's suffixes, and mark in a bitmap the earliest of each run with equal prefixes."""
-        read_ranks, word, both = samples.reader(), self._word, self._beside(blocks, samples)
-
-        def columns_of(bounds: bytes, text: bytes, ranks: bytes) -> list[np.ndarray]:
-            bounds, data = np.frombuffer(bounds, np.int64), np.frombuffer(text, np.uint8)
-            places = ranges(bounds[:-1], np.diff(bounds) - length + 1)
-            column = places // _SYMBOL_BYTES
-            positions = (places - column * _SYMBOL_BYTES) * (len(data) // _SYMBOL_BYTES) + column
-            _, *keys = _suffixes(_text_symbols(text), read_ranks(ranks))
-            prefixes = window_hashes(data, length)[places, None].view(word)
-            # From here on a position tells the place in the text as well as the suffix's kind.
-            return [3 * places + _kinds(column), *(key.take(positions) for key in keys), *prefixes.T]
-
-        splitters = self._splitters(both, columns_of, _Suffixes)
-
-        def send(block: int, records: np.ndarray, _: int) -> Iterator[Columns]:
-            bucket, _ = _Suffixes.locate(records, splitters.value)
-            # Only a splitter's prefix can span buckets or be very frequent. Each block sends just its
-            # earliest such suffix, and all send it to the same bucket.
-            prefixes, homes = np.unique(_prefixes(splitters.value), return_index=True)
-            shared = find(prefixes, _prefixes(records))
-            sharing, others = np.flatnonzero(shared >= 0), np.flatnonzero(shared < 0)
-            earliest = sharing[np.unique(shared[sharing], return_index=True)[1]]
-            bucket[earliest] = homes[shared[earliest]]
-            sent = np.append(others, earliest)
-            yield _addressed(block, *parcels(bucket[sent], records.take(sent, axis=0)))
-
-        def compare_neighbors(bucket: pa.Table) -> Columns:
-            senders, records, bounds = _received(bucket, word, _PREFIX + 8 // word.itemsize)
-            suffix_array = stable_order(_Suffixes.ranks(records))
-            runs = np.flatnonzero(run_heads(_prefixes(records)[suffix_array]))
-            places = owners(bounds) << 32 | (records[:, _POSITION] // 3).astype(np.int64)
-            sender, place = np.divmod(np.sort(np.minimum.reduceat(places[suffix_array], runs)), 1 << 32)
-            return senders, to_binary(place.astype(word), np.searchsorted(sender, range(len(bounds))))
-
-        def unite(parts: pa.Table) -> Columns:
-            places = np.concatenate([_from_bitmap(bitmap) for bitmap in parts["positions"].to_pylist()])
-            return [parts["block"][0].as_py()], [_to_bitmap(places)]
-
-        # Prefixes that are shorter than a symbol must not be parted by the symbol's other bytes.
-        grain = 256 ** max(_SYMBOL_BYTES - length, 0)
-        returned = self._exchange(both, columns_of, splitters, send, compare_neighbors, 1, grain)
-        self._scratch.release(both)
-        return self._gather(returned, unite, "places")
-
-    def _sort(self, blocks: DataFrame, columns_of: ColumnsOf, order: type) -> list[DataFrame]:
-        """Sort the records of all blocks, giving each block the ranks of its positions, pass by pass."""
-        splitters, word = self._splitters(blocks, columns_of, order), self._word
-        stride = min(np.iinfo(word).max // (len(splitters.value) + self._passes), 1 << 32)
-
-        def send(block: int, records: np.ndarray, passes_done: int) -> Iterator[Columns]:
-            bucket, tied = order.locate(records, splitters.value)
-            bucket += passes_done
-            # A record that equals a splitter, as any frequent one does, ranks last in its bucket. It
-            # needs no sorting, and passes through an address of the block's own.
-            if tied.any():
-                ranks = ((bucket[tied] + 1) * stride - 1).astype(word)
-                ranked = np.column_stack([records[tied, _POSITION], ranks])
-                yield _addressed(block, [-1 - block], [ranked.tobytes()])
-            yield _addressed(block, *parcels(bucket[~tied], records.take(np.flatnonzero(~tied), axis=0)))
-
-        def sort(bucket: pa.Table) -> Columns:
-            number = bucket["bucket"][0].as_py()
-            if number < 0:
-                return bucket["block"].combine_chunks(), bucket["parcel"].combine_chunks()
-            senders, records, bounds = _received(bucket, word, order.width)
-            if len(records) >= stride:
-                raise OverflowError(f"a bucket of {len(records)} suffixes exceeds its range of ranks")
-            ranks = (number * stride + order.ranks(records)).astype(word)
-            return senders, to_binary(np.column_stack([records[:, _POSITION], ranks]), bounds)
-
-        return self._exchange(blocks, columns_of, splitters, send, sort, 2)
-
-    def _exchange(
-        self,
-        blocks: DataFrame,
-        columns_of: ColumnsOf,
-        splitters: Broadcast,
-        send: Callable[[int, np.ndarray, int], Iterator[Columns]],
-        answer: GroupKernel,
-        answer_width: int,
-        grain: int = 1,
-    ) -> list[DataFrame]:
-        """Send the records to buckets and the answers back, in passes over ranges of the first symbol.
-
-        Each pass stores for every block a bitmap of the ``positions`` answered, and their ``values``.
-        """
-        word, symbols = self._word, np.sort(splitters.value[:, _SYMBOL]) // grain * grain
-        later = np.array_split(symbols, self._passes)[1:]
-        limits = sorted({0, *(int(part[0]) for part in later if len(part)), 1 << 63})
-
-        def receive(returned: pa.Table) -> Columns:
-            answers = from_binary(returned["parcel"], word)[0].reshape(-1, answer_width)
-            positions = answers[:, 0].astype(np.intp)
-            bitmap, row_at = _to_bitmap(positions), np.empty(positions.max(initial=0) + 1, np.intp)
-            row_at[positions] = np.arange(len(positions))
-            values = answers.take(row_at[_from_bitmap(bitmap)], axis=0)[:, 1:]
-            return [returned["block"][0].as_py()], [bitmap], [values.tobytes()]
-
-        def one_pass(number: int) -> DataFrame:
-            def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-                for block, *cells in _rows(batches):
-                    columns = columns_of(*cells)
-                    due = (columns[_SYMBOL] >= limits[number]) & (columns[_SYMBOL] < limits[number + 1])
-                    yield from send(block, _records(columns, np.flatnonzero(due), word), number)
-
-            sent = map_batches(blocks, run, "bucket bigint, block bigint, parcel binary")
-            returned = map_groups(sent, "bucket", answer, "block bigint, parcel binary")
-            received = map_groups(returned, "block", receive, "block bigint, positions binary, values binary")
-            return self._scratch.store(received)
-
-        return [one_pass(number) for number in range(len(limits) - 1)]
-
-    def _assemble(self, ranked: list[DataFrame]) -> DataFrame:
-        """Each block's ranks by position, as the ``symbols`` of another level."""
-        word = self._word
-
-        def assemble(parts: pa.Table) -> Columns:
-            positions = np.concatenate([_from_bitmap(bitmap) for bitmap in parts["positions"].to_pylist()])
-            ranks, _ = from_binary(parts["values"], word)
-            return [parts["block"][0].as_py()], [_scattered(positions, ranks).tobytes()]
-
-        return self._gather(ranked, assemble, "symbols")
-
-    def _gather(self, answers: list[DataFrame], kernel: GroupKernel, name: str) -> DataFrame:
-        parts = reduce(DataFrame.union, answers)
-        by_block = map_groups(parts, "block", kernel, f"block bigint, {name} binary")
-        stored = self._scratch.store(by_block)
-        self._scratch.release(*answers)
-        return stored
-
-    def _splitters(self, blocks: DataFrame, columns_of: ColumnsOf, order: type) -> Broadcast:
-        """Evenly spaced records of a sorted sample. They balance the buckets, and can't change a result."""
-        buckets = min(max(self._partitions, self._size // BUCKET_RECORDS), MAX_BUCKETS)
-        share, word = min(1, _SAMPLES_PER_BUCKET * buckets / max(self._size, 1)), self._word
-
-        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for block, *cells in _rows(batches):
-                columns, random = columns_of(*cells), np.random.default_rng(block)
-                drawn = random.choice(len(columns[0]), random.binomial(len(columns[0]), share), replace=False)
-                if len(drawn):
-                    yield [len(columns)], [order.may_split(_records(columns, drawn, word)).tobytes()]
-
-        parts = map_batches(blocks, draw, "width int, records binary").collect()
-        sample = np.frombuffer(b"".join(part.records for part in parts), word)
-        sample = sample.reshape(-1, parts[0].width if parts else order.width)
-        sample = sample[stable_order(order.ranks(sample))]
-        chosen = np.arange(1, buckets if len(sample) else 1) * len(sample) // buckets
-        return blocks.sparkSession.sparkContext.broadcast(sample[chosen])
-
-    def _beside(self, blocks: DataFrame, samples: _Level) -> DataFrame:
-        ranks = samples.blocks.withColumnRenamed("symbols", "ranks")
-        both = self._scratch.store(blocks.join(ranks.hint("merge"), "block"))
-        self._scratch.release(blocks, samples.blocks)
-        return both
-
-
-def _blocks(strings: DataFrame, depth: int, block_bytes: int) -> DataFrame:
-    """The strings in order, end to end, in blocks whose rings can be cut in three at every level."""
-    unit = 3 * _SYMBOL_BYTES
-    while (depth := -(-depth // 3)) > 3:
-        unit *= 3
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        numbers = count(TaskContext.get().partitionId() << 32)
-        for block, batch in zip(numbers, small_batches(batches, block_bytes)):
-            data, bounds = from_binary(batch["content"])
-            # A varying lead keeps strings of one length from always meeting the same positions modulo 3.
-            lead = zlib.crc32(data) % unit
-            text = bytes(lead) + data.tobytes() + bytes(-(lead + len(data)) % unit)
-            cells = batch["key"].to_pylist(), batch["start"].to_pylist(), (bounds + lead).tobytes(), text
-            yield [[value] for value in (block, len(text), *cells)]
-
-    ordered = strings.select("key", "start", "content").orderBy("key", "start")
-    origins = "keys array<binary>, starts array<bigint>, bounds binary"
-    return map_batches(ordered, run, f"block bigint, size bigint, {origins}, symbols binary")
-
-
-def _text_symbols(text: bytes) -> np.ndarray:
-    ring = text + text[:_SYMBOL_BYTES]
-    length = len(text) // _SYMBOL_BYTES
-    rings = [np.frombuffer(ring, ">u4", length, offset) for offset in range(_SYMBOL_BYTES)]
-    return np.array(rings, np.uint32)
-
-
-def _sampled(rings: np.ndarray) -> np.ndarray:
-    return np.vstack([rings[:, 1::3], rings[:, 2::3]])
-
+        names = self._sort(blocks, Triples(level, self.rank, sampled=True))
+        return self._rank_suffixes(names, level.of_names(self.rank), -(-depth // 3))
 
-def _triples(rings: np.ndarray, chosen: Callable[[np.ndarray], np.ndarray]) -> list[np.ndarray]:
-    return _with_positions(*(chosen(np.roll(rings, -step, axis=1)) for step in range(3)))
-
-
-def _suffixes(rings: np.ndarray, sample_ranks: np.ndarray) -> list[np.ndarray]:
-    ones, twos = np.vsplit(sample_ranks, 2)
-    near = np.stack([ones, ones, twos], axis=2)
-    far = np.stack([twos, twos, np.roll(ones, -1, axis=1)], axis=2)
-    return _with_positions(rings, np.roll(rings, -1, axis=1), near, far)
-
-
-def _with_positions(*columns: np.ndarray) -> list[np.ndarray]:
-    return [np.arange(columns[0].size, dtype=np.uint32), *map(np.ravel, columns)]
-
-
-def _records(columns: list[np.ndarray], rows: np.ndarray, word: np.dtype) -> np.ndarray:
-    return np.stack([column.take(rows) for column in columns], axis=1, dtype=word, casting="unsafe")
-
-
-def _kinds(positions: np.ndarray) -> np.ndarray:
-    """Positions modulo 3. NumPy divides by a constant several times faster than it takes a remainder."""
-    return positions - positions // 3 * 3
-
-
-def _prefixes(records: np.ndarray) -> np.ndarray:
-    return records[:, _PREFIX:].flatten().view(np.uint64)
-
-
-def _by_kind(records: np.ndarray) -> list[np.ndarray]:
-    kinds = _kinds(records[:, _POSITION].copy())
-    return [np.flatnonzero(kinds == kind) for kind in range(3)]
+    def _rank_suffixes(self, names: DataFrame, level: Rings, depth: int) -> DataFrame:
+        if depth <= 3:
+            return self._sort(names, Triples(level, self.rank, sampled=False), names)
+        ranks = self.rank_samples(names, level, depth)
+        return self._sort(_beside(names, ranks), Suffixes(level, self.rank), names, ranks)
 
+    def _sort(self, blocks: DataFrame, sorting: Sorting, *spent: DataFrame) -> DataFrame:
+        return sample_sort(blocks, sorting, self.size, self.scratch, spent)
 
-def _search(splitters: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row of ``keys``, how many rows of ``splitters`` are less, and whether one is equal."""
 
-    def as_strings(rows: np.ndarray) -> np.ndarray:
-        big_endian = rows.astype(rows.dtype.newbyteorder(">"), order="C")
-        return big_endian.view(f"S{rows.shape[1] * rows.itemsize}")[:, 0]
+def _beside(blocks: DataFrame, ranks: DataFrame) -> DataFrame:
+    return blocks.join(ranks.toDF("block", "ranks").hint("merge"), "block")
 
-    splitters, keys = np.sort(as_strings(splitters)), as_strings(keys)
-    less = np.searchsorted(splitters, keys)
-    return less, splitters.take(less, mode="clip") == keys if len(splitters) else np.zeros(len(keys), bool)
 
+def _numbered(strings: DataFrame, length: int) -> DataFrame:
+    """Add a ``number`` that rises with key and start, the ``least`` hash of a substring, and its ``pivot``.
 
-def _scattered(places: np.ndarray, values: np.ndarray) -> np.ndarray:
-    result = np.empty_like(values)
-    result[places] = values
-    return result
+    Strings that overlap for the most part tend to have the same least hash.
+    """
+    width = -(-length // 3)
 
+    def run(contents: pa.Array) -> Columns:
+        data, bounds = from_binary(contents)
+        hashes = with_places(quick_hashes(data, width))
+        own_and_crossing = np.column_stack([bounds[:-1], bounds[1:] - width + 1]).ravel()[:-1]
+        least, place = np.divmod(np.minimum.reduceat(hashes, own_and_crossing)[::2], 1 << 32)
+        return least.astype(np.int64), place.astype(np.int64) - bounds[:-1]
 
-def _to_bitmap(positions: np.ndarray) -> bytes:
-    marked = np.zeros(positions.max(initial=-1) + 1, bool)
-    marked[positions] = True
-    return np.packbits(marked).tobytes()
+    ordered = strings.orderBy("key", "start").withColumn("number", F.monotonically_increasing_id())
+    kept, schema = ["number", "key", "start", "content"], "least bigint, pivot bigint"
+    return annotate(ordered, run, schema, kept, of=F.col("content"), batch_bytes=_HASHED_BYTES_AT_ONCE)
 
 
-def _from_bitmap(bitmap: bytes) -> np.ndarray:
-    return np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8)).view(bool))
+def _blocks(numbered: DataFrame, depth: int, block_bytes: int) -> DataFrame:
+    """Lay the strings out in blocks whose rings can be cut in three at every level, pivots in phase."""
+    period = 3 * _TEXT.width
+    while (depth := -(-depth // 3)) > 3:
+        period *= 3
+
+    def laid_out(batch: pa.RecordBatch) -> list:
+        data, bounds = from_binary(batch["content"])
+        sizes, pivots = np.diff(bounds), bounds[:-1] + batch["pivot"].to_numpy()
+        places = bounds[:-1] + np.cumsum(-np.diff(pivots, prepend=0) % period)
+        text = np.zeros(-(-(places[-1] + sizes[-1]) // period) * period, np.uint8)
+        text[ranges(places, sizes)] = data
+        strings = np.rec.fromarrays([batch["number"].to_numpy(), places, sizes], STRINGS)
+        origins = batch["key"].to_pylist(), batch["start"].to_pylist()
+        return [len(text), *origins, strings.tobytes(), text.tobytes()]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        numbers = count(TaskContext.get().partitionId() << 32)
+        for block, batch in zip(numbers, small_batches(batches, block_bytes)):
+            yield [[value] for value in (block, *laid_out(batch.sort_by("number")))]
 
-def _addressed(block: int, addresses: np.ndarray | list, cells: pa.Array | list) -> Columns:
-    return addresses, np.full(len(addresses), block), cells
+    alike = numbered.orderBy("least", "number").select("number", "key", "start", "pivot", "content")
+    origins = "keys array<binary>, starts array<bigint>, strings binary"
+    return map_batches(alike, run, f"block bigint, size bigint, {origins}, symbols binary")
 
 
-def _received(bucket: pa.Table, word: np.dtype, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The blocks that sent to a bucket in order, their records, and the bounds of each one's."""
-    bucket = bucket.sort_by("block")
-    values, bounds = from_binary(bucket["parcel"], word)
-    return bucket["block"].to_numpy(), values.reshape(-1, width), bounds // width
+def _runs(marked: DataFrame) -> DataFrame:
+    """Turn each block's bitmap of places into runs within its strings' documents."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, keys, starts, strings, bitmap in plain_rows(batches):
+            origins = np.frombuffer(strings, STRINGS)["place"]
+            places = np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8)).view(bool))
+            runs = head_bounds(run_heads(places - np.arange(len(places))) | np.isin(places, origins))
+            string = np.searchsorted(origins, places[runs[:-1]], "right") - 1
+            start = places[runs[:-1]] - origins[string] + np.array(starts)[string]
+            yield [keys[n] for n in string], start, np.diff(runs)
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    return ([cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns))
+    return map_batches(marked, run, "key binary, start bigint, count bigint")

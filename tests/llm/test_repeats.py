@@ -3,10 +3,12 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
-from isohyet.llm import jobs, repeats, suffix_sort
+from isohyet.llm import jobs, repeats, sample_sort, suffix_sort
 from isohyet.llm.scratch import Scratch
+from isohyet.llm.suffix_orders import Rings, Triples
 from tests.building import values
 from tests.llm.brute_force import repeated_spans, without_spans
 from tests.llm.corpora import documents, prose, texts_of
@@ -38,20 +40,33 @@ def first_places(spark, length: int) -> tuple[set, set]:
     return {(key, start + n) for key, start, count in runs for n in range(count)}, set(firsts.values())
 
 
-@pytest.mark.parametrize("length", [2, 37, 108, 150])
+@pytest.mark.parametrize("length", [1, 2, 37, 108, 150, 400])
 def test_the_suffix_sort_finds_first_occurrences_at_every_depth_of_recursion(spark, overlapped, length):
     found, wanted = overlapped(lambda length: first_places(spark, length))
     assert found == wanted
 
 
-@pytest.mark.parametrize("length", [2, 100])
+@pytest.mark.parametrize("length", [2, 100, 150])
 def test_the_passes_and_wide_ranks_of_a_large_corpus_give_the_same_result(spark, monkeypatch, length):
     monkeypatch.setattr(suffix_sort, "NARROW_RANK_BYTES", 0)
-    monkeypatch.setattr(suffix_sort, "BYTES_PER_PASS", 50 * length + 500)
+    monkeypatch.setattr(sample_sort, "RECORDS_PER_PASS", 50 * length + 500)
     found, wanted = first_places(spark, length)
     assert found == wanted
 
 
+def test_a_block_sends_each_triple_once_and_every_position_gets_its_name():
+    # Many different triples here agree at both ends, and so compete for one slot.
+    text = bytes(random.Random(0).choices(b"\x00a", weights=(12, 1), k=3600)) + b"ab" * 1800
+    triples = Triples(Rings(rings=12, width=12, step=1), np.dtype(">u4"), sampled=True)
+    every = [(text + text)[place : place + 36] for place in range(len(text)) if place // 12 % 3]
+    names = {triple: name for name, triple in enumerate(sorted(set(every)))}
+    indices, memo = triples.shortlist([text])
+    sent = triples.records([text], indices)
+    assert sent.tobytes() == b"".join(names)
+    result = triples.result(indices, triples.answers(sent, 0, 1).tobytes(), memo)
+    assert np.frombuffer(result, ">u4").tolist() == [names[triple] for triple in every]
+
+
 def test_cutting_keeps_first_occurrences_clean_rows_and_whole_characters(spark):
     shared, long = prose("shared", 40), prose("long", 20_000)
     exact = "".join(chr(33 + n * n % 89) + chr(48 + n) for n in range(50))
