@@ -142,6 +142,14 @@ def with_places(hashes: np.ndarray) -> np.ndarray:
     return hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
 
 
+def places_of_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Where the first of the least of every ``width`` consecutive hashes is, going by their upper halves."""
+    least, covered = with_places(hashes), 1
+    while step := min(covered, width - covered):
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return least.astype(np.uint32)
+
+
 def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The place of each key among ``sorted_keys``, or -1."""
     if not len(sorted_keys):

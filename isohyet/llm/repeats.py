@@ -7,7 +7,7 @@ in the same one.
 Sorting a suffix moves some tens of bytes, so two lossless steps first set aside what needs no sorting. Of
 identical texts, and of identical stretches, the earliest stands for all. And equal windows have the same
 *anchor*, their least hashed substring of about two thirds of their length, so a window whose anchor occurs
-nowhere else is unique. :mod:`~isohyet.llm.suffix_sort` decides all the other windows.
+nowhere else is unique. The suffix array of :mod:`~isohyet.llm.suffix_shards` decides all the other windows.
 """
 
 from __future__ import annotations
@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.columns import named
-from isohyet.llm.arrays import from_binary, head_bounds, quick_hashes, ranges, run_heads, with_places
+from isohyet.llm.arrays import from_binary, head_bounds, places_of_minima, quick_hashes, ranges, run_heads
 from isohyet.llm.corpus import Columns, document_key, let, map_batches, text_bytes, text_digest, with_text
 from isohyet.llm.exchange import recurring
 from isohyet.llm.scratch import Scratch
-from isohyet.llm.suffix_sort import first_occurrences
+from isohyet.llm.suffix_shards import sharded_first_occurrences
 from isohyet.llm.words import WORD
 
 # The windows of one text, from ``start`` on, that have the same anchor.
@@ -51,9 +51,7 @@ def with_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     suspects = scratch.store(_suspect_windows(texts, length, size).join(originals, "text").drop("text"))
     stretches = scratch.store(_stretches(texts.select("key", "content"), suspects, length))
     scratch.release(suspects)
-    identical = stretches.groupBy(F.sha2("content", 256))
-    earliest = identical.agg(F.expr("min(struct(key, start, content)) AS stretch")).select("stretch.*")
-    firsts = first_occurrences(earliest, length, scratch)
+    firsts = sharded_first_occurrences(stretches, length, scratch)
 
     copies = listed.join(originals, "key", "anti").selectExpr("key", "0L", f"size - {length - 1}").distinct()
     judged = stretches.select("key", "start", "count").union(copies)
@@ -103,7 +101,7 @@ def _suspect_windows(texts: DataFrame, length: int, size: int) -> DataFrame:
             edges = np.unique(np.clip(bounds - first, 0, len(part)))
             windows = ranges(edges[:-1], np.maximum(np.diff(edges) - length + 1, 0))
             keys = quick_hashes(part, width)
-            anchor = _places_of_minima(keys, length - width + 1)[windows]
+            anchor = places_of_minima(keys, length - width + 1)[windows]
             runs = head_bounds(run_heads(anchor))
             starts = windows[runs[:-1]] + first
             text = np.searchsorted(bounds, starts, "right") - 1
@@ -115,14 +113,6 @@ def _suspect_windows(texts: DataFrame, length: int, size: int) -> DataFrame:
     return shared.groupBy("text").agg(F.expr("sort_array(collect_set(start << 32 | count)) AS runs"))
 
 
-def _places_of_minima(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Where the first of the least of every ``width`` consecutive hashes is, going by their upper halves."""
-    least, covered = with_places(hashes), 1
-    while step := min(covered, width - covered):
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return least.astype(np.uint32)
-
-
 def _stretches(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
     """The ``content`` that each run of ``count`` suspect windows covers. Long runs are cut into several."""
 

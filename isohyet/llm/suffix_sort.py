@@ -15,9 +15,11 @@ that most equal records meet within a block and only one of them is shuffled.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,8 @@ NARROW_RANK_BYTES = 1 << 29
 _TEXT = Rings(rings=12, width=12, step=1)
 _HASHED_BYTES_AT_ONCE = 1 << 15
 
+Blocks = TypeVar("Blocks")
+
 
 def first_occurrences(
     strings: DataFrame, length: int, scratch: Scratch, block_bytes: int = 1 << 19
@@ -52,39 +56,73 @@ def first_occurrences(
     blocks = scratch.store(_blocks(numbered, depth, block_bytes))
     scratch.release(numbered)
     size = blocks.agg(F.sum("size")).first()[0] or 0
-    sorter = _Sorter(scratch, size, np.dtype(">u4" if size < NARROW_RANK_BYTES else ">u8"))
+    sorter = _TableSorter(np.dtype(">u4" if size < NARROW_RANK_BYTES else ">u8"), scratch, size)
 
     ranks = sorter.rank_samples(blocks.select("block", "symbols"), _TEXT, depth)
-    text = _beside(blocks, ranks).select("block", "symbols", "ranks", "strings")
+    text = sorter.beside(blocks, ranks).select("block", "symbols", "ranks", "strings")
     firsts = sample_sort(text, Windows(Suffixes(_TEXT, sorter.rank), length), size, scratch, [ranks])
     return _runs(blocks.select("block", "keys", "starts", "strings").join(firsts.hint("merge"), "block"))
 
 
+def first_occurrences_in_block(strings: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs (row, offset, count) of places whose next ``length`` bytes start nowhere earlier in one block.
+
+    ``strings`` holds ``content`` and its ``pivot``. Adjacent prefixes are all compared byte by byte.
+    """
+    depth, sorter = -(-length // _TEXT.width), _BlockSorter(np.dtype(">u4"))
+    text, layout = _laid_out(strings, np.arange(len(strings)), depth)
+    (ranks,) = sorter.rank_samples([text], _TEXT, depth)
+    places, _ = Windows(Suffixes(_TEXT, sorter.rank), length).shortlist([text, ranks, layout.tobytes()])
+    return _runs_of(np.sort(places), layout["place"])
+
+
 @dataclass(frozen=True)
-class _Sorter:
-    """The recursion. It takes and gives tables of a ``block`` and one cell of symbols."""
+class _Sorter(ABC, Generic[Blocks]):
+    """The recursion. It takes and gives blocks with one cell of symbols."""
 
-    scratch: Scratch
-    size: int
     rank: np.dtype
 
-    def rank_samples(self, blocks: DataFrame, level: Rings, depth: int) -> DataFrame:
+    def rank_samples(self, blocks: Blocks, level: Rings, depth: int) -> Blocks:
         """Rank the sampled suffixes of a level by their first ``depth`` symbols."""
         names = self._sort(blocks, Triples(level, self.rank, sampled=True))
         return self._rank_suffixes(names, level.of_names(self.rank), -(-depth // 3))
 
-    def _rank_suffixes(self, names: DataFrame, level: Rings, depth: int) -> DataFrame:
+    def _rank_suffixes(self, names: Blocks, level: Rings, depth: int) -> Blocks:
         if depth <= 3:
             return self._sort(names, Triples(level, self.rank, sampled=False), names)
         ranks = self.rank_samples(names, level, depth)
-        return self._sort(_beside(names, ranks), Suffixes(level, self.rank), names, ranks)
+        return self._sort(self.beside(names, ranks), Suffixes(level, self.rank), names, ranks)
+
+    @abstractmethod
+    def beside(self, blocks: Blocks, ranks: Blocks) -> Blocks: ...
+
+    @abstractmethod
+    def _sort(self, blocks: Blocks, sorting: Sorting, *spent: Blocks) -> Blocks: ...
+
+
+@dataclass(frozen=True)
+class _TableSorter(_Sorter[DataFrame]):
+    """Sorts across the rows of a table, each a ``block`` and its cells."""
+
+    scratch: Scratch
+    size: int
+
+    def beside(self, blocks: DataFrame, ranks: DataFrame) -> DataFrame:
+        return blocks.join(ranks.toDF("block", "ranks").hint("merge"), "block")
 
     def _sort(self, blocks: DataFrame, sorting: Sorting, *spent: DataFrame) -> DataFrame:
         return sample_sort(blocks, sorting, self.size, self.scratch, spent)
 
 
-def _beside(blocks: DataFrame, ranks: DataFrame) -> DataFrame:
-    return blocks.join(ranks.toDF("block", "ranks").hint("merge"), "block")
+class _BlockSorter(_Sorter[list[bytes]]):
+    """Sorts the cells of a single block, whose shortlist is already the whole order."""
+
+    def beside(self, blocks: list[bytes], ranks: list[bytes]) -> list[bytes]:
+        return blocks + ranks
+
+    def _sort(self, blocks: list[bytes], sorting: Sorting, *spent: list[bytes]) -> list[bytes]:
+        indices, memo = sorting.shortlist(blocks)
+        return [sorting.result(indices, np.arange(len(indices)).astype(self.rank).tobytes(), memo)]
 
 
 def _numbered(strings: DataFrame, length: int) -> DataFrame:
@@ -106,21 +144,26 @@ def _numbered(strings: DataFrame, length: int) -> DataFrame:
     return annotate(ordered, run, schema, kept, of=F.col("content"), batch_bytes=_HASHED_BYTES_AT_ONCE)
 
 
-def _blocks(numbered: DataFrame, depth: int, block_bytes: int) -> DataFrame:
-    """Lay the strings out in blocks whose rings can be cut in three at every level, pivots in phase."""
+def _laid_out(rows: pa.Table | pa.RecordBatch, numbers: np.ndarray, depth: int) -> tuple[bytes, np.ndarray]:
+    """A text whose rings can be cut in three at every level, pivots in phase, and where its strings lie."""
     period = 3 * _TEXT.width
     while (depth := -(-depth // 3)) > 3:
         period *= 3
+    data, bounds = from_binary(rows["content"])
+    sizes, pivots = np.diff(bounds), bounds[:-1] + rows["pivot"].to_numpy()
+    places = bounds[:-1] + np.cumsum(-np.diff(pivots, prepend=0) % period)
+    text = np.zeros(-(-(places[-1] + sizes[-1]) // period) * period, np.uint8)
+    text[ranges(places, sizes)] = data
+    return text.tobytes(), np.rec.fromarrays([numbers, places, sizes], STRINGS)
+
+
+def _blocks(numbered: DataFrame, depth: int, block_bytes: int) -> DataFrame:
+    """Lay the strings out in blocks, similar ones together."""
 
     def laid_out(batch: pa.RecordBatch) -> list:
-        data, bounds = from_binary(batch["content"])
-        sizes, pivots = np.diff(bounds), bounds[:-1] + batch["pivot"].to_numpy()
-        places = bounds[:-1] + np.cumsum(-np.diff(pivots, prepend=0) % period)
-        text = np.zeros(-(-(places[-1] + sizes[-1]) // period) * period, np.uint8)
-        text[ranges(places, sizes)] = data
-        strings = np.rec.fromarrays([batch["number"].to_numpy(), places, sizes], STRINGS)
+        text, strings = _laid_out(batch, batch["number"].to_numpy(), depth)
         origins = batch["key"].to_pylist(), batch["start"].to_pylist()
-        return [len(text), *origins, strings.tobytes(), text.tobytes()]
+        return [len(text), *origins, strings.tobytes(), text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         numbers = count(TaskContext.get().partitionId() << 32)
@@ -137,11 +180,16 @@ def _runs(marked: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for _, keys, starts, strings, bitmap in plain_rows(batches):
-            origins = np.frombuffer(strings, STRINGS)["place"]
             places = np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8)).view(bool))
-            runs = head_bounds(run_heads(places - np.arange(len(places))) | np.isin(places, origins))
-            string = np.searchsorted(origins, places[runs[:-1]], "right") - 1
-            start = places[runs[:-1]] - origins[string] + np.array(starts)[string]
-            yield [keys[n] for n in string], start, np.diff(runs)
+            string, offsets, counts = _runs_of(places, np.frombuffer(strings, STRINGS)["place"])
+            yield [keys[n] for n in string], offsets + np.array(starts)[string], counts
 
     return map_batches(marked, run, "key binary, start bigint, count bigint")
+
+
+def _runs_of(places: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ascending places as runs (string, offset, count) within the strings that start at ``origins``."""
+    string = np.searchsorted(origins, places, "right") - 1
+    runs = head_bounds(run_heads(places - np.arange(len(places)), string))
+    string = string[runs[:-1]]
+    return string, places[runs[:-1]] - origins[string], np.diff(runs)

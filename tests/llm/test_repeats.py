@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from isohyet.llm import jobs, repeats, sample_sort, suffix_sort
+from isohyet.llm import jobs, repeats, sample_sort, suffix_shards, suffix_sort
 from isohyet.llm.scratch import Scratch
 from isohyet.llm.suffix_orders import Rings, Triples
 from tests.building import values
@@ -54,6 +54,38 @@ def test_the_passes_and_wide_ranks_of_a_large_corpus_give_the_same_result(spark,
     assert found == wanted
 
 
+def overlapping_texts(length: int) -> list[str]:
+    """Texts made up for the test, which share long, periodic and deliberately broken passages."""
+    rng = random.Random(length)
+    base = "".join(rng.choices("\x00éab", k=4 * length + 20))
+    texts = [unit * length * 2 for unit in ("\x00", "ab", "abc", "ba")]
+    for _ in range(60):
+        letters = list(base[rng.randrange(length) :][: length + rng.randrange(2 * length + 20)])
+        letters[rng.randrange(len(letters))] = chr(rng.randrange(128))
+        texts.append("".join(letters))
+    return texts
+
+
+def assert_spans_are_exact(spark, texts: list[str], length: int) -> None:
+    found = repeats.with_repeats(documents(spark, list(enumerate(texts))), length)
+    spans = [list(map(tuple, row.spans)) for row in found.orderBy("doc_id").collect()]
+    assert spans == [list(map(tuple, wanted)) for wanted in repeated_spans(texts, length)]
+
+
+@pytest.mark.parametrize("length", [1, 100, 400])
+def test_shards_are_sorted_without_further_shuffles(spark, monkeypatch, length):
+    monkeypatch.delattr(suffix_sort, "sample_sort")
+    assert_spans_are_exact(spark, overlapping_texts(length), length)
+
+
+def test_a_label_with_too_much_text_is_sorted_by_many_tasks(spark, monkeypatch):
+    sorts, sort = [], suffix_sort.sample_sort
+    monkeypatch.setattr(suffix_sort, "sample_sort", lambda *given: sorts.append(1) or sort(*given))
+    monkeypatch.setattr(suffix_shards, "CROWDED_BYTES", 2000)
+    assert_spans_are_exact(spark, overlapping_texts(100), 100)
+    assert len(sorts) == 3
+
+
 def test_a_block_sends_each_triple_once_and_every_position_gets_its_name():
     # Many different triples here agree at both ends, and so compete for one slot.
     text = bytes(random.Random(0).choices(b"\x00a", weights=(12, 1), k=3600)) + b"ab" * 1800
