@@ -10,6 +10,7 @@ A *source* is text that says where the tables are:
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,14 @@ from isohyet.operators.filters import for_stations, nan_as_null, usable
 from isohyet.schema import TABLE_SCHEMAS
 from isohyet.sources.database import read_database_table
 from isohyet.sources.folders import children, draft_for, is_file, move, publishing
+from isohyet.workspace import session_setting
 
 _CATALOG = "catalog:"
 _DATABASE = "jdbc:"
 
+# A task writes to fewer partitions than this side by side. Left alone, Spark would first sort all its rows.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "4"
+
 
 def is_folder(source: str) -> bool:
     return not source.startswith((_CATALOG, _DATABASE))
@@ -108,7 +113,8 @@ def run_query(
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Publish ``rows`` as a new Parquet folder, and return them as read from there."""
     spark = rows.sparkSession
-    with publishing(spark, path) as draft:
+    unsorted = session_setting(spark, *_OPEN_FILES) if partition_by else nullcontext()
+    with publishing(spark, path) as draft, unsorted:
         rows.write.parquet(draft, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
