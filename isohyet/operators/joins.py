@@ -12,6 +12,10 @@ from isohyet.workspace import cut_lineage
 
 _BYTES_PER_FIELD = 8
 
+# A hash sets three bits in one 64-bit word of a Bloom filter, which takes 8 MB at most.
+_FILTER_BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (46, 52, 58))
+_MAX_FILTER_WORDS = 1 << 20
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join many rows to a narrow summary that has few rows per key.
@@ -46,6 +50,21 @@ def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _by_keys(rows, others, keys, "anti")
 
 
+def probably_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row whose ``keys`` are a row of ``wanted``, and some others. Null keys equal each other.
+
+    A Bloom filter of bounded size decides, so ``rows`` are never sorted or shuffled. Types must agree.
+    """
+    hashes = cut_lineage(wanted.selectExpr("xxhash64(*) AS _hash"))
+    size = min(hashes.count() + 1, _MAX_FILTER_WORDS)
+    word, bits = F.expr(f"int(pmod(_hash, {size}))"), F.expr(_FILTER_BITS)
+    marks = rows.sparkSession.range(size).selectExpr("id", "0L AS bits").union(hashes.select(word, bits))
+    words = marks.groupBy("id").agg(F.bit_or("bits").alias("bits"))
+    bloom = cut_lineage(words.selectExpr("sort_array(collect_list(struct(id, bits))).bits"))
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    return hashed.where(F.get(bloom.scalar(), word).bitwiseAND(bits) == bits).drop("_hash")
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
     number, unit = re.fullmatch(r"\s*(-?\d+)([kmgt]?)b?\s*", setting).groups()

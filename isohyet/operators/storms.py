@@ -11,6 +11,7 @@ from isohyet.functions.clock import HOUR, local_date, period_number, wall_second
 from isohyet.functions.columns import highest, lowest, named, rounded
 from isohyet.operators.filters import checked
 from isohyet.operators.grouping import by_station_day
+from isohyet.operators.joins import probably_matching
 from isohyet.operators.ordering import with_rank
 from isohyet.operators.versions import INSTANT, top_rows
 from isohyet.workspace import cut_lineage
@@ -77,9 +78,14 @@ def daily_min_pressure(observations: DataFrame) -> DataFrame:
 
 
 def row_at_maximum(observations: DataFrame, keys: Sequence[str], reading: str) -> DataFrame:
-    """The whole row with each group's greatest ``reading``; then the earliest, then the least id."""
+    """The whole row with each group's greatest ``reading``; then the earliest, then the least id.
+
+    The maxima are found first, from those columns alone, so that only the rows which reach them are sorted.
+    """
     candidates = observations.where(F.col(reading).isNotNull())
-    return top_rows(candidates, keys, 1, F.desc(reading), "obs_time_local", "id").drop("place")
+    maxima = candidates.groupBy(*keys).agg(F.max(reading))
+    peaks = probably_matching(candidates, maxima, [*keys, reading])
+    return top_rows(peaks, keys, 1, F.desc(reading), "obs_time_local", "id").drop("place")
 
 
 def on_storm_dates(storm_periods: DataFrame, max_ranges: int = 64) -> Column:

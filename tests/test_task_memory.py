@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 
+from isohyet.operators import joins, storms, versions
 from isohyet.plans import upkeep
-from tests.building import reading, values, write_source
+from isohyet.plans.storms import conditions_at_peak_gust
+from tests.building import at, reading, values, write_source
 
 
 def plan_of_last_write(spark) -> str:
@@ -22,3 +24,31 @@ def test_clean_and_quarantined_rows_are_written_without_a_sort(spark, tmp_path):
     assert "Sort" not in plan_of_last_write(spark)
     written = values(spark.read.parquet(f"{tmp_path}/out"), "id", "verdict")
     assert written == [(1, "quarantined"), (2, "clean"), (3, "quarantined"), (4, "clean")]
+
+
+def ids_given_to_the_sort(monkeypatch) -> list[tuple]:
+    ids = []
+
+    def top_rows(rows, *more):
+        ids.extend(values(rows, "id"))
+        return versions.top_rows(rows, *more)
+
+    monkeypatch.setattr(storms, "top_rows", top_rows)
+    return ids
+
+
+def test_only_the_rows_at_a_days_peak_gust_are_sorted(spark, tmp_path, monkeypatch):
+    rows = [reading(at("2023-07-01", 60 - n), wind_gust_avg=min(n, 18)) for n in range(20)]
+    ids = ids_given_to_the_sort(monkeypatch)
+    assert values(conditions_at_peak_gust(spark, write_source(tmp_path, measurements=rows)), "id") == [(20,)]
+    assert ids == [(19,), (20,)]
+
+
+def test_a_full_filter_null_keys_and_signed_zeros_lose_no_maximum(spark, monkeypatch):
+    rows = [(n, str(n // 2), 0, float(n % 2)) for n in range(200)]
+    rows += [(200, None, 0, -0.0), (201, None, 1, 0.0)]
+    table = spark.createDataFrame(rows[::-1], "id bigint, area string, obs_time_local int, gust double")
+    for words in (1, 1000):
+        monkeypatch.setattr(joins, "_MAX_FILTER_WORDS", words)
+        found = values(storms.row_at_maximum(table, ["area"], "gust"), "id")
+        assert found == [(n,) for n in [*range(1, 200, 2), 200]]
