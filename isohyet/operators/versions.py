@@ -1,21 +1,25 @@
 """The first rows of each group, and one version of each observation.
 
-Every task reduces its own rows before they are shuffled, so a group may be of any size.
+Every task reduces its own rows of a large group before they are shuffled, so a group may be of any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet.functions.columns import ColumnOrName, named
-from isohyet.operators.joins import join_summary
+from isohyet.operators.joins import matching, not_matching, probably_matching
 from isohyet.workspace import cut_lineage
 
 INSTANT = ("station_id", "obs_time_local")
 
+# An observation has many copies if so many of them are in a sample of this share of the rows.
+_SAMPLED_COPIES, _SAMPLED_SHARE = 10, 0.01
+_PARTITIONS_PER_SPLIT = 8
+
 
 def top_rows(rows: DataFrame, keys: Sequence[str], count: int, *order: ColumnOrName) -> DataFrame:
     """Each group's first ``count`` rows by ``order``, with their ``place`` from 1.
@@ -50,12 +54,33 @@ def latest_readings(observations: DataFrame, *readings: str, keep: Sequence[str]
     return last_loaded(complete, *readings, *keep)
 
 
+def last_copies(observations: DataFrame) -> DataFrame:
+    """Per station and time, the whole row with the greatest id."""
+    return _per_instant(observations, lambda rows: greatest_row(rows, INSTANT, "id"))
+
+
 def count_copies(observations: DataFrame, *columns: str) -> DataFrame:
     """:func:`last_loaded` with the number of ``copies``, and of distinct ``versions`` among them."""
-    kept = cut_lineage(last_loaded(observations, *columns, copies="count(*)"))
+    kept = _per_instant(observations, lambda rows: last_loaded(rows, *columns, copies="count(*)"))
+    kept = cut_lineage(kept)
+    single, several = kept.where("copies = 1").withColumn("count", F.lit(1)), kept.where("copies > 1")
     # Whole rows are compared only where there is more than one.
-    repeated = join_summary(observations, kept.where("copies > 1").select(*INSTANT), INSTANT, "semi")
+    repeated = probably_matching(observations, several.select(*INSTANT), INSTANT)
     versions = repeated.drop("id").distinct().groupBy(*INSTANT).count()
-    return kept.join(versions, list(INSTANT), "left").selectExpr(
-        *INSTANT, "id", "copies", "coalesce(count, 1) AS versions", *columns
-    )
+    counted = several.join(versions, list(INSTANT), "left").unionByName(single)
+    return counted.selectExpr(*INSTANT, "id", "copies", "coalesce(count, 1) AS versions", *columns)
+
+
+def _per_instant(observations: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``reduce``, which groups by station and time, without holding an input split in memory.
+
+    Most rows are alone in their group, so they are shuffled into small partitions first. Only groups with
+    many copies are reduced before their shuffle. The sample that finds them has no bearing on the result.
+    """
+    sampled = observations.select(*INSTANT).sample(_SAMPLED_SHARE, seed=0).groupBy(*INSTANT).count()
+    crowded = cut_lineage(sampled.where(F.col("count") >= _SAMPLED_COPIES).select(*INSTANT))
+    partitions = _PARTITIONS_PER_SPLIT * max(observations.rdd.getNumPartitions(), 1)
+    if crowded.isEmpty():
+        return reduce(observations.repartition(partitions, *INSTANT))
+    ordinary = not_matching(observations, crowded, INSTANT).repartition(partitions, *INSTANT)
+    return reduce(ordinary).union(reduce(matching(observations, crowded, INSTANT)))

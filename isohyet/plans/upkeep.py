@@ -45,7 +45,7 @@ def validate_measurements(spark: SparkSession, source: str, *, output: str | Non
 def dedupe_measurements(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Write the last loaded copy of each observation, and show where the copies disagreed."""
     observations = read_observations(spark, source)
-    kept = versions.greatest_row(observations, INSTANT, "id")
+    kept = versions.last_copies(observations)
     shown = ("qc_status", "temperature_avg", "precipitation_rate")
     _, counted = together(
         spark,

@@ -52,3 +52,21 @@ def test_a_full_filter_null_keys_and_signed_zeros_lose_no_maximum(spark, monkeyp
         monkeypatch.setattr(joins, "_MAX_FILTER_WORDS", words)
         found = values(storms.row_at_maximum(table, ["area"], "gust"), "id")
         assert found == [(n,) for n in [*range(1, 200, 2), 200]]
+
+
+def test_copies_are_sorted_only_after_the_shuffle(spark, tmp_path):
+    times = ["2023-07-01"] * 3 + ["2023-07-02"] * 2 + ["2023-07-03"]
+    source = write_source(tmp_path, measurements=map(reading, times))
+    upkeep.dedupe_measurements(spark, source, output=f"{tmp_path}/out")
+    after, before = plan_of_last_write(spark).split("Exchange", 1)
+    assert "Sort" in after and "Sort" not in before
+    assert values(spark.read.parquet(f"{tmp_path}/out"), "id") == [(3,), (5,), (6,)]
+
+
+def test_very_many_copies_are_still_trimmed_before_the_shuffle(spark, tmp_path):
+    rows = [*(reading("2023-07-01", uv_high=n % 3) for n in range(5000)), reading("2023-07-02")]
+    source = write_source(tmp_path, measurements=rows)
+    counted = upkeep.dedupe_measurements(spark, source, output=f"{tmp_path}/out")
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit", plan_of_last_write(spark))
+    assert values(counted, "kept_id", "copies", "versions") == [(5000, 5000, 3), (5001, 1, 1)]
+    assert values(spark.read.parquet(f"{tmp_path}/out"), "id") == [(5000,), (5001,)]
