@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from isohyet.operators import joins, storms, versions
-from isohyet.plans import upkeep
+from isohyet.plans import steps, upkeep
 from isohyet.plans.storms import conditions_at_peak_gust
 from tests.building import at, reading, values, write_source
 
@@ -70,3 +70,10 @@ def test_very_many_copies_are_still_trimmed_before_the_shuffle(spark, tmp_path):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit", plan_of_last_write(spark))
     assert values(counted, "kept_id", "copies", "versions") == [(5000, 5000, 3), (5001, 1, 1)]
     assert values(spark.read.parquet(f"{tmp_path}/out"), "id") == [(5000,), (5001,)]
+
+
+def test_only_the_rows_at_a_stations_record_are_sorted(spark, tmp_path, monkeypatch):
+    rows = [reading(at("2023-07-01", 86400 * n), "AB"[n % 2], temperature_avg=n) for n in range(20)]
+    ids = ids_given_to_the_sort(monkeypatch)
+    records = steps.station_records(spark, write_source(tmp_path, measurements=rows))
+    assert values(records, "id") == ids == [(19,), (20,)]
