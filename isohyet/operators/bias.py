@@ -8,13 +8,19 @@ the mean of its samples less their biases. Putting that in leaves one linear equ
 
 These are solved by conjugate gradients. No bias is further from the solution than the largest
 residual, because the matrix has no positive entry off its diagonal and rows that sum to 1.
+
+Stations are coupled mostly with those nearby, so each step is preconditioned by solving the equations of
+every *block*, a bounded set of nearby stations, on their own. The steps then only reconcile the blocks.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet.functions.clock import HOUR, period_number
@@ -26,6 +32,13 @@ from isohyet.workspace import cut_lineage
 
 _LEVEL = ["grid_y", "grid_x", "hour"]
 
+# A block is the largest square of so many cells a side that has at most so many samples, or part of a cell.
+_BLOCK_SIDES = (64, 16, 4)
+BLOCK_SAMPLES = 1 << 20
+
+# A block is solved until its residuals have shrunk to this share.
+_BLOCK_PRECISION = 1e-9
+
 
 def station_bias(observations: DataFrame, per_degree: int = 4, tolerance: float = 0.005) -> DataFrame:
     """Each station's ``bias``, within ``tolerance`` of the best fit, and the number of ``samples`` behind it.
@@ -41,11 +54,13 @@ def station_bias(observations: DataFrame, per_degree: int = 4, tolerance: float
         .agg(F.avg("temperature_avg").alias("value"))
     )
     start = dict.fromkeys(("bias", "direction", "image"), F.lit(0.0))
-    state = cut_lineage(_above_level(samples).withColumnRenamed("above", "residual").withColumns(start))
+    state = _above_level(samples).withColumnRenamed("above", "residual").withColumns(start)
+    state = cut_lineage(state.join(_station_blocks(samples), "station_id"))
     strategy = strategy_for(state.select("station_id", "residual"))
+    blocks = cut_lineage(_packed(samples, state.select("station_id", "block").hint(strategy)))
     energy, step = math.inf, 1.0
     while True:
-        state = state.withColumn("value", F.expr("residual / diagonal"))
+        state = cut_lineage(_preconditioned(state.drop("value"), blocks))
         along = samples.drop("value").join(state.select("station_id", "value").hint(strategy), "station_id")
         state = cut_lineage(state.join(_above_level(along).select("station_id", "above"), "station_id"))
         sums = state.selectExpr("max(abs(residual))", "sum(residual * value)", "sum((value + above) * value)")
@@ -65,3 +80,68 @@ def _above_level(samples: DataFrame) -> DataFrame:
     levels = samples.groupBy(*_LEVEL).agg(*named(mean="avg(value)", size="count(*)"))
     totals = named(above="sum(value - mean)", samples="count(*)", diagonal="1 + sum(1 - 1 / size)")
     return samples.join(levels, _LEVEL).groupBy("station_id").agg(*totals)
+
+
+def _station_blocks(samples: DataFrame) -> DataFrame:
+    """Each station's ``block``, going by the cell that has most of its samples."""
+    stays = samples.groupBy("station_id", F.struct("grid_y", "grid_x").alias("cell")).count()
+    homes = stays.groupBy("station_id").agg(*named(cell="max(struct(count, cell)).cell", count="sum(count)"))
+
+    def fitting_square(side: int) -> Column:
+        square = F.expr(f"xxhash64({side}, floor(cell.grid_y / {side}), floor(cell.grid_x / {side}))")
+        return F.when(F.sum("count").over(Window.partitionBy(square)) <= BLOCK_SAMPLES, square)
+
+    area = F.coalesce(*map(fitting_square, _BLOCK_SIDES), F.xxhash64("cell"))
+    cells = homes.groupBy("cell").agg(F.sum("count").alias("count"))
+    cells = cells.select("cell", *named(area=area, parts=F.ceil(F.col("count") / BLOCK_SAMPLES)))
+    block = "xxhash64(area, pmod(xxhash64(station_id), parts)) AS block"
+    return homes.join(cells, "cell").selectExpr("station_id", block)
+
+
+def _packed(samples: DataFrame, members: DataFrame) -> DataFrame:
+    """Per block: its samples' ``stations`` and ``levels`` as numbers, and the whole levels' ``sizes``."""
+
+    def pack(block: pa.Table) -> pa.Table:
+        numbers = block.select(_LEVEL).to_pandas().groupby(_LEVEL).ngroup()
+        _, firsts, levels = np.unique(numbers, return_index=True, return_inverse=True)
+        stations = pc.rank(block["station_id"], tiebreaker="dense").to_numpy() - 1
+        parts = {"stations": stations, "levels": levels, "sizes": block["size"].to_numpy()[firsts]}
+        cells = {name: [part.astype(np.int32).tobytes()] for name, part in parts.items()}
+        return pa.table({"block": block["block"][:1], **cells})
+
+    sizes = samples.groupBy(*_LEVEL).agg(F.count("*").alias("size"))
+    placed = samples.drop("value").join(sizes, _LEVEL).join(members, "station_id")
+    schema = "block bigint, stations binary, levels binary, sizes binary"
+    return placed.groupBy("block").applyInArrow(pack, schema)
+
+
+def _preconditioned(state: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add the ``value`` by which each bias would change if those of all other blocks stayed as they are."""
+
+    def solve(members: pa.Table, block: pa.Table) -> pa.Table:
+        members = members.sort_by("station_id")
+        parts = (np.frombuffer(cell[0].as_py(), np.int32).astype(np.intp) for cell in block.columns[1:])
+        change = _block_solution(members["residual"].to_numpy(), members["diagonal"].to_numpy(), *parts)
+        return members.append_column("value", pa.array(change))
+
+    schema = state.withColumn("value", F.col("residual")).schema
+    return state.groupBy("block").cogroup(blocks.groupBy("block")).applyInArrow(solve, schema)
+
+
+def _block_solution(
+    residual: np.ndarray, diagonal: np.ndarray, stations: np.ndarray, levels: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """Conjugate gradients on the equations of one block."""
+    solution, direction = np.zeros((2, len(residual)))
+    energy, small = math.inf, _BLOCK_PRECISION * np.abs(residual).max()
+    while np.abs(residual).max() > small:
+        scaled = residual / diagonal
+        before, energy = energy, residual @ scaled
+        if not energy:
+            break
+        direction = scaled + direction * (energy / before)
+        along = direction[stations]
+        image = direction + np.bincount(stations, along - (np.bincount(levels, along) / sizes)[levels])
+        step = energy / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+    return solution

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from isohyet.operators import bias
 from isohyet.operators.bias import station_bias
 from isohyet.operators.clipping import clipped_stats
 from isohyet.plans import climate, network, storms
@@ -128,6 +129,25 @@ def test_station_bias_is_the_least_squares_solution(spark, awkward_source):
     np.testing.assert_allclose(rows.bias, solution[:count], atol=0.005)
 
 
+@pytest.mark.parametrize("count, block_samples, most_passes", [(60, 1000, 3), (6, 20, 8)])
+def test_a_chain_of_stations_is_solved_in_few_passes(spark, monkeypatch, count, block_samples, most_passes):
+    # Each station shares five hours with the next, which reads one degree more.
+    rows = [
+        reading(at("2023-06-01", 3600 * hour), f"S{n:02}", temperature_avg=n, latitude=1, longitude=1)
+        for hour in range(5 * (count - 1))
+        for n in (hour // 5, hour // 5 + 1)
+    ]
+    passes, above_level = [], bias._above_level
+    monkeypatch.setattr(bias, "_above_level", lambda samples: passes.append(1) or above_level(samples))
+    monkeypatch.setattr(bias, "BLOCK_SAMPLES", block_samples)
+    found = [row[2] for row in values(station_bias(observations(spark, rows)))]
+    steps = np.diff(np.eye(count), axis=0)
+    coupling = 2.5 * steps.T @ steps
+    wanted = np.linalg.solve(np.eye(count) + coupling, coupling @ np.arange(count))
+    np.testing.assert_allclose(found, wanted, atol=0.005)
+    assert len(passes) <= most_passes
+
+
 def test_months_with_many_distinct_values_are_clipped_the_same_way(spark, awkward_source):
     result = clipped_stats(read_observations(spark, awkward_source), max_values=8)
     assert_same_rows(result, expected(awkward_source, "clipped_temperature_stats"))
