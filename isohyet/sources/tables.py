@@ -23,7 +23,7 @@ from isohyet.operators.filters import for_stations, nan_as_null, usable
 from isohyet.schema import TABLE_SCHEMAS
 from isohyet.sources.database import read_database_table
 from isohyet.sources.folders import children, draft_for, is_file, move, publishing
-from isohyet.workspace import session_setting
+from isohyet.workspace import with_own_setting
 
 _CATALOG = "catalog:"
 _DATABASE = "jdbc:"
@@ -113,9 +113,9 @@ def run_query(
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Publish ``rows`` as a new Parquet folder, and return them as read from there."""
     spark = rows.sparkSession
-    unsorted = session_setting(spark, *_OPEN_FILES) if partition_by else nullcontext()
-    with publishing(spark, path) as draft, unsorted:
-        rows.write.parquet(draft, partitionBy=list(partition_by) or None)
+    unsorted = with_own_setting(rows, *_OPEN_FILES) if partition_by else nullcontext(rows)
+    with publishing(spark, path) as draft, unsorted as written:
+        written.write.parquet(draft, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

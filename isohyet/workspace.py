@@ -7,10 +7,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -61,6 +62,22 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.set(key, before)
 
 
+@contextmanager
+def with_own_setting(rows: DataFrame, key: str, value: str) -> Iterator[DataFrame]:
+    """The rows in a copy of their session with one setting changed, which other threads' jobs never see."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, setting in {**spark.conf.getAll, key: value}.items() - own.conf.getAll.items():
+        # Settings that are fixed at the start can't be changed, and both sessions share them.
+        with suppress(AnalysisException):
+            own.conf.set(name, setting)
+    rows.createGlobalTempView(view)
+    try:
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import DataFrameWriter
+
 from isohyet.operators import joins, storms, versions
 from isohyet.plans import steps, upkeep
 from isohyet.plans.storms import conditions_at_peak_gust
+from isohyet.sources.tables import write_table
 from tests.building import at, reading, values, write_source
 
 
@@ -26,6 +29,20 @@ def test_clean_and_quarantined_rows_are_written_without_a_sort(spark, tmp_path):
     assert written == [(1, "quarantined"), (2, "clean"), (3, "quarantined"), (4, "clean")]
 
 
+def test_an_unsorted_write_uses_the_sessions_settings_and_changes_none(spark, tmp_path, monkeypatch):
+    session, during, write = spark.newSession(), [], DataFrameWriter.parquet
+    session.conf.set("spark.sql.parquet.compression.codec", "gzip")
+
+    def watched(*given, **options):
+        during.append(session.conf.getAll)
+        write(*given, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    write_table(session.range(1).selectExpr("id", "'a' AS part"), f"{tmp_path}/out", "part")
+    assert during == [session.conf.getAll]
+    assert len(list(tmp_path.glob("out/part=a/*.gz.parquet"))) == 1
+
+
 def ids_given_to_the_sort(monkeypatch) -> list[tuple]:
     ids = []
 
