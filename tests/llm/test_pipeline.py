@@ -5,12 +5,13 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from isohyet.llm import suffix_sort
 from isohyet.llm.corpus import read_documents
 from isohyet.llm.pieces import decode
 from tests.building import values
 from tests.comparing import as_table
 from tests.llm.brute_force import words
-from tests.llm.corpora import edited, odd_rows, prose, write_corpus
+from tests.llm.corpora import documents, edited, odd_rows, prose, write_corpus
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -45,5 +46,13 @@ def test_every_stages_decision_shows_in_the_result(spark, vocabulary, tmp_path):
     assert sum(len(words(text)) for _, text in rows) == pytest.approx(1.5 * size, abs=32)
 
 
+def test_a_passage_in_every_document_is_cut_without_a_sort_across_tasks(spark, monkeypatch):
+    monkeypatch.delattr(suffix_sort, "sample_sort")
+    passage, own = prose("passage", 60), [(n, prose(n) + chr(33 + n)) for n in range(30)]
+    rows = [(n, text + passage) for n, text in own]
+    cut = STAGES["repeated_passages"](spark, documents(spark, rows), "")
+    assert values(cut, "doc_id", "text") == [rows[0], *own[1:]]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).count() == 0
