@@ -137,6 +137,15 @@ def quick_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return hashes * HASH_BASE
 
 
+def quick_hashes_at(data: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes from each of some places on, for where collisions do no harm."""
+    count = -(-width // 8)
+    words = substrings(data.tobytes() + bytes(8), f"S{8 * count}")[places].view("<u8").reshape(-1, count)
+    words[:, -1] <<= 8 * (8 * count - width)
+    words ^= words >> 29
+    return scrambled(words @ np.full(count, HASH_BASE).cumprod())
+
+
 def with_places(hashes: np.ndarray) -> np.ndarray:
     """Hashes with their place as the lower half, so that a minimum tells where it first occurs."""
     return hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
@@ -144,10 +153,15 @@ def with_places(hashes: np.ndarray) -> np.ndarray:
 
 def places_of_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """Where the first of the least of every ``width`` consecutive hashes is, going by their upper halves."""
-    least, covered = with_places(hashes), 1
+    return sliding_minima(with_places(hashes), width).astype(np.uint32)
+
+
+def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
+    covered = 1
     while step := min(covered, width - covered):
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return least.astype(np.uint32)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
 
 
 def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:

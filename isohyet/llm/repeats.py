@@ -6,8 +6,9 @@ in the same one.
 
 Sorting a suffix moves some tens of bytes, so two lossless steps first set aside what needs no sorting. Of
 identical texts, and of identical stretches, the earliest stands for all. And equal windows have the same
-*anchor*, their least hashed substring of about two thirds of their length, so a window whose anchor occurs
-nowhere else is unique. The suffix array of :mod:`~isohyet.llm.suffix_shards` decides all the other windows.
+*anchor*, that substring of about two thirds of their length whose start hashes least, so a window whose
+anchor occurs nowhere else is unique. The suffix array of :mod:`~isohyet.llm.suffix_shards` decides all the
+other windows.
 """
 
 from __future__ import annotations
@@ -20,7 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.columns import named
-from isohyet.llm.arrays import from_binary, head_bounds, places_of_minima, quick_hashes, ranges, run_heads
+from isohyet.llm.arrays import (
+    HASH_BASE,
+    from_binary,
+    head_bounds,
+    owners,
+    quick_hashes_at,
+    run_heads,
+    sliding_minima,
+    substrings,
+)
 from isohyet.llm.corpus import Columns, document_key, let, map_batches, text_bytes, text_digest, with_text
 from isohyet.llm.exchange import recurring
 from isohyet.llm.scratch import Scratch
@@ -98,14 +108,8 @@ def _suspect_windows(texts: DataFrame, length: int, size: int) -> DataFrame:
         (data, bounds), hashes = from_binary(batch["content"]), batch["text"].to_numpy()
         for first in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
             part = data[first : first + _WINDOWS_AT_ONCE + length - 1]
-            edges = np.unique(np.clip(bounds - first, 0, len(part)))
-            windows = ranges(edges[:-1], np.maximum(np.diff(edges) - length + 1, 0))
-            keys = quick_hashes(part, width)
-            anchor = places_of_minima(keys, length - width + 1)[windows]
-            runs = head_bounds(run_heads(anchor))
-            starts = windows[runs[:-1]] + first
-            text = np.searchsorted(bounds, starts, "right") - 1
-            fields = keys[anchor[runs[:-1]]], hashes[text], starts - bounds[text], np.diff(runs)
+            text, starts, counts, places = _anchored_runs(part, bounds - first, length, width)
+            fields = quick_hashes_at(part, places, width), hashes[text], first + starts - bounds[text], counts
             yield np.asarray(np.rec.fromarrays(fields, _ANCHOR)).view(_ANCHOR)
 
     in_order = texts.select("text", "content").sortWithinPartitions("text")
@@ -113,6 +117,25 @@ def _suspect_windows(texts: DataFrame, length: int, size: int) -> DataFrame:
     return shared.groupBy("text").agg(F.expr("sort_array(collect_set(start << 32 | count)) AS runs"))
 
 
+def _anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int, width: int) -> tuple[np.ndarray, ...]:
+    """The runs (text, start, count) of windows that have their anchor in one place, and that place.
+
+    Substrings compete by a short hash of their first eight bytes, so only the anchors need be hashed whole.
+    """
+    choices, leading = length - width + 1, min(width, 8)
+    place_mask = np.uint32((1 << (_WINDOWS_AT_ONCE + choices).bit_length()) - 1)
+    words = substrings(data.tobytes() + bytes(8), "<u8")[: len(data) - width + 1]
+    ranks = (words * (HASH_BASE << 8 * (8 - leading)) >> 32).astype(np.uint32) & ~place_mask
+    places = sliding_minima(ranks | np.arange(len(ranks), dtype=np.uint32), choices) & place_mask
+
+    heads, edges = run_heads(places), np.concatenate([bounds, bounds - length + 1])
+    heads[edges[(edges >= 0) & (edges < len(heads))]] = True
+    runs = head_bounds(heads)
+    text = owners(np.searchsorted(runs[:-1], bounds))
+    within = np.flatnonzero(runs[:-1] + length <= bounds[1:][text])
+    return text[within], runs[within], np.diff(runs)[within], places[runs[within]]
+
+
 def _stretches(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
     """The ``content`` that each run of ``count`` suspect windows covers. Long runs are cut into several."""
 

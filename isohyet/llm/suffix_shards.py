@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from isohyet.llm.arrays import (
     from_binary,
     head_bounds,
+    in_longer_run,
     places_of_minima,
     portions,
     quick_hashes,
@@ -98,17 +99,26 @@ def _with_cuts(strings: DataFrame, length: int) -> DataFrame:
 
 
 def _sorted_in_shards(pieces: DataFrame, length: int, shards: int) -> DataFrame:
-    """The runs of first occurrences. Of identical pieces, the earliest stands for all."""
+    """The runs of first occurrences. Of identical pieces, the earliest stands for all.
+
+    Equal windows have their label at the same offset. So a piece that is then alone with its label, and whose
+    windows all cover its pivot, holds no two suffixes to compare.
+    """
 
     def run(shard: pa.Table) -> Columns:
         shard = shard.sort_by([(name, "ascending") for name in ("label", "key", "start")])
         codes = shard["content"].combine_chunks().dictionary_encode().indices.to_numpy()
         shard = shard.take(np.unique(codes, return_index=True)[1])
-        labels, found = head_bounds(run_heads(shard["label"].to_numpy())), []
-        for part in portions(run_sums(shard["size"].to_numpy(), labels), _BLOCK_BYTES):
+        windows = shard["size"].to_numpy() - length + 1
+        may_repeat = in_longer_run(run_heads(shard["label"].to_numpy()))
+        may_repeat |= shard["pivot"].to_numpy() < windows - 1
+        alone, compared = np.flatnonzero(~may_repeat), np.flatnonzero(may_repeat)
+        rivals, found = shard.take(compared), [(alone, np.zeros_like(alone), windows[alone])]
+        labels = head_bounds(run_heads(rivals["label"].to_numpy()))
+        for part in portions(run_sums(rivals["size"].to_numpy(), labels), _BLOCK_BYTES):
             first, stop = labels[part.start], labels[part.stop]
-            rows, offsets, counts = first_occurrences_in_block(shard[first:stop], length)
-            found.append((first + rows, offsets, counts))
+            rows, offsets, counts = first_occurrences_in_block(rivals[first:stop], length)
+            found.append((compared[first + rows], offsets, counts))
         rows, offsets, counts = np.concatenate(found, axis=1)
         return shard["key"].take(rows).combine_chunks(), shard["start"].to_numpy()[rows] + offsets, counts
 

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from isohyet.llm import suffix_sort
+from isohyet.llm import suffix_shards, suffix_sort
 from isohyet.llm.corpus import read_documents
 from isohyet.llm.pieces import decode
 from tests.building import values
@@ -54,5 +54,20 @@ def test_a_passage_in_every_document_is_cut_without_a_sort_across_tasks(spark, m
     assert values(cut, "doc_id", "text") == [rows[0], *own[1:]]
 
 
+def test_a_long_copied_passage_is_sorted_only_where_its_copies_differ(spark, monkeypatch):
+    sorted_bytes, sort = spark.sparkContext.accumulator(0), suffix_shards.first_occurrences_in_block
+
+    def counted(strings, length):
+        sorted_bytes.add(sum(strings["size"].to_pylist()))
+        return sort(strings, length)
+
+    monkeypatch.setattr(suffix_shards, "first_occurrences_in_block", counted)
+    passage, own = prose("passage", 3000), [(n, prose(n) + chr(33 + n)) for n in range(3)]
+    rows = [(n, text + passage) for n, text in own]
+    cut = STAGES["repeated_passages"](spark, documents(spark, rows), "")
+    assert values(cut, "doc_id", "text") == [rows[0], *own[1:]]
+    assert 0 < sorted_bytes.value < len(passage) / 4
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).count() == 0

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from isohyet.llm import jobs, repeats, sample_sort, suffix_shards, suffix_sort
+from isohyet.llm.arrays import bounds_of, quick_hashes_at
 from isohyet.llm.scratch import Scratch
 from isohyet.llm.suffix_orders import Rings, Triples
 from tests.building import values
@@ -86,6 +87,25 @@ def test_a_label_with_too_much_text_is_sorted_by_many_tasks(spark, monkeypatch):
     assert len(sorts) == 3
 
 
+def test_a_piece_that_is_alone_with_its_label_still_loses_its_own_repeats(spark):
+    assert_spans_are_exact(spark, ["a" * 100, "b" * 101, "cde" * 80, "0123456789" * 11], 100)
+
+
+@pytest.mark.parametrize("length", [1, 2, 11, 12, 100, 400])
+def test_every_window_has_one_anchor_and_equal_windows_have_the_same(length):
+    texts = [text.encode() for text in ["", "a", *overlapping_texts(length), ""]]
+    data, width = np.frombuffer(b"".join(texts), np.uint8), max(1, length * 2 // 3)
+    bounds, seen, anchors = bounds_of(list(map(len, texts))), [], {}
+    *runs, places = repeats._anchored_runs(data, bounds, length, width)
+    for text, first, count, place, key in zip(*runs, places, quick_hashes_at(data, places, width)):
+        for start in range(first, first + count):
+            seen.append((text, start - bounds[text]))
+            assert start <= place <= start + length - width
+            anchor = place - start, key
+            assert anchors.setdefault(data[start : start + length].tobytes(), anchor) == anchor
+    assert seen == [(n, start) for n, text in enumerate(texts) for start in range(len(text) - length + 1)]
+
+
 def test_a_block_sends_each_triple_once_and_every_position_gets_its_name():
     # Many different triples here agree at both ends, and so compete for one slot.
     text = bytes(random.Random(0).choices(b"\x00a", weights=(12, 1), k=3600)) + b"ab" * 1800
