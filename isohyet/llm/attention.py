@@ -8,6 +8,7 @@ over the whole vocabulary exact at the cost of a few dozen exponentials.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,10 +21,14 @@ Weights = dict[str, np.ndarray]
 
 NO_TARGET = -1
 
-# Logits are clipped here, which keeps their exponentials finite without a search for the maximum.
+# Logits are clipped here, which keeps their exponentials finite without a search for each token's maximum.
 _LOGIT_LIMIT = 30
 _MOMENTUM, _VARIANCE_DECAY = 0.9, 0.99
 
+# So many tokens stay in a core's cache, and BLAS multiplies them in place rather than through a packed copy.
+_BLOCK_TOKENS = 960
+_SCORED_AT_ONCE = 3 * _BLOCK_TOKENS
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -85,83 +90,97 @@ class Network:
 
     def log_probabilities(self, weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log probability of every target given the inputs up to it; 0 for no target."""
-        embedded = weights["embedding"].take(self._input_row.take(inputs), axis=0)
-        _, attention = self._attention(weights, embedded)
-        scored = np.flatnonzero(targets != NO_TARGET)
-        own = _per_token(embedded).take(scored, axis=0)
-        attended = _per_token(attention @ embedded).take(scored, axis=0)
-        _, firsts, seconds = _outputs(weights, own, attended)
-        total = np.einsum("ct,ct->t", firsts, self._cell_mass @ seconds)
-        wanted = targets.take(scored)
-        first, second = self._cells(wanted)
-        logs = np.zeros(targets.size, total.dtype)
-        gain = firsts.take(first) / total * seconds.take(second)
-        logs[scored] = self._log_frequency.take(wanted) + np.log(gain)
-        return logs.reshape(targets.shape)
+        # These depend on a position's own piece alone, so they are worked out once for each piece.
+        queries, own = weights["embedding"] @ weights["query"], weights["embedding"] @ weights["own"].T
+        counted, gains = targets != NO_TARGET, np.ones(targets.shape, queries.dtype)
+        for block, context in _blocks(counted):
+            # The windows may be a view, of which ``take`` would copy all for every block.
+            rows, wanted = self._input_row.take(inputs[block]), targets[block, context:]
+            embedded, asking = weights["embedding"].take(rows, axis=0), rows[:, context:].copy()
+            attention = self._attention(weights, queries.take(asking, axis=0), embedded.mT.copy())
+            _, odds = _outputs(weights, own.take(asking.ravel(), axis=0), _per_token(attention @ embedded))
+            total = np.einsum("ct,ct->t", odds[0], self._cell_mass @ odds[1])
+            first, second = self._cells(wanted)
+            gain = odds[0].take(first) / total * odds[1].take(second)
+            gains[block, context:] = gain.reshape(asking.shape)
+        return np.where(counted, self._log_frequency.take(targets) + np.log(gains), 0)
 
     def gradient(self, weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> Weights:
         """The gradient of the targets' summed negative log probability."""
-        rows, counted = self._input_row.take(inputs), targets.ravel() != NO_TARGET
+        rows, gradient = self._input_row.take(inputs), {}
         embedded = weights["embedding"].take(rows, axis=0)
-        queries, attention = self._attention(weights, embedded)
-        own, attended = _per_token(embedded), _per_token(attention @ embedded)
-        hidden, firsts, seconds = _outputs(weights, own, attended)
+        own, keys = _per_token(embedded), embedded.mT.copy()
+        queries = _product(own, weights["query"]).reshape(embedded.shape)
+        attention = self._attention(weights, queries, keys)
+        attended = _per_token(attention @ embedded)
+        hidden, odds = _outputs(weights, _product(own, weights["own"].T), attended)
 
         # Each byte's probability, less 1 for the byte that came.
-        d_logits = np.empty((2, *firsts.shape), firsts.dtype)
-        np.multiply(firsts, self._cell_mass @ seconds, out=d_logits[0])
-        np.multiply(seconds, self._cell_mass.T @ firsts, out=d_logits[1])
+        d_logits, counted = np.empty_like(odds), (targets.ravel() != NO_TARGET).astype(odds.dtype)
+        _product(odds[1].T, self._cell_mass.T, out=d_logits[0].T)
+        _product(odds[0].T, self._cell_mass, out=d_logits[1].T)
+        d_logits *= odds
         d_logits *= counted / d_logits[0].sum(axis=0)
-        for of_byte, came in zip(d_logits.reshape(2, -1), self._cells(targets.ravel())):
-            of_byte[came] -= counted
+        for of_byte, came in zip(d_logits.reshape(2, -1), self._cells(targets)):
+            np.subtract.at(of_byte, came, counted)
         d_logits = d_logits.reshape(-1, targets.size)
-
-        d_hidden = weights["output"].T @ d_logits
-        d_hidden *= hidden > 0
-        d_attended = (d_hidden.T @ weights["value"]).reshape(embedded.shape)
-        d_scores = (d_attended @ embedded.mT) * attention
-        d_scores -= attention * _row_sums(d_scores)
-        d_queries = _per_token(d_scores @ embedded)
-        d_own = _per_token(attention.mT @ d_attended + d_scores.mT @ queries)
-        d_own += d_hidden.T @ weights["own"] + d_queries @ weights["query"].T
-        by_row = [np.bincount(rows.ravel(), column, len(weights["embedding"])) for column in d_own.T]
-        return {
-            "embedding": np.stack(by_row, axis=1, dtype=own.dtype),
-            "query": own.T @ d_queries,
-            "position": d_scores.sum(axis=0),
-            "own": d_hidden @ own,
-            "value": d_hidden @ attended,
-            "output": d_logits @ hidden.T,
-        }
-
-    def _attention(self, weights: Weights, embedded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each position's query, and how it shares its attention among the positions visible to it."""
-        queries = (_per_token(embedded) @ weights["query"]).reshape(embedded.shape)
-        attention = _exp(queries @ embedded.mT + weights["position"])
-        attention *= self._visible
+        gradient["output"] = d_logits @ hidden
+
+        # An array that has served its purpose takes the next result, while it is still in the cache.
+        active = (hidden > 0).view(np.uint8)
+        d_hidden = _product(d_logits.T, weights["output"], out=hidden)
+        d_hidden *= active
+        gradient["own"], gradient["value"] = d_hidden.T @ own, d_hidden.T @ attended
+        d_attended = _product(d_hidden, weights["value"], out=attended).reshape(embedded.shape)
+        d_own = _product(d_hidden, weights["own"])
+
+        d_scores = d_attended @ keys
+        d_embedded = np.matmul(attention.mT, d_attended, out=keys.reshape(embedded.shape))
+        d_scores *= attention
+        attention *= _row_sums(d_scores)
+        d_scores -= attention
+        gradient["position"] = d_scores.sum(axis=0)
+        d_embedded += np.matmul(d_scores.mT, queries, out=d_attended)
+        d_queries = _per_token(np.matmul(d_scores, embedded, out=queries))
+        gradient["query"] = own.T @ d_queries
+        d_own += _product(d_queries, weights["query"].T, out=own)
+        d_own += _per_token(d_embedded)
+        gradient["embedding"] = _sums_by_row(rows.ravel(), d_own, len(weights["embedding"]))
+        return gradient
+
+    def _attention(self, weights: Weights, queries: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """How each window's last positions, one per query, share their attention among those they see."""
+        scores, asking = queries @ keys, slice(-queries.shape[1], None)
+        scores += weights["position"][asking]
+        attention = _exp(scores)
+        attention *= self._visible[asking]
         attention /= _row_sums(attention)
-        return queries, attention
+        return attention
 
     def _cells(self, ids: np.ndarray) -> list[np.ndarray]:
         """Where each id's first and second byte lie in flattened matrices of byte classes by tokens."""
-        return [classes.take(ids) * len(ids) + np.arange(len(ids)) for classes in (self._first, self._second)]
+        ids, tokens = ids.astype(np.intp).ravel(), np.arange(ids.size)
+        return [classes.take(ids) * len(ids) + tokens for classes in (self._first, self._second)]
 
 
 class Adam:
     """One task's copy of the weights, with the running moments of their gradients."""
 
     def __init__(self, weights: Weights, rate: float):
-        self.weights = {name: values.copy() for name, values in weights.items()}
-        self._moments = {name: np.zeros((2, *values.shape), values.dtype) for name, values in weights.items()}
+        # The weights are views of one vector, so that a step updates them all at once.
+        self._values = np.concatenate(list(weights.values()), axis=None)
+        parts = np.split(self._values, np.cumsum([values.size for values in weights.values()])[:-1])
+        self.weights = {name: part.reshape(weights[name].shape) for name, part in zip(weights, parts)}
+        self._mean, self._variance = np.zeros((2, len(self._values)), self._values.dtype)
         self._rate, self._steps = rate, 0
 
     def step(self, gradient: Weights) -> None:
         self._steps += 1
         rate = self._rate * (1 - _VARIANCE_DECAY**self._steps) ** 0.5
-        for name, (mean, variance) in self._moments.items():
-            mean += (1 - _MOMENTUM) * (gradient[name] - mean)
-            variance += (1 - _VARIANCE_DECAY) * (gradient[name] ** 2 - variance)
-            self.weights[name] -= rate * mean / (np.sqrt(variance) + 1e-6)
+        slopes = np.concatenate([gradient[name].ravel() for name in self.weights])
+        self._mean += (1 - _MOMENTUM) * (slopes - self._mean)
+        self._variance += (1 - _VARIANCE_DECAY) * (slopes**2 - self._variance)
+        self._values -= rate * self._mean / (np.sqrt(self._variance) + 1e-6)
 
 
 def _byte_at(surfaces: pa.Array, place: int) -> np.ndarray:
@@ -176,12 +195,52 @@ def _frequent(labels: np.ndarray, frequency: np.ndarray, limit: int) -> np.ndarr
     return np.minimum(np.argsort(order), limit)[labels]
 
 
-def _outputs(weights: Weights, own: np.ndarray, attended: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The hidden layer, and the exponentials of the logits of both bytes. Tokens are columns."""
-    hidden = weights["own"] @ own.T
-    hidden += weights["value"] @ attended.T
-    hidden.clip(0, np.inf, out=hidden)
-    return hidden, *np.vsplit(_exp(weights["output"] @ hidden), 2)
+def _blocks(counted: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """The numbers of a few windows at a time, and how many positions precede the first target in each."""
+    contexts = counted.argmax(axis=1)
+    for context in np.flatnonzero(np.bincount(contexts)).tolist():
+        alike = np.flatnonzero(contexts == context)
+        size = max(_SCORED_AT_ONCE // (counted.shape[1] - context), 1)
+        for first in range(0, len(alike), size):
+            yield alike[first : first + size], context
+
+
+def _outputs(weights: Weights, hidden: np.ndarray, attended: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Complete a hidden layer that holds each token's own part.
+
+    Also gives the exponentials of the logits, by byte, class and token.
+    """
+    spare = _product(attended, weights["value"].T)
+    hidden += spare
+    # NumPy takes the maximum of two arrays several times faster than that of an array and a number.
+    spare.view(np.uint8).fill(0)
+    np.maximum(hidden, spare, out=hidden)
+    del spare
+    logits = np.empty((len(weights["output"]), len(hidden)), hidden.dtype)
+    _product(hidden, weights["output"].T, out=logits.T)
+    return hidden, _exp(logits).reshape(2, -1, len(hidden))
+
+
+def _product(tokens: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """``tokens @ matrix``, a block of tokens at a time."""
+    matrix = np.ascontiguousarray(matrix)
+    if out is None:
+        out = np.empty((len(tokens), matrix.shape[1]), tokens.dtype)
+    whole = len(tokens) - len(tokens) % _BLOCK_TOKENS
+    blocks = (whole // _BLOCK_TOKENS, _BLOCK_TOKENS, -1)
+    if whole:
+        np.matmul(tokens[:whole].reshape(blocks), matrix, out=out[:whole].reshape(blocks))
+    if whole < len(tokens):
+        np.matmul(tokens[whole:], matrix, out=out[whole:])
+    return out
+
+
+def _sums_by_row(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """Each token's values added to its row, of ``count`` rows."""
+    sums = np.empty((values.shape[1], count), values.dtype)
+    for total, column in zip(sums, values.T.astype(np.float64, order="C")):
+        total[:] = np.bincount(rows, column, count)
+    return sums.T.copy()
 
 
 def _per_token(values: np.ndarray) -> np.ndarray:
@@ -194,4 +253,6 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+    if logits.max() > _LOGIT_LIMIT or logits.min() < -_LOGIT_LIMIT:
+        logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+    return np.exp(logits, out=logits)

@@ -82,9 +82,8 @@ def score(tokens: DataFrame, model: Model, *, keep: Sequence[str] = ("doc_id",))
     def run(cells: pa.Array) -> Columns:
         ids, bounds = from_binary(cells, model.id_type)
         inputs, targets, text = windows(ids, bounds, network.end_id, shape.window, shape.overlap)
-        steps = (slice(first, first + _WINDOWS_PER_STEP) for first in range(0, len(text), _WINDOWS_PER_STEP))
-        logs = [network.log_probabilities(model.weights, inputs[step], targets[step]) for step in steps]
-        return np.diff(bounds) + 1, np.bincount(text, np.vstack(logs) @ np.ones(shape.window)) / np.log(10)
+        logs = network.log_probabilities(model.weights, inputs, targets)
+        return np.diff(bounds) + 1, np.bincount(text, logs @ np.ones(shape.window)) / np.log(10)
 
     return annotate(tokens, run, "n_pieces bigint, score double", keep, of=F.col("ids"))
 

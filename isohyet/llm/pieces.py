@@ -1,8 +1,8 @@
 """SentencePiece encoding by a batched Viterbi search, and decoding.
 
 A text falls into *words* wherever no piece could span two neighboring characters, so each distinct word is
-searched once. Words of equal length advance together: the hashes of their substrings probe the sorted piece
-keys, and one vectorised maximum per position stores the backpointers.
+searched once. Many words advance together, whatever their lengths: the hashes of their substrings probe the
+piece keys, and one vectorised maximum per position stores the backpointers.
 
 A unigram model's best path is the one with the highest score. A byte-pair model's scores are only merge
 ranks, so there a piece may follow another only if merging would leave the two apart, which admits exactly
@@ -22,9 +22,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.llm.arrays import bounds_of, from_binary, from_lists, portions, ranges, run_sums, to_binary
+from isohyet.llm.arrays import (
+    bounds_of,
+    from_binary,
+    from_lists,
+    owners,
+    portions,
+    ranges,
+    stable_order,
+    to_binary,
+)
 from isohyet.llm.corpus import Columns, annotate
+from isohyet.llm.lexicon import Lexicon
 from isohyet.llm.vocabulary import Vocabulary, extended, slot_table, slots
+from isohyet.llm.words import is_character_start
 
 # Larger batches share more words.
 ENCODING_BATCH_BYTES = 4 << 20
@@ -73,97 +84,108 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._words = self._word_ids = pa.array([], pa.large_binary())
+        self._lexicon: Lexicon | None = None
+        self._word_ids: pa.Array | None = None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a batch of UTF-8 texts, and the bounds of each text among them."""
-        words, text_bounds = self._split(texts)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(coded.dictionary[known:])])
-        ids, word_bounds = from_binary(word_ids.take(coded.indices[known:]), self._vocabulary.id_type)
-        if coded.dictionary.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._word_ids = coded.dictionary, word_ids
+        if self._lexicon is None or self._lexicon.words.nbytes > _REMEMBERED_BYTES:
+            self._lexicon, self._word_ids = Lexicon(), pa.array([], pa.large_binary())
+        data, cuts, text_bounds = self._split(texts)
+        numbers = self._lexicon.numbers(data, cuts[:-1], np.diff(cuts))
+        new = self._encode_words(self._lexicon.words[len(self._word_ids) :])
+        self._word_ids = pa.concat_arrays([self._word_ids, new])
+        ids, word_bounds = from_binary(self._word_ids.take(numbers), self._vocabulary.id_type)
         return ids, word_bounds[text_bounds]
 
-    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The words as UTF-32, and the bounds of each text among them."""
+    def _split(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts as valid UTF-8, the bounds of its words, and the bounds of each text among those."""
         added = " " * self._vocabulary.leading_space
-        decoded = [added + text.decode(errors="replace") if text else "" for text in texts.to_pylist()]
-        bounds = bounds_of([len(text) for text in decoded])
-        characters = np.frombuffer("".join(decoded).encode("utf-32-le"), "<u4")
-        cut = np.ones(len(characters) + 1, bool)
-        for first in range(0, len(characters), _CHARACTERS_AT_ONCE):
-            part = characters[first : first + _CHARACTERS_AT_ONCE + 1]
-            neighbors = extended(part[:-1] + 1, part[1:])
-            cut[first + 1 : first + len(part)] = ~self._vocabulary.joinable.take(slots(neighbors))
+        valid = [(added + raw.decode(errors="replace")).encode() if raw else b"" for raw in texts.to_pylist()]
+        bounds, joined = bounds_of([len(text) for text in valid]), b"".join(valid)
+        cut = self._vocabulary.cuts(joined)
         cut[bounds] = True
         cuts = np.flatnonzero(cut)
-        return to_binary(characters, cuts), np.searchsorted(cuts, bounds)
+        return np.frombuffer(joined, np.uint8), cuts, np.searchsorted(cuts, bounds)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        characters, bounds = from_binary(words, "<u4")
+        data, byte_bounds = from_binary(words)
+        characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+        bounds = bounds_of(is_character_start(data))[byte_bounds]
         lengths = np.diff(bounds)
         ending = np.empty(len(characters), np.int32)
-        for length in np.unique(lengths):
-            starts = bounds[:-1][lengths == length]
-            for part in portions(np.full(len(starts), length), _CHARACTERS_AT_ONCE):
-                places = np.arange(length)[:, None] + starts[part]
-                ending[places] = self._best_paths(characters[places])
+        longest_first = stable_order(lengths)[::-1]
+        for part in portions(lengths[longest_first], _CHARACTERS_AT_ONCE):
+            chosen = longest_first[part]
+            places, pieces = self._best_paths(characters, bounds[chosen], lengths[chosen])
+            ending[places] = pieces
         ids, counts = self._with_fallback(ending, characters)
-        return to_binary(ids.astype(self._vocabulary.id_type), bounds_of(run_sums(counts, bounds)))
-
-    def _lattice(self, words: np.ndarray) -> np.ndarray:
-        """The piece, or -1, by its last position, its length less one, and its word."""
-        length, count = words.shape
-        lattice = np.full((length, min(length, self._vocabulary.longest), count), -1, np.int32)
-        hashes = np.zeros((length + 1, count), np.uint64)
-        for extra in range(lattice.shape[1]):
-            hashes = extended(hashes[:-1], words[extra:])
-            lattice[extra:, extra] = self._vocabulary.probe(hashes)
-        lattice[:, 0][lattice[:, 0] < 0] = self._vocabulary.unknown_id
+        return to_binary(ids.astype(self._vocabulary.id_type), bounds_of(counts)[bounds])
+
+    def _lattice(self, characters: np.ndarray, previous: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The piece, or -1, by its length less one and the state that it ends in."""
+        depth = min(len(rows) - 2, self._vocabulary.longest)
+        lattice, hashes = np.full((depth, rows[-1]), -1, np.int32), np.zeros(rows[-1], np.uint64)
+        for pieces, first in zip(lattice, rows[1:]):
+            hashes[first:] = extended(hashes.take(previous[first:]), characters[first:])
+            pieces[first:] = self._vocabulary.probe(hashes[first:])
+        lattice[0][lattice[0] < 0] = self._vocabulary.unknown_id
         return lattice
 
-    def _best_paths(self, words: np.ndarray) -> np.ndarray:
-        """For words of one length (columns), the best path's piece that ends at each character, or -1."""
-        length, count = words.shape
-        every = np.arange(count)
-        best = np.zeros((length + 1, count))
-        back = np.zeros((length + 1, count), np.int32)
-        last = np.full((length + 1, count), self._vocabulary.unknown_id, np.int32)
-        for end, pieces in enumerate(self._lattice(words), 1):
-            extra, word = np.nonzero(pieces >= 0)
-            start, piece = end - 1 - extra, pieces[extra, word]
+    def _best_paths(
+        self, characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The places of some words' characters, and the best path's piece that ends at each, or -1.
+
+        The words come longest first. A *state* is a word's first n characters; row n holds those of all
+        words that have as many, and the rows lie one after the other.
+        """
+        counts = np.bincount(lengths)[::-1].cumsum()[::-1]
+        rows = bounds_of(counts)
+        row, word = owners(rows), ranges(np.zeros_like(counts), counts)
+        places = starts.take(word) + row - 1
+        lattice = self._lattice(characters.take(places), rows.take(row - 1) + word, rows)
+        best, back = np.zeros(rows[-1]), np.zeros(rows[-1], np.int64)
+        last = np.full(rows[-1], self._vocabulary.unknown_id, np.int32)
+        for end, count in enumerate(counts[1:].tolist(), 1):
+            here, every, earlier = slice(rows[end], rows[end + 1]), word[:count], rows[end - 1 :: -1]
+            pieces = lattice[:end, here].ravel()
+            found = (pieces >= 0).nonzero()[0]
+            extra = found // count
+            start, piece = earlier[extra] + found - extra * count, pieces.take(found)
+            fitting = self._may_follow(last.take(start), piece).nonzero()[0]
             totals = np.full((extra[-1] + 1, count), -np.inf)
-            scores = best[start, word] + self._vocabulary.scores[piece]
-            totals[extra, word] = np.where(self._may_follow(last[start, word], piece), scores, -np.inf)
+            scores = best.take(start.take(fitting)) + self._vocabulary.scores.take(piece.take(fitting))
+            totals.put(found.take(fitting), scores)
             choice = totals.argmax(axis=0)
-            best[end], back[end], last[end] = totals[choice, every], end - 1 - choice, pieces[choice, every]
+            taken = choice * count + every
+            best[here], last[here] = totals.take(taken), pieces.take(taken)
+            back[here] = earlier[choice] + every
 
-        ending, end = np.full((length + 1, count), -1, np.int32), np.full(count, length)
-        while end.any():
-            ending[end, every] = last[end, every]
-            end = back[end, every]
-        return ending[1:]
+        ending, states = np.full(rows[-1], -1, np.int32), rows[lengths] + word[: len(starts)]
+        while len(states := states[states >= len(starts)]):
+            ending[states] = last.take(states)
+            states = back.take(states)
+        return places[len(starts) :], ending[len(starts) :]
 
     @cached_property
     def _verdicts(self) -> np.ndarray:
         """Pairs of pieces seen lately, each with its verdict in the lowest bit."""
         return slot_table(np.uint64)
 
-    def _may_follow(self, previous: np.ndarray, piece: np.ndarray) -> np.ndarray | bool:
+    def _may_follow(self, previous: np.ndarray, piece: np.ndarray) -> np.ndarray:
         vocabulary = self._vocabulary
         if vocabulary.merges is None:
-            return True
+            return np.ones(len(piece), bool)
         pairs = (previous.astype(np.int64) * len(vocabulary) + piece + 1).view(np.uint64)
         places = slots(pairs)
-        verdicts = self._verdicts[places]
+        verdicts = self._verdicts.take(places)
         if len(new := np.flatnonzero(verdicts >> 1 != pairs)):
             left, right = previous[new], piece[new]
             unknown = (left == vocabulary.unknown_id) | (right == vocabulary.unknown_id)
             verdicts[new] = pairs[new] << 1 | (unknown | vocabulary.stay_apart(left, right))
             self._verdicts[places[new]] = verdicts[new]
-        return verdicts & 1
+        return (verdicts & 1).astype(bool)
 
     def _with_fallback(self, ending: np.ndarray, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids in order, unknown characters spelled as bytes, and how many each character gave."""

@@ -6,17 +6,18 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.llm.arrays import bounds_of, run_sums, to_lists
+from isohyet.llm.arrays import from_binary, run_sums, to_lists
 from isohyet.llm.corpus import Columns, annotate, map_batches, small_batches, text_bytes
+from isohyet.llm.lexicon import Lexicon
 from isohyet.llm.scratch import Scratch
-from isohyet.llm.words import Words, ascii_lower
+from isohyet.llm.words import ascii_lower, is_word_byte, word_spans
 
 _BATCH_BYTES = 8 << 20
 _COMMON_WORD_BYTES = 32
+_REMEMBERED_BYTES = 16 << 20
 
 
 def unigram_scores(
@@ -32,19 +33,9 @@ def unigram_scores(
     counts = scratch.store(_word_counts(training))
     ends = training.count()
     distinct, words = counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    common = _most_common(counts, common_words)
-    spellings, known = common["word"].cast(pa.large_binary()).combine_chunks(), common["count"].to_numpy()
-
-    def run(texts: pa.Array) -> Columns:
-        split = Words.of(ascii_lower(texts))
-        place = pc.index_in(split.vocabulary, spellings).fill_null(-1).to_numpy()
-        logs = np.log10(np.append(known, 0)[place] + 1)[split.codes]
-        rare = logs == 0
-        others = to_lists(split.vocabulary.take(split.codes[rare]), bounds_of(run_sums(rare, split.bounds)))
-        return np.diff(split.bounds) + 1, run_sums(~rare, split.bounds), run_sums(logs, split.bounds), others
-
+    scorer = _CommonWords(_most_common(counts, common_words))
     schema = "n_tokens bigint, n_known bigint, base_score double, _rare array<binary>"
-    rows = annotate(docs, run, schema, keep, batch_bytes=_BATCH_BYTES)
+    rows = annotate(docs, scorer.score, schema, keep, batch_bytes=_BATCH_BYTES)
     rows = scratch.store(rows.withColumn("_row", F.monotonically_increasing_id()))
     rare = rows.select("_row", F.explode("_rare").alias("word")).join(counts.hint("merge"), "word")
     added = rare.groupBy("_row").agg(F.count("*").alias("_known"), F.expr("sum(log10(count + 1)) AS _logs"))
@@ -59,14 +50,51 @@ def unigram_scores(
     return joined.withColumns(totals).drop("_row", "_rare", "_known", "_logs")
 
 
-def _word_counts(docs: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in small_batches(batches, _BATCH_BYTES):
-            split = Words.of(ascii_lower(batch[0]))
-            yield split.vocabulary, np.bincount(split.codes)
+class _CommonWords:
+    """Scores the batches of one task by the common words, remembering a bounded number of others."""
+
+    def __init__(self, common: pa.Table):
+        self._spellings = common["word"].cast(pa.large_binary()).combine_chunks()
+        self._logs = np.log10(np.append(common["count"].to_numpy(), 0) + 1)
+        self._lexicon: Lexicon | None = None
+
+    def score(self, texts: pa.Array) -> Columns:
+        """Each text's tokens, how many are common, their summed log10(count + 1), and its other words."""
+        if self._lexicon is None or self._lexicon.words.nbytes > self._spellings.nbytes + _REMEMBERED_BYTES:
+            self._lexicon = Lexicon()
+            self._lexicon.extend(self._spellings)
+        numbers, bounds = _numbered_words(texts, self._lexicon)
+        rare = np.flatnonzero(numbers >= len(self._spellings))
+        rare_bounds = np.searchsorted(rare, bounds)
+        others = to_lists(self._lexicon.words.take(numbers[rare]), rare_bounds)
+        logs = run_sums(self._logs.take(numbers, mode="clip"), bounds)
+        return np.diff(bounds) + 1, np.diff(bounds - rare_bounds), logs, others
+
 
-    partial = map_batches(docs.select(text_bytes()), run, "word binary, count bigint")
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
+def _numbered_words(texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the words, A to Z in lower case, and the bounds of each text among them."""
+    data, text_bounds = from_binary(ascii_lower(texts))
+    starts, ends = word_spans(is_word_byte(data), text_bounds)
+    return lexicon.numbers(data, starts, ends - starts), np.searchsorted(starts, text_bounds)
+
+
+def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """A task's words and their counts, given out when its memory is full and at the end."""
+    lexicon, counts = Lexicon(), np.zeros(0, np.int64)
+    for batch in small_batches(batches, _BATCH_BYTES):
+        if lexicon.words.nbytes > _REMEMBERED_BYTES:
+            yield lexicon.words, counts
+            lexicon, counts = Lexicon(), counts[:0]
+        numbers, _ = _numbered_words(batch[0], lexicon)
+        counts = np.pad(counts, (0, len(lexicon) - len(counts)))
+        np.add.at(counts, numbers, 1)
+    yield lexicon.words, counts
+
+
+def _word_counts(docs: DataFrame) -> DataFrame:
+    partial = map_batches(docs.select(text_bytes()), _partial_counts, "word binary, count bigint")
+    # A task has summed its own counts, so Spark would gain nothing by doing so before the shuffle.
+    return partial.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def _most_common(counts: DataFrame, limit: int) -> pa.Table:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from isohyet.llm.arrays import HASH_BASE, find, hash_power
+from isohyet.llm.arrays import HASH_BASE, find, hash_power, substrings
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -18,6 +18,8 @@ _UNKNOWN_TEXT = " ⁇ "
 # SentencePiece scores a character that has no piece this far below the worst piece.
 _UNKNOWN_PENALTY = 10.0
 _SLOT_BITS = 20
+# From this byte on, a UTF-8 character takes three bytes or four.
+_WIDE_LEAD = 0xE0
 
 
 def slots(hashes: np.ndarray) -> np.ndarray:
@@ -41,7 +43,6 @@ class Merges:
     rank: np.ndarray  # -1 for a single character
     left: np.ndarray
     right: np.ndarray
-    hashes: np.ndarray
     shifts: np.ndarray  # what a hash is multiplied by when the piece is appended
 
 
@@ -49,10 +50,12 @@ class Merges:
 class Vocabulary:
     surfaces: pa.Array  # the bytes that each id decodes to
     scores: np.ndarray
+    hashes: np.ndarray
     keys: np.ndarray  # the sorted hashes of the pieces that a text can be cut into
     key_ids: np.ndarray
-    key_filter: np.ndarray  # false in the slot of most hashes that aren't keys
-    joinable: np.ndarray  # true in the slot of any two characters that are neighbors in a piece
+    slot_ids: np.ndarray  # the piece whose key has each slot; any for none, the unknown id for several
+    joinable: np.ndarray  # whether two bytes, as one little-endian number, can be neighbors in a piece
+    joinable_wide: np.ndarray  # true in the slot of any four consecutive bytes of a piece
     longest: int
     byte_ids: np.ndarray | None  # the fallback piece of each byte, if the model has them
     unknown_id: int
@@ -76,17 +79,21 @@ class Vocabulary:
 
         hashes = _hashes(texts)
         key_ids = np.array(sorted(pieces.values(), key=hashes.__getitem__), np.int32)
-        neighbors = list({text[n : n + 2] for text in pieces for n in range(len(text) - 1)})
+        spellings = [text.encode() for text in pieces]
+        joinable = (np.arange(1 << 16) >> 14) == 0b10  # no character is cut before a continuation byte
+        joinable[_byte_runs(spellings, 2)] = True
         # A byte-pair model's scores are negated merge ranks; a unigram model's are log probabilities.
-        merges = _merges(pieces, scores, hashes) if (scores == scores.round()).all() else None
+        merges = _merges(pieces, scores) if (scores == scores.round()).all() else None
         scores[model.unk_id()] = scores[key_ids].min() - _UNKNOWN_PENALTY
         return cls(
             surfaces=pa.array([surfaces.get(n, b"") for n in ids], pa.large_binary()),
             scores=scores,
+            hashes=hashes,
             keys=hashes[key_ids],
             key_ids=key_ids,
-            key_filter=_marked(hashes[key_ids]),
-            joinable=_marked(_hashes(neighbors)),
+            slot_ids=_slot_ids(hashes[key_ids], key_ids, model.unk_id()),
+            joinable=joinable,
+            joinable_wide=_marked(_byte_runs(spellings, 4)),
             longest=max(map(len, pieces)),
             byte_ids=np.array([fallback[byte] for byte in range(256)], np.int32) if fallback else None,
             unknown_id=model.unk_id(),
@@ -103,13 +110,22 @@ class Vocabulary:
         """The narrowest little-endian type that holds every id."""
         return np.dtype("<u2" if len(self) <= 1 << 16 else "<u4")
 
+    def cuts(self, text: bytes) -> np.ndarray:
+        """Whether UTF-8 can be cut before each byte and at its end, dividing no character and no piece."""
+        cut = np.ones(len(text) + 1, bool)
+        if len(text) > 1:
+            np.logical_not(self.joinable[substrings(text, "<u2")], out=cut[1:-1])
+        # Thousands of wide characters share a first byte, so the next two are looked at as well.
+        if len(wide := np.flatnonzero((np.frombuffer(text, np.uint8) >= _WIDE_LEAD) & ~cut[:-1])):
+            cut[wide] = ~self.joinable_wide.take(slots(substrings(text, "<u4")[wide - 1]))
+        return cut
+
     def probe(self, hashes: np.ndarray) -> np.ndarray:
         """The id of the piece with each hash, or -1."""
-        ids = np.full(hashes.shape, -1, np.int32)
-        likely = self.key_filter[slots(hashes)]
-        places = find(self.keys, hashes[likely])
-        ids[likely] = np.where(places < 0, -1, self.key_ids[places])
-        return ids
+        ids = self.slot_ids.take(slots(hashes))
+        shared = np.flatnonzero(ids == self.unknown_id)
+        np.put(ids, shared, self.key_ids.take(find(self.keys, hashes.take(shared))))
+        return (ids.astype(np.int32) + 1) * (self.hashes.take(ids) == hashes) - 1
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether byte-pair merging turns the joined text of two pieces into just those two.
@@ -120,7 +136,7 @@ class Vocabulary:
         merges, apart = self.merges, np.ones(len(left), bool)
         pair, (left_until, right_until) = np.arange(len(left)), np.full((2, len(left)), np.inf)
         while len(pair):
-            across = self.probe(merges.hashes[left] * merges.shifts[right] + merges.hashes[right])
+            across = self.probe(self.hashes[left] * merges.shifts[right] + self.hashes[right])
             rank, left_rank, right_rank = merges.rank[across], merges.rank[left], merges.rank[right]
             crossed = (across >= 0) & (rank < left_until) & (rank <= right_until)
             apart[pair[crossed]] = False
@@ -150,7 +166,21 @@ def _marked(hashes: np.ndarray) -> np.ndarray:
     return table
 
 
-def _merges(pieces: dict[str, int], scores: np.ndarray, hashes: np.ndarray) -> Merges:
+def _byte_runs(spellings: list[bytes], width: int) -> np.ndarray:
+    """Every ``width`` consecutive bytes of a piece, as a little-endian number."""
+    runs = (text[n : n + width] for text in spellings for n in range(len(text) - width + 1))
+    return np.frombuffer(b"".join(runs), f"<u{width}")
+
+
+def _slot_ids(keys: np.ndarray, key_ids: np.ndarray, unknown_id: int) -> np.ndarray:
+    table = slot_table(np.min_scalar_type(max(key_ids.max(), unknown_id)))
+    table[:] = key_ids[0]
+    places, firsts, counts = np.unique(slots(keys), return_index=True, return_counts=True)
+    table[places] = np.where(counts > 1, unknown_id, key_ids[firsts])
+    return table
+
+
+def _merges(pieces: dict[str, int], scores: np.ndarray) -> Merges:
     rank, (left, right) = np.full(len(scores), -1.0), np.zeros((2, len(scores)), np.int32)
     shifts, score_of = np.ones(len(scores), np.uint64), {text: scores.item(n) for text, n in pieces.items()}
     for text, piece in pieces.items():
@@ -163,4 +193,4 @@ def _merges(pieces: dict[str, int], scores: np.ndarray, hashes: np.ndarray) -> M
             if not all(part in pieces for part in parts):
                 raise ValueError(f"the model's merges never build its piece {text!r}")
             rank[piece], left[piece], right[piece] = -scores[piece], pieces[parts[0]], pieces[parts[1]]
-    return Merges(rank, left, right, hashes, shifts)
+    return Merges(rank, left, right, shifts)

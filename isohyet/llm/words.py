@@ -31,6 +31,14 @@ def ascii_lower(texts: pa.Array) -> pa.Array:
     return to_binary(data | (is_capital(data).view(np.uint8) << 5), bounds)
 
 
+def word_spans(inside: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of bytes marked as ``inside`` a word. No run leaves its text."""
+    joined = np.zeros(len(inside) + 1, bool)
+    joined[1:-1] = inside[1:] & inside[:-1]
+    joined[text_bounds] = False
+    return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts in reading order. Equal words have equal codes."""
@@ -46,10 +54,7 @@ class Words:
         """Split at white space, or else take the runs of the bytes marked as ``inside`` a word."""
         data, text_bounds = from_binary(texts)
         inside = is_word_byte(data) if inside is None else inside
-        joined = np.zeros(len(data) + 1, bool)
-        joined[1:-1] = inside[1:] & inside[:-1]
-        joined[text_bounds] = False
-        starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+        starts, ends = word_spans(inside, text_bounds)
         coded = to_binary(data[inside], bounds_of(ends - starts)).dictionary_encode()
         bounds = np.searchsorted(starts, text_bounds)
         return cls(coded.indices.to_numpy(), coded.dictionary, bounds, starts, ends)

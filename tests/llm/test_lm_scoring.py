@@ -1,19 +1,20 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from isohyet.llm import jobs, lm_scoring
+from isohyet.llm import jobs, lm_scoring, unigrams
 from isohyet.llm.attention import NO_TARGET, Adam, Network, Shape, windows
 from isohyet.llm.corpus import read_documents
 from isohyet.llm.sql import statement
 from isohyet.llm.unigrams import unigram_scores
 from tests.building import values
 from tests.comparing import as_table, assert_same_rows, query
-from tests.llm.corpora import documents, prose, texts_of
+from tests.llm.corpora import binary, documents, prose, texts_of
 
 SHAPE = Shape(window=5, overlap=2, width=6, hidden=7, byte_classes=4, embedded_pieces=9)
 
@@ -65,6 +66,19 @@ def test_the_gradient_is_that_of_finite_differences(network, weights):
         assert (down - up).sum() / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-3), name
 
 
+@pytest.mark.parametrize("scale", [1, 30])
+def test_many_windows_give_what_each_gives_alone_even_with_extreme_logits(network, weights, scale):
+    rng, weights = np.random.default_rng(3), {name: scale * start for name, start in weights.items()}
+    inputs, targets = rng.integers(32_000, size=(2, 1000, 1, 5))
+    targets[rng.random(targets.shape) < 0.3] = NO_TARGET
+    logs = np.vstack([network.log_probabilities(weights, *window) for window in zip(inputs, targets)])
+    assert np.isfinite(logs).all() and (logs[targets[:, 0] == NO_TARGET] == 0).all()
+    assert network.log_probabilities(weights, inputs[:, 0], targets[:, 0]) == pytest.approx(logs)
+    alone = [network.gradient(weights, *window) for window in zip(inputs, targets)]
+    for name, gradient in network.gradient(weights, inputs[:, 0], targets[:, 0]).items():
+        assert gradient == pytest.approx(sum(part[name] for part in alone), rel=1e-9, abs=1e-6), name
+
+
 def test_attention_learns_what_the_last_token_alone_cant_tell(vocabulary):
     # Each window is two random letters, repeated.
     rng, letters = np.random.default_rng(0), vocabulary.byte_ids[list(b"abcd")]
@@ -105,3 +119,22 @@ def test_words_beyond_the_common_ones_meet_their_counts_in_a_join(spark, small_c
     wanted = query(small_corpus, statement("word_frequency_scores"), held_out=docs.where("doc_id < 50"))
     scores = unigram_scores(docs, docs.where("doc_id >= 50"), common_words=common_words)
     assert_same_rows(scores.select(wanted.column_names), wanted)
+
+
+@pytest.mark.parametrize(("memory", "parts"), [(1 << 20, 1), (100, 5)])
+def test_a_task_counts_a_word_once_for_all_batches_that_fit_its_memory(monkeypatch, memory, parts):
+    monkeypatch.setattr(unigrams, "_REMEMBERED_BYTES", memory)
+    texts = [prose(n) for n in range(5)]
+    given = list(unigrams._partial_counts(pa.record_batch({"text": binary([text])}) for text in texts))
+    counts = [Counter(dict(zip(words.to_pylist(), counts, strict=True))) for words, counts in given]
+    assert len(given) == parts and sum(counts, Counter()) == Counter(" ".join(texts).encode().split())
+
+
+@pytest.mark.parametrize("memory", [0, 1 << 20])
+def test_remembered_rare_words_are_never_taken_for_common_ones(monkeypatch, memory):
+    monkeypatch.setattr(unigrams, "_REMEMBERED_BYTES", memory)
+    scorer = unigrams._CommonWords(pa.table({"word": [b"rain", b"wind"], "count": [9, 99]}))
+    for _ in range(2):
+        tokens, known, logs, rare = scorer.score(binary(["Rain hail WIND hail", None, "fog rain"]))
+        assert (tokens.tolist(), known.tolist(), logs.tolist()) == ([5, 1, 3], [2, 0, 1], [3, 0, 1])
+        assert rare.to_pylist() == [[b"hail", b"hail"], [], [b"fog"]]

@@ -5,6 +5,7 @@ import random
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -71,6 +72,27 @@ def test_an_encoder_with_a_full_memory_gives_the_same_ids(vocabulary, small_corp
     assert [encoder.encode(binary([text]))[0].tolist() for text in texts] == encoded(vocabulary, texts)
 
 
+def test_words_of_all_lengths_are_searched_in_the_same_steps(vocabulary, library, monkeypatch):
+    steps, may_follow = [], pieces.Encoder._may_follow
+    monkeypatch.setattr(pieces.Encoder, "_may_follow", lambda *given: steps.append(1) or may_follow(*given))
+    texts = [("rain" * 10)[:length] for length in range(1, 41)]
+    assert encoded(vocabulary, texts) == library.encode(texts)
+    assert len(steps) == len(f" {texts[-1]}")
+
+
+def test_wide_characters_are_cut_apart_unless_a_piece_joins_them(vocabulary):
+    cuts = np.flatnonzero(vocabulary.cuts("日本語——☂é".encode()))
+    assert cuts.tolist() == [0, 3, 6, 9, 15, 18, 20]
+
+
+def test_bytes_that_arent_utf8_are_encoded_as_replacement_characters(vocabulary, library):
+    # The corrupted texts are made up for the test.
+    texts = [b"caf\xc3", b"\xa9 rain\xe2\x80", b"\xff"]
+    ids, bounds = pieces.Encoder(vocabulary).encode(pa.array(texts))
+    wanted = library.encode([text.decode(errors="replace") for text in texts])
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == wanted
+
+
 def test_control_foreign_and_stray_byte_ids_decode(spark, vocabulary, library):
     word, stray = library.piece_to_id("▁the"), int(vocabulary.byte_ids[0xC3])
     rows = [(1, [1, word, 2]), (2, [word, None, 10**6]), (3, [word, stray]), (4, []), (5, None)]
